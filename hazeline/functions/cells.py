@@ -76,7 +76,7 @@ def parse_measure(cell: Column) -> Column:
     """The finite decimal number in a cell, or null. A bare cast would also take `Infinity` or `1d`."""
     text = F.trim(cell)
     number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.get(F.filter(F.array(number), lambda value: F.abs(value) < float("inf")), 0)
 
 
 def parse_timestamp(cell: Column, formats: Sequence[str] = ()) -> Column:

@@ -1,7 +1,7 @@
 """From CSV records to typed readings.
 
-A record is a row with `line_text`, its file's column names in `header`, and its file's `arrived_at`.
-Other columns, such as `file_id` and `line_no`, pass through. Files of all layouts share one plan.
+A record is a row with `line_text`, its file's `arrived_at`, and its file's `header` as `read_header`
+gives it. Other columns, such as `file_id` and `line_no`, pass through. Files of all layouts share one plan.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.cells import (
+    header_names,
     is_missing,
     original_row_json,
     parse_measure,
@@ -24,6 +25,15 @@ from hazeline.schemas import CSV_COLUMNS, MAX_TEXT_LENGTHS
 
 UNKNOWN_STATION = "UNKNOWN"
 
+_KNOWN_TITLES = list(CSV_COLUMNS.values())
+
+
+def read_header(line: Column) -> Column:
+    """A header line's column `names`, and the `places` of the nine known columns, -1 where one is absent."""
+    names = header_names(line)
+    places = F.transform(F.lit(_KNOWN_TITLES), lambda title: F.array_position(names, title).cast("int") - 1)
+    return F.struct(names.alias("names"), places.alias("places"))
+
 
 def _computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     # Catalyst copies a projected expression into every filter that uses it, but not a generator's.
@@ -34,7 +44,7 @@ def _computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 def _with_cells(records: DataFrame) -> DataFrame:
     line = F.col("line_text")
     split = _computed_once(records, {"cells": split_cells(line)})
-    return split.withColumn("well_formed", quotes_close(line) & (F.size("cells") == F.size("header")))
+    return split.withColumn("well_formed", quotes_close(line) & (F.size("cells") == F.size("header.names")))
 
 
 def parse_records(
@@ -46,37 +56,34 @@ def parse_records(
     without a code or name it is UNKNOWN. The reason is the first that applies of malformed_row,
     bad_timestamp, bad_number and too_long. `keep_original` adds the JSON copy `original_row_data`.
     """
-    text = {name: F.col(f"_{name}") for name in CSV_COLUMNS}
     bound = _with_cells(records).withColumns(
-        {
-            f"_{name}": F.get("cells", F.array_position("header", title).cast("int") - 1)
-            for name, title in CSV_COLUMNS.items()
-        }
+        {f"_{name}": F.expr(f"get(cells, header.places[{index}])") for index, name in enumerate(CSV_COLUMNS)}
     )
-    time = text["measurement_date"]
+    time, given = F.col("_measurement_date"), F.array(*(f"_{name}" for name in POLLUTANTS))
+    texts = {name: F.col(f"_{name}") for name in MAX_TEXT_LENGTHS}
+    stations = {name: F.when(is_missing(cell), UNKNOWN_STATION).otherwise(cell) for name, cell in texts.items()}
+    moment = F.when(time.isNull(), F.col("arrived_at")).otherwise(parse_timestamp(time, time_formats))
+    # One lambda for all six pollutants: spelled out, they make a method that the JVM is slow to compile.
     typed = _computed_once(
-        bound,
-        {
-            "measurement_date": F.when(time.isNull(), F.col("arrived_at")).otherwise(
-                parse_timestamp(time, time_formats)
-            ),
-            **{
-                name: F.when(is_missing(text[name]), UNKNOWN_STATION).otherwise(text[name])
-                for name in MAX_TEXT_LENGTHS
-            },
-            **{name: parse_measure(text[name]) for name in POLLUTANTS},
-        },
+        bound, {"measurement_date": moment, **stations, "numbers": F.transform(given, parse_measure)}
     )
-    bad_number = reduce(or_, (F.col(name).isNull() & ~is_missing(text[name]) for name in POLLUTANTS))
+    numbers = F.col("numbers")
+    unreadable = F.zip_with(numbers, given, lambda number, cell: number.isNull() & ~is_missing(cell))
     too_long = reduce(or_, (F.length(name) > limit for name, limit in MAX_TEXT_LENGTHS.items()))
     reason = (
         F.when(~F.col("well_formed"), "malformed_row")
         .when(F.col("measurement_date").isNull(), "bad_timestamp")
-        .when(bad_number, "bad_number")
+        .when(F.exists(numbers, F.isnull) & F.array_contains(unreadable, True), "bad_number")
         .when(too_long, "too_long")
     )
-    original = [_original_row()] if keep_original else []
-    return typed.select(*records.columns, *CSV_COLUMNS, *original, reason.alias("reason")).drop("header")
+    return typed.select(
+        *(name for name in records.columns if name != "header"),
+        "measurement_date",
+        *texts,
+        *(numbers[place].alias(name) for place, name in enumerate(POLLUTANTS)),
+        *([_original_row()] if keep_original else []),
+        reason.alias("reason"),
+    )
 
 
 def split_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -86,7 +93,7 @@ def split_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _original_row() -> Column:
-    return original_row_json(F.col("header"), F.col("cells")).alias("original_row_data")
+    return original_row_json(F.col("header.names"), F.col("cells")).alias("original_row_data")
 
 
 def original_rows(records: DataFrame) -> DataFrame:
@@ -96,10 +103,7 @@ def original_rows(records: DataFrame) -> DataFrame:
 
 def header_report(files: DataFrame) -> DataFrame:
     """Replace `header` by the known columns that it lacks and the number of its unknown ones."""
-    known = list(CSV_COLUMNS.values())
-    return files.withColumns(
-        {
-            "absent_columns": F.array_join(F.array_except(F.lit(known), "header"), ","),
-            "unknown_columns": F.size(F.filter("header", lambda name: ~name.isin(known))).cast("long"),
-        }
-    ).drop("header")
+    absent = F.array_except(F.lit(_KNOWN_TITLES), "header.names")
+    unknown = F.filter("header.names", lambda name: ~name.isin(_KNOWN_TITLES))
+    findings = {"absent_columns": F.array_join(absent, ","), "unknown_columns": F.size(unknown).cast("long")}
+    return files.withColumns(findings).drop("header")

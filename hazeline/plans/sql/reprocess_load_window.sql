@@ -1,8 +1,7 @@
 WITH held AS (
     SELECT *,
-           coalesce(day IN (SELECT day FROM cleaned
-                            WHERE loaded_at::DATE BETWEEN DATE '2025-01-05' AND DATE '2025-01-07'),
-                    false) AS rebuilt,
+           day IS NOT NULL AND bool_or(loaded_at::DATE BETWEEN DATE '2025-01-05' AND DATE '2025-01-07')
+                                   OVER (PARTITION BY day) AS rebuilt,
            CASE WHEN rebuilt THEN 1 + len([b FOR b IN [9, 35.4, 55.4, 125.4, 225.4] IF pm25_clean > b])
                 ELSE level END AS final_level
     FROM cleaned

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from hazeline.functions.cells import header_names, is_blank
+from hazeline.functions.cells import is_blank
 from hazeline.functions.times import as_wall_clock
 from hazeline.operators.ordering import with_running_total
-from hazeline.operators.records import parse_records
+from hazeline.operators.records import parse_records, read_header
 from hazeline.schemas import LONG, TEXT, TIME, schema
 from hazeline.session import batched_listing, cached, checkpoint
 from hazeline.sources.filesystem import Folder
@@ -120,7 +120,7 @@ def _describe_splits(lines: DataFrame, folder: str) -> DataFrame:
         F.coalesce("file_id", F.xxhash64("file_path")).alias("file_id"),
         F.coalesce("file_name", own_name).alias("file_name"),
         F.coalesce("arrived_at", as_wall_clock(F.col("file_modification_time"))).alias("arrived_at"),
-        header_names(F.first("first_line").over(so_far)).alias("header"),
+        read_header(F.first("first_line").over(so_far)).alias("header"),
         "first_row",
         (lines_before + 1).alias("first_line_no"),
         "lines",

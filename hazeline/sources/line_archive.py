@@ -9,8 +9,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.functions.cells import header_names, is_blank
+from hazeline.functions.cells import is_blank
 from hazeline.functions.times import time_literal
+from hazeline.operators.records import read_header
 from hazeline.session import cached, shuffle_partitions
 from hazeline.sources.csv_folder import FILE_COLUMNS, manifest
 
@@ -43,7 +44,7 @@ def _below_header(pieces: DataFrame, headers: DataFrame) -> DataFrame:
 def archived_records(lines: DataFrame, piece_lines: int = PIECE_LINES) -> DataFrame:
     """The archive's records, each with the header of its file, as `parse_records` takes them."""
     pieces = _in_pieces(lines, piece_lines)
-    headers = _piece_headers(pieces).withColumn("header", header_names(F.col("header")))
+    headers = _piece_headers(pieces).withColumn("header", read_header(F.col("header")))
     records = _below_header(pieces.where(~is_blank(F.col("line_text"))), headers)
     return records.select(*FILE_COLUMNS, "line_no", "line_text")
 

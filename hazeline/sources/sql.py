@@ -5,11 +5,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.session import session_settings
-
-# By default Spark 4.1 writes parameters into the statement's text, and mixes up more than four of them.
-_BIND_AFTER_PARSING = {"spark.sql.legacy.parameterSubstitution.constantsOnly": "true"}
-
 
 def run_query(
     spark: SparkSession,
@@ -23,8 +18,12 @@ def run_query(
     """
     for name, table in (tables or {}).items():
         table.createOrReplaceTempView(name)
-    with session_settings(spark, _BIND_AFTER_PARSING):
-        return spark.sql(sql, args=[_bindable(value) for value in params])
+    if not params:
+        return spark.sql(sql)
+    # Given a list of more than four parameters, spark.sql in Spark 4.1 binds them in the wrong order.
+    values = {f"value_{place}": _bindable(value) for place, value in enumerate(params)}
+    markers = ", ".join(f":{name}" for name in values)
+    return spark.sql(f"EXECUTE IMMEDIATE :statement USING {markers}", args={"statement": sql, **values})
 
 
 def _bindable(value: object) -> object:

@@ -43,8 +43,9 @@ def upsert_into(aggregate: DataFrame, table: Table, keys: Sequence[str], progres
     """After each batch, store the groups that it changed. They are totals, so a replay writes the same."""
 
     def store(changed: DataFrame, _: int) -> None:
-        with cached(changed):
-            table.upsert(changed, keys)
+        # The shuffle also sheds the batch's sort order, with which Spark 4.1 can't cache it.
+        with cached(changed.repartition(*keys)) as rows:
+            table.upsert(rows, keys)
 
     return _start(aggregate, aggregate.writeStream.outputMode("update").foreachBatch(store), progress)
 
