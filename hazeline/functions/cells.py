@@ -30,25 +30,26 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
-# A cell runs to the next comma outside quotes. The quantifiers are possessive, so long lines stay linear.
-_CELL = r'\G((?:[^",]++|"[^"]*+")*+),'
-_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+# A field runs to the next comma outside quotes. The quantifiers are possessive, so long lines stay linear.
+_FIELD = r'\G((?:[^",]++|"[^"]*+")*+),'
+_NOT_IN_A_NUMBER = r"[^0-9.eE +-]"
 _TIME = r"\A(?!0000)\d{4}([-/])\d\d\1\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?\z"
 
 
-def _unquote(cell: Column) -> Column:
-    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
-
-
-def split_cells(line: Column) -> Column:
-    """The cells of a line as an array of text, with their quoting removed.
+def split_fields(line: Column) -> Column:
+    """The fields of a line as an array of text, still in their quotes.
 
     `from_csv` needs one layout for all rows and pads or cuts a line to fit it, whereas each delivered
-    file has its own header, and a wrong number of cells must be noticed.
+    file has its own header, and a wrong number of fields must be noticed.
     """
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL))
-    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+
+
+def unquote(field: Column) -> Column:
+    """The cell that a field stands for: without its enclosing quotes, and with doubled quotes made single."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)
 
 
 def quotes_close(line: Column) -> Column:
@@ -59,7 +60,7 @@ def quotes_close(line: Column) -> Column:
 
 def header_names(line: Column) -> Column:
     """The column names in a header line, without a leading byte-order mark."""
-    return split_cells(F.regexp_replace(line, "\\A\ufeff", ""))
+    return F.transform(split_fields(F.regexp_replace(line, "\\A\ufeff", "")), unquote)
 
 
 def is_blank(line: Column) -> Column:
@@ -74,9 +75,9 @@ def is_missing(cell: Column) -> Column:
 
 def parse_measure(cell: Column) -> Column:
     """The finite decimal number in a cell, or null. A bare cast would also take `Infinity` or `1d`."""
-    text = F.trim(cell)
-    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    return F.get(F.filter(F.array(number), lambda value: F.abs(value) < float("inf")), 0)
+    number = F.when((cell != "") & ~cell.rlike(_NOT_IN_A_NUMBER), cell.try_cast("double"))
+    # The remainder keeps a finite number and makes NaN of an overflow, without parsing the cell twice.
+    return F.nanvl(number % float("inf"), F.lit(None))
 
 
 def parse_timestamp(cell: Column, formats: Sequence[str] = ()) -> Column:
@@ -95,11 +96,7 @@ def parse_timestamp(cell: Column, formats: Sequence[str] = ()) -> Column:
     return F.coalesce(usual, *others)
 
 
-def original_row_json(names: Column, cells: Column) -> Column:
-    """A JSON object of a record's cells by header name: exact text, or null for an empty cell.
-
-    Of a repeated name the first counts.
-    """
-    distinct = F.array_distinct(names)
-    values = F.transform(distinct, lambda name: F.get(cells, F.array_position(names, name).cast("int") - 1))
-    return F.to_json(F.map_from_arrays(distinct, F.transform(values, lambda cell: F.when(cell != "", cell))))
+def original_row_json(names: Column, places: Column, fields: Column) -> Column:
+    """A JSON object that gives each of `names` the cell at its place: exact text, or null if it is empty."""
+    cells = F.transform(places, lambda place: unquote(F.get(fields, place)))
+    return F.to_json(F.map_from_arrays(names, F.transform(cells, lambda cell: F.when(cell != "", cell))))

@@ -7,10 +7,21 @@ plain floating-point sum would decide the result, and it would change with the p
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How far below a half a value may lie and still count as one: in hundredths, and in its last two bits.
+_NOISE = 1e-8
+_RELATIVE_NOISE = 2.0**-51
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
 
 def round2(value: Column | str) -> Column:
     """Round to two decimals, halves away from zero, ignoring binary noise past the tenth decimal."""
-    return F.round(F.round(value, 10), 2)
+    value = _column(value)
+    hundredths = F.rint(value * (100 * (1 + _RELATIVE_NOISE)) + F.signum(value) * _NOISE)
+    # Adding zero turns -0.0, which would be shown as -0.00, into 0.0.
+    return hundredths / 100 + 0.0
 
 
 def sum_thousandths(value: Column | str) -> Column:
@@ -19,24 +30,30 @@ def sum_thousandths(value: Column | str) -> Column:
     Each value is split into whole thousandths and whole billionths. Doubles add whole numbers exactly
     up to 2^53, far faster than decimals do, and beyond that lose the last digit instead of overflowing.
     """
-    scaled = (F.col(value) if isinstance(value, str) else value) * 1e3
+    scaled = _column(value) * 1e3
     whole = F.rint(scaled)
     return F.sum(whole) + F.sum(F.rint((scaled - whole) * 1e6)) / 1e6
 
 
-def exact_mean(value: Column | str) -> Column:
-    """Aggregate: the unrounded mean. Groups with the same true mean get the same double."""
-    return F.try_divide(sum_thousandths(value), F.count(value) * 1e3)
+def mean_of_sum(thousandths: Column, count: Column) -> Column:
+    """The mean from a total of `sum_thousandths` and a count. Null for no rows."""
+    return F.try_divide(thousandths, count * 1e3)
 
 
 def rounded_mean_of_sum(thousandths: Column, count: Column) -> Column:
-    """The mean to two decimals, from a total of `sum_thousandths` and a count. Null for no rows."""
-    return F.round(F.try_divide(F.round(thousandths, 6), count * 10.0)) / 100
+    """`mean_of_sum` to two decimals."""
+    return round2(mean_of_sum(thousandths, count))
+
+
+def exact_mean(value: Column | str) -> Column:
+    """Aggregate: the unrounded mean. Groups with the same true mean get the same double."""
+    value = _column(value)
+    return mean_of_sum(sum_thousandths(value), F.count(value))
 
 
 def rounded_mean(value: Column | str) -> Column:
     """Aggregate: the mean to two decimals, exact halves away from zero."""
-    return rounded_mean_of_sum(sum_thousandths(value), F.count(value))
+    return round2(exact_mean(value))
 
 
 def percentage(part: Column, whole: Column) -> Column:

@@ -86,18 +86,12 @@ def new_station_placement(sites: DataFrame, count: int = 20) -> DataFrame:
     """
     unserved = sites.where(F.col("station_code").isNull() & (F.col("population") > 0))
     candidates = checkpoint(_with_nearest_monitor(unserved, sites).drop("target_id"))
-    picks = []
-    while len(picks) < count:
-        to_picks = (squared_length(F.col("x_m") - pick.x_m, F.col("y_m") - pick.y_m) for pick in picks)
-        remaining = candidates.where(~F.col("site_id").isin([pick.site_id for pick in picks])).withColumn(
-            "squared_distance", F.array_min(F.array("squared_distance", *to_picks))
-        )
-        farthest = remaining.orderBy(F.desc("squared_distance"), "site_id").first()
-        if farthest is None:
+    picks, distance = [], F.col("squared_distance")
+    for number in range(1, count + 1):
+        site = candidates.withColumn("farness", distance).orderBy(F.desc("farness"), "site_id").first()
+        if site is None:
             break
-        picks.append(farthest)
-    rows = [
-        (number, pick.site_id, pick.x_m, pick.y_m, pick.population, math.sqrt(pick.squared_distance))
-        for number, pick in enumerate(picks, start=1)
-    ]
-    return literal_rows(sites.sparkSession, rows, _PICKS)
+        picks.append((number, site.site_id, site.x_m, site.y_m, site.population, math.sqrt(site.farness)))
+        candidates = candidates.where(F.col("site_id") != site.site_id)
+        distance = F.least(distance, squared_length(F.col("x_m") - site.x_m, F.col("y_m") - site.y_m))
+    return literal_rows(sites.sparkSession, picks, _PICKS)

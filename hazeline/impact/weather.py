@@ -42,7 +42,8 @@ def weather_days(weather: DataFrame) -> DataFrame:
     inverted = F.col("upper_temperature_c") > F.col("temperature_c")
     observations = (
         weather.where(F.col("station_code").isNotNull() & F.col("observed_at").isNotNull())
-        .select("observation_id", "station_code", day_number("observed_at").alias("day"), *GROUND_WEATHER, inverted.alias("inverted"))
+        .withColumns({"day": day_number("observed_at"), "inverted": inverted})
+        .select("observation_id", *STATION_DAY, *GROUND_WEATHER, "inverted")
         .distinct()
     )
     return observations.groupBy(*STATION_DAY).agg(

@@ -35,11 +35,13 @@ class _Search:
     high: float = math.inf
 
     def moments(self) -> Column:
+        """Aggregate: the weights under the present slope, and their first and second moments about the centre."""
         offset = F.col("pm25") - self.centre
         weight = F.exp(offset * self.slope)
         return F.array(F.sum(weight), F.sum(weight * offset), F.sum(weight * offset * offset))
 
     def advance(self, total: float, first: float, second: float) -> None:
+        """Take a Newton step, or halve the bracket if that leaves it. Setting `intercept` ends the search."""
         mean = first / total
         variance = max(second / total - mean * mean, (_TOLERANCE * self.spread) ** 2)
         if mean < 0:
@@ -69,7 +71,8 @@ def admissions_risk_model(raw: DataFrame, admissions: DataFrame, bands: Sequence
         with_cases = F.when(F.col(band) > 0, pm25)
         return F.struct(F.sum(band), F.sum(F.col(band) * pm25), F.min(with_cases), F.max(with_cases))
 
-    count, cleanest, dirtiest, *described = days.agg(F.count("*"), F.min(pm25), F.max(pm25), *map(describe, bands)).first()
+    overview = days.agg(F.count("*"), F.min(pm25), F.max(pm25), *map(describe, bands))
+    count, cleanest, dirtiest, *described = overview.first()
     totals, searches = {}, {}
     for band, (cases, exposure, lowest, highest) in zip(bands, described, strict=True):
         totals[band] = cases or 0
@@ -77,7 +80,8 @@ def admissions_risk_model(raw: DataFrame, admissions: DataFrame, bands: Sequence
             searches[band] = _Search(cases, exposure / cases, dirtiest - cleanest)
 
     while unfinished := [search for search in searches.values() if search.intercept is None]:
-        for search, moments in zip(unfinished, days.agg(*(search.moments() for search in unfinished)).first(), strict=True):
+        measured = days.agg(*(search.moments() for search in unfinished)).first()
+        for search, moments in zip(unfinished, measured, strict=True):
             search.advance(*moments)
 
     fits = {band: (search.intercept, 10 * search.slope) for band, search in searches.items()}

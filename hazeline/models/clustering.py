@@ -20,9 +20,8 @@ _MAX_STARTS = 10
 def daily_profiles(raw: DataFrame, pollutant: str = "no2") -> DataFrame:
     """Each station's `profile`: its 24 means by hour of day over their own mean, if it has all 24."""
     hour = reading_hour("measurement_date").alias("hour")
-    hours = measured(raw, pollutant).groupBy("station_code", hour).agg(
-        F.count("*").alias("readings"), exact_mean(pollutant).alias("mean")
-    )
+    measures = (F.count("*").alias("readings"), exact_mean(pollutant).alias("mean"))
+    hours = measured(raw, pollutant).groupBy("station_code", hour).agg(*measures)
     stations = hours.groupBy("station_code").agg(
         F.sum("readings").alias("readings"),
         F.sort_array(F.collect_list(F.struct("hour", "mean")))["mean"].alias("cycle"),
@@ -40,7 +39,8 @@ def cluster_station_profiles(raw: DataFrame, clusters: int = 4, seed: int = 0, g
     cluster has a station and at most `good_fit` of the profiles' variance is left unexplained.
     """
     profiles = checkpoint(daily_profiles(raw)).withColumn("features", array_to_vector("profile"))
-    by_hour = profiles.select(F.posexplode("profile")).groupBy("pos").agg((F.var_pop("col") * F.count("*")).alias("squares"))
+    points = profiles.select(F.posexplode("profile").alias("hour", "value"))
+    by_hour = points.groupBy("hour").agg((F.var_pop("value") * F.count("*")).alias("squares"))
     total_squares = by_hour.agg(F.sum("squares")).first()[0]
     if total_squares is None:
         return profiles.select("station_code", "readings", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))

@@ -7,27 +7,30 @@ peaks and faults, fitted to the surprises of all outliers, turns that into a pro
 """
 
 import math
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import day_number, hour_number
 from hazeline.impact.sites import located, station_sites
 from hazeline.impact.weather import WEATHER_MEASURES, weather_days
-from hazeline.models.linear import fit_least_squares, optional_features
+from hazeline.models.linear import LinearModel, Moments, optional_features
 from hazeline.operators.ordering import with_rank
 from hazeline.operators.rollup import STATION_DAY, STATION_HOUR, identified, valid_value
 from hazeline.operators.skew import salted_join
-from hazeline.rules import DEFAULT_RULES, GASES, PARTICLES, Rules
+from hazeline.rules import DEFAULT_RULES, GASES, PARTICLES, POLLUTANTS, Rules
 from hazeline.session import checkpoint
 
 # Errors of real readings follow Student's t with this many degrees of freedom: normal, with heavier tails.
 _TAIL = 8
 # Faults are spread evenly up to a surprise of this much; anything higher counts as that.
 _MAX_SURPRISE = 50
-_MIN_ERROR = 0.01
+_MIN_ERROR_VARIANCE = 1e-4
 _EM_STEPS = 200
 
+_SURROUNDINGS = ("nearby", *WEATHER_MEASURES)
+
 
 def sensor_fault_scores(
     raw: DataFrame, sites: DataFrame, weather: DataFrame, rules: Rules = DEFAULT_RULES, area_m: int = 10_000
@@ -38,47 +41,51 @@ def sensor_fault_scores(
     metres count as nearby.
     """
     above_limit = (F.col("pm10") > rules.pm10_max) | (F.col("pm25") > rules.pm25_max)
-    logs = {f"log_{name}": F.log1p(valid_value(name)) for name in (*GASES, *PARTICLES)}
+    logs = {f"log_{name}": F.log1p(valid_value(name)) for name in POLLUTANTS}
     time = F.col("measurement_date")
     readings = raw.withColumns({**logs, "hour": hour_number(time), "day": day_number(time)})
     ordinary = (F.avg(F.when(above_limit, None).otherwise(F.col(name))).alias(name) for name in logs)
-    hours = identified(readings).groupBy(*STATION_DAY, "hour").agg(*ordinary)
+    hours = identified(readings).groupBy(*STATION_DAY, "hour").agg(*ordinary, F.bool_or(above_limit).alias("suspect"))
     hours = checkpoint(_with_surroundings(hours, sites, weather, area_m))
 
-    context = ["nearby", *WEATHER_MEASURES]
-    features = optional_features({name: F.col(name) for name in (*(f"log_{gas}" for gas in GASES), *context)})
-    normal = hours.withColumns(features)
-    models = {name: fit_least_squares(normal, F.col(f"log_{name}"), list(features)) for name in PARTICLES}
-    coarse, fine = (F.col(f"log_{name}") - models[name].score for name in PARTICLES)
-    errors = [coarse, fine, F.abs(coarse - fine)]
-    usual = normal.agg(*(F.sqrt(F.avg(F.pow(error, 2))) for error in errors)).first()
-    surprise = F.greatest(F.lit(0.0), *(error / max(size or 1.0, _MIN_ERROR) for error, size in zip(errors, usual, strict=True)))
-
-    outliers = salted_join(readings.where(above_limit), hours.select(*STATION_HOUR, *context), STATION_HOUR, "left")
-    scored = checkpoint(
-        outliers.withColumns(features).select(
-            "id",
-            "station_code",
-            time,
-            *PARTICLES,
-            *(models[name].concentration.alias(f"expected_{name}") for name in PARTICLES),
-            surprise.alias("surprise"),
-        )
-    )
+    features = optional_features({name: F.col(name) for name in (*(f"log_{gas}" for gas in GASES), *_SURROUNDINGS)})
+    labels = [f"log_{name}" for name in PARTICLES]
+    normal = Moments.of(hours.withColumns(features), [*features, *labels])
+    models = {label: normal.fit(label, list(features)) for label in labels}
+
+    context = hours.where("suspect").select(*STATION_HOUR, *_SURROUNDINGS)
+    outliers = salted_join(readings.where(above_limit), context, STATION_HOUR, "left").withColumns(features)
+    expected = (models[f"log_{name}"].concentration.alias(f"expected_{name}") for name in PARTICLES)
+    surprise = _surprise(models, normal).alias("surprise")
+    scored = checkpoint(outliers.select("id", "station_code", time, *PARTICLES, *expected, surprise))
     judged = scored.withColumn("fault_probability", _fault_probability(scored))
     return with_rank(judged, [], [F.desc("surprise"), "id"], "check_order")
 
 
 def _with_surroundings(hours: DataFrame, sites: DataFrame, weather: DataFrame, area_m: int) -> DataFrame:
     """Add to station hours the day's weather, and `nearby`: the mean log PM2.5 of the area's other stations."""
-    square = F.struct(F.floor(F.col("x_m") / area_m).alias("column"), F.floor(F.col("y_m") / area_m).alias("row"))
-    areas = station_sites(located(sites)).select("station_code", square.alias("area"))
-    placed = checkpoint(hours.join(weather_days(weather), STATION_DAY, "left").join(areas, "station_code", "left"))
+    square = (F.floor(F.col(axis) / area_m).alias(name) for axis, name in (("x_m", "east"), ("y_m", "north")))
+    areas = station_sites(located(sites)).select("station_code", *square)
+    placed = hours.join(weather_days(weather), STATION_DAY, "left").join(areas, "station_code", "left")
+    # An area's hour has one row per station. A station without a site is an area of its own.
+    area_hour = Window.partitionBy("hour", "east", "north", F.when(F.isnull("east"), F.col("station_code")))
     own = F.col("log_pm25")
-    totals = placed.groupBy("area", "hour").agg(F.sum(own).alias("total"), F.count(own).alias("stations"))
-    others = F.try_divide(F.col("total") - F.coalesce(own, F.lit(0.0)), F.col("stations") - own.isNotNull().cast("int"))
-    joined = salted_join(placed, totals, ["area", "hour"], "left", ["station_code"])
-    return joined.withColumn("nearby", others).drop("area", "total", "stations")
+    total = F.sum(own).over(area_hour) - F.coalesce(own, F.lit(0.0))
+    others = F.count(own).over(area_hour) - own.isNotNull().cast("int")
+    return placed.withColumn("nearby", F.try_divide(total, others)).drop("day", "east", "north")
+
+
+def _surprise(models: Mapping[str, LinearModel], normal: Moments) -> Column:
+    """The greatest of a reading's excess of PM10, of PM2.5, and the gap between them, in standard deviations."""
+    coarse, fine = (F.col(label) - model.score for label, model in models.items())
+    (coarse_variance, shared), (_, fine_variance) = normal.error_covariances(models).tolist()
+    errors = (
+        (coarse, coarse_variance),
+        (fine, fine_variance),
+        (F.abs(coarse - fine), coarse_variance + fine_variance - 2 * shared),
+    )
+    scaled = (error / math.sqrt(max(variance, _MIN_ERROR_VARIANCE)) for error, variance in errors)
+    return F.greatest(F.lit(0.0), *scaled)
 
 
 def _real_to_fault_ratio(surprise: Column) -> Column:

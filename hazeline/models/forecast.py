@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.air_quality import reaches_level
 from hazeline.functions.times import day_number, hour_start, is_weekend
-from hazeline.models.linear import fit_least_squares, fit_logistic
+from hazeline.models.linear import Moments, fit_logistic
 from hazeline.operators.rollup import STATION_DAY, measured, station_hours
 from hazeline.rules import UNHEALTHY_LEVEL
 from hazeline.session import checkpoint
@@ -50,8 +50,8 @@ def forecast_pm25_24h(raw: DataFrame, train_before: date) -> DataFrame:
         .withColumns({**features, "actual_pm25": actual})
     )
     first_unseen = day_number(F.lit(train_before)).cast("long") * 24
-    known = hours.where(F.col("hour") + _HOURS_AHEAD < first_unseen)
-    model = fit_least_squares(known, F.log1p("actual_pm25"), list(features))
+    known = hours.where(F.col("hour") + _HOURS_AHEAD < first_unseen).withColumn("outcome", F.log1p("actual_pm25"))
+    model = Moments.of(known, [*features, "outcome"]).fit("outcome", list(features))
     return hours.where(F.col("hour") >= first_unseen).select(
         "station_code",
         "hour_start",
@@ -69,7 +69,8 @@ def predict_next_day_peak(raw: DataFrame, train_before: date, min_level: int = U
     time, value = F.col("measurement_date"), F.log1p("pm25")
     # Each hour weighs 1.4 times the one before, so the mean follows the last hours that the day has.
     lateness = F.pow(F.lit(1.4), F.hour(time))
-    days = measured(raw).withColumn("day", day_number(time)).groupBy(*STATION_DAY).agg(
+    readings = measured(raw).withColumn("day", day_number(time))
+    days = readings.groupBy(*STATION_DAY).agg(
         F.avg(value).alias("today"),
         (F.sum(value * lateness) / F.sum(lateness)).alias("evening"),
         F.bool_or(reaches_level(F.col("pm25"), min_level)).alias("peaked"),
@@ -81,9 +82,10 @@ def predict_next_day_peak(raw: DataFrame, train_before: date, min_level: int = U
     days = checkpoint(days.withColumns({**history, "peak_next_day": outcome}))
     first_unseen = day_number(F.lit(train_before))
     known = days.where(F.col("day") + 1 < first_unseen)
-    model = fit_logistic(known, F.col("peak_next_day"), ["today", "evening", *history])
+    model = fit_logistic(known, "peak_next_day", ["today", "evening", *history])
     return (
         days.where(F.col("day") >= first_unseen)
-        .select("station_code", today.alias("measurement_date"), "peak_next_day", model.probability.alias("probability"))
+        .select("station_code", today.alias("measurement_date"), "peak_next_day")
+        .withColumn("probability", model.probability)
         .withColumn("warning", F.col("probability") >= 0.5)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import reading_date
-from hazeline.models.linear import fit_least_squares, optional_features
+from hazeline.models.linear import Moments, optional_features
 from hazeline.operators.rollup import valid_value
 from hazeline.rules import DEFAULT_RULES, GASES, Rules
 
@@ -20,17 +20,15 @@ def learned_pm25_imputation(raw: DataFrame, train_before: date, rules: Rules = D
     pm25, day = F.col("pm25"), reading_date("measurement_date")
     gases = optional_features({name: F.log1p(valid_value(name)) for name in GASES})
     coarse = F.when(F.col("pm10").between(0, rules.pm10_max), F.log1p("pm10"))
-    rows = raw.withColumns({**gases, "coarse": coarse})
-    has_coarse = F.col("coarse").isNotNull()
+    rows = raw.withColumns({**gases, "coarse": coarse, "fine": F.log1p(pm25)})
 
     known = rows.where((day < train_before) & pm25.between(0, rules.pm25_max))
-    with_pm10 = fit_least_squares(known.where(has_coarse), F.log1p(pm25), [*gases, "coarse"])
-    from_gases = fit_least_squares(known, F.log1p(pm25), list(gases))
+    with_pm10 = Moments.of(known, [*gases, "coarse", "fine"]).fit("fine", [*gases, "coarse"])
+    from_gases = Moments.of(known, [*gases, "fine"]).fit("fine", list(gases))
+    estimate = from_gases.concentration
+    if with_pm10.weights:
+        estimate = F.when(F.isnotnull("coarse"), with_pm10.concentration).otherwise(estimate)
 
     is_gap = pm25.isNull() | (pm25 < 0)
-    return rows.where(is_gap | (day >= train_before)).select(
-        "id",
-        F.when(is_gap, "imputed").otherwise("holdout").alias("role"),
-        pm25,
-        F.when(has_coarse, with_pm10.concentration).otherwise(from_gases.concentration).alias("estimated_pm25"),
-    )
+    role = F.when(is_gap, "imputed").otherwise("holdout").alias("role")
+    return rows.where(is_gap | (day >= train_before)).select("id", role, pm25, estimate.alias("estimated_pm25"))

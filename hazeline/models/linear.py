@@ -1,22 +1,25 @@
-"""Linear and logistic models: fitted by MLlib, applied as column expressions."""
+"""Linear and logistic models, fitted on the cluster and applied as column expressions."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import combinations_with_replacement
 
-from pyspark.ml import Estimator
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # e^20 µg/m³ is far beyond any instrument, and keeps a wild extrapolation finite.
 _MAX_LOG_VALUE = 20.0
 
+# A feature whose variance is a smaller part of its mean square than this is constant but for noise.
+_MIN_RELATIVE_VARIANCE = 1e-10
+
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept and a weight per feature column. Without training rows, both are zero."""
+    """An intercept and a weight per feature column. Without training rows, there are no weights."""
 
     intercept: float = 0.0
     weights: Mapping[str, float] = field(default_factory=dict)
@@ -45,20 +48,68 @@ def optional_features(values: Mapping[str, Column]) -> dict[str, Column]:
     }
 
 
-def fit_least_squares(rows: DataFrame, label: Column, features: Sequence[str], ridge: float = 1e-4) -> LinearModel:
-    """Fit `label` by the normal equations. A little `ridge` keeps features that coincide solvable."""
-    return _fit(LinearRegression(solver="normal", regParam=ridge), rows, label, features)
+def product_sums(names: Sequence[str]) -> Column:
+    """Aggregate: the sums of the products of each two of these columns, as `product_matrix` takes them."""
+    sums = (f"coalesce(sum({first} * {second}), 0D)" for first, second in combinations_with_replacement(names, 2))
+    return F.expr(f"array({', '.join(sums)})")
 
 
-def fit_logistic(rows: DataFrame, label: Column, features: Sequence[str], ridge: float = 1e-2) -> LinearModel:
-    """Fit the probability that `label` is true."""
-    return _fit(LogisticRegression(family="binomial", regParam=ridge, tol=1e-4), rows, label, features)
+def product_matrix(sums: Sequence[float], size: int) -> np.ndarray:
+    """The result of `product_sums` over `size` columns as a symmetric matrix."""
+    matrix, upper = np.zeros((size, size)), np.triu_indices(size)
+    matrix[upper] = matrix.T[upper] = sums
+    return matrix
 
 
-def _fit(estimator: Estimator, rows: DataFrame, label: Column, features: Sequence[str]) -> LinearModel:
-    vector = array_to_vector(F.array(*features).cast("array<double>"))
-    examples = rows.where(label.isNotNull()).select(label.cast("double").alias("label"), vector.alias("features"))
+@dataclass(frozen=True)
+class Moments:
+    """The means and covariances of some columns, which is all that least squares needs to know of the rows.
+
+    They take one aggregation, and serve any number of models over these columns. MLlib would convert
+    every row to a vector, once per model.
+    """
+
+    names: Sequence[str]
+    count: int
+    means: np.ndarray
+    covariances: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, names: Sequence[str]) -> "Moments":
+        """Measure the rows that have a value in each of the double columns `names`."""
+        sums = rows.dropna(subset=list(names)).agg(product_sums(["1D", *names])).first()[0]
+        matrix = product_matrix(sums, len(names) + 1)
+        count = int(matrix[0, 0])
+        matrix /= max(count, 1)
+        means = matrix[0, 1:]
+        return cls(names, count, means, matrix[1:, 1:] - np.outer(means, means))
+
+    def fit(self, label: str, features: Sequence[str], ridge: float = 1e-4) -> LinearModel:
+        """The least-squares model of `label`. A little `ridge` keeps features that coincide solvable."""
+        if not self.count:
+            return LinearModel()
+        variances, target = np.diag(self.covariances), self.names.index(label)
+        varies = variances > _MIN_RELATIVE_VARIANCE * self.means**2
+        used = [place for place in map(self.names.index, features) if varies[place]]
+        weights = np.zeros(len(self.names))
+        design = self.covariances[np.ix_(used, used)] + ridge * np.diag(variances[used])
+        weights[used] = np.linalg.solve(design, self.covariances[used, target])
+        intercept = float(self.means[target] - weights @ self.means)
+        return LinearModel(intercept, {name: float(weights[self.names.index(name)]) for name in features})
+
+    def error_covariances(self, models: Mapping[str, LinearModel]) -> np.ndarray:
+        """How the errors of fitted models, given by their labels, vary together on these rows."""
+        errors = np.array(
+            [[(name == label) - model.weights.get(name, 0.0) for name in self.names] for label, model in models.items()]
+        )
+        return errors @ self.covariances @ errors.T
+
+
+def fit_logistic(rows: DataFrame, label: str, features: Sequence[str], ridge: float = 1e-2) -> LinearModel:
+    """Fit the probability that the boolean column `label` is true, on the rows where it is known."""
+    vector = array_to_vector(F.array(*features).cast("array<double>")).alias("features")
+    examples = rows.dropna(subset=[label]).select(F.col(label).cast("double").alias("label"), vector)
     if examples.isEmpty():
         return LinearModel()
-    fitted = estimator.fit(examples)
+    fitted = LogisticRegression(family="binomial", regParam=ridge, tol=1e-4).fit(examples)
     return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)))

@@ -7,7 +7,6 @@ day's air mass, so the standard errors treat each date, not each station day, as
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.times import day_number, hour_bit
 from hazeline.impact.weather import WEATHER_MEASURES, with_daily_weather
+from hazeline.models.linear import product_matrix, product_sums
 from hazeline.operators.rollup import STATION_DAY, identified, valid_value
 from hazeline.schemas import DOUBLE, LONG, TEXT, schema
 from hazeline.session import literal_rows
@@ -66,10 +66,8 @@ def policy_effects(
     results = []
     for pollutant in pollutants:
         dates = [row for row in by_date if row.pollutant == pollutant]
-        products = np.zeros((len(dates), len(terms), len(terms)))
-        upper = np.triu_indices(len(terms))
-        for matrix, row in zip(products, dates, strict=True):
-            matrix[upper] = matrix.T[upper] = row.products
+        matrices = [product_matrix(row.products, len(terms)) for row in dates]
+        products = np.reshape(matrices, (len(dates), len(terms), len(terms)))
         for index, (name, changes) in enumerate(zip(measures, _log_changes(products), strict=False)):
             results.append((name, pollutant, len(dates), sum(row.applied[index] > 0 for row in dates), *changes))
     percentages = {name: F.expm1(name) * 100 for name in _RESULT.names if name.endswith("_percentage")}
@@ -78,7 +76,8 @@ def policy_effects(
 
 def _full_days(raw: DataFrame, pollutants: Sequence[str], min_hours: int) -> DataFrame:
     time = F.col("measurement_date")
-    days = identified(raw).groupBy("station_code", day_number(time).alias("day")).agg(
+    readings = identified(raw).withColumn("day", day_number(time))
+    days = readings.groupBy(*STATION_DAY).agg(
         F.bit_count(F.bit_or(hour_bit(time))).alias("hours"),
         *(F.avg(valid_value(name)).alias(name) for name in pollutants),
     )
@@ -91,12 +90,14 @@ def _cross_products(rows: DataFrame, terms: Sequence[Column], measures: int) ->
     A missing term counts as that mean.
     """
     station = Window.partitionBy("station_code", "pollutant")
-    named = rows.select("station_code", "pollutant", "day", *(term.alias(f"term_{index}") for index, term in enumerate(terms)))
-    names = named.columns[3:]
-    offsets = {f"{name}_offset": F.coalesce(F.col(name) - F.avg(name).over(station), F.lit(0.0)) for name in names}
-    sums = (F.sum(F.col(first) * F.col(second)) for first, second in combinations_with_replacement(offsets, 2))
-    return named.withColumns(offsets).groupBy("pollutant", "day").agg(
-        F.array(*sums).alias("products"), F.array(*map(F.max, names[:measures])).alias("applied")
+    named = {f"term_{index}": term for index, term in enumerate(terms)}
+    offsets = {f"{name}_offset": F.coalesce(F.col(name) - F.avg(name).over(station), F.lit(0.0)) for name in named}
+    applied = F.array(*map(F.max, list(named)[:measures]))
+    return (
+        rows.withColumns(named)
+        .withColumns(offsets)
+        .groupBy("pollutant", "day")
+        .agg(product_sums(list(offsets)).alias("products"), applied.alias("applied"))
     )
 
 

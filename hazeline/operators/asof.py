@@ -6,21 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import epoch_micros, micros
+from hazeline.operators.sieve import sieve
 from hazeline.operators.skew import SALT, HotKeys
 
 
 def asof_join(
-    rows: DataFrame,
-    points: DataFrame,
-    key: str,
-    time: str,
-    tolerance: timedelta,
-    look_ahead: bool = False,
+    rows: DataFrame, points: DataFrame, key: str, time: str, tolerance: timedelta, look_ahead: bool = False
 ) -> DataFrame:
     """Add `before`: the key's latest point that is not after the row and within `tolerance` of it.
 
-    With `look_ahead`, also add `after`, the earliest point that is not before it. Each is a struct of
-    `at`, the point's time in `epoch_micros`, and its other columns; it is null if there is no such
+    With `look_ahead`, also add `after`, the earliest point that is later than the row. Each is a struct
+    of `at`, the point's time in `epoch_micros`, and its other columns; it is null if there is no such
     point or the row's key or time is null. `rows` needs a unique `id`, and `points` holds at most one
     row per key and time.
 
@@ -29,37 +25,44 @@ def asof_join(
     many rows, as copies of a reading do, they are salted.
     """
     width = micros(tolerance)
-    at = epoch_micros(F.col(time))
-    bucket = F.col("_at") - F.pmod("_at", F.lit(width))
-    values = [name for name in points.columns if name not in (key, time)]
-
-    probes = rows.withColumn("_at", at).withColumn("_bucket", bucket)
-    own = (
-        points.dropna(subset=[key, time])
-        .withColumn("_at", at)
-        .select(key, bucket.alias("_bucket"), F.struct(F.col("_at").alias("at"), *values).alias("_point"))
-    )
-    loans = [_loan(F.max("_point"), width), *([_loan(F.min("_point"), -width)] if look_ahead else [])]
-    borrowed = own.groupBy(key, "_bucket").agg(F.array(*loans).alias("loans")).select(key, F.inline("loans"))
-    known = own.unionByName(borrowed).withColumn("_at", F.col("_point.at"))
-
+    probes = _in_buckets(rows, time, width)
+    known = _points_by_bucket(points, key, time, width, look_ahead)
     hot = HotKeys.find(probes, [key, "_bucket"])
     merged = hot.scatter(probes, ["id"]).unionByName(hot.replicate(known), allowMissingColumns=True)
+
     is_probe = F.col("_point").isNull()
-    directions = {"before": F.asc("_at"), **({"after": F.desc("_at")} if look_ahead else {})}
-    for name, direction in directions.items():
-        seen = (
-            Window.partitionBy(key, "_bucket", SALT)
-            .orderBy(direction, is_probe)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        merged = merged.withColumn(name, F.last("_point", ignorenulls=True).over(seen))
-    near = [
-        F.when(F.abs(F.col(f"{name}.at") - F.col("_at")) <= width, F.col(name)).alias(name)
-        for name in directions
-    ]
-    return merged.where(is_probe).select(*rows.columns, *near)
-
-
-def _loan(point: Column, shift: int) -> Column:
-    return F.struct((F.col("_bucket") + shift).alias("_bucket"), point.alias("_point"))
+    # The bucket comes first: Spark sorts fastest when the first key tells most rows apart.
+    in_time = Window.partitionBy("_bucket", key, SALT).orderBy("_at", is_probe)
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closest = {"before": F.last("_point", ignorenulls=True).over(so_far)}
+    if look_ahead:
+        closest["after"] = F.expr("lead(_point) IGNORE NULLS").over(in_time)
+    near = {name: F.when(F.abs(F.col(f"{name}.at") - F.col("_at")) <= width, F.col(name)) for name in closest}
+    return merged.withColumns(closest).where(is_probe).withColumns(near).select(*rows.columns, *near)
+
+
+def points_near(rows: DataFrame, points: DataFrame, key: str, time: str, tolerance: timedelta) -> DataFrame:
+    """All `points` within `tolerance` of one of `rows`, and some others. It saves work if the rows are few."""
+    width = micros(tolerance)
+    around = F.explode(F.array(*(F.col("_bucket") + step * width for step in (-1, 0, 1))))
+    wanted = _in_buckets(rows, time, width).withColumn("_bucket", around)
+    return sieve(_in_buckets(points, time, width), wanted, key, "_bucket").drop("_at", "_bucket")
+
+
+def _in_buckets(df: DataFrame, time: str, width: int) -> DataFrame:
+    timed = df.withColumn("_at", epoch_micros(F.col(time)))
+    return timed.withColumn("_bucket", F.col("_at") - F.pmod("_at", F.lit(width)))
+
+
+def _points_by_bucket(points: DataFrame, key: str, time: str, width: int, look_ahead: bool) -> DataFrame:
+    """Each point in its own bucket; a bucket's last also in the next one, and its first in the one before."""
+
+    def lent(point: Column, shift: int) -> Column:
+        return F.struct((F.col("_bucket") + shift).alias("_bucket"), point.alias("_point"))
+
+    values = [name for name in points.columns if name not in (key, time)]
+    point = F.struct(F.col("_at").alias("at"), *values).alias("_point")
+    own = _in_buckets(points.dropna(subset=[key, time]), time, width).select(key, "_bucket", point)
+    loans = [lent(F.max("_point"), width), *([lent(F.min("_point"), -width)] if look_ahead else [])]
+    borrowed = own.groupBy("_bucket", key).agg(F.array(*loans).alias("loans")).select(key, F.inline("loans"))
+    return own.unionByName(borrowed).withColumn("_at", F.col("_point.at"))

@@ -8,37 +8,44 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.functions.times import EPOCH, reading_date, time_literal
 from hazeline.operators.rollup import identified
+from hazeline.operators.sieve import sieve
 from hazeline.operators.skew import salted_join
 from hazeline.schemas import READING_COLUMNS, READING_KEY, VALUE_KEY
 
+# Which of two stored rows, and which of two delivered records, came first.
 LOAD_ORDER = ("loaded_at", "id")
+ARRIVAL_ORDER = ("arrived_at", "file_id", "line_no")
 
 
 def first_copies(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key by `order`, with the key's number of `copies`. Nulls equal each other."""
     rest = [name for name in df.columns if name not in (*keys, *order)]
-    groups = df.groupBy(*keys).agg(
-        F.min(F.struct(*order, *rest)).alias("_first"), F.count("*").alias("copies")
-    )
-    return groups.select(*keys, "_first.*", "copies").select(*df.columns, "copies")
+    groups = df.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("_first"), F.count("*").alias("copies"))
+    return groups.selectExpr(*keys, "_first.*", "copies").selectExpr(*df.columns, "copies")
+
+
+def _on_station_days_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """A delivery covers few of the stored station days, and only those need to be shuffled."""
+    return sieve(stored, batch, "station_code", reading_date("measurement_date"))
 
 
 def new_raw_rows(
-    batch: DataFrame, raw: DataFrame, order: Sequence[str] = ("id",), nulls_equal: bool = False
+    batch: DataFrame, raw: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, nulls_equal: bool = False
 ) -> DataFrame:
-    """The readings of `batch` that repeat neither a row of `raw` nor an earlier one of the batch.
+    """The readings of `batch` that repeat neither a row of `raw` nor one that is earlier by `order`.
 
     Time, code and all six pollutants are compared, but not the name. As under a database's unique
     constraint, a null equals nothing, so a reading with a missing value is always new, unless
-    `nulls_equal` is set.
+    `nulls_equal` is set. `batch` is read more than once.
     """
-    comparable = F.lit(True) if nulls_equal else reduce(and_, (F.col(name).isNotNull() for name in VALUE_KEY))
+    comparable = F.lit(True) if nulls_equal else reduce(and_, map(F.isnotnull, VALUE_KEY))
     candidates = first_copies(batch.where(comparable), VALUE_KEY, order).drop("copies").alias("batch")
-    stored = raw.where(comparable).select(*VALUE_KEY).distinct().alias("raw")
+    stored = _on_station_days_of(batch, raw.where(comparable).selectExpr(*VALUE_KEY)).distinct().alias("raw")
     if nulls_equal:
         same = [F.col(f"batch.{name}").eqNullSafe(F.col(f"raw.{name}")) for name in VALUE_KEY]
         return candidates.join(stored, same, "left_anti")
@@ -52,8 +59,7 @@ def load_metrics(files: DataFrame, parsed: DataFrame, raw: DataFrame) -> DataFra
     arrived first is the inserted one.
     """
     failed = F.col("reason").isNotNull()
-    order = ("arrived_at", "file_id", "line_no")
-    inserted = new_raw_rows(parsed.where(~failed).select(*order, *VALUE_KEY), raw, order)
+    inserted = new_raw_rows(parsed.where(~failed).select(*ARRIVAL_ORDER, *VALUE_KEY), raw)
     events = (
         files.select("file_id", F.lit("listed").alias("event"))
         .union(parsed.select("file_id", F.when(failed, "failed").otherwise("accepted")))
@@ -69,27 +75,40 @@ def load_metrics(files: DataFrame, parsed: DataFrame, raw: DataFrame) -> DataFra
 
 
 def unprocessed_readings(raw: DataFrame, analytics: DataFrame) -> DataFrame:
-    """The raw rows whose time and code `analytics` doesn't hold. Nulls never match.
+    """The raw rows whose time and code `analytics` doesn't hold. `raw` is read more than once.
 
-    Rows of `raw` aren't compared with each other: repeats that come together all pass, while a
-    correction that comes later doesn't.
+    A row without time or code equals no other, and is held only if its own id is. Rows of `raw` aren't
+    compared with each other: repeats that come together all pass, while a later correction doesn't.
     """
-    held = analytics.select(F.col("hourly_timestamp").alias("measurement_date"), "station_code").distinct()
-    return salted_join(raw, held, READING_KEY, "left_anti")
+    key = _identity(F.col("measurement_date"))
+    held = _on_station_days_of(raw, analytics).withColumns(_identity(F.col("hourly_timestamp"))).select(*key)
+    return salted_join(raw.withColumns(key), held.distinct(), list(key), "left_anti").drop(*key)
+
+
+def _identity(time: Column) -> dict[str, Column]:
+    code = F.col("station_code")
+    return {
+        "_time": F.coalesce(time, time_literal(EPOCH)),
+        "_code": F.coalesce(code, F.lit("")),
+        "_lone_id": F.when(time.isNull() | code.isNull(), F.col("id").cast("string")).otherwise(""),
+    }
 
 
 def reloaded_readings(raw: DataFrame) -> DataFrame:
     """Time, code and `first_load` of the readings that more than one load brought."""
-    loads = identified(raw).groupBy(*READING_KEY).agg(
-        F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("last_load")
+    return (
+        identified(raw)
+        .groupBy(*READING_KEY)
+        .agg(F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("last_load"))
+        .where(F.col("first_load") < F.col("last_load"))
+        .drop("last_load")
     )
-    return loads.where(F.col("first_load") < F.col("last_load")).drop("last_load")
 
 
 def earliest_loads(raw: DataFrame) -> DataFrame:
     """The raw rows that nightly transforms pass: those of each reading's first load, and unidentified ones."""
     marked = salted_join(raw, reloaded_readings(raw), READING_KEY, "left")
-    return marked.where(F.coalesce("first_load", "loaded_at") == F.col("loaded_at")).select(*raw.columns)
+    return marked.where(F.coalesce("first_load", "loaded_at") == F.col("loaded_at")).selectExpr(*raw.columns)
 
 
 def compact_readings(raw: DataFrame) -> DataFrame:

@@ -2,22 +2,23 @@
 
 Both sides are laid on a grid that is refined step by step. Each cell of points keeps only the cells of
 targets that could still hold a nearest neighbour of one of its points. Once no cell has more than a
-handful of targets, each point is compared with those in the few cells that remain. So a dense town
+few dozen targets, each point is compared with those in the few cells that remain. So a dense town
 costs more steps, but never all pairs.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.operators.skew import salted_join
-from hazeline.session import checkpoint
+from hazeline.session import checkpoint, shuffle_partitions
 
-# Each step divides a cell 4 by 4. A cell 4 metres wide has 16 positions, so refining always ends.
+# Each step divides a cell 4 by 4. A cell one metre wide has a single position, so refining always ends.
 _STEP_BITS = 2
-_LEAF_TARGETS = 16
+_LEAF_TARGETS = 32
 
 
 def squared_length(dx: Column, dy: Column) -> Column:
@@ -38,8 +39,7 @@ class _Grid:
     def around(cls, positions: DataFrame) -> "_Grid":
         limits = positions.agg(F.min("x_m"), F.max("x_m"), F.min("y_m"), F.max("y_m")).first()
         west, east, south, north = (limit or 0 for limit in limits)
-        bits = max(east - west, north - south).bit_length()
-        return cls(west, south, bits + -bits % _STEP_BITS)
+        return cls(west, south, max(east - west, north - south).bit_length())
 
     def cell(self, bits: int | Column) -> Column:
         return F.struct(
@@ -57,48 +57,47 @@ def nearest_join(points: DataFrame, targets: DataFrame, keys: Sequence[str] = ()
     """
     spots = checkpoint(targets.groupBy(*keys, "x_m", "y_m").agg(F.min("target_id").alias("target_id")))
     grid = _Grid.around(points.select("x_m", "y_m").union(spots.select("x_m", "y_m")))
-    leaf_bits = _leaf_bits(spots, keys, grid)
+    levels = _levels(spots, keys, grid)
     root = grid.cell(grid.top_bits)
     pairs = spots.select(*keys, root.alias("point_cell"), root.alias("target_cell")).distinct()
-    for bits in range(grid.top_bits - _STEP_BITS, leaf_bits - 1, -_STEP_BITS):
-        boxes = (_boxes(side, name, keys, grid, bits) for side, name in ((points, "point"), (spots, "target")))
-        pairs = checkpoint(_refine(pairs, *boxes, keys))
+    for coarse, fine in pairwise(levels):
+        cells = grid.cell(coarse), grid.cell(fine)
+        point_boxes, target_boxes = _boxes(points, "point", keys, *cells), _boxes(spots, "target", keys, *cells)
+        pairs = checkpoint(_refine(pairs, point_boxes, target_boxes, keys))
 
-    leaf = grid.cell(leaf_bits)
+    leaf = grid.cell(levels[-1])
     located = spots.select(*keys, leaf.alias("target_cell"), F.struct("target_id", "x_m", "y_m").alias("target"))
-    options = salted_join(pairs, located, [*keys, "target_cell"], row_key=["point_cell"])
-    compared = salted_join(
-        points.withColumn("point_cell", leaf), options, [*keys, "point_cell"], row_key=points.columns
-    )
+    options = pairs.join(located, [*keys, "target_cell"])
+    # Each point meets many targets, which is more work than the size of their table tells Spark.
+    spread = points.repartition(shuffle_partitions(points.sparkSession), *points.columns).withColumn("point_cell", leaf)
+    compared = salted_join(spread, options, [*keys, "point_cell"], row_key=points.columns)
     distance = squared_length(F.col("x_m") - F.col("target.x_m"), F.col("y_m") - F.col("target.y_m"))
     best = F.min(F.struct(distance.alias("squared_distance"), "target.target_id"))
     return compared.groupBy(*points.columns).agg(best.alias("best")).select(*points.columns, "best.*")
 
 
-def _leaf_bits(spots: DataFrame, keys: Sequence[str], grid: _Grid) -> int:
-    """The coarsest grid on which no cell holds more than a handful of targets."""
-    levels = spots.withColumn("bits", F.explode(F.lit(list(range(0, grid.top_bits + 1, _STEP_BITS)))))
-    cells = levels.groupBy(*keys, "bits", grid.cell(F.col("bits"))).count()
+def _levels(spots: DataFrame, keys: Sequence[str], grid: _Grid) -> list[int]:
+    """The cell sizes to go through, in bits: from the whole map to the first on which no cell is crowded."""
+    sizes = [*range(grid.top_bits, 0, -_STEP_BITS), 0]
+    cells = spots.withColumn("bits", F.explode(F.lit(sizes))).groupBy(*keys, "bits", grid.cell(F.col("bits"))).count()
     finest_crowded = cells.where(F.col("count") > _LEAF_TARGETS).agg(F.min("bits")).first()[0]
-    return grid.top_bits if finest_crowded is None else finest_crowded - _STEP_BITS
+    return sizes[:1] if finest_crowded is None else sizes[: sizes.index(finest_crowded) + 2]
 
 
-def _boxes(positions: DataFrame, side: str, keys: Sequence[str], grid: _Grid, bits: int) -> DataFrame:
-    """The bounding box of each occupied cell, beside the coarser cell that it is part of."""
-    parent, child = grid.cell(bits + _STEP_BITS).alias(f"{side}_cell"), grid.cell(bits).alias(f"{side}_child")
+def _boxes(positions: DataFrame, side: str, keys: Sequence[str], parent: Column, child: Column) -> DataFrame:
+    """The bounding box of each occupied `child` cell, beside the coarser cell that it is part of."""
     limits = (
         limit(axis).alias(f"{side}_{name}_{axis}")
         for axis in ("x_m", "y_m")
         for name, limit in (("min", F.min), ("max", F.max))
     )
-    return positions.groupBy(*keys, parent, child).agg(*limits)
+    return positions.groupBy(*keys, parent.alias(f"{side}_cell"), child.alias(f"{side}_child")).agg(*limits)
 
 
 def _refine(pairs: DataFrame, point_boxes: DataFrame, target_boxes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Go one grid down, dropping each target cell that is wholly farther off than all of another."""
-    finer = salted_join(pairs, target_boxes, [*keys, "target_cell"], row_key=["point_cell"]).join(
-        point_boxes, [*keys, "point_cell"]
-    )
+    # A lone target's cell is in many pairs. Both sides come from a shuffle, so adaptive execution splits it.
+    finer = pairs.join(target_boxes, [*keys, "target_cell"]).join(point_boxes, [*keys, "point_cell"])
     gaps = [
         (
             F.col(f"point_min_{axis}") - F.col(f"target_max_{axis}"),

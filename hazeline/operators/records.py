@@ -4,7 +4,7 @@ A record is a row with `line_text`, its file's `arrived_at`, and its file's `hea
 gives it. Other columns, such as `file_id` and `line_no`, pass through. Files of all layouts share one plan.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -18,7 +18,8 @@ from hazeline.functions.cells import (
     parse_measure,
     parse_timestamp,
     quotes_close,
-    split_cells,
+    split_fields,
+    unquote,
 )
 from hazeline.rules import POLLUTANTS
 from hazeline.schemas import CSV_COLUMNS, MAX_TEXT_LENGTHS
@@ -29,61 +30,90 @@ _KNOWN_TITLES = list(CSV_COLUMNS.values())
 
 
 def read_header(line: Column) -> Column:
-    """A header line's column `names`, and the `places` of the nine known columns, -1 where one is absent."""
-    names = header_names(line)
-    places = F.transform(F.lit(_KNOWN_TITLES), lambda title: F.array_position(names, title).cast("int") - 1)
-    return F.struct(names.alias("names"), places.alias("places"))
+    """What records need to know of their file's header line, worked out once per file.
 
+    `names` are its column names and `places` say where the nine known columns are, -1 if absent.
+    `distinct_names` and `first_places` say the same of all columns. Of a repeated name the first counts.
+    """
+
+    def describe(names: Column) -> Column:
+        def places_of(titles: Column) -> Column:
+            return F.transform(titles, lambda title: F.array_position(names, title).cast("int") - 1)
+
+        return F.struct(
+            names.alias("names"),
+            F.size(names).alias("width"),
+            places_of(F.lit(_KNOWN_TITLES)).alias("places"),
+            F.array_distinct(names).alias("distinct_names"),
+            places_of(F.array_distinct(names)).alias("first_places"),
+        )
+
+    # Transforming a one-element array splits the line once, and not again for every name.
+    return F.transform(F.array(header_names(line)), describe)[0]
+
+
+def _computed_once(df: DataFrame, keep: Sequence[str], columns: Mapping[str, Column]) -> DataFrame:
+    """Select `keep` and `columns` through a generator.
 
-def _computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    # Catalyst copies a projected expression into every filter that uses it, but not a generator's.
-    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return df.select("*", F.inline(F.array(fields)))
+    Catalyst copies a projected expression into every filter that uses it, but not a generator's. Each
+    step also becomes a generated method of its own; as one they would be too long for the JVM to optimize.
+    """
+    row = F.struct(*keep, *(column.alias(name) for name, column in columns.items()))
+    return df.select(F.inline(F.array(row)))
+
+
+def _split(records: DataFrame) -> DataFrame:
+    return _computed_once(records, records.columns, {"fields": split_fields(F.col("line_text"))})
 
 
-def _with_cells(records: DataFrame) -> DataFrame:
-    line = F.col("line_text")
-    split = _computed_once(records, {"cells": split_cells(line)})
-    return split.withColumn("well_formed", quotes_close(line) & (F.size("cells") == F.size("header.names")))
+def _is_well_formed() -> Column:
+    return (F.size("fields") == F.col("header.width")) & quotes_close(F.col("line_text"))
+
+
+def _original_row() -> Column:
+    return original_row_json(F.col("header.distinct_names"), F.col("header.first_places"), F.col("fields"))
 
 
-def parse_records(
-    records: DataFrame, time_formats: Sequence[str] = (), keep_original: bool = False
-) -> DataFrame:
+def parse_records(records: DataFrame, time_formats: Sequence[str] = (), keep_original: bool = False) -> DataFrame:
     """Add the nine typed columns of a reading and `reason`, which is null if the record can be loaded.
 
     Cells bind by exact header name. Without a time column a record takes its file's arrival time, and
     without a code or name it is UNKNOWN. The reason is the first that applies of malformed_row,
     bad_timestamp, bad_number and too_long. `keep_original` adds the JSON copy `original_row_data`.
     """
-    bound = _with_cells(records).withColumns(
-        {f"_{name}": F.expr(f"get(cells, header.places[{index}])") for index, name in enumerate(CSV_COLUMNS)}
-    )
-    time, given = F.col("_measurement_date"), F.array(*(f"_{name}" for name in POLLUTANTS))
-    texts = {name: F.col(f"_{name}") for name in MAX_TEXT_LENGTHS}
-    stations = {name: F.when(is_missing(cell), UNKNOWN_STATION).otherwise(cell) for name, cell in texts.items()}
-    moment = F.when(time.isNull(), F.col("arrived_at")).otherwise(parse_timestamp(time, time_formats))
-    # One lambda for all six pollutants: spelled out, they make a method that the JVM is slow to compile.
-    typed = _computed_once(
-        bound, {"measurement_date": moment, **stations, "numbers": F.transform(given, parse_measure)}
-    )
-    numbers = F.col("numbers")
-    unreadable = F.zip_with(numbers, given, lambda number, cell: number.isNull() & ~is_missing(cell))
+    split = _split(records)
+    if keep_original:
+        split = split.withColumn("original_row_data", _original_row())
+    passed = [name for name in split.columns if name not in ("header", "fields")]
+    fields = {name: F.expr(f"get(fields, header.places[{index}])") for index, name in enumerate(CSV_COLUMNS)}
+    cells = {f"_{name}": unquote(field) for name, field in fields.items()}
+    bound = _computed_once(split, passed, {"well_formed": _is_well_formed(), **cells})
+    typed = _computed_once(bound, bound.columns, _typed_values(time_formats))
+    return typed.withColumn("reason", _reason()).selectExpr(*passed, *CSV_COLUMNS, "reason")
+
+
+def _cell(name: str) -> Column:
+    return F.col(f"_{name}")
+
+
+def _typed_values(time_formats: Sequence[str]) -> dict[str, Column]:
+    time = _cell("measurement_date")
+    return {
+        "measurement_date": F.when(time.isNull(), F.col("arrived_at")).otherwise(parse_timestamp(time, time_formats)),
+        **{name: F.when(is_missing(_cell(name)), UNKNOWN_STATION).otherwise(_cell(name)) for name in MAX_TEXT_LENGTHS},
+        **{name: parse_measure(_cell(name)) for name in POLLUTANTS},
+    }
+
+
+def _reason() -> Column:
+    unreadable = reduce(or_, (F.isnull(name) & ~is_missing(_cell(name)) for name in POLLUTANTS))
     too_long = reduce(or_, (F.length(name) > limit for name, limit in MAX_TEXT_LENGTHS.items()))
-    reason = (
+    return (
         F.when(~F.col("well_formed"), "malformed_row")
-        .when(F.col("measurement_date").isNull(), "bad_timestamp")
-        .when(F.exists(numbers, F.isnull) & F.array_contains(unreadable, True), "bad_number")
+        .when(F.isnull("measurement_date"), "bad_timestamp")
+        .when(unreadable, "bad_number")
         .when(too_long, "too_long")
     )
-    return typed.select(
-        *(name for name in records.columns if name != "header"),
-        "measurement_date",
-        *texts,
-        *(numbers[place].alias(name) for place, name in enumerate(POLLUTANTS)),
-        *([_original_row()] if keep_original else []),
-        reason.alias("reason"),
-    )
 
 
 def split_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -92,13 +122,10 @@ def split_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed.where(~rejected).drop("reason", "line_text"), parsed.where(rejected).drop(*CSV_COLUMNS)
 
 
-def _original_row() -> Column:
-    return original_row_json(F.col("header.names"), F.col("cells")).alias("original_row_data")
-
-
 def original_rows(records: DataFrame) -> DataFrame:
     """A JSON copy of every well-formed record, unknown columns and bad values included."""
-    return _with_cells(records).where("well_formed").select("file_id", "line_no", _original_row())
+    well_formed = _split(records).where(_is_well_formed())
+    return well_formed.select("file_id", "line_no", _original_row().alias("original_row_data"))
 
 
 def header_report(files: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.times import reading_date
 from hazeline.operators.cleaning import stamp_rows
-from hazeline.operators.duplicates import new_raw_rows
+from hazeline.operators.duplicates import ARRIVAL_ORDER, new_raw_rows
 from hazeline.operators.records import parse_records, split_rejects
 from hazeline.schemas import RAW
 from hazeline.session import cached
@@ -52,6 +52,7 @@ class Load:
     first_id: int
     last_id: int
     dates: list[str]
+    fingerprint: int
 
     @property
     def owns_row(self) -> Column:
@@ -59,18 +60,36 @@ class Load:
         return F.col("id").between(self.first_id, self.last_id)
 
 
+@dataclass(frozen=True)
+class _Contents:
+    """What one pass over a delivery tells. The fingerprint changes with any record or its place."""
+
+    records: int
+    rejected: int
+    last_serial: int
+    dates: list[str]
+    fingerprint: int
+
+    @classmethod
+    def of(cls, parsed: DataFrame) -> "_Contents":
+        date = F.when(F.col("reason").isNull(), reading_date("measurement_date"))
+        records, rejected, last_serial, dates, fingerprint = parsed.agg(
+            F.count("*"),
+            F.count("reason"),
+            F.max("serial"),
+            F.collect_set(date).cast("array<string>"),
+            F.bit_xor("digest"),
+        ).first()
+        return cls(records, rejected, last_serial or 0, sorted(dates), fingerprint or 0)
+
+
 def loads_of_run(store: Store, run_id: str) -> list[Load]:
     """The loads of a run, oldest first. There are several only if its input changed between attempts."""
-    rows = store.loads.read().where(F.col("run_id") == run_id).collect()
-    return sorted((Load(**row.asDict()) for row in rows), key=lambda load: load.first_id)
+    return _read_loads(store, run_id)[0]
 
 
 def load_raw(
-    store: Store,
-    records: DataFrame,
-    run_time: datetime,
-    run_id: str,
-    options: LoadOptions = DEFAULT_LOAD_OPTIONS,
+    store: Store, records: DataFrame, run_time: datetime, run_id: str, options: LoadOptions = DEFAULT_LOAD_OPTIONS
 ) -> LoadReport:
     """Load the records of a `Delivery`, inserting only readings that raw doesn't hold yet.
 
@@ -78,38 +97,55 @@ def load_raw(
     mentions are read. A record's id follows from its place in the delivery, so a second attempt of the
     same run recognises the rows that the first one wrote, even those that lack a value.
     """
-    parsed = parse_records(records, options.time_formats, options.keep_original)
-    with cached(parsed):
+    digested = records.withColumn("digest", F.xxhash64("serial", "line_text"))
+    parsed = parse_records(digested, options.time_formats, options.keep_original)
+    # Only the quarantine needs a record's source, so the cache does without it for the accepted ones.
+    source = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in ("file_name", "line_text")}
+    with cached(parsed.withColumns(source)) as parsed:
+        contents = _Contents.of(parsed)
+        load, resumed = _register(store, run_id, run_time, contents)
         accepted, rejected = split_rejects(parsed)
-        date = F.when(F.col("reason").isNull(), reading_date("measurement_date"))
-        extracted, failed, last_serial, dates = parsed.agg(
-            F.count("*"), F.count("reason"), F.max("serial"), F.collect_set(date).cast("array<string>")
-        ).first()
-        load, resumed = _register(store, run_id, run_time, last_serial or 0, sorted(dates))
-        store.quarantine.replace_partitions(rejected.withColumn("run_id", F.lit(run_id)))
-
-        numbered = accepted.withColumn("id", F.col("serial") + (load.first_id - 1))
-        batch = numbered.select(*(name for name in RAW.names if name in numbered.columns))
-        stored = store.raw.read(load.dates)
-        fresh = new_raw_rows(batch, stored.where(~load.owns_row), nulls_equal=options.nulls_equal)
-        inserted = 0
-        if resumed:
-            written = stored.where(load.owns_row).select("id")
-            fresh, inserted = fresh.join(written, "id", "left_anti"), written.count()
-        unreported = {name: F.lit(None) for name in RAW.names if name not in batch.columns}
-        inserted += store.raw.append(stamp_rows(fresh.withColumns(unreported), "loaded_at", load.loaded_at))
-    return LoadReport(extracted, inserted, extracted - inserted - failed, failed)
-
-
-def _register(store: Store, run_id: str, run_time: datetime, ids: int, dates: list[str]) -> tuple[Load, bool]:
-    """Set aside `ids` ids for a run, or find those of its earlier attempt; True if it is the latter."""
-    earlier = loads_of_run(store, run_id)
+        if contents.rejected:
+            store.quarantine.replace_partitions(rejected.withColumn("run_id", F.lit(run_id)))
+        inserted = _insert(store, accepted, load, resumed, options.nulls_equal)
+    return LoadReport(contents.records, inserted, contents.records - inserted - contents.rejected, contents.rejected)
+
+
+def _insert(store: Store, accepted: DataFrame, load: Load, resumed: bool, nulls_equal: bool) -> int:
+    """Append the new readings, and return how many the load has inserted over all its attempts."""
+    numbered = accepted.withColumn("id", F.col("serial") + load.first_id)
+    batch = numbered.selectExpr(*ARRIVAL_ORDER, *(name for name in RAW.names if name in numbered.columns))
+    stored = store.raw.read(load.dates)
+    fresh = new_raw_rows(batch, stored.where(~load.owns_row), nulls_equal=nulls_equal)
+    inserted_before = 0
+    if resumed:
+        written = stored.where(load.owns_row).select("id")
+        fresh, inserted_before = fresh.join(written, "id", "left_anti"), written.count()
+    unreported = {name: F.lit(None) for name in RAW.names if name not in batch.columns}
+    rows = stamp_rows(fresh.withColumns(unreported), "loaded_at", load.loaded_at)
+    return inserted_before + store.raw.append(rows).rows
+
+
+def _read_loads(store: Store, run_id: str) -> tuple[list[Load], int | None]:
+    """The run's own loads, and the highest id that any run has set aside."""
+    if not store.loads.is_written():
+        return [], None
+    own = F.when(F.col("run_id") == run_id, F.struct("*"))
+    rows, reserved = store.loads.read().agg(F.collect_list(own), F.max("last_id")).first()
+    return sorted((Load(**row.asDict()) for row in rows), key=lambda load: load.first_id), reserved
+
+
+def _register(store: Store, run_id: str, run_time: datetime, contents: _Contents) -> tuple[Load, bool]:
+    """Set ids aside for a delivery, or find those of the run's earlier attempt at it; True if the latter."""
+    earlier, highest = _read_loads(store, run_id)
     for load in earlier:
-        if (load.last_id - load.first_id + 1, load.dates) == (ids, dates):
+        if load.fingerprint == contents.fingerprint:
             return load, True
-    reserved = store.loads.read().agg(F.max("last_id")).first()[0] or 0
-    # Imported history may hold higher ids. The filter lets Parquet answer from its footers if it doesn't.
-    highest = store.raw.read().where(F.col("id") > reserved).agg(F.max("id")).first()[0] or reserved
-    load = Load(run_id, earlier[0].loaded_at if earlier else run_time, highest + 1, highest + ids, dates)
+    if highest is None and store.raw.is_written():
+        # The store was started from imported history, which brought its own ids.
+        highest = store.raw.read().agg(F.max("id")).first()[0]
+    first_id = (highest or 0) + 1
+    loaded_at = earlier[0].loaded_at if earlier else run_time
+    load = Load(run_id, loaded_at, first_id, first_id + contents.last_serial, contents.dates, contents.fingerprint)
     store.loads.append_row(vars(load))
     return load, False

@@ -18,9 +18,8 @@ from hazeline.operators.rollup import identified
 from hazeline.plans.transform import write_daily
 from hazeline.rules import DEFAULT_RULES, Rules
 from hazeline.schemas import LONG, READING_COLUMNS, READING_KEY, READINGS, schema
-from hazeline.sources.filesystem import Folder
 from hazeline.sources.store import BY_MEASUREMENT_DAY, STATION_THEN_TIME, Store
-from hazeline.sources.table import PartitionValues, Table
+from hazeline.sources.table import Table
 
 
 @dataclass(frozen=True)
@@ -45,10 +44,12 @@ def rebuild(
 ) -> RebuildReport:
     """Build analytics and daily for the whole history, as if every load had been transformed in turn.
 
-    `raw` stands in for the store's raw table where another system keeps that.
+    `raw` stands in for the store's raw table. It must hold all readings of each date that it has.
     """
-    raw = store.raw.read() if raw is None else raw
-    return _rebuild_dates(store, raw, store.raw.rows_by_partition(raw), run_time, rules)
+    readings = earliest_loads(store.raw.read() if raw is None else raw)
+    rows = stamp_rows(clean_readings(readings, rules), "transformed_at", run_time)
+    written = store.analytics.replace_partitions(rows)
+    return RebuildReport(len(written.partitions), written.rows, write_daily(store, written.partitions, run_time))
 
 
 def reprocess(
@@ -66,16 +67,8 @@ def reprocess(
     if raw is None:
         readings = store.raw.read(dates)
     else:
-        readings = raw.where(day.isin([F.lit(value).cast("date") for value in dates]))
-    return _rebuild_dates(store, readings, dates, run_time, rules)
-
-
-def _rebuild_dates(
-    store: Store, readings: DataFrame, dates: PartitionValues, run_time: datetime, rules: Rules
-) -> RebuildReport:
-    rows = stamp_rows(clean_readings(earliest_loads(readings), rules), "transformed_at", run_time)
-    written = store.analytics.replace_partitions(rows)["rows"]
-    return RebuildReport(len(dates), written, write_daily(store, dates, run_time))
+        readings = raw.where(day.isin([date.fromisoformat(value) for value in dates]))
+    return rebuild(store, run_time, rules, readings)
 
 
 def reclassify_recent(
@@ -105,22 +98,20 @@ def merge_corrections(current: Table, raw: DataFrame) -> MergeReport:
     stored = current.read(current.rows_by_partition(incoming)).select(*READING_COLUMNS, F.lit(True))
     values = [name for name in READING_COLUMNS if name not in (*READING_KEY, *LOAD_ORDER)]
     # A stored row beats its own copy, so merging the same rows again replaces nothing.
-    merged = incoming.union(stored).groupBy(*READING_KEY).agg(
-        F.max(F.struct(*LOAD_ORDER, "stored", *values)).alias("latest"), F.bool_or("stored").alias("known")
-    )
+    latest = F.max(F.struct(*LOAD_ORDER, "stored", *values)).alias("latest")
+    merged = incoming.union(stored).groupBy(*READING_KEY).agg(latest, F.bool_or("stored").alias("known"))
     known = F.col("known")
-    counts = current.replace_partitions(
+    written = current.replace_partitions(
         merged.select(*READING_KEY, "latest.*", known), inserted=~known, replaced=known & ~F.col("stored")
     )
-    return MergeReport(counts["inserted"], counts["replaced"])
+    return MergeReport(**written.tallies)
 
 
 def write_compacted(raw: DataFrame, path: str) -> Table:
     """Write a new table of `raw` without the repeats that incomplete readings leave on every reload."""
-    spark = raw.sparkSession
-    if Folder(spark, path).names():
-        raise FileExistsError(f"{path} already holds a table.")
     columns = StructType([*READINGS, *schema(copies=LONG)])
-    table = Table(spark, path, columns, BY_MEASUREMENT_DAY, STATION_THEN_TIME)
+    table = Table(raw.sparkSession, path, columns, BY_MEASUREMENT_DAY, STATION_THEN_TIME)
+    if table.is_written():
+        raise FileExistsError(f"{path} already holds a table.")
     table.append(compact_readings(raw))
     return table

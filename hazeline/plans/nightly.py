@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hazeline.plans.audit import EXTRACT, LOAD, TRANSFORM, VERIFY, Counts, RunLog
 from hazeline.plans.load import DEFAULT_LOAD_OPTIONS, LoadOptions, load_raw, loads_of_run
 from hazeline.plans.transform import DailyMode, transform_readings
-from hazeline.plans.verify import IntegrityError, verify_integrity
+from hazeline.plans.verify import IntegrityError, check_integrity
 from hazeline.rules import DEFAULT_RULES, Rules
 from hazeline.sources.csv_folder import Delivery, open_folder
 from hazeline.sources.store import Store
@@ -128,7 +128,6 @@ class _Run:
         return vars(report)
 
     def verify(self, counts: Counts) -> dict:
-        raw, analytics = self.store.raw.read(), self.store.analytics.read()
-        figures = verify_integrity(raw, analytics, self.options.strict).first()
-        counts.processed = figures.raw_records
-        return figures.asDict()
+        figures = check_integrity(self.store.raw.read(), self.store.analytics.read(), self.options.strict)
+        counts.processed = figures["raw_records"]
+        return figures

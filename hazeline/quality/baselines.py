@@ -4,15 +4,21 @@ The readings are first reduced to a count per station and value. A station with
 then clipped to the end inside one task. The others take one distributed pass per clipping.
 """
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.operators.skew import salted_join
+from hazeline.schemas import DOUBLE, INT, LONG, TEXT, schema
 from hazeline.session import checkpoint
 
-MAX_VALUES_IN_TASK = 50_000
+MAX_VALUES_IN_TASK = 1_000_000
 
 _STATION = ["station_code"]
+_BASELINES = schema(
+    station_code=TEXT, readings=LONG, kept=LONG, rounds=INT, mean_pm25=DOUBLE, sd_pm25=DOUBLE, max_pm25=DOUBLE
+)
 
 # A value exactly on the limit stays. This much slack keeps floating-point noise from deciding that.
 _SLACK = 1 + 1e-12
@@ -23,100 +29,70 @@ def sigma_clipped_baselines(
 ) -> DataFrame:
     """Per station, remove PM2.5 values more than `sigmas` standard deviations from the mean until none is.
 
-    Returns the number of `readings`, how many are `kept`, how many `rounds` removed something, and the
+    Returns the number of `readings`, how many are `kept`, how many clippings removed something, and the
     mean, population standard deviation and maximum of what is left.
     """
     if sigmas < 1:
         raise ValueError("Clipping at less than one standard deviation could remove every value.")
+    reach = sigmas * _SLACK
     values = raw.where(F.col("station_code").isNotNull() & (F.col("pm25") >= 0))
     counts = checkpoint(values.groupBy("station_code", "pm25").count())
     sizes = counts.groupBy("station_code").agg(F.count("*").alias("values"))
     wide = checkpoint(sizes.where(F.col("values") > max_values_in_task).drop("values"))
     if wide.isEmpty():
-        return _clip_in_task(counts, sigmas)
-    narrow_counts, wide_counts = (salted_join(counts, wide, _STATION, how, ["pm25"]) for how in ("left_anti", "left_semi"))
-    return _clip_in_task(narrow_counts, sigmas).unionByName(_clip_in_passes(checkpoint(wide_counts), sigmas))
-
-
-def _stays(value: Column, mean: Column, sd: Column, sigmas: float) -> Column:
-    return F.abs(value - mean) <= sd * (sigmas * _SLACK)
-
-
-def _moments(values: Column) -> Column:
-    """Count, mean and standard deviation of an array of counted values, by Welford's updates."""
-
-    def add(total: Column, item: Column) -> Column:
-        count, shift = total["n"] + item["count"], item["pm25"] - total["mean"]
-        share = item["count"] / count
-        return F.struct(
-            count.alias("n"),
-            (total["mean"] + shift * share).alias("mean"),
-            (total["squares"] + shift * shift * share * total["n"]).alias("squares"),
-        )
-
-    def finish(total: Column) -> Column:
-        return total.withField("sd", F.sqrt(total["squares"] / total["n"]))
-
-    return F.aggregate(values, F.expr("named_struct('n', 0L, 'mean', 0D, 'squares', 0D)"), add, finish)
-
-
-def _clip_in_task(counts: DataFrame, sigmas: float) -> DataFrame:
-    def state(values: Column, clippings: Column, settled: Column) -> Column:
-        return F.struct(values.alias("values"), clippings.alias("clippings"), settled.alias("settled"))
-
-    def survivors(values: Column) -> Column:
-        def within(moments: Column) -> Column:
-            return F.filter(values, lambda item: _stays(item["pm25"], moments["mean"], moments["sd"], sigmas))
-
-        # Transforming a one-element array names the moments, so they are computed once and not per value.
-        return F.transform(F.array(_moments(values)), within)
-
-    def clip(old: Column, _: Column) -> Column:
-        def advance(left: Column) -> Column:
-            removed = F.size(left) < F.size(old["values"])
-            return state(left, old["clippings"] + removed.cast("int"), ~removed)
-
-        return F.when(old["settled"], old).otherwise(F.transform(survivors(old["values"]), advance)[0])
-
-    stations = counts.groupBy("station_code").agg(
-        F.sum("count").alias("readings"), F.sort_array(F.collect_list(F.struct("pm25", "count"))).alias("values")
-    )
-    # Every clipping removes a distinct value, so one turn per value is always enough.
-    end = F.aggregate("values", state(F.col("values"), F.lit(0), F.lit(False)), clip)
-    clipped = stations.withColumn("end", end).withColumn("left", _moments(F.col("end.values")))
-    return clipped.select(
-        "station_code",
-        "readings",
-        F.col("left.n").alias("kept"),
-        F.col("end.clippings").alias("rounds"),
-        F.col("left.mean").alias("mean_pm25"),
-        F.col("left.sd").alias("sd_pm25"),
-        F.array_max("end.values.pm25").alias("max_pm25"),
-    )
-
-
-def _clip_in_passes(counts: DataFrame, sigmas: float) -> DataFrame:
-    """What is left of a station is always one interval of values, so a row per station is all the state."""
+        return _clip_in_task(counts, reach)
+    narrow_counts = salted_join(counts, wide, _STATION, "left_anti", row_key=["pm25"])
+    wide_counts = checkpoint(salted_join(counts, wide, _STATION, "left_semi", row_key=["pm25"]))
+    return _clip_in_task(narrow_counts, reach).unionByName(_clip_in_passes(wide_counts, reach))
+
+
+def _clip_in_task(counts: DataFrame, reach: float) -> DataFrame:
+    # Nested, the function travels with the task, so executors need not have this package installed.
+    def clip(station: pd.DataFrame) -> pd.DataFrame:
+        ordered = station.sort_values("pm25")
+        values, weights = ordered["pm25"].to_numpy(), ordered["count"].to_numpy()
+        readings, clippings = weights.sum(), 0
+        while True:
+            mean = values[0] + np.average(values - values[0], weights=weights)
+            sd = np.sqrt(np.average((values - mean) ** 2, weights=weights))
+            stays = np.abs(values - mean) <= reach * sd
+            if stays.all():
+                break
+            values, weights, clippings = values[stays], weights[stays], clippings + 1
+        code = station["station_code"].iloc[0]
+        return pd.DataFrame([(code, readings, weights.sum(), clippings, mean, sd, values[-1])])
+
+    return counts.groupBy("station_code").applyInPandas(clip, _BASELINES)
+
+
+def _describe(origin: Column) -> list[Column]:
+    """Aggregates over counted values. Measuring from an `origin` near their mean keeps the variance precise."""
     pm25, weight = F.col("pm25"), F.col("count")
-
-    def describe(origin: Column) -> list[Column]:
-        shift, spread = (F.sum(weight * F.pow(pm25 - origin, power)) / F.sum(weight) for power in (1, 2))
-        return [
-            F.sum(weight).alias("kept"),
-            (F.first(origin) + shift).alias("mean_pm25"),
-            F.sqrt(F.greatest(spread - shift * shift, F.lit(0.0))).alias("sd_pm25"),
-            F.min(pm25).alias("min_pm25"),
-            F.max(pm25).alias("max_pm25"),
-        ]
-
-    low, high, mean = F.col("min_pm25"), F.col("max_pm25"), F.col("mean_pm25")
-    stays = pm25.between(low, high) & ((low == high) | _stays(pm25, mean, F.col("sd_pm25"), sigmas))
+    shift, spread = (F.sum(weight * F.pow(pm25 - origin, power)) / F.sum(weight) for power in (1, 2))
+    varies = F.min(pm25) < F.max(pm25)
+    return [
+        F.sum(weight).alias("kept"),
+        (F.first(origin) + shift).alias("mean_pm25"),
+        F.when(varies, F.sqrt(F.greatest(spread - shift * shift, F.lit(0.0)))).otherwise(0.0).alias("sd_pm25"),
+        F.min(pm25).alias("min_pm25"),
+        F.max(pm25).alias("max_pm25"),
+    ]
+
+
+def _clip_in_passes(counts: DataFrame, reach: float) -> DataFrame:
+    """What is left of a station is always one interval of values, so a row per station is all the state."""
+    pm25, low, high, mean = (F.col(name) for name in ("pm25", "min_pm25", "max_pm25", "mean_pm25"))
+    stays = pm25.between(low, high) & ((low == high) | (F.abs(pm25 - mean) <= F.col("sd_pm25") * reach))
+    removed = F.col("kept") < F.col("had")
     start = {"readings": F.col("kept"), "rounds": F.lit(0), "settled": F.lit(False)}
-    stations = checkpoint(counts.groupBy("station_code").agg(*describe(F.lit(0.0))).withColumns(start))
+    stations = checkpoint(counts.groupBy("station_code").agg(*_describe(F.lit(0.0))).withColumns(start))
     while not (active := stations.where(~F.col("settled"))).isEmpty():
-        left = salted_join(counts, active, _STATION, row_key=["pm25"]).where(stays)
-        clipped = left.groupBy("station_code", "readings", "rounds", F.col("kept").alias("had")).agg(*describe(mean))
-        removed = F.col("kept") < F.col("had")
-        advanced = clipped.withColumns({"rounds": F.col("rounds") + removed.cast("int"), "settled": ~removed})
+        advanced = (
+            salted_join(counts, active, _STATION, row_key=["pm25"])
+            .where(stays)
+            .groupBy("station_code", "readings", "rounds", F.col("kept").alias("had"))
+            .agg(*_describe(mean))
+            .withColumns({"rounds": F.col("rounds") + removed.cast("int"), "settled": ~removed})
+        )
         stations = checkpoint(stations.where("settled").unionByName(advanced.drop("had")))
-    return stations.withColumn("sd_pm25", F.when(low < high, F.col("sd_pm25")).otherwise(0.0)).drop("min_pm25", "settled")
+    return stations.select(*_BASELINES.names)

@@ -24,13 +24,15 @@ def station_completeness(raw: DataFrame) -> DataFrame:
         **{f"null_{name}": F.col(name).isNull() for name in POLLUTANTS},
         "negative_readings": F.least(*POLLUTANTS) < 0,
     }
-    days = raw.where(time.isNotNull()).groupBy("station_code", reading_date(time).alias("date")).agg(
+    readings = raw.where(time.isNotNull()).withColumn("date", reading_date(time))
+    days = readings.groupBy("station_code", "date").agg(
         F.count("*").alias("readings"),
         F.bit_count(F.bit_or(hour_bit(time))).alias("hours"),
         *(F.count_if(condition).alias(name) for name, condition in tallies.items()),
     )
+    days = days.withColumn("month_start", month_start("date"))
     hours_in_month = F.dayofmonth(F.last_day("month_start")) * 24
-    return days.withColumn("month_start", month_start("date")).groupBy("station_code", "month_start").agg(
+    return days.groupBy("station_code", "month_start").agg(
         F.sum("readings").alias("readings"),
         F.sum("hours").alias("hours_covered"),
         rounded_percentage(F.sum("hours"), hours_in_month).alias("coverage_percentage"),
@@ -39,22 +41,35 @@ def station_completeness(raw: DataFrame) -> DataFrame:
 
 
 def sensor_outages(raw: DataFrame) -> DataFrame:
-    """Each stretch of clock hours, between two that a station covered, in which it sent nothing."""
-    time = F.col("measurement_date")
-    days = identified(raw).groupBy("station_code", day_number(time).alias("day")).agg(
-        F.bit_or(hour_bit(time)).alias("covered")
-    )
-    # Days are shuffled; they become hours again only once they are with their station.
-    of_day = F.filter(F.sequence(F.lit(0), F.lit(23)), lambda hour: F.bit_get("covered", hour) == 1)
-    hours = days.repartition("station_code").select("station_code", "day", F.explode(of_day).alias("hour"))
-    hour = F.col("day").cast("long") * 24 + F.col("hour")
-    previous = F.lag(hour).over(Window.partitionBy("station_code").orderBy(hour))
-    gaps = hours.select("station_code", (previous + 1).alias("first"), (hour - 1).alias("last"))
-    return gaps.where(F.col("first") <= F.col("last")).select(
-        "station_code",
-        hour_start("first").alias("first_missing_hour"),
-        hour_start("last").alias("last_missing_hour"),
-        (F.col("last") - F.col("first") + 1).alias("missing_hours"),
+    """Each stretch of clock hours, between two that a station covered, in which it sent nothing.
+
+    A station day travels as one number with a bit per covered hour. Only the days on which an outage
+    can end are taken apart into hours again.
+    """
+    time, covered, midnight = F.col("measurement_date"), F.col("covered"), F.col("day").cast("long") * 24
+
+    def last_hour(bits: Column) -> Column:
+        return F.when(bits > 0, midnight + F.length(F.bin(bits)) - 1)
+
+    earlier_today = covered % F.call_function("shiftleft", F.lit(1), F.col("hour"))
+    first, last = F.col("first"), F.col("last")
+    return (
+        identified(raw)
+        .groupBy("station_code", day_number(time).alias("day"))
+        .agg(F.bit_or(hour_bit(time)).alias("covered"))
+        .withColumn("reached", F.lag(last_hour(covered)).over(Window.partitionBy("station_code").orderBy("day")))
+        .where((F.bit_count(covered) < 24) | (F.col("reached") < midnight - 1))
+        .withColumn("hour", F.explode(F.lit(list(range(24)))))
+        .where(F.bit_get(covered, F.col("hour")) == 1)
+        .withColumn("first", F.coalesce(last_hour(earlier_today), "reached") + 1)
+        .withColumn("last", midnight + F.col("hour") - 1)
+        .where(first <= last)
+        .select(
+            "station_code",
+            hour_start(first).alias("first_missing_hour"),
+            hour_start(last).alias("last_missing_hour"),
+            (last - first + 1).alias("missing_hours"),
+        )
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import day_number, epoch_micros
-from hazeline.operators.asof import asof_join
+from hazeline.operators.asof import asof_join, points_near
 from hazeline.operators.ordering import PIECE, split_large_groups
 from hazeline.operators.rollup import STATION_DAY, measured
 
@@ -19,10 +19,13 @@ def stuck_sensor_runs(raw: DataFrame, min_times: int = 6) -> DataFrame:
     Runs are found day by day. Only the first and last run of a day can go on in another, so only those
     are brought together per station.
     """
+    if min_times < 2:
+        raise ValueError("A sensor can only be stuck over two or more times.")
     parts = _runs_within_days(raw)
     at_edge = F.col("opens") | F.col("closes")
     # A long run in the middle of a day is complete, and gets a lane of its own.
-    parts = parts.where(at_edge | (F.col("times") >= min_times)).withColumn("lane", F.when(~at_edge, F.col("first_id")))
+    lane = F.when(~at_edge, F.col("first_id"))
+    parts = parts.where(at_edge | (F.col("times") >= min_times)).withColumn("lane", lane)
     in_order = Window.partitionBy("station_code", "lane").orderBy("started_at", "first_id")
     goes_on = F.col("opens") & F.lag("pm25").over(in_order).eqNullSafe(F.col("pm25"))
     linked = parts.withColumns(
@@ -48,18 +51,19 @@ def _runs_within_days(raw: DataFrame) -> DataFrame:
     rows = measured(raw).select("id", "station_code", time, "pm25", day_number(time).alias("day"))
     small, large = split_large_groups(rows, STATION_DAY, [time, "id"])
     in_order = Window.partitionBy(*STATION_DAY, PIECE).orderBy(time, "id")
-    previous = F.lag("pm25").over(in_order)
+    previous, following = F.lag("pm25").over(in_order), F.lead("pm25").over(in_order)
     starts = ~previous.eqNullSafe(F.col("pm25"))
-    marked = small.unionByName(large).withColumns(
-        {
-            "starter": F.when(starts, F.col("id")),
-            "new_time": starts | (F.lag(time).over(in_order) != time),
-            "opens": previous.isNull(),
-            "closes": F.lead("id").over(in_order).isNull(),
-        }
-    )
-    first_id = F.last("starter", ignorenulls=True).over(in_order.rowsBetween(*_SO_FAR))
-    return marked.withColumn("first_id", first_id).groupBy(*STATION_DAY, PIECE, "first_id", "pm25").agg(
+    marks = {
+        "starter": F.when(starts, F.col("id")),
+        "new_time": starts | (F.lag(time).over(in_order) != time),
+        "opens": previous.isNull(),
+        "closes": following.isNull(),
+        "lone": F.coalesce((previous != F.col("pm25")) & (following != F.col("pm25")), F.lit(False)),
+    }
+    # Most readings differ from both neighbours and so belong to no run.
+    marked = small.unionByName(large).withColumns(marks).where(~F.col("lone"))
+    numbered = marked.withColumn("first_id", F.last("starter", ignorenulls=True).over(in_order.rowsBetween(*_SO_FAR)))
+    return numbered.groupBy(*STATION_DAY, PIECE, "first_id", "pm25").agg(
         F.min(time).alias("started_at"),
         F.max(time).alias("ended_at"),
         F.count("*").alias("readings"),
@@ -77,7 +81,8 @@ def interpolate_missing_pm25(raw: DataFrame, reach: timedelta = timedelta(hours=
     """
     pm25, time = F.col("pm25"), "measurement_date"
     gaps = raw.where(pm25.isNull() | (pm25 < 0)).select("id", "station_code", time)
-    anchors = measured(raw).groupBy("station_code", time).agg(F.avg(pm25).alias("value"))
+    nearby = points_near(gaps, measured(raw), "station_code", time, reach)
+    anchors = nearby.groupBy("station_code", time).agg(F.avg(pm25).alias("value"))
     before, after = F.col("before"), F.col("after")
     elapsed = epoch_micros(F.col(time)) - before["at"]
     on_line = before["value"] + (after["value"] - before["value"]) * F.try_divide(elapsed, after["at"] - before["at"])

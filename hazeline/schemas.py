@@ -107,4 +107,4 @@ AUDIT = schema(
 
 QUARANTINE = schema(file_id=LONG, file_name=TEXT, line_no=LONG, reason=TEXT, line_text=TEXT, run_id=TEXT)
 
-LOADS = schema(run_id=TEXT, loaded_at=TIME, first_id=LONG, last_id=LONG, dates=ArrayType(TEXT))
+LOADS = schema(run_id=TEXT, loaded_at=TIME, first_id=LONG, last_id=LONG, dates=ArrayType(TEXT), fingerprint=LONG)

@@ -14,15 +14,23 @@ from hazeline.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Where a folder is listed in about a millisecond, a Spark job pays off only beyond this many folders.
+_MAX_FOLDERS_LISTED_IN_TURN = 2000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for the jobs. Without `master`, the one given to spark-submit is used."""
     builder = SparkSession.builder.appName("hazeline")
     if master:
         builder = builder.master(master)
-    # Recording the Python call site of every column expression triples the time to build a plan.
-    defaults = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -35,7 +43,7 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence[object]], schema:
 
     def as_struct(row: Sequence[object]) -> Column:
         values = (F.lit(value.isoformat() if isinstance(value, datetime) else value) for value in row)
-        return F.struct(*(value.cast(field.dataType).alias(field.name) for value, field in zip(values, schema, strict=True)))
+        return F.struct(*values).cast(schema)
 
     table = F.array(*map(as_struct, rows)).cast(ArrayType(schema))
     return spark.range(1, numPartitions=1).select(F.inline(table)).limit(len(rows))
@@ -51,7 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="hazeline-")
+        folder = Folder(spark, tempfile.gettempdir()).temporary_child(f"hazeline-{uuid.uuid4().hex}").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -79,32 +87,24 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put back what the session had."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
+def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block. A value that the session has chosen itself wins."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in unset:
+            spark.conf.set(name, str(settings[name]))
         yield
     finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Like `session_settings`, but a value that the session has chosen itself wins."""
-    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    with session_settings(spark, unset):
-        yield
+        for name in unset:
+            spark.conf.unset(name)
 
 
 @contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """List folders in one task per core; by default Spark starts a task for every folder."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+def quick_listing(spark: SparkSession, path: str) -> Iterator[None]:
+    """List the folders below `path` cheaply. From 33 folders on, Spark would start a task for each."""
+    prefix = "spark.sql.sources.parallelPartitionDiscovery"
+    settings = {f"{prefix}.parallelism": spark.sparkContext.defaultParallelism}
+    if Folder(spark, path).lists_quickly:
+        settings[f"{prefix}.threshold"] = _MAX_FOLDERS_LISTED_IN_TURN
+    with default_settings(spark, settings):
         yield

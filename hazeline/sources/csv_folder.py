@@ -15,10 +15,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from hazeline.functions.cells import is_blank
 from hazeline.functions.times import as_wall_clock
-from hazeline.operators.ordering import with_running_total
 from hazeline.operators.records import parse_records, read_header
 from hazeline.schemas import LONG, TEXT, TIME, schema
-from hazeline.session import batched_listing, cached, checkpoint
+from hazeline.session import cached, checkpoint, quick_listing
 from hazeline.sources.filesystem import Folder
 from hazeline.sources.table import Table
 
@@ -27,6 +26,9 @@ FILE_COLUMNS = ("file_id", "file_name", "arrived_at", "header")
 _SPLIT = ["file_path", "file_block_start"]
 _MANIFEST = schema(subfolder=TEXT, file_id=LONG, file_name=TEXT, arrived_at=TIME, lines_before=LONG)
 
+# Files are dealt into lanes that number their lines independently, so no task sees all splits.
+_LANES = 64
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -35,7 +37,8 @@ class Delivery:
     Attributes:
         files: One row per file: `FILE_COLUMNS` and `rows_extracted`, its number of records.
         records: One row per line that is neither header nor blank: `FILE_COLUMNS`, `line_no`,
-            `line_text`, and `serial`, which numbers the delivery's lines by arrival, file and line.
+            `line_text`, and `serial`, a number from 0 up that is unique in the delivery and the same
+            whenever the same files are read.
     """
 
     files: DataFrame
@@ -68,7 +71,7 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 def open_folder(spark: SparkSession, folder: str) -> AbstractContextManager[Delivery]:
     """The files in `folder` as a delivery, valid until the block ends."""
     require_folder(spark, folder)
-    with batched_listing(spark):
+    with quick_listing(spark, folder):
         return open_lines(scan_lines(spark.read, folder), folder)
 
 
@@ -89,7 +92,7 @@ def open_lines(lines: DataFrame, folder: str) -> Iterator[Delivery]:
                     *FILE_COLUMNS,
                     (F.col("first_line_no") + offset).alias("line_no"),
                     "line_text",
-                    (F.col("total_before") + offset).alias("serial"),
+                    (F.col("first_serial") + offset * _LANES).alias("serial"),
                 ),
             )
 
@@ -101,29 +104,32 @@ def read_readings_csv(spark: SparkSession, path: str, time_formats: Sequence[str
 
 
 def _describe_splits(lines: DataFrame, folder: str) -> DataFrame:
+    """One row per split: its file's `FILE_COLUMNS`, its number of `records`, and how its first line is numbered."""
     splits = lines.groupBy(*_SPLIT, "file_modification_time").agg(
         F.min("row").alias("first_row"),
         F.min_by("line_text", "row").alias("first_line"),
         F.count("*").alias("lines"),
         F.count_if(~is_blank(F.col("line_text"))).alias("filled_lines"),
     )
-    subfolder = F.try_element_at(F.split("file_path", "/"), F.lit(-2))
-    known = splits.withColumn("subfolder", subfolder).join(
-        manifest(lines.sparkSession, folder).read().distinct(), "subfolder", "left"
-    )
-    so_far = Window.partitionBy("file_path").orderBy("file_block_start")
+    placement = {
+        "subfolder": F.try_element_at(F.split("file_path", "/"), F.lit(-2)),
+        "lane": F.pmod(F.hash("file_path"), F.lit(_LANES)),
+    }
+    entries = manifest(lines.sparkSession, folder).read().distinct()
+    known = splits.withColumns(placement).join(entries, "subfolder", "left").repartition("lane")
+    in_file = Window.partitionBy("lane", "file_path").orderBy("file_block_start")
+    in_lane = Window.partitionBy("lane").orderBy(*_SPLIT)
+    before_in_file, before_in_lane = (F.sum("lines").over(window) - F.col("lines") for window in (in_file, in_lane))
     counted_header = (F.col("file_block_start") == 0) & ~is_blank(F.col("first_line"))
-    lines_before = F.coalesce("lines_before", F.lit(0)) + F.sum("lines").over(so_far) - F.col("lines")
     own_name = F.url_decode(F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B")))
-    described = known.select(
+    return known.withColumn("header", F.first("first_line").over(in_file)).select(
         *_SPLIT,
         F.coalesce("file_id", F.xxhash64("file_path")).alias("file_id"),
         F.coalesce("file_name", own_name).alias("file_name"),
         F.coalesce("arrived_at", as_wall_clock(F.col("file_modification_time"))).alias("arrived_at"),
-        read_header(F.first("first_line").over(so_far)).alias("header"),
+        read_header(F.col("header")).alias("header"),
         "first_row",
-        (lines_before + 1).alias("first_line_no"),
-        "lines",
+        (F.coalesce("lines_before", F.lit(0)) + before_in_file + 1).alias("first_line_no"),
+        (before_in_lane * _LANES + F.col("lane")).alias("first_serial"),
         (F.col("filled_lines") - counted_header.cast("long")).alias("records"),
     )
-    return with_running_total(described, [], ["arrived_at", "file_id", "first_line_no", "file_path"], "lines")

@@ -13,10 +13,19 @@ class Folder:
         self._location = self._new_path(path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def lists_quickly(self) -> bool:
+        """Whether the storage has real folders, unlike an object store, where each listing is a web request."""
+        return self._files.getUri().getScheme() in ("file", "hdfs")
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._files.exists(self._location)
 
+    def is_empty(self) -> bool:
+        """Whether the folder is absent or has no entries."""
+        return not (self.exists() and self._files.listStatusIterator(self._location).hasNext())
+
     def create(self) -> None:
         """Make the folder and its parents, if they are absent."""
         self._files.mkdirs(self._location)

@@ -15,7 +15,9 @@ from hazeline.operators.records import read_header
 from hazeline.session import cached, shuffle_partitions
 from hazeline.sources.csv_folder import FILE_COLUMNS, manifest
 
-PIECE_LINES = 100_000
+# The length of a piece. Written as files, pieces grow with the archive up to the size of a scan's split.
+PIECE_LINES = 5_000
+MAX_FILE_LINES = 1_000_000
 
 _PIECE = ["file_id", "piece"]
 
@@ -54,13 +56,15 @@ def restore_files(
     folder: str,
     arrived_after: datetime | None = None,
     arrived_by: datetime | None = None,
-    piece_lines: int = PIECE_LINES,
+    piece_lines: int | None = None,
 ) -> None:
     """Add the archive's files, or those of a period of arrival, to `folder`, so they can be loaded.
 
     A long file is written as several, each with the header. The folder's manifest keeps the ids,
     names, arrival times and line numbers.
     """
+    tasks = shuffle_partitions(lines.sparkSession)
+    piece_lines = piece_lines or min(max(lines.count() // (4 * tasks), PIECE_LINES), MAX_FILE_LINES)
     pieces = _in_pieces(lines, piece_lines)
     headers = _piece_headers(pieces).withColumn("file", F.xxhash64(*_PIECE))
     if arrived_after:
@@ -71,7 +75,6 @@ def restore_files(
         # The manifest comes first: a stream may pick up the files as soon as they appear.
         entries = {"subfolder": F.concat(F.lit("file="), "file"), "lines_before": F.col("piece") * piece_lines}
         manifest(lines.sparkSession, folder).append(headers.withColumns(entries).hint("rebalance"))
-        tasks = shuffle_partitions(lines.sparkSession)
         header_lines = headers.select("file", F.col("header_no").alias("line_no"), "header")
         body = pieces.join(headers, _PIECE).where(F.col("line_no") > F.col("header_no"))
         text = body.select("file", "line_no", "line_text").union(header_lines)

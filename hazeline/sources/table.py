@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from hazeline.schemas import DATE
-from hazeline.session import batched_listing, default_settings, literal_rows
+from hazeline.session import default_settings, literal_rows, quick_listing
 from hazeline.sources.filesystem import Folder
 
 # Dates or bucket numbers as text; None is the partition of the rows without one.
@@ -44,9 +44,18 @@ class Partition:
         return F.expr(self.derived_as or self.name)
 
 
+@dataclass(frozen=True)
+class Written:
+    """What a write stored: its number of rows, their partitions, and how many met each tallied condition."""
+
+    rows: int
+    partitions: PartitionValues
+    tallies: Mapping[str, int]
+
+
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Rows are sorted by `order` within each file, so filters on it skip row groups."""
+    """A stored table. Rows are sorted by `order` within each file, so filters on it skip pages."""
 
     spark: SparkSession
     path: str
@@ -64,12 +73,12 @@ class Table:
         paths = self._paths(partitions)
         if not paths:
             return literal_rows(self.spark, [], stored)
-        with batched_listing(self.spark):
+        with quick_listing(self.spark, self.path):
             reader = self.spark.read.schema(stored).option("basePath", self.path)
-            return reader.parquet(*paths).select(*stored.names)
+            return reader.parquet(*paths).selectExpr(*stored.names)
 
-    def holds_any(self, partitions: PartitionValues) -> bool:
-        """Whether one of these partitions has been written."""
+    def is_written(self, partitions: PartitionValues | None = None) -> bool:
+        """Whether the table, or one of these partitions, has been written to. No file is opened."""
         return bool(self._paths(partitions))
 
     def rows_by_partition(self, df: DataFrame) -> dict[str | None, int]:
@@ -77,29 +86,27 @@ class Table:
         counts = df.groupBy(self.partition.column.alias("value")).count()
         return dict(counts.select(F.col("value").cast("string"), "count").collect())
 
-    def append(self, df: DataFrame) -> int:
-        """Add rows, and return their number."""
-        return self._write(df, "append", {})["rows"]
+    def append(self, df: DataFrame) -> Written:
+        """Add rows."""
+        return self._write(df, "append", {})
 
     def append_row(self, values: Mapping[str, object]) -> None:
-        """Add one row of constants, as logs do."""
-        self.append(literal_rows(self.spark, [[values[name] for name in self.schema.names]], self.schema))
+        """Add one row of constants to a table without partitions, as logs do."""
+        row = literal_rows(self.spark, [[values[name] for name in self.schema.names]], self.schema)
+        row.write.mode("append").parquet(self.path)
 
-    def replace_partitions(self, df: DataFrame, **tallies: Column) -> dict[str, int]:
-        """Replace exactly the partitions for which `df` has rows.
-
-        Returns the number of `rows` written and, for each of `tallies`, how many meet that condition.
-        """
+    def replace_partitions(self, df: DataFrame, **tallies: Column) -> Written:
+        """Replace exactly the partitions for which `df` has rows, counting those that meet `tallies`."""
         if self.partition is None:
             raise ValueError(f"{self.path} has no partitions to replace.")
         return self._write(df, "overwrite", tallies)
 
-    def upsert(self, df: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(self, df: DataFrame, keys: Sequence[str]) -> Written:
         """Put each row of `df` in place of the stored row with its key. `df` is read more than once."""
-        stored = self.read(self.rows_by_partition(df)).select(*self.schema.names)
-        changed = df.select(F.struct(*keys).alias("_key"))
-        kept = stored.join(changed, F.struct(*keys) == F.col("_key"), "left_anti")
-        self.replace_partitions(kept.unionByName(df.select(*self.schema.names)))
+        stored = self.read(self.rows_by_partition(df)).selectExpr(*self.schema.names).alias("stored")
+        same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"changed.{name}")) for name in keys]
+        kept = stored.join(df.alias("changed"), same_key, "left_anti")
+        return self.replace_partitions(kept.union(df.selectExpr(*self.schema.names)))
 
     def _stored_schema(self) -> StructType:
         if self.partition is None or self.partition.derived_as is None:
@@ -109,24 +116,34 @@ class Table:
     def _paths(self, partitions: PartitionValues | None) -> list[str]:
         folder = Folder(self.spark, self.path)
         if partitions is None:
-            return [self.path] if folder.exists() else []
+            return [] if folder.is_empty() else [self.path]
         wanted = {f"{self.partition.name}={value or _NULL_PARTITION}" for value in partitions}
         return [f"{self.path}/{name}" for name in sorted(wanted.intersection(folder.names()))]
 
-    def _write(self, df: DataFrame, mode: str, tallies: dict[str, Column]) -> dict[str, int]:
-        columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        rows = df.select(*columns, *(condition.alias(f"_{name}") for name, condition in tallies.items()))
-        folders = [self.partition.name] if self.partition else []
+    def _write(self, df: DataFrame, mode: str, tallies: Mapping[str, Column]) -> Written:
+        marks = {f"_{name}": condition for name, condition in tallies.items()}
+        typed = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
+        rows = df.withColumns(marks).selectExpr(*typed, *marks)
+        measures = [F.count("*").alias("rows"), *(F.count_if(f"_{name}").alias(name) for name in tallies)]
+        folders = []
         if self.partition:
+            folders = [self.partition.name]
             # Unlike repartition, rebalance splits a large date over many tasks and files.
             rows = rows.withColumn(self.partition.name, self.partition.column).hint("rebalance", *folders)
+            measures.append(_distinct_text(F.col(self.partition.name)).alias("partitions"))
         # Counted after the last shuffle: there Spark counts a task once, however often it is retried.
-        written = Observation()
-        counts = [F.count("*").alias("rows"), *(F.count_if(f"_{name}").alias(name) for name in tallies)]
-        rows = rows.observe(written, *counts).select(*self._stored_schema().names)
+        observed = Observation()
+        rows = rows.observe(observed, *measures).selectExpr(*self._stored_schema().names)
         if self.order:
             rows = rows.sortWithinPartitions(*folders, *self.order)
         with default_settings(rows.sparkSession, _KEEP_WRITERS_APART):
             writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.path, partitionBy=folders or None)
-        return written.get
+        figures = observed.get
+        return Written(figures.pop("rows"), frozenset(figures.pop("partitions", ())), figures)
+
+
+def _distinct_text(value: Column) -> Column:
+    """Aggregate: the distinct values as text, null among them if it occurs."""
+    present = F.collect_set(value).cast("array<string>")
+    return F.when(F.bool_or(value.isNull()), F.array_append(present, F.lit(None).cast("string"))).otherwise(present)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.functions.times import utc_now
 from hazeline.plans.nightly import DEFAULT_RUN_OPTIONS, RunOptions, run_delivery
-from hazeline.session import batched_listing
+from hazeline.session import quick_listing
 from hazeline.sources.csv_folder import open_lines, require_folder, scan_lines
 from hazeline.sources.store import Store
 from hazeline.streaming.sinks import Progress, for_each_batch
@@ -38,5 +38,5 @@ def ingest_stream(
     reader = store.spark.readStream.options(**({"maxFilesPerTrigger": max_files} if max_files else {}))
     # By default Spark ignores a file that is a week older than the newest, as one that is moved in can be.
     reader = reader.option("maxFileAge", "36500d")
-    with batched_listing(store.spark):
+    with quick_listing(store.spark, folder):
         return for_each_batch(scan_lines(reader, folder), run, progress)

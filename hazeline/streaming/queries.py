@@ -1,6 +1,6 @@
 """The streaming jobs as named queries: a data set is replayed in batches, with restarts between them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,16 +20,19 @@ from hazeline.streaming.ingest import ingest_stream
 from hazeline.streaming.replay import replay
 from hazeline.streaming.sinks import Progress
 
+_PM25_COLUMNS = ("id", "measurement_date", "station_code", "station_name", "pm25", "loaded_at")
+
 
 def _after_replay(
     spark: SparkSession,
     data_dir: str,
     job: Callable[[DataFrame, Table, Progress], StreamingQuery],
     table_at: Callable[[SparkSession, str], Table],
+    columns: Sequence[str] = READING_COLUMNS,
 ) -> Table:
     folder = scratch_folder(spark, "stream")
     table, progress = table_at(spark, f"{folder}/table"), Progress(f"{folder}/progress")
-    raw = read_raw(spark, data_dir).select(*READING_COLUMNS)
+    raw = read_raw(spark, data_dir).select(*columns)
     replay(raw, f"{folder}/feed", lambda stream: job(stream, table, progress))
     return table
 
@@ -57,18 +60,17 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_aqi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health alerts raised from a stream, at most one per station, hour and level."""
-    table = _after_replay(spark, data_dir, readings.alert_stream, readings.alerts_table)
+    table = _after_replay(spark, data_dir, readings.alert_stream, readings.alerts_table, _PM25_COLUMNS)
     return table.read().select(*table.schema.names)
 
 
 def stream_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of every station's current air quality at the end of a stream."""
-    table = _after_replay(spark, data_dir, readings.station_status_stream, readings.status_table)
+    table = _after_replay(spark, data_dir, readings.station_status_stream, readings.status_table, _PM25_COLUMNS)
     return table.read().select(*table.schema.names)
 
 
 def stream_alert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's alert periods at the end of a stream."""
-    return sessions.current_sessions(
-        _after_replay(spark, data_dir, sessions.alert_session_stream, sessions.sessions_table)
-    )
+    table = _after_replay(spark, data_dir, sessions.alert_session_stream, sessions.sessions_table, _PM25_COLUMNS)
+    return sessions.current_sessions(table)

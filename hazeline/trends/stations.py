@@ -69,17 +69,17 @@ def pollutant_correlations(raw: DataFrame) -> DataFrame:
     parts = _moments_by_presence(raw)
     n = F.col("n")
     pair = Window.partitionBy("station_code", "pollutant_a", "pollutant_b")
-    offsets = {
-        side: F.try_divide(f"{side}.sum", n) - F.try_divide(F.sum(f"{side}.sum").over(pair), F.sum(n).over(pair))
-        for side in "ab"
-    }
-    centred = parts.withColumns({f"{side}_offset": offset for side, offset in offsets.items()})
+
+    def offset(side: str) -> Column:
+        total = F.col(f"{side}.sum")
+        return F.try_divide(total, n) - F.try_divide(F.sum(total).over(pair), F.sum(n).over(pair))
 
     def pooled(within: str, first: str, second: str) -> Column:
         return F.sum(n * (F.col(within) + F.col(f"{first}_offset") * F.col(f"{second}_offset")))
 
     varies = (F.min("a.low") < F.max("a.high")) & (F.min("b.low") < F.max("b.high"))
     spread = F.sqrt(pooled("a.variance", "a", "a") * pooled("b.variance", "b", "b"))
+    centred = parts.withColumns({f"{side}_offset": offset(side) for side in "ab"})
     return centred.groupBy("station_code", "pollutant_a", "pollutant_b").agg(
         F.coalesce(F.sum(n), F.lit(0)).alias("pairs"),
         F.when(varies, F.try_divide(pooled("covariance", "a", "b"), spread)).alias("correlation"),
@@ -91,10 +91,14 @@ def _moments_by_presence(raw: DataFrame) -> DataFrame:
     pairs = list(combinations(POLLUTANTS, 2))
     values = raw.where(F.col("station_code").isNotNull()).withColumns({name: valid_value(name) for name in POLLUTANTS})
     presence = reduce(add, (F.col(name).isNotNull().cast("int") * 2**bit for bit, name in enumerate(POLLUTANTS)))
-    describe = {"sum": F.sum, "variance": F.var_pop, "low": F.min, "high": F.max}
+    measures = {"sum": F.sum, "variance": F.var_pop, "low": F.min, "high": F.max}
+
+    def describe(name: str) -> Column:
+        return F.struct(*(measure(name).alias(field) for field, measure in measures.items())).alias(name)
+
     groups = values.groupBy("station_code", presence).agg(
         F.count("*").alias("n"),
-        *(F.struct(*(measure(name).alias(field) for field, measure in describe.items())).alias(name) for name in POLLUTANTS),
+        *map(describe, POLLUTANTS),
         *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in pairs),
     )
     rows = (
@@ -112,27 +116,29 @@ def _moments_by_presence(raw: DataFrame) -> DataFrame:
     return parts.withColumns({name: F.when(has_both, F.col(name)) for name in ("n", "a", "b")})
 
 
-def pollutant_percentiles(raw: DataFrame, percents: Sequence[int] = (50, 90, 98), accuracy: int = 1000) -> DataFrame:
-    """Estimated percentiles of each pollutant at each station, from mergeable sketches of bounded size.
+def pollutant_percentiles(raw: DataFrame, percents: Sequence[int] = (50, 90, 98), size: int = 2000) -> DataFrame:
+    """Estimated percentiles of each pollutant at each station, from mergeable KLL sketches.
 
-    Each is a measured value whose rank is off by at most one `accuracy`-th of the readings.
+    Each is a measured value. A sketch of the default `size` takes about 50 KB, and its ranks are off
+    by less than 0.15 percent of the readings in 99 cases of 100 (Karnin, Lang and Liberty, 2016).
     """
-    shares = [percent / 100 for percent in percents]
 
-    def sketch(name: str) -> Column:
+    def summary(name: str) -> Column:
         value = valid_value(name)
-        return F.struct(F.count(value).alias("readings"), F.percentile_approx(value, shares, accuracy).alias("at"))
+        return F.struct(F.count(value).alias("readings"), F.kll_sketch_agg_double(value, size).alias("sketch"))
 
+    estimates = F.kll_sketch_get_quantile_double("summary.sketch", F.lit([percent / 100 for percent in percents]))
     return (
         raw.where(F.col("station_code").isNotNull())
         .groupBy("station_code")
-        .agg(*(sketch(name).alias(name) for name in POLLUTANTS))
-        .unpivot("station_code", None, "pollutant", "sketch")
+        .agg(*(summary(name).alias(name) for name in POLLUTANTS))
+        .unpivot("station_code", None, "pollutant", "summary")
+        .where(F.col("summary.readings") > 0)
+        .withColumn("estimates", estimates)
         .select(
             "station_code",
             "pollutant",
-            "sketch.readings",
-            *(F.col("sketch.at")[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
+            "summary.readings",
+            *(F.col("estimates")[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
         )
-        .where(F.col("readings") > 0)
     )
