@@ -18,7 +18,8 @@ def admission_days(raw: DataFrame, admissions: DataFrame, counts: Mapping[str, C
     """
     counts = counts or {"admissions": F.lit(True)}
     respiratory = admissions.where(F.lower(F.trim("diagnosis_group")) == "respiratory")
-    cases = respiratory.select("admission_id", "station_code", day_number("admitted_at").alias("day"), "age_band").distinct()
+    day = day_number("admitted_at").alias("day")
+    cases = respiratory.select("admission_id", "station_code", day, "age_band").distinct()
     per_day = cases.groupBy(*STATION_DAY).agg(*(F.count_if(holds).alias(name) for name, holds in counts.items()))
     return station_days(raw).join(per_day, STATION_DAY, "left").fillna(0, subset=list(counts))
 

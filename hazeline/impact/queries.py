@@ -42,6 +42,12 @@ def population_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.population_exposure(read_raw(spark, data_dir), read_table(spark, data_dir, "sites"))
 
 
+def tree_planting_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbourhoods where trees are called for, judged by PM10 at their nearest station."""
+    analytics = clean_readings(read_raw(spark, data_dir))
+    return sites.tree_planting_sites(analytics, read_table(spark, data_dir, "sites"))
+
+
 def new_station_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty inhabited sites for new stations, each where coverage is then worst."""
     return sites.new_station_placement(read_table(spark, data_dir, "sites"))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.air_quality import reaches_level
-from hazeline.functions.rounding import rounded_mean_of_sum, sum_thousandths
+from hazeline.functions.rounding import rounded_mean, rounded_mean_of_sum, sum_thousandths
 from hazeline.functions.times import reading_date
 from hazeline.operators.nearest import nearest_join, squared_length
-from hazeline.rules import SENSITIVE_LEVEL
+from hazeline.rules import PM10_LIMIT, SENSITIVE_LEVEL
 from hazeline.schemas import DOUBLE, INT, LONG, schema
 from hazeline.session import checkpoint, literal_rows
 
@@ -79,6 +79,20 @@ def population_exposure(raw: DataFrame, sites: DataFrame, min_level: int = SENSI
     )
 
 
+def tree_planting_sites(analytics: DataFrame, sites: DataFrame, pm10_limit: float = PM10_LIMIT) -> DataFrame:
+    """The inhabited sites whose nearest reporting station has a mean PM10 over the limit."""
+    means = checkpoint(analytics.groupBy("station_code").agg(rounded_mean("pm10_clean").alias("avg_pm10")))
+    monitor = F.struct("site_id", "station_code", "avg_pm10").alias("target_id")
+    monitors = located(sites).join(means, "station_code").select(monitor, "x_m", "y_m")
+    inhabited = located(sites).where(F.col("population") > 0).select("site_id", "x_m", "y_m", "population")
+    distance = F.sqrt("squared_distance").alias("distance_m")
+    return (
+        nearest_join(inhabited, monitors)
+        .select("site_id", "population", "target_id.station_code", distance, "target_id.avg_pm10")
+        .where(F.col("avg_pm10") > pm10_limit)
+    )
+
+
 def new_station_placement(sites: DataFrame, count: int = 20) -> DataFrame:
     """Choose `count` inhabited sites for new stations, each the farthest from all stations before it.
 

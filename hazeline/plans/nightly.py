@@ -51,6 +51,11 @@ class RunOptions:
 DEFAULT_RUN_OPTIONS = RunOptions()
 
 
+def nightly_run_id(run_time: datetime) -> str:
+    """The usual name of the run of that night."""
+    return f"nightly_{run_time:%Y-%m-%d}"
+
+
 def run_nightly(
     store: Store, folder: str, run_time: datetime, run_id: str, options: RunOptions = DEFAULT_RUN_OPTIONS
 ) -> RunReport:

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.times import time_literal
 from hazeline.operators import cleaning, duplicates, records, rollup
-from hazeline.plans import maintenance, verify
+from hazeline.plans import maintenance, seals, verify
 from hazeline.plans.audit import LOAD, VERIFY
 from hazeline.plans.load import load_raw, loads_of_run
-from hazeline.plans.nightly import RunOptions, run_nightly
+from hazeline.plans.nightly import RunOptions, nightly_run_id, run_nightly
 from hazeline.plans.transform import DailyMode, transform_recent
 from hazeline.rules import STRICT_PM25_BOUNDS, STRICT_RULES
 from hazeline.schemas import CSV_COLUMNS, DAILY_SUMMARY, INT, LONG, READING_COLUMNS, VALUE_KEY, schema
@@ -27,7 +27,7 @@ from hazeline.sources.dataset import read_raw, read_table
 from hazeline.sources.jdbc import Database, read_jdbc_table, write_jdbc_table
 from hazeline.sources.line_archive import archived_records, restore_files
 from hazeline.sources.store import Store
-from hazeline.sources.table import Table
+from hazeline.sources.table import Table, Written
 
 logger = logging.getLogger(__name__)
 
@@ -45,10 +45,6 @@ def _new_store(spark: SparkSession) -> Store:
     return Store.at(spark, scratch_folder(spark, "store"))
 
 
-def _run_id(night: datetime) -> str:
-    return f"nightly_{night:%Y-%m-%d}"
-
-
 def _inbox(spark: SparkSession, data_dir: str, **period: datetime) -> str:
     folder = scratch_folder(spark, "inbox")
     restore_files(read_table(spark, data_dir, "csv_lines"), folder, **period)
@@ -71,7 +67,7 @@ def elt_nightly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _new_store(spark)
     periods = {FIRST_NIGHT: {"arrived_by": FIRST_NIGHT}, SECOND_NIGHT: {"arrived_after": FIRST_NIGHT}}
     for night, period in periods.items():
-        run_nightly(store, _inbox(spark, data_dir, **period), night, _run_id(night), ATTENDED)
+        run_nightly(store, _inbox(spark, data_dir, **period), night, nightly_run_id(night), ATTENDED)
     return store.daily.read().select(*DAILY_SUMMARY.names)
 
 
@@ -82,7 +78,7 @@ def elt_rerun_same_files(spark: SparkSession, data_dir: str) -> DataFrame:
     names += ("raw_records", "analytics_records", "daily_records")
     runs = []
     for number, night in enumerate((SECOND_NIGHT, SECOND_NIGHT + cleaning.ONE_DAY), start=1):
-        report = run_nightly(store, inbox, night, _run_id(night), ATTENDED)
+        report = run_nightly(store, inbox, night, nightly_run_id(night), ATTENDED)
         figures = {**report[LOAD], **report[VERIFY], "daily_records": store.daily.read().count()}
         runs.append((number, *(figures[name] for name in names)))
     return literal_rows(spark, runs, schema(run=INT, **dict.fromkeys(names, LONG)))
@@ -93,13 +89,13 @@ class _Outage(OSError):
 
 
 class _UnwritableTable(Table):
-    def replace_partitions(self, df: DataFrame, **tallies: Column) -> dict[str, int]:
+    def replace_partitions(self, df: DataFrame, **tallies: Column) -> Written:
         raise _Outage(f"{self.path} is closed for a restart drill.")
 
 
 def elt_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: the audit log of a run that dies between analytics and daily and is started again."""
-    store, inbox, run_id = _new_store(spark), _inbox(spark, data_dir), _run_id(SECOND_NIGHT)
+    store, inbox, run_id = _new_store(spark), _inbox(spark, data_dir), nightly_run_id(SECOND_NIGHT)
     with suppress(_Outage):
         broken = replace(store, daily=_UnwritableTable(**vars(store.daily)))
         run_nightly(broken, inbox, SECOND_NIGHT, run_id, replace(ATTENDED, retries=0))
@@ -125,7 +121,7 @@ def extract_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that loading all delivered files adds to the raw history."""
-    store, run_id = _new_store(spark), _run_id(SECOND_NIGHT)
+    store, run_id = _new_store(spark), nightly_run_id(SECOND_NIGHT)
     store.raw.append(read_raw(spark, data_dir))
     with open_folder(spark, _inbox(spark, data_dir)) as delivery:
         logger.info("%s: %s", run_id, load_raw(store, delivery.records, SECOND_NIGHT, run_id))
@@ -154,6 +150,13 @@ def verify_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return verify.verify_integrity(raw, _after_two_transforms(raw, DailyMode.SKIP).analytics.read())
 
 
+def raw_immutability_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each load of the raw table checked against the seals that were stored before the last load."""
+    raw, stored = read_raw(spark, data_dir), _new_store(spark).seals
+    stored.append(seals.load_seals(raw.where(F.col("loaded_at") <= time_literal(CATCH_UP))))
+    return seals.compare_with_seals(raw, stored.read()).drop("checksum")
+
+
 def reprocess_load_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analytics after the dates that three nights of loads touched are rebuilt under stricter rules."""
     store, raw = _new_store(spark), read_raw(spark, data_dir)
@@ -208,7 +211,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: each delivered record that can't be loaded, with the reason."""
     _, rejected = records.split_rejects(records.parse_records(_records(spark, data_dir)))
     quarantine = _new_store(spark).quarantine
-    quarantine.append(rejected.withColumn("run_id", F.lit(_run_id(SECOND_NIGHT))))
+    quarantine.append(rejected.withColumn("run_id", F.lit(nightly_run_id(SECOND_NIGHT))))
     return quarantine.read().select("file_id", "line_no", "reason", "line_text")
 
 

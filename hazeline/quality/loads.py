@@ -42,7 +42,8 @@ def ignored_corrections(raw: DataFrame) -> DataFrame:
     is_original = F.col("loaded_at") == F.col("first_load")
     originals = contested.where(is_original)
     variant = [*READING_KEY, "values"]
-    corrections = salted_join(contested.where(~is_original), originals.select(*variant).distinct(), variant, "left_anti")
+    known_variants = originals.select(*variant).distinct()
+    corrections = salted_join(contested.where(~is_original), known_variants, variant, "left_anti")
     first = originals.groupBy(*READING_KEY).agg(
         F.min("id").alias("original_id"), F.min_by("values.pm25", "id").alias("original_pm25")
     )

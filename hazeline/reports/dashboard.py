@@ -11,8 +11,6 @@ from hazeline.reports import panels
 from hazeline.reports.filters import Filters
 from hazeline.sources.csv_export import export_csv
 
-PANELS = ("kpis", "trend", "comparison", "distribution", "stations", "detail")
-
 # The columns that tell the rows of a panel apart in `Dashboard.as_metrics`, and their types.
 _DIMENSIONS = {"measurement_date": "date", "station_code": "string", "label": "string"}
 
@@ -52,6 +50,11 @@ class Dashboard:
         """The newest readings."""
         return panels.latest_details(self.filters.matching(self.analytics))
 
+    def result_sets(self) -> dict[str, DataFrame]:
+        """All six result sets by name."""
+        methods = (self.kpis, self.trend, self.comparison, self.distribution, self.stations, self.detail)
+        return {method.__name__: method() for method in methods}
+
     def export_detail(self, directory: str, as_of: datetime) -> str:
         """Write the detail rows as a CSV file named after `as_of`, and return its path."""
         return export_csv(self.detail(), directory, as_of)

@@ -33,8 +33,8 @@ def filter_categories(analytics: DataFrame, categories: Sequence[str] = ()) -> D
 
 
 def filter_quality(analytics: DataFrame, flags: Sequence[str] = (CLEAN,)) -> DataFrame:
-    """The rows with one of these quality flags."""
-    return analytics.where(F.col("data_quality_flag").isin(*flags))
+    """The rows with one of these quality flags. An empty list filters nothing."""
+    return analytics.where(F.col("data_quality_flag").isin(*flags)) if flags else analytics
 
 
 @dataclass(frozen=True)
@@ -45,11 +45,13 @@ class Filters:
     end: date | None = None
     station: str | None = None
     categories: Sequence[str] = ()
+    quality_flags: Sequence[str] = ()
 
     def in_scope(self, analytics: DataFrame) -> DataFrame:
-        """The rows of the chosen dates and station, of all categories."""
+        """The rows of the chosen dates, station and quality, of all categories."""
         end = self.end or date.today()
-        return filter_station(filter_dates(analytics, self.start or end - DEFAULT_SPAN, end), self.station)
+        in_period = filter_dates(analytics, self.start or end - DEFAULT_SPAN, end)
+        return filter_quality(filter_station(in_period, self.station), self.quality_flags)
 
     def matching(self, analytics: DataFrame) -> DataFrame:
         """The rows that pass all filters."""

@@ -11,7 +11,7 @@ from hazeline.operators.cleaning import clean_readings, stamp_rows
 from hazeline.operators.rollup import daily_rollup
 from hazeline.reports import compliance, hotspots, panels, profiles, requests, summaries
 from hazeline.reports.dashboard import Dashboard
-from hazeline.reports.filters import Filters
+from hazeline.reports.filters import Filters, filter_quality
 from hazeline.rules import CATEGORIES, UNHEALTHY_LEVEL
 from hazeline.session import scratch_folder
 from hazeline.sources.csv_export import read_export
@@ -62,6 +62,11 @@ def key_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.with_display_text(panels.kpis(_analytics(spark, data_dir)))
 
 
+def high_confidence_key_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four headline figures over the readings that are neither incomplete nor outliers."""
+    return panels.kpis(filter_quality(_analytics(spark, data_dir)))
+
+
 def pm25_trend_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily mean, highest and lowest PM2.5."""
     return panels.pm25_trend(_analytics(spark, data_dir))

@@ -73,12 +73,14 @@ def _running_totals(analytics: DataFrame, ends: DataFrame) -> DataFrame:
     """The totals from the beginning through each day that is asked for, per scope and level."""
     code = F.col("station_code")
     level, day = F.col("air_quality_index").cast("int"), day_number("measurement_date")
-    days = dated(analytics).groupBy(code, level.alias("level"), day.alias("day")).agg(
-        F.count("*").alias("readings"), sum_thousandths("pm25_clean").alias("pm25")
+    readings = dated(analytics).withColumns({"level": level, "day": day})
+    days = readings.groupBy(code, "level", "day").agg(
+        F.count("*").alias("readings"), sum_thousandths("pm25_clean").alias("pm25"), F.lit(False).alias("asked")
     )
     scopes = F.array_distinct(F.array(F.lit(_ALL_STATIONS), F.coalesce(code, F.lit(_ALL_STATIONS))))
-    measured = days.select(F.explode(scopes).alias("scope"), "level", "day", "readings", "pm25", F.lit(False).alias("asked"))
-    steps = measured.union(ends.select(*_LOOKUP, F.lit(0), F.lit(0.0), F.lit(True))).groupBy(*_LOOKUP).agg(
+    measured = days.select(F.explode(scopes).alias("scope"), "level", "day", "readings", "pm25", "asked")
+    with_asked_days = measured.union(ends.select(*_LOOKUP, F.lit(0), F.lit(0.0), F.lit(True)))
+    steps = with_asked_days.groupBy(*_LOOKUP).agg(
         F.sum("readings").alias("readings"), F.sum("pm25").alias("pm25"), F.bool_or("asked").alias("asked")
     )
     so_far = Window.partitionBy("scope", "level").orderBy("day")

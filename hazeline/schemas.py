@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -108,3 +109,5 @@ AUDIT = schema(
 QUARANTINE = schema(file_id=LONG, file_name=TEXT, line_no=LONG, reason=TEXT, line_text=TEXT, run_id=TEXT)
 
 LOADS = schema(run_id=TEXT, loaded_at=TIME, first_id=LONG, last_id=LONG, dates=ArrayType(TEXT), fingerprint=LONG)
+
+SEALS = schema(loaded_at=TIME, readings=LONG, checksum=DecimalType(38, 0))

@@ -23,6 +23,7 @@ class Store:
         audit: One row per attempt of a task.
         quarantine: The records that each run couldn't load, with the reason.
         loads: The time, range of ids and dates of each load, written before its rows are.
+        seals: A checksum of each finished load, by which a change to raw is noticed.
     """
 
     raw: Table
@@ -31,6 +32,7 @@ class Store:
     audit: Table
     quarantine: Table
     loads: Table
+    seals: Table
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> "Store":
@@ -46,10 +48,9 @@ class Store:
             ),
             daily=Table(spark, f"{root}/daily", schemas.DAILY, BY_AGGREGATION_DATE, ("station_code",)),
             audit=Table(spark, f"{root}/audit", schemas.AUDIT),
-            quarantine=Table(
-                spark, f"{root}/quarantine", schemas.QUARANTINE, Partition("run_id", schemas.TEXT)
-            ),
+            quarantine=Table(spark, f"{root}/quarantine", schemas.QUARANTINE, Partition("run_id", schemas.TEXT)),
             loads=Table(spark, f"{root}/loads", schemas.LOADS),
+            seals=Table(spark, f"{root}/seals", schemas.SEALS),
         )
 
     @property

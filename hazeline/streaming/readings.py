@@ -42,7 +42,9 @@ def unique_readings_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, READINGS, Partition.by_month("measurement_date"))
 
 
-def dedupe_stream(stream: DataFrame, table: Table, progress: Progress, lateness: timedelta | None = None) -> StreamingQuery:
+def dedupe_stream(
+    stream: DataFrame, table: Table, progress: Progress, lateness: timedelta | None = None
+) -> StreamingQuery:
     """Pass on one reading per station and time, out of the first batch that has one."""
     timed = _with_event_time(identified(stream), F.col("measurement_date"), lateness)
     return append_to(timed.dropDuplicates(["station_code", "event_time"]), table, progress)
@@ -62,7 +64,8 @@ def alert_stream(
 ) -> StreamingQuery:
     """Raise an alert in the batch that first shows a station at a level of `min_level` or worse in an hour."""
     pm25 = F.col("pm25")
-    alerts = identified(stream).where(reaches_level(pm25, min_level)).withColumns(
+    unhealthy = identified(stream).where(reaches_level(pm25, min_level))
+    alerts = unhealthy.withColumns(
         {
             "hour_start": hour_start(hour_number("measurement_date")),
             "aqi_level": aqi_level(pm25),

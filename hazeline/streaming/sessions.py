@@ -47,7 +47,9 @@ def current_sessions(table: Table) -> DataFrame:
     return table.read().where(~F.col("absorbed")).drop("absorbed", "batch_id", table.partition.name)
 
 
-def alert_session_stream(stream: DataFrame, table: Table, progress: Progress, max_gap: timedelta = MAX_GAP) -> StreamingQuery:
+def alert_session_stream(
+    stream: DataFrame, table: Table, progress: Progress, max_gap: timedelta = MAX_GAP
+) -> StreamingQuery:
     """Keep the periods in which a station's unhealthy readings follow each other within `max_gap`."""
     return for_each_batch(stream, lambda batch, number: merge_sessions(table, batch, number, max_gap), progress)
 
