@@ -85,7 +85,7 @@ def predict_next_day_peak(raw: DataFrame, train_before: date, min_level: int = U
     model = fit_logistic(known, "peak_next_day", ["today", "evening", *history])
     return (
         days.where(F.col("day") >= first_unseen)
-        .select("station_code", today.alias("measurement_date"), "peak_next_day")
         .withColumn("probability", model.probability)
+        .select("station_code", today.alias("measurement_date"), "peak_next_day", "probability")
         .withColumn("warning", F.col("probability") >= 0.5)
     )

@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -17,6 +18,7 @@ from hazeline.catalog import with_shared_relations
 from hazeline.rules import POLLUTANTS
 from hazeline.schemas import CSV_COLUMNS, RAW
 from hazeline.sources.dataset import SCHEMAS
+from hazeline.sources.table import Table
 
 HEADER = ",".join(CSV_COLUMNS.values())
 MIDNIGHT = datetime(2024, 1, 1)
@@ -63,6 +65,11 @@ def write_csv(path: Path, *lines: str, header: str = HEADER) -> None:
     path.write_text("".join(f"{line}\n" for line in (header, *lines)), encoding="utf-8")
 
 
+def files_of(table: Table, partitions: str = "*") -> dict[Path, bytes]:
+    """The data files of a stored table, or of some partitions, with their contents."""
+    return {path: path.read_bytes() for path in Path(table.path).glob(f"{partitions}/*.parquet")}
+
+
 def duck(data_dir: str, statement: str) -> pa.Table:
     """Run SQL in DuckDB over a data set."""
     with duckdb.connect() as connection:
@@ -83,6 +90,14 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.columns), strict=True))
 
 
+def grouped(pairs: Iterable[tuple]) -> dict[object, list]:
+    """The second members of pairs, listed under the first."""
+    groups = defaultdict(list)
+    for key, value in pairs:
+        groups[key].append(value)
+    return dict(groups)
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Compare rows in any order. Doubles may differ by floating-point noise, far below any rounding."""
 
