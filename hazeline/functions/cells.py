@@ -36,31 +36,30 @@ _NOT_IN_A_NUMBER = r"[^0-9.eE +-]"
 _TIME = r"\A(?!0000)\d{4}([-/])\d\d\1\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?\z"
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a line as an array of text, still in their quotes.
+def _unquote(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
-    `from_csv` needs one layout for all rows and pads or cuts a line to fit it, whereas each delivered
-    file has its own header, and a wrong number of fields must be noticed.
-    """
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
+def split_cells(line: Column) -> Column:
+    """The cells of a line as an array of text, with their quoting removed.
 
-def unquote(field: Column) -> Column:
-    """The cell that a field stands for: without its enclosing quotes, and with doubled quotes made single."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+    `from_csv` needs one layout for all rows and pads or cuts a line to fit it, whereas each delivered
+    file has its own header, and a wrong number of cells must be noticed.
+    """
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
 
 
 def quotes_close(line: Column) -> Column:
     """Whether every double quote of a line has its partner."""
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return quotes.bitwiseAND(1) == 0
+    return ~line.contains('"') | (quotes.bitwiseAND(1) == 0)
 
 
 def header_names(line: Column) -> Column:
     """The column names in a header line, without a leading byte-order mark."""
-    return F.transform(split_fields(F.regexp_replace(line, "\\A\ufeff", "")), unquote)
+    return split_cells(F.regexp_replace(line, "\\A\ufeff", ""))
 
 
 def is_blank(line: Column) -> Column:
@@ -96,7 +95,7 @@ def parse_timestamp(cell: Column, formats: Sequence[str] = ()) -> Column:
     return F.coalesce(usual, *others)
 
 
-def original_row_json(names: Column, places: Column, fields: Column) -> Column:
+def original_row_json(names: Column, places: Column, cells: Column) -> Column:
     """A JSON object that gives each of `names` the cell at its place: exact text, or null if it is empty."""
-    cells = F.transform(places, lambda place: unquote(F.get(fields, place)))
-    return F.to_json(F.map_from_arrays(names, F.transform(cells, lambda cell: F.when(cell != "", cell))))
+    values = F.transform(places, lambda place: F.when(F.get(cells, place) != "", F.get(cells, place)))
+    return F.to_json(F.map_from_arrays(names, values))

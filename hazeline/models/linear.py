@@ -16,6 +16,9 @@ _MAX_LOG_VALUE = 20.0
 # A feature whose variance is a smaller part of its mean square than this is constant but for noise.
 _MIN_RELATIVE_VARIANCE = 1e-10
 
+_MISSING = "_missing"
+_ONE = "CAST(1 AS DOUBLE)"
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -44,7 +47,7 @@ def optional_features(values: Mapping[str, Column]) -> dict[str, Column]:
     """Two features for each value that may be null: the value or 0, and whether it is missing."""
     return {
         **{f"{name}_value": F.coalesce(value, F.lit(0.0)) for name, value in values.items()},
-        **{f"{name}_missing": value.isNull().cast("double") for name, value in values.items()},
+        **{name + _MISSING: value.isNull().cast("double") for name, value in values.items()},
     }
 
 
@@ -76,9 +79,20 @@ class Moments:
 
     @classmethod
     def of(cls, rows: DataFrame, names: Sequence[str]) -> "Moments":
-        """Measure the rows that have a value in each of the double columns `names`."""
-        sums = rows.dropna(subset=list(names)).agg(product_sums(["1D", *names])).first()[0]
-        matrix = product_matrix(sums, len(names) + 1)
+        """Measure the rows that have a value in each of the double columns `names`.
+
+        The marks of `optional_features` are grouped by instead of multiplied out, which leaves a third
+        of the sums. At most two to the number of marks groups come back.
+        """
+        marks = [name for name in names if name.endswith(_MISSING)]
+        terms = [_ONE, *(name for name in names if name not in marks)]
+        unit = dict(zip(terms, np.eye(len(terms)), strict=True))
+        groups = rows.dropna(subset=list(names)).groupBy(*marks).agg(product_sums(terms).alias("sums"))
+        matrix = np.zeros((len(names) + 1, len(names) + 1))
+        for group in groups.collect():
+            # Within its group a mark is a multiple of the constant term.
+            widen = np.array([group[name] * unit[_ONE] if name in marks else unit[name] for name in (_ONE, *names)])
+            matrix += widen @ product_matrix(group.sums, len(terms)) @ widen.T
         count = int(matrix[0, 0])
         matrix /= max(count, 1)
         means = matrix[0, 1:]

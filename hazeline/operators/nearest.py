@@ -2,7 +2,7 @@
 
 Both sides are laid on a grid that is refined step by step. Each cell of points keeps only the cells of
 targets that could still hold a nearest neighbour of one of its points. Once no cell has more than a
-few dozen targets, each point is compared with those in the few cells that remain. So a dense town
+handful of targets, each point is compared with those in the few cells that remain. So a dense town
 costs more steps, but never all pairs.
 """
 
@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.operators.skew import salted_join
-from hazeline.session import checkpoint, shuffle_partitions
+from hazeline.session import checkpoint
 
 # Each step divides a cell 4 by 4. A cell one metre wide has a single position, so refining always ends.
 _STEP_BITS = 2
-_LEAF_TARGETS = 32
+_LEAF_TARGETS = 8
 
 
 def squared_length(dx: Column, dy: Column) -> Column:
@@ -68,9 +68,8 @@ def nearest_join(points: DataFrame, targets: DataFrame, keys: Sequence[str] = ()
     leaf = grid.cell(levels[-1])
     located = spots.select(*keys, leaf.alias("target_cell"), F.struct("target_id", "x_m", "y_m").alias("target"))
     options = pairs.join(located, [*keys, "target_cell"])
-    # Each point meets many targets, which is more work than the size of their table tells Spark.
-    spread = points.repartition(shuffle_partitions(points.sparkSession), *points.columns).withColumn("point_cell", leaf)
-    compared = salted_join(spread, options, [*keys, "point_cell"], row_key=points.columns)
+    placed = points.withColumn("point_cell", leaf)
+    compared = salted_join(placed, options, [*keys, "point_cell"], row_key=points.columns)
     distance = squared_length(F.col("x_m") - F.col("target.x_m"), F.col("y_m") - F.col("target.y_m"))
     best = F.min(F.struct(distance.alias("squared_distance"), "target.target_id"))
     return compared.groupBy(*points.columns).agg(best.alias("best")).select(*points.columns, "best.*")

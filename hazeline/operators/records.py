@@ -18,8 +18,7 @@ from hazeline.functions.cells import (
     parse_measure,
     parse_timestamp,
     quotes_close,
-    split_fields,
-    unquote,
+    split_cells,
 )
 from hazeline.rules import POLLUTANTS
 from hazeline.schemas import CSV_COLUMNS, MAX_TEXT_LENGTHS
@@ -53,25 +52,21 @@ def read_header(line: Column) -> Column:
 
 
 def _computed_once(df: DataFrame, keep: Sequence[str], columns: Mapping[str, Column]) -> DataFrame:
-    """Select `keep` and `columns` through a generator.
-
-    Catalyst copies a projected expression into every filter that uses it, but not a generator's. Each
-    step also becomes a generated method of its own; as one they would be too long for the JVM to optimize.
-    """
+    # Catalyst copies a projected expression into every filter that uses it, but not a generator's.
     row = F.struct(*keep, *(column.alias(name) for name, column in columns.items()))
     return df.select(F.inline(F.array(row)))
 
 
-def _split(records: DataFrame) -> DataFrame:
-    return _computed_once(records, records.columns, {"fields": split_fields(F.col("line_text"))})
-
-
-def _is_well_formed() -> Column:
-    return (F.size("fields") == F.col("header.width")) & quotes_close(F.col("line_text"))
-
-
-def _original_row() -> Column:
-    return original_row_json(F.col("header.distinct_names"), F.col("header.first_places"), F.col("fields"))
+def _with_cells(records: DataFrame, keep: Sequence[str], with_json: bool) -> DataFrame:
+    """The columns `keep`, with `cells`, the header's `places`, `well_formed` and, if wanted, the JSON copy."""
+    line = F.col("line_text")
+    needed = ["width", "places", *(("distinct_names", "first_places") if with_json else ())]
+    header = {name: F.col("header")[name] for name in needed}
+    split = _computed_once(records, keep, {"cells": split_cells(line), **header})
+    added = {"well_formed": (F.size("cells") == F.col("width")) & quotes_close(line)}
+    if with_json:
+        added["original_row_data"] = original_row_json(F.col("distinct_names"), F.col("first_places"), F.col("cells"))
+    return split.withColumns(added)
 
 
 def parse_records(records: DataFrame, time_formats: Sequence[str] = (), keep_original: bool = False) -> DataFrame:
@@ -81,13 +76,12 @@ def parse_records(records: DataFrame, time_formats: Sequence[str] = (), keep_ori
     without a code or name it is UNKNOWN. The reason is the first that applies of malformed_row,
     bad_timestamp, bad_number and too_long. `keep_original` adds the JSON copy `original_row_data`.
     """
-    split = _split(records)
+    passed = [name for name in records.columns if name != "header"]
+    split = _with_cells(records, passed, keep_original)
     if keep_original:
-        split = split.withColumn("original_row_data", _original_row())
-    passed = [name for name in split.columns if name not in ("header", "fields")]
-    fields = {name: F.expr(f"get(fields, header.places[{index}])") for index, name in enumerate(CSV_COLUMNS)}
-    cells = {f"_{name}": unquote(field) for name, field in fields.items()}
-    bound = _computed_once(split, passed, {"well_formed": _is_well_formed(), **cells})
+        passed.append("original_row_data")
+    cells = (f"get(cells, places[{index}]) AS _{name}" for index, name in enumerate(CSV_COLUMNS))
+    bound = split.selectExpr(*passed, "well_formed", *cells)
     typed = _computed_once(bound, bound.columns, _typed_values(time_formats))
     return typed.withColumn("reason", _reason()).selectExpr(*passed, *CSV_COLUMNS, "reason")
 
@@ -124,8 +118,8 @@ def split_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def original_rows(records: DataFrame) -> DataFrame:
     """A JSON copy of every well-formed record, unknown columns and bad values included."""
-    well_formed = _split(records).where(_is_well_formed())
-    return well_formed.select("file_id", "line_no", _original_row().alias("original_row_data"))
+    copies = _with_cells(records, ["file_id", "line_no", "line_text"], with_json=True)
+    return copies.where("well_formed").select("file_id", "line_no", "original_row_data")
 
 
 def header_report(files: DataFrame) -> DataFrame:

@@ -1,14 +1,12 @@
 WITH marked AS (
-    SELECT *, loaded_at = min(loaded_at) OVER (PARTITION BY measurement_date, station_code) AS original
+    SELECT id, station_code, measurement_date, loaded_at, pm25,
+           first(id) OVER reading AS original_id,
+           first(pm25) OVER reading AS original_pm25,
+           (level - first(level) OVER reading)::INTEGER AS level_change,
+           min(loaded_at) OVER same_values > first(loaded_at) OVER reading AS unlike_all_originals
     FROM cleaned
+    WHERE measurement_date IS NOT NULL AND station_code IS NOT NULL
+    WINDOW reading AS (PARTITION BY measurement_date, station_code ORDER BY loaded_at, id),
+           same_values AS (PARTITION BY measurement_date, station_code, so2, no2, o3, co, pm10, pm25)
 )
-SELECT c.id, c.station_code, c.measurement_date, c.loaded_at, c.pm25,
-       min(o.id) AS original_id,
-       first(o.pm25 ORDER BY o.id) AS original_pm25,
-       (c.level - first(o.level ORDER BY o.id))::INTEGER AS level_change
-FROM marked c
-JOIN marked o ON o.measurement_date = c.measurement_date AND o.station_code = c.station_code
-WHERE o.original AND NOT c.original
-GROUP BY c.id, c.station_code, c.measurement_date, c.loaded_at, c.pm25, c.level
-HAVING bool_and([c.so2, c.no2, c.o3, c.co, c.pm10, c.pm25]
-                IS DISTINCT FROM [o.so2, o.no2, o.o3, o.co, o.pm10, o.pm25])
+SELECT * EXCLUDE (unlike_all_originals) FROM marked WHERE unlike_all_originals

@@ -18,8 +18,8 @@ QUERIES = named_queries()
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(df: DataFrame) -> str:
-        df.explain("formatted")
+    def explain(df: DataFrame, mode: str = "formatted") -> str:
+        df.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -59,6 +59,13 @@ def test_joins_form_no_pairs_and_rows_stay_in_the_jvm(spark, small_data, plan_of
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan_of(QUERIES[name](spark, small_data)))
 
 
+@pytest.mark.parametrize("name", ["parse_csv_readings", "daily_rollup", "pollutant_correlations"])
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, small_data, plan_of, name):
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = plan_of(QUERIES[name](spark, small_data), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, small_data, plan_of):
     assert "GreaterThan(pm25,55.4)" in plan_of(QUERIES["aqi_alerts"](spark, small_data))
     assert "ReadSchema: struct<pm25:double>" in plan_of(QUERIES["key_metrics"](spark, small_data))
