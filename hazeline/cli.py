@@ -20,6 +20,7 @@ from hazeline.reports.dashboard import Dashboard
 from hazeline.reports.filters import Filters
 from hazeline.rules import CATEGORIES, CLEAN, DEFAULT_RULES, Rules
 from hazeline.session import build_session
+from hazeline.sources.jdbc import SETTING_PREFIX, Database, write_jdbc_table
 from hazeline.sources.sample import write_sample
 from hazeline.sources.sql import run_query
 from hazeline.sources.store import Store
@@ -80,6 +81,15 @@ def _sql(args: Namespace) -> None:
     _deliver(run_query(store.spark, args.statement, args.values, store.sql_tables()), args)
 
 
+def _publish(args: Namespace) -> None:
+    """Copy one of the store's tables to a new table of the database that the session's settings name."""
+    store = _store(args)
+    database = Database.configured(store.spark)
+    if database is None:
+        raise SystemExit(f"Set {SETTING_PREFIX}url to the database's JDBC address.")
+    write_jdbc_table(getattr(store, args.table).read(), database, args.target)
+
+
 def _query(args: Namespace) -> None:
     """Run a named query over a data set."""
     _deliver(named_queries()[args.name](build_session(args.master), args.data_dir), args)
@@ -197,6 +207,10 @@ def _parser() -> ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("values", nargs="*")
 
+    publish = command(_publish, _add_store)
+    publish.add_argument("table", choices=("raw", "analytics", "daily", "audit"))
+    publish.add_argument("target", help="name of the new database table")
+
     query = command(_query, _add_rows, _add_output)
     query.add_argument("name", choices=list(named_queries()), metavar="name")
     query.add_argument("data_dir")

@@ -69,7 +69,7 @@ def is_blank(line: Column) -> Column:
 
 def is_missing(cell: Column) -> Column:
     """Whether a cell is absent, empty, or a marker for no value."""
-    return cell.isNull() | F.trim(cell).isin(*MISSING_MARKERS)
+    return cell.isNull() | (F.find_in_set(F.trim(cell), F.lit(",".join(MISSING_MARKERS))) > 0)
 
 
 def parse_measure(cell: Column) -> Column:

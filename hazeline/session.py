@@ -1,12 +1,13 @@
 """The Spark session, and the shared folder that holds checkpoints and working tables."""
 
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -33,6 +34,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -40,12 +46,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence[object]], schema: StructType) -> DataFrame:
     """A few rows of constants. Unlike `createDataFrame`, this needs no Python process on an executor."""
-
-    def as_struct(row: Sequence[object]) -> Column:
-        values = (F.lit(value.isoformat() if isinstance(value, datetime) else value) for value in row)
-        return F.struct(*values).cast(schema)
-
-    table = F.array(*map(as_struct, rows)).cast(ArrayType(schema))
+    text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows], default=datetime.isoformat)
+    table = F.from_json(F.lit(text), ArrayType(schema), {"mode": "FAILFAST"})
+    # The limit tells Catalyst the size, so it can drop a join with a table that has no rows.
     return spark.range(1, numPartitions=1).select(F.inline(table)).limit(len(rows))
 
 
@@ -57,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not on_one_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = Folder(spark, tempfile.gettempdir()).temporary_child(f"hazeline-{uuid.uuid4().hex}").path
     if context.getCheckpointDir() is None:
@@ -79,7 +82,9 @@ def checkpoint(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache `df` for the length of a block. Its lineage stays, so lost blocks are recomputed."""
-    df.persist()
+    # Otherwise even a handful of cached rows would take one task per shuffle partition in every use.
+    with default_settings(df.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        df.persist()
     try:
         yield df
     finally:

@@ -1,7 +1,7 @@
 """Stateful jobs over a stream of raw readings.
 
 By default a reading counts however late it comes. With `lateness`, one that lies further than that
-behind the newest may be dropped, and in return Spark forgets old state.
+behind the newest may be dropped; in return old state is forgotten and old dates are never read again.
 """
 
 from datetime import timedelta
@@ -15,10 +15,10 @@ from hazeline.functions.times import as_instant, as_wall_clock, hour_number, hou
 from hazeline.operators.cleaning import clean_readings
 from hazeline.operators.rollup import daily_measures, daily_rollup, identified, measured
 from hazeline.rules import DEFAULT_RULES, UNHEALTHY_LEVEL, Rules
-from hazeline.schemas import DAILY_SUMMARY, DOUBLE, INT, LONG, READINGS, TEXT, TIME, schema
-from hazeline.sources.store import BY_AGGREGATION_DATE
+from hazeline.schemas import DAILY_SUMMARY, DOUBLE, INT, LONG, READING_KEY, READINGS, TEXT, TIME, schema
+from hazeline.sources.store import BY_AGGREGATION_DATE, BY_MEASUREMENT_DAY, STATION_THEN_TIME
 from hazeline.sources.table import Partition, Table
-from hazeline.streaming.sinks import Progress, append_to, upsert_into
+from hazeline.streaming.sinks import Progress, insert_new, upsert_into
 
 _ALERTS = schema(station_code=TEXT, hour_start=TIME, aqi_level=INT, pollution_category=TEXT, id=LONG, pm25=DOUBLE)
 _STATUS = schema(
@@ -32,27 +32,33 @@ _STATUS = schema(
 )
 
 
-def _with_event_time(stream: DataFrame, time: Column, lateness: timedelta | None) -> DataFrame:
+def _with_event_time(stream: DataFrame, time: Column, lateness: timedelta) -> DataFrame:
     timed = stream.withColumn("event_time", as_instant(time))
-    return timed if lateness is None else timed.withWatermark("event_time", f"{lateness.total_seconds()} seconds")
+    return timed.withWatermark("event_time", f"{lateness.total_seconds()} seconds")
+
+
+def _without_late(stream: DataFrame, lateness: timedelta | None) -> DataFrame:
+    """Only a stateful step applies a watermark. Keyed by id, this one spreads even copies of a reading evenly."""
+    if lateness is None:
+        return stream
+    return _with_event_time(stream, F.col("measurement_date"), lateness).dropDuplicates(["id", "event_time"])
 
 
 def unique_readings_table(spark: SparkSession, path: str) -> Table:
     """The table that `dedupe_stream` appends to."""
-    return Table(spark, path, READINGS, Partition.by_month("measurement_date"))
+    return Table(spark, path, READINGS, BY_MEASUREMENT_DAY, STATION_THEN_TIME)
 
 
 def dedupe_stream(
     stream: DataFrame, table: Table, progress: Progress, lateness: timedelta | None = None
 ) -> StreamingQuery:
     """Pass on one reading per station and time, out of the first batch that has one."""
-    timed = _with_event_time(identified(stream), F.col("measurement_date"), lateness)
-    return append_to(timed.dropDuplicates(["station_code", "event_time"]), table, progress)
+    return insert_new(_without_late(identified(stream), lateness), table, READING_KEY, progress)
 
 
 def alerts_table(spark: SparkSession, path: str) -> Table:
     """The table that `alert_stream` appends to."""
-    return Table(spark, path, _ALERTS, Partition.by_month("hour_start"))
+    return Table(spark, path, _ALERTS, Partition("alert_date", derived_as="to_date(hour_start)"))
 
 
 def alert_stream(
@@ -65,15 +71,14 @@ def alert_stream(
     """Raise an alert in the batch that first shows a station at a level of `min_level` or worse in an hour."""
     pm25 = F.col("pm25")
     unhealthy = identified(stream).where(reaches_level(pm25, min_level))
-    alerts = unhealthy.withColumns(
+    alerts = _without_late(unhealthy, lateness).withColumns(
         {
             "hour_start": hour_start(hour_number("measurement_date")),
             "aqi_level": aqi_level(pm25),
             "pollution_category": aqi_category(pm25),
         }
     )
-    timed = _with_event_time(alerts, F.col("hour_start"), lateness)
-    return append_to(timed.dropDuplicates(["station_code", "event_time", "aqi_level"]), table, progress)
+    return insert_new(alerts, table, ["station_code", "hour_start", "aqi_level"], progress)
 
 
 def daily_table(spark: SparkSession, path: str) -> Table:

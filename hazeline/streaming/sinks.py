@@ -1,23 +1,23 @@
-"""Starting a stream into a stored table."""
+"""Starting a stream into a stored table. After a failure Spark repeats a batch, and each sink bears that."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from hazeline.session import cached, default_settings
+from hazeline.operators.duplicates import first_copies
+from hazeline.operators.sieve import sieve
+from hazeline.session import cached, default_settings, on_one_machine
 from hazeline.sources.table import Table
 
-# Without a lateness limit no key is ever forgotten, so state belongs on disk and not on the heap.
+# Without a lateness limit no group is ever forgotten, so state belongs on disk and not on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the keys for the progress report would cost a lookup before every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -34,33 +34,44 @@ class Progress:
     every: timedelta | None = None
 
 
-def append_to(stream: DataFrame, table: Table, progress: Progress) -> StreamingQuery:
-    """Append the stream's rows exactly once; the file sink's log hides the files of unfinished batches."""
-    rows = stream.select(*table.schema.names).withColumn(table.partition.name, table.partition.column)
-    writer = rows.writeStream.format("parquet").partitionBy(table.partition.name).option("path", table.path)
-    return _start(stream, writer, progress)
+def insert_new(stream: DataFrame, table: Table, keys: Sequence[str], progress: Progress) -> StreamingQuery:
+    """After each batch, append its lowest-id row of every key that the table doesn't hold yet.
+
+    The keys must not be null, and must determine a row's partition. `dropDuplicates` would keep every
+    key in its state for ever, and send all copies of one to a single task. Here copies merge before
+    the shuffle, and the table is the state, of which only the batch's partitions are read.
+    """
+
+    def store(batch: DataFrame, _: int) -> None:
+        with cached(first_copies(batch.selectExpr(*table.schema.names), keys, ["id"])) as rows:
+            if partitions := table.rows_by_partition(rows):
+                held = sieve(table.read(partitions), rows, *keys)
+                table.append(rows.join(held, list(keys), "left_anti"))
+
+    return for_each_batch(stream, store, progress)
 
 
 def upsert_into(aggregate: DataFrame, table: Table, keys: Sequence[str], progress: Progress) -> StreamingQuery:
-    """After each batch, store the groups that it changed. They are totals, so a replay writes the same."""
+    """After each batch, store the groups that it changed. They are totals, so a repeat writes the same."""
 
     def store(changed: DataFrame, _: int) -> None:
         # The shuffle also sheds the batch's sort order, with which Spark 4.1 can't cache it.
         with cached(changed.repartition(*keys)) as rows:
             table.upsert(rows, keys)
 
-    return _start(aggregate, aggregate.writeStream.outputMode("update").foreachBatch(store), progress)
+    return for_each_batch(aggregate, store, progress)
 
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], progress: Progress) -> StreamingQuery:
-    """Call `handle` with each batch and its number. After a failure it gets the same batch again."""
-    return _start(stream, stream.writeStream.foreachBatch(handle), progress)
-
-
-def _start(stream: DataFrame, writer: DataStreamWriter, progress: Progress) -> StreamingQuery:
+    """Call `handle` with the new or changed rows of each batch, and the batch's number."""
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     if progress.every is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{progress.every.total_seconds()} seconds")
-    with default_settings(stream.sparkSession, _STATE_ON_DISK):
+    spark, settings = stream.sparkSession, dict(_STATE_ON_DISK)
+    if on_one_machine(spark):
+        # Each partition is a state store that every batch commits, and streams never merge small partitions.
+        settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    with default_settings(spark, settings):
         return writer.option("checkpointLocation", progress.checkpoint).start()

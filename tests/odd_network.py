@@ -15,8 +15,8 @@ BUSY = "000001"
 STATIONS = {
     BUSY: "Harbour",
     "007": 'East, "old"',
-    "7": "Café",
-    "7 ": "Café",
+    "7": "Caf\u00e9",
+    "7 ": "Cafe\u0301",
     "a": " padded ",
     "A": "Harbour",
     "": "",
@@ -66,7 +66,7 @@ DIRTY_LINES = (
     "2025-01-11 03:00,007,North,1d,2,3,4,5,6",
     "2025-01-11 03:00,007,North,1,Infinity,3,4,5,6",
     "2025-01-11 03:00,007,North,1,2,1e999,4,5,6",
-    "2025-01-11 03:00,007,North,1,2,3,٤,5,6",
+    "2025-01-11 03:00,007,North,1,2,3,\u0664,5,6",
     "2025-01-11 03:00,007,North,1,2,3,4,5 5,6",
     "2025-01-11 03:00,007,North,1,2,3,4,5,\t6",
     "2025-01-11 03:00,007,North,1,2,3,4,5,-",
@@ -171,7 +171,7 @@ def _csv_lines(rng: random.Random) -> Iterator[dict]:
         [HEADER, *(record() for _ in range(200))],
         [HEADER, *DIRTY_LINES[:5], *(record() for _ in range(5500))],
         [HEADER],
-        [f"﻿{quoted_header}", '"2025-01-12 00:00","008","A, B","1","","NA","4","5","6"'],
+        [f"\ufeff{quoted_header}", '"2025-01-12 00:00","008","A, B","1","","NA","4","5","6"'],
         ["PM2.5,Note,Station code,PM2.5,Note,Measurement date", "70,x,008,bad,,2025-01-11 00:00"],
         ["Station code, SO2,pm10,NO2", "009,bad,bad,3", "009,bad,bad,3", "009,,"],
         ["", "lonely"],

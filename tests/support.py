@@ -70,6 +70,15 @@ def files_of(table: Table, partitions: str = "*") -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in Path(table.path).glob(f"{partitions}/*.parquet")}
 
 
+def drop_cached_blocks(spark: SparkSession) -> None:
+    """Lose every cached block, as the loss of all executors would, so that Spark has to recompute them."""
+    context = spark.sparkContext._jsc
+    cached = list(context.getPersistentRDDs())
+    assert cached
+    for rdd_id in cached:
+        context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+
+
 def duck(data_dir: str, statement: str) -> pa.Table:
     """Run SQL in DuckDB over a data set."""
     with duckdb.connect() as connection:

@@ -7,6 +7,8 @@ import pytest
 from hazeline.catalog import named_queries
 from hazeline.cli import main
 from hazeline.plans.audit import TRANSFORM
+from hazeline.session import default_settings
+from hazeline.sources.jdbc import SETTING_PREFIX, Database, read_jdbc_table
 from tests.support import rows_of
 
 
@@ -40,6 +42,11 @@ def test_from_sample_files_to_the_dashboard(spark, run, tmp_path):
     run("sql", *store, statement, "Good", "--output", tmp_path / "answer")
     assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [(50,)]
 
+    database = Database.embedded(spark)
+    with default_settings(spark, {f"{SETTING_PREFIX}url": database.url}):
+        run("publish", *store, "daily", "summaries")
+    assert read_jdbc_table(spark, database, "summaries", split_by="records_count").count() == 10
+
 
 def test_named_queries_can_be_listed_and_run(run, small_data):
     assert [line.split()[0] for line in run("queries").splitlines()] == list(named_queries())

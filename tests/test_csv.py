@@ -14,12 +14,12 @@ from hazeline.session import default_settings
 from hazeline.sources.csv_folder import open_folder, read_readings_csv
 from hazeline.sources.dataset import read_table
 from hazeline.sources.line_archive import archived_records, restore_files
-from tests.support import HEADER, assert_same_rows, at, duck_rows, rows_of, write_csv
+from tests.support import HEADER, assert_same_rows, at, drop_cached_blocks, duck_rows, rows_of, write_csv
 
 
 def test_each_file_binds_by_its_own_header(spark, tmp_path):
     write_csv(tmp_path / "usual.csv", '2024-01-01 00:00,007,"East, ""old""",1,2,3,4,5,6', "", "bad,007,N,1,2,3,4,5,6")
-    write_csv(tmp_path / "deep" / "turned +1.csv", "6,x,2024/01/01T01:00", header="﻿PM2.5,Note,Measurement date")
+    write_csv(tmp_path / "deep" / "turned +1.csv", "6,x,2024/01/01T01:00", header="\ufeffPM2.5,Note,Measurement date")
     write_csv(tmp_path / "timeless.csv", "008,NA", header="Station code,PM2.5")
     os.utime(tmp_path / "timeless.csv", (at(2).replace(tzinfo=UTC).timestamp(),) * 2)
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}\r\n2024-01-01 03:00,9,W,1,2,3,4,5,7".encode()))
@@ -51,6 +51,16 @@ def test_a_file_read_by_many_tasks_keeps_its_numbering(spark, tmp_path):
     assert records == numbering("128m")[1]
 
 
+def test_numbering_survives_the_loss_of_all_cached_blocks(spark, tmp_path):
+    for name in "abc":
+        write_csv(tmp_path / f"{name}.csv", *(f"{name},{number}" for number in range(50)), header="File,Line")
+    with open_folder(spark, str(tmp_path)) as delivery:
+        before = rows_of(delivery.records)
+        drop_cached_blocks(spark)
+        with default_settings(spark, {"spark.sql.files.minPartitionNum": 1}):
+            assert_same_rows(rows_of(delivery.records.select("*")), before)
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="input folder"):
         open_folder(spark, str(tmp_path / "absent"))
@@ -70,7 +80,7 @@ def test_json_copies_hold_the_cells_that_pythons_csv_reader_finds(spark, odd_dat
         files[file_id].append(text)
     expected = {}
     for file_id, (header, *lines) in files.items():
-        names = next(csv.reader([header.removeprefix("﻿")])) or [""]
+        names = next(csv.reader([header.removeprefix("\ufeff")])) or [""]
         for line_no, text in enumerate(lines, start=2):
             cells = next(csv.reader([text]))
             if text.strip(" ") and len(cells) == len(names) and text.count('"') % 2 == 0:

@@ -101,7 +101,7 @@ def test_display_text(spark):
 
 
 def test_header_names(spark):
-    names = {'﻿"a,b",c': ["a,b", "c"], '"say ""hi""","", x ,': ['say "hi"', "", " x ", ""], ",": ["", ""]}
+    names = {'\ufeff"a,b",c': ["a,b", "c"], '"say ""hi""","", x ,': ['say "hi"', "", " x ", ""], ",": ["", ""]}
     assert evaluate(spark, cells.header_names, names, TEXT) == names
 
 

@@ -3,7 +3,6 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from hazeline.plans import maintenance, seals
 from hazeline.plans.maintenance import MergeReport, RebuildReport

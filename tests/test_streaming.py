@@ -3,7 +3,6 @@
 from datetime import date, timedelta
 from pathlib import Path
 
-import pytest
 from pyspark.sql import SparkSession
 
 from hazeline.schemas import RAW
