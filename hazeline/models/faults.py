@@ -9,6 +9,7 @@ peaks and faults, fitted to the surprises of all outliers, turns that into a pro
 import math
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +25,11 @@ from hazeline.session import checkpoint
 
 # Errors of real readings follow Student's t with this many degrees of freedom: normal, with heavier tails.
 _TAIL = 8
-# Faults are spread evenly up to a surprise of this much; anything higher counts as that.
+# Any higher surprise counts as this much.
 _MAX_SURPRISE = 50
+# Two imagined faults keep the mixture sensible where there are few or none.
+_PRIOR_FAULTS = (15.0, 35.0)
+_MIN_FAULT_SPREAD = 3.0
 _MIN_ERROR_VARIANCE = 1e-4
 _EM_STEPS = 200
 
@@ -88,18 +92,31 @@ def _surprise(models: Mapping[str, LinearModel], normal: Moments) -> Column:
     return F.greatest(F.lit(0.0), *scaled)
 
 
-def _real_to_fault_ratio(surprise: Column) -> Column:
-    """How much likelier a surprise is for a real peak than for a fault."""
-    peak = 2 * math.exp(math.lgamma((_TAIL + 1) / 2) - math.lgamma(_TAIL / 2)) / math.sqrt(_TAIL * math.pi)
-    return _MAX_SURPRISE * peak * F.pow(1 + F.pow(surprise, 2) / _TAIL, -(_TAIL + 1) / 2)
+def _fault_probability(scored: DataFrame) -> Column:
+    """Fit the mixture to a histogram of the surprises, in at most 501 bars, and look each row up in it."""
+    bar = F.round(F.least("surprise", F.lit(_MAX_SURPRISE)) * 10).cast("int")
+    counts = np.zeros(_MAX_SURPRISE * 10 + 1)
+    for number, rows in scored.groupBy(bar).count().collect():
+        counts[number] = rows
+    return F.lit(_fit_mixture(np.arange(len(counts)) / 10, counts))[bar]
 
 
-def _fault_probability(scored: DataFrame) -> Column:
-    """Learn the share of faults by expectation-maximisation, on a histogram of at most 501 bars."""
-    bar = F.round(F.least("surprise", F.lit(_MAX_SURPRISE)), 1).alias("bar")
-    histogram = scored.groupBy(bar).count().select(_real_to_fault_ratio(F.col("bar")), "count").collect()
-    share = 0.5
+def _fit_mixture(surprises: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The probability of a fault at each surprise, by expectation-maximisation.
+
+    The share of faults is learned, and so are the mean and spread of their normal distribution.
+    """
+    height = 2 * math.exp(math.lgamma((_TAIL + 1) / 2) - math.lgamma(_TAIL / 2)) / math.sqrt(_TAIL * math.pi)
+    if_real = height * (1 + surprises**2 / _TAIL) ** (-(_TAIL + 1) / 2)
+    probabilities = (if_real < 1 / _MAX_SURPRISE**2).astype(float)
+    values = np.append(surprises, _PRIOR_FAULTS)
     for _ in range(_EM_STEPS):
-        faults = sum(count * share / (share + (1 - share) * ratio) for ratio, count in histogram)
-        share = (faults + 1) / (sum(count for _, count in histogram) + 2)
-    return share / (share + (1 - share) * _real_to_fault_ratio(F.col("surprise")))
+        faults = np.append(counts * probabilities, np.ones(len(_PRIOR_FAULTS)))
+        share = faults.sum() / (counts.sum() + 2 * len(_PRIOR_FAULTS))
+        mean = np.average(values, weights=faults)
+        spread = max(math.sqrt(np.average((values - mean) ** 2, weights=faults)), _MIN_FAULT_SPREAD)
+        # Above their mean faults don't get rarer, or the heavy tail of real errors would win again.
+        shortfall = np.minimum(surprises - mean, 0) / spread
+        if_faulty = np.exp(-(shortfall**2) / 2) / (spread * math.sqrt(2 * math.pi))
+        probabilities = share * if_faulty / (share * if_faulty + (1 - share) * if_real)
+    return probabilities

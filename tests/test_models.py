@@ -210,7 +210,8 @@ def test_policy_effects_on_odd_data_have_sound_intervals(spark, odd_data):
     assert all(-100 < row.low_percentage <= row.effect_percentage <= row.high_percentage for row in effects)
 
 
-def test_planted_spikes_rank_before_a_real_episode(spark):
+@pytest.mark.parametrize("faults", [0, 12, 900])
+def test_planted_spikes_rank_before_a_real_episode(spark, faults):
     rng, readings = random.Random(5), []
     for hour in range(400):
         smog = 14 if 300 <= hour < 304 else rng.lognormvariate(0, 0.5)
@@ -218,7 +219,7 @@ def test_planted_spikes_rank_before_a_real_episode(spark):
             usual = {"so2": 5, "no2": 30, "co": 1, "pm10": 45, "pm25": 25}
             values = {name: level * smog * rng.lognormvariate(0, 0.1) for name, level in usual.items()}
             readings.append(reading(hour, station_code=code, **values))
-    spikes = rng.sample(range(1000), 12)
+    spikes = rng.sample(range(1500), faults)
     for place in spikes:
         readings[place][rng.choice(("pm10", "pm25"))] = rng.uniform(501, 600)
     sites = [{"site_id": place, "station_code": code, "x_m": place, "y_m": 0} for place, code in enumerate("ABCD")]
@@ -226,10 +227,10 @@ def test_planted_spikes_rank_before_a_real_episode(spark):
 
     scores = sensor_fault_scores(raw_frame(spark, readings, 0), frame(spark, sites, SCHEMAS["sites"]), no_weather)
     ranked = scores.orderBy("check_order").collect()
-    assert len(ranked) == 12 + 20
-    assert {row.id for row in ranked[:12]} == set(spikes)
-    assert min(row.fault_probability for row in ranked[:12]) > 0.9
-    assert np.median([row.fault_probability for row in ranked[12:]]) < 0.5
+    assert len(ranked) == faults + 20
+    assert {row.id for row in ranked[:faults]} == set(spikes)
+    assert all(row.fault_probability > 0.9 for row in ranked[:faults])
+    assert all(row.fault_probability < 0.5 for row in ranked[faults:])
 
 
 def test_every_outlier_of_odd_data_gets_a_score_and_a_place(spark, odd_data):
