@@ -2,16 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.air_quality import reaches_level
 from hazeline.functions.times import day_number
 from hazeline.operators.asof import asof_join
 from hazeline.operators.rollup import STATION_DAY, station_days
-from hazeline.operators.skew import salted_join
 from hazeline.rules import UNHEALTHY_LEVEL
-from hazeline.session import checkpoint
 
 GROUND_WEATHER = ("temperature_c", "wind_speed_ms", "humidity_pct")
 WEATHER_MEASURES = (*GROUND_WEATHER, "inversion_share")
@@ -53,12 +51,11 @@ def weather_days(weather: DataFrame) -> DataFrame:
 
 
 def with_daily_weather(days: DataFrame, weather: DataFrame) -> DataFrame:
-    """Add `weather_days` to station days. What a station didn't observe is the network's mean of that day."""
-    own = weather_days(weather)
-    network = own.groupBy("day").agg(*(F.avg(name).alias(f"network_{name}") for name in WEATHER_MEASURES))
-    local = checkpoint(days.join(own, STATION_DAY, "left"))
-    filled = (F.coalesce(name, f"network_{name}").alias(name) for name in WEATHER_MEASURES)
-    return salted_join(local, network, ["day"], "left", ["station_code"]).select(*days.columns, *filled)
+    """Add `weather_days` to station days. What a station didn't observe is the others' mean of that day."""
+    # A day has only one row per station.
+    same_day = Window.partitionBy("day")
+    filled = {name: F.coalesce(name, F.avg(name).over(same_day)) for name in WEATHER_MEASURES}
+    return days.join(weather_days(weather), STATION_DAY, "left").withColumns(filled)
 
 
 def inversion_effect(raw: DataFrame, weather: DataFrame) -> DataFrame:

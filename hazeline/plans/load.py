@@ -1,12 +1,12 @@
 """The load: append delivered readings, uncleaned, to the raw table, and quarantine what can't be read."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.times import reading_date
+from hazeline.functions.times import reading_date, time_literal
 from hazeline.operators.cleaning import stamp_rows
 from hazeline.operators.duplicates import ARRIVAL_ORDER, new_raw_rows
 from hazeline.operators.records import parse_records, split_rejects
@@ -45,7 +45,10 @@ class LoadReport:
 
 @dataclass(frozen=True)
 class Load:
-    """A row of the loads table: the ids that a run has set aside, and the dates of its readings."""
+    """A row of the loads table: the ids that a run has set aside, and the dates of its readings.
+
+    No two loads have the same `loaded_at`, so transforms and seals can tell them apart by it.
+    """
 
     run_id: str
     loaded_at: datetime
@@ -85,7 +88,8 @@ class _Contents:
 
 def loads_of_run(store: Store, run_id: str) -> list[Load]:
     """The loads of a run, oldest first. There are several only if its input changed between attempts."""
-    return _read_loads(store, run_id)[0]
+    rows = store.loads.read().where(F.col("run_id") == run_id).collect()
+    return sorted((Load(**row.asDict()) for row in rows), key=lambda load: load.first_id)
 
 
 def load_raw(
@@ -126,26 +130,26 @@ def _insert(store: Store, accepted: DataFrame, load: Load, resumed: bool, nulls_
     return inserted_before + store.raw.append(rows).rows
 
 
-def _read_loads(store: Store, run_id: str) -> tuple[list[Load], int | None]:
-    """The run's own loads, and the highest id that any run has set aside."""
-    if not store.loads.is_written():
-        return [], None
-    own = F.when(F.col("run_id") == run_id, F.struct("*"))
-    rows, reserved = store.loads.read().agg(F.collect_list(own), F.max("last_id")).first()
-    return sorted((Load(**row.asDict()) for row in rows), key=lambda load: load.first_id), reserved
-
-
 def _register(store: Store, run_id: str, run_time: datetime, contents: _Contents) -> tuple[Load, bool]:
     """Set ids aside for a delivery, or find those of the run's earlier attempt at it; True if the latter."""
-    earlier, highest = _read_loads(store, run_id)
-    for load in earlier:
-        if load.fingerprint == contents.fingerprint:
-            return load, True
-    if highest is None and store.raw.is_written():
+    highest_id, times_taken = None, []
+    if store.loads.is_written():
+        same_delivery = (F.col("run_id") == run_id) & (F.col("fingerprint") == contents.fingerprint)
+        same_second = F.col("loaded_at").between(time_literal(run_time), time_literal(run_time + timedelta(seconds=1)))
+        lookups = (
+            F.first(F.when(same_delivery, F.struct("*")), ignorenulls=True),
+            F.max("last_id"),
+            F.collect_list(F.when(same_second, F.col("loaded_at"))),
+        )
+        earlier, highest_id, times_taken = store.loads.read().agg(*lookups).first()
+        if earlier:
+            return Load(**earlier.asDict()), True
+    if highest_id is None and store.raw.is_written():
         # The store was started from imported history, which brought its own ids.
-        highest = store.raw.read().agg(F.max("id")).first()[0]
-    first_id = (highest or 0) + 1
-    loaded_at = earlier[0].loaded_at if earlier else run_time
+        highest_id = store.raw.read().agg(F.max("id")).first()[0]
+    first_id, loaded_at = (highest_id or 0) + 1, run_time
+    while loaded_at in times_taken:
+        loaded_at += timedelta(microseconds=1)
     load = Load(run_id, loaded_at, first_id, first_id + contents.last_serial, contents.dates, contents.fingerprint)
     store.loads.append_row(vars(load))
     return load, False

@@ -2,12 +2,12 @@
 
 import logging
 import time
+from collections import Counter
 from collections.abc import Callable
 from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import cache, partial, reduce
-from operator import or_
+from functools import cache, partial
 
 from pyspark.sql import functions as F
 
@@ -123,14 +123,13 @@ class _Run:
         return vars(report)
 
     def transform(self, counts: Counts) -> dict:
-        loads = loads_of_run(self.store, self.run_id)
-        dates = {date for load in loads for date in load.dates}
-        inserted = self.store.raw.read(dates).where(reduce(or_, (load.owns_row for load in loads)))
-        report = transform_readings(
-            self.store, inserted, dates, loads[0].loaded_at, self.options.rules, self.options.daily
-        )
-        counts.processed = report.analytics_records
-        return vars(report)
+        totals = Counter()
+        for load in loads_of_run(self.store, self.run_id):
+            inserted = self.store.raw.read(load.dates).where(load.owns_row)
+            rules, daily = self.options.rules, self.options.daily
+            totals.update(vars(transform_readings(self.store, inserted, load.dates, load.loaded_at, rules, daily)))
+        counts.processed = totals["analytics_records"]
+        return dict(totals)
 
     def verify(self, counts: Counts) -> dict:
         figures = check_integrity(self.store.raw.read(), self.store.analytics.read(), self.options.strict)

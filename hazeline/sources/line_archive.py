@@ -14,6 +14,7 @@ from hazeline.functions.times import time_literal
 from hazeline.operators.records import read_header
 from hazeline.session import cached, shuffle_partitions
 from hazeline.sources.csv_folder import FILE_COLUMNS, manifest
+from hazeline.sources.table import isolated_writer
 
 # The length of a piece. Written as files, pieces grow with the archive up to the size of a scan's split.
 PIECE_LINES = 5_000
@@ -79,4 +80,4 @@ def restore_files(
         body = pieces.join(headers, _PIECE).where(F.col("line_no") > F.col("header_no"))
         text = body.select("file", "line_no", "line_text").union(header_lines)
         ordered = text.repartition(tasks, "file").sortWithinPartitions("file", "line_no").drop("line_no")
-        ordered.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("file").text(folder)
+        isolated_writer(ordered).option("maxRecordsPerFile", 0).partitionBy("file").text(folder)

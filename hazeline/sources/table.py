@@ -4,10 +4,11 @@ Parquet has no transactions, so each table has one writer at a time, and every j
 running it again finishes what a failed attempt began.
 """
 
+import secrets
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -25,6 +26,15 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _KEEP_WRITERS_APART = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
 
+def isolated_writer(df: DataFrame, mode: str = "append") -> DataFrameWriter:
+    """A writer that commits only its own files.
+
+    By default all writes to a folder stage their files in `_temporary/0`, and the next one to finish
+    also commits whatever a killed application left there.
+    """
+    return df.write.mode(mode).option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
+
+
 @dataclass(frozen=True)
 class Partition:
     """The column by which a table is divided into folders, and its SQL if it isn't in the schema."""
@@ -93,7 +103,7 @@ class Table:
     def append_row(self, values: Mapping[str, object]) -> None:
         """Add one row of constants to a table without partitions, as logs do."""
         row = literal_rows(self.spark, [[values[name] for name in self.schema.names]], self.schema)
-        row.write.mode("append").parquet(self.path)
+        isolated_writer(row).parquet(self.path)
 
     def replace_partitions(self, df: DataFrame, **tallies: Column) -> Written:
         """Replace exactly the partitions for which `df` has rows, counting those that meet `tallies`."""
@@ -137,7 +147,7 @@ class Table:
         if self.order:
             rows = rows.sortWithinPartitions(*folders, *self.order)
         with default_settings(rows.sparkSession, _KEEP_WRITERS_APART):
-            writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+            writer = isolated_writer(rows, mode).option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.path, partitionBy=folders or None)
         figures = observed.get
         return Written(figures.pop("rows"), frozenset(figures.pop("partitions", ())), figures)

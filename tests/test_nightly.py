@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from hazeline.plans import queries
 from hazeline.plans.audit import EXTRACT, LOAD, TRANSFORM, VERIFY
-from hazeline.plans.load import LoadOptions
+from hazeline.plans.load import LoadOptions, load_raw
 from hazeline.plans.nightly import RunOptions, run_nightly
 from hazeline.plans.transform import DailyMode, transform_recent
 from hazeline.plans.verify import IntegrityError, check_integrity
 from hazeline.rules import Rules
+from hazeline.sources.csv_folder import open_folder
 from hazeline.sources.table import Table
 from tests.support import assert_same_rows, at, duck_rows, files_of, raw_frame, reading, rows_of, write_csv
 
@@ -110,6 +111,22 @@ def test_writes_that_break_off_halfway_are_completed_by_the_retry(store, inbox,
     ]
 
 
+def test_a_file_that_arrives_before_a_restart_doubles_no_reading(store, inbox):
+    # The first attempt has loaded everything, but dies before it can say so in the audit log.
+    with open_folder(store.spark, inbox) as delivery:
+        load_raw(store, delivery.records, at(26), "interrupted")
+    write_csv(Path(inbox) / "late.csv", "2024-01-01 05:00,008,South,1,2,3,4,5,7")
+    run_nightly(store, inbox, at(26), "interrupted", replace(AT_ONCE, verify=False))
+    assert daily_rows(store) == sorted([*MIXED_DAILY, ("008", "South", 1, 7.0)])
+
+
+def test_files_left_by_a_killed_write_are_not_committed_by_the_next(spark, store):
+    rows = raw_frame(spark, [reading(0)])
+    rows.write.parquet(f"{store.raw.path}/_temporary/0/task_202401020200_0001_m_000000/measurement_day=2024-01-01")
+    store.raw.append(rows)
+    assert store.raw.read().count() == 1
+
+
 def test_a_failing_task_is_retried_twice_and_then_stops_the_run(store, tmp_path):
     with pytest.raises(FileNotFoundError):
         run_nightly(store, str(tmp_path / "absent"), at(26), "doomed", AT_ONCE)
