@@ -19,6 +19,7 @@ def assert_as_stated(spark: SparkSession, name: str, data_dir: str) -> int:
     return result.num_rows
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", STATED)
 def test_on_ordinary_data(spark, small_data, name):
     assert_as_stated(spark, name, small_data)
@@ -29,6 +30,7 @@ def test_on_odd_data(spark, odd_data, name):
     assert assert_as_stated(spark, name, odd_data) > 0
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in END_WITH_A_CHECK])
 def test_on_empty_tables(spark, empty_data, name):
     if name in STATED:
