@@ -88,10 +88,8 @@ def parse_timestamp(cell: Column, formats: Sequence[str] = ()) -> Column:
     text = F.trim(cell)
     usual = F.when(text.rlike(_TIME), F.replace(text, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz"))
     # With an explicit offset the session's zone plays no part in parsing.
-    others = [
-        as_wall_clock(F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X")))
-        for pattern in formats
-    ]
+    in_utc = F.concat(text, F.lit(" Z"))
+    others = (as_wall_clock(F.try_to_timestamp(in_utc, F.lit(f"{pattern} X"))) for pattern in formats)
     return F.coalesce(usual, *others)
 
 

@@ -14,6 +14,9 @@ from hazeline.session import checkpoint, shuffle_partitions
 
 PIECE = "_piece"
 
+# The largest group whose values Spark's own median may gather in the memory of a task.
+_MAX_ROWS_IN_MEMORY = 5_000_000
+
 
 def _cut(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     # Range bounds are sampled anew in each execution, so the pieces are fixed by a checkpoint.
@@ -95,7 +98,7 @@ def with_median_and_mad(df: DataFrame, keys: Sequence[str], value: str) -> DataF
     `df` needs a unique `id` and keys that aren't null. Groups that fit a task take a single shuffle.
     """
     measures = {"median": F.col(value), "mad": F.abs(F.col(value) - F.col("median"))}
-    hot = HotKeys.find(df, keys)
+    hot = HotKeys.find(df, keys, _MAX_ROWS_IN_MEMORY)
     small, large = df.where(~hot.is_hot), df.where(hot.is_hot)
     for name, measure in measures.items():
         small = small.withColumn(name, F.percentile(measure, 0.5).over(Window.partitionBy(*keys)))

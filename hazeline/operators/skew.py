@@ -34,12 +34,15 @@ class HotKeys:
     slots_by_salts: Mapping[int, Sequence[int]]
 
     @classmethod
-    def find(cls, df: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Count the rows of `df` by slot, in one pass over its key columns."""
+    def find(cls, df: DataFrame, keys: Sequence[str], max_rows: float = math.inf) -> "HotKeys":
+        """Count the rows of `df` by slot, in one pass over its key columns.
+
+        A key with more than `max_rows` rows is hot however large a task's share is.
+        """
         tasks = shuffle_partitions(df.sparkSession)
         slot = F.pmod(F.hash(*keys), F.lit(tasks * _SLOTS_PER_TASK))
         rows_by_slot = dict(df.groupBy(slot).count().collect())
-        fair_share = max(sum(rows_by_slot.values()) / tasks, MIN_HOT_ROWS)
+        fair_share = min(max(sum(rows_by_slot.values()) / tasks, MIN_HOT_ROWS), max_rows)
         slots_by_salts = defaultdict(list)
         for number, rows in rows_by_slot.items():
             if rows > fair_share:

@@ -43,10 +43,10 @@ def insert_new(stream: DataFrame, table: Table, keys: Sequence[str], progress: P
     """
 
     def store(batch: DataFrame, _: int) -> None:
-        with cached(first_copies(batch.selectExpr(*table.schema.names), keys, ["id"])) as rows:
+        with cached(batch.selectExpr(*table.schema.names)) as rows:
             if partitions := table.rows_by_partition(rows):
                 held = sieve(table.read(partitions), rows, *keys)
-                table.append(rows.join(held, list(keys), "left_anti"))
+                table.append(first_copies(rows, keys, ["id"]).join(held, list(keys), "left_anti"))
 
     return for_each_batch(stream, store, progress)
 
