@@ -4,7 +4,7 @@ Spark's session windows need either a watermark, which drops late readings, or t
 every batch. So the stored table is the state, and a batch rewrites only the months that it affects.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
 
@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.functions.air_quality import reaches_level
-from hazeline.functions.times import epoch_micros, micros
+from hazeline.functions.times import epoch_micros, micros, reading_date, time_literal
 from hazeline.operators.rollup import identified
 from hazeline.operators.spans import with_chain_number
 from hazeline.rules import UNHEALTHY_LEVEL
-from hazeline.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME, schema
+from hazeline.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, TIME, schema
 from hazeline.session import cached
 from hazeline.sources.table import Partition, PartitionValues, Table
 from hazeline.streaming.sinks import Progress, for_each_batch
@@ -26,6 +26,7 @@ MAX_GAP = timedelta(hours=3)
 
 # A period that became part of an earlier one stays as `absorbed` until its month is next rewritten;
 # a month can't be replaced by nothing. `batch_id` is the batch that last changed the row.
+# `ended_on` lets a scan skip the files of old periods; Spark pushes no filter on a time without a zone.
 _SESSIONS = schema(
     station_code=TEXT,
     started_at=TIME,
@@ -34,6 +35,7 @@ _SESSIONS = schema(
     peak_pm25=DOUBLE,
     absorbed=BOOLEAN,
     batch_id=LONG,
+    ended_on=DATE,
 )
 
 
@@ -44,7 +46,7 @@ def sessions_table(spark: SparkSession, path: str) -> Table:
 
 def current_sessions(table: Table) -> DataFrame:
     """All alert periods so far, those still open included."""
-    return table.read().where(~F.col("absorbed")).drop("absorbed", "batch_id", table.partition.name)
+    return table.read().where(~F.col("absorbed")).drop("absorbed", "batch_id", "ended_on", table.partition.name)
 
 
 def alert_session_stream(
@@ -63,7 +65,7 @@ def merge_sessions(table: Table, raw: DataFrame, batch_id: int, max_gap: timedel
         # What an unfinished attempt at this batch absorbed may not have reached its new period yet.
         stored = table.read(months).where(~F.col("absorbed") | (F.col("batch_id") == batch_id))
         members = stored.unionByName(spans.withColumn("batch_id", F.lit(batch_id)), allowMissingColumns=True)
-        table.replace_partitions(_joined(members, batch_id, max_gap))
+        table.replace_partitions(_joined(members, batch_id, max_gap).withColumn("ended_on", reading_date("ended_at")))
 
 
 def _alert_spans(raw: DataFrame, max_gap: timedelta) -> DataFrame:
@@ -87,14 +89,14 @@ def _alert_spans(raw: DataFrame, max_gap: timedelta) -> DataFrame:
 def _affected_months(table: Table, spans: DataFrame, max_gap: timedelta) -> PartitionValues:
     """The months in which the new spans start, and in which the stored periods near them do."""
     month = table.partition.column.cast("string")
-    extents = spans.groupBy(month).agg(F.min("started_at").cast("string"), F.max("ended_at").cast("string")).collect()
+    extents = spans.groupBy(month).agg(F.min("started_at"), F.max("ended_at")).collect()
     if not extents:
         return set()
 
-    def near(first: str, last: str) -> Column:
-        start, end = (F.lit(text).cast(TIME) for text in (first, last))
+    def near(first: datetime, last: datetime) -> Column:
         gap = F.expr(f"INTERVAL {micros(max_gap)} MICROSECOND")
-        return (F.col("ended_at") >= start - gap) & (F.col("started_at") <= end + gap)
+        start, end = time_literal(first) - gap, time_literal(last) + gap
+        return (F.col("ended_on") >= reading_date(start)) & (F.col("started_at") <= end)
 
     neighbours = table.read().where(reduce(or_, (near(first, last) for _, first, last in extents)))
     return {*table.rows_by_partition(neighbours), *(start for start, _, _ in extents)}

@@ -10,14 +10,24 @@ from pyspark.sql import functions as F
 
 from hazeline.plans import queries
 from hazeline.plans.audit import EXTRACT, LOAD, TRANSFORM, VERIFY
-from hazeline.plans.load import LoadOptions, load_raw
+from hazeline.plans.load import LoadOptions, LoadReport, load_raw
 from hazeline.plans.nightly import RunOptions, run_nightly
 from hazeline.plans.transform import DailyMode, transform_recent
 from hazeline.plans.verify import IntegrityError, check_integrity
 from hazeline.rules import Rules
 from hazeline.sources.csv_folder import open_folder
 from hazeline.sources.table import Table
-from tests.support import assert_same_rows, at, duck_rows, files_of, raw_frame, reading, rows_of, write_csv
+from tests.support import (
+    assert_same_rows,
+    at,
+    drop_cached_blocks,
+    duck_rows,
+    files_of,
+    raw_frame,
+    reading,
+    rows_of,
+    write_csv,
+)
 
 AT_ONCE = RunOptions(retry_delay=timedelta(0))
 
@@ -120,6 +130,19 @@ def test_a_file_that_arrives_before_a_restart_doubles_no_reading(store, inbox):
     assert daily_rows(store) == sorted([*MIXED_DAILY, ("008", "South", 1, 7.0)])
 
 
+def test_a_load_survives_the_loss_of_all_it_has_cached(store, inbox, monkeypatch):
+    append = Table.append
+
+    def append_after_the_loss(table, rows):
+        drop_cached_blocks(table.spark)
+        return append(table, rows)
+
+    monkeypatch.setattr(Table, "append", append_after_the_loss)
+    with open_folder(store.spark, inbox) as delivery:
+        assert load_raw(store, delivery.records, at(26), "unlucky") == LoadReport(9, 5, 1, 3)
+    assert rows_of(store.raw.read().orderBy("id").select("pm25")) == [(6,), (60,), (None,), (None,), (6,)]
+
+
 def test_files_left_by_a_killed_write_are_not_committed_by_the_next(spark, store):
     rows = raw_frame(spark, [reading(0)])
     rows.write.parquet(f"{store.raw.path}/_temporary/0/task_202401020200_0001_m_000000/measurement_day=2024-01-01")

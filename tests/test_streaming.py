@@ -111,6 +111,22 @@ def test_the_daily_stream_survives_a_replay_and_can_close_old_days(spark, tmp_pa
     ]
 
 
+def test_a_running_board_takes_newer_readings_and_ignores_older_ones(spark, tmp_path):
+    feed, table = tmp_path / "feed", readings.status_table(spark, str(tmp_path / "table"))
+    feed.mkdir()
+    progress = Progress(str(tmp_path / "progress"), every=timedelta(milliseconds=200))
+    query = readings.station_status_stream(spark.readStream.schema(RAW).parquet(str(feed)), table, progress)
+    boards = []
+    try:
+        for number, (hour, pm25) in enumerate(((5, 10.0), (4, 300.0), (6, 60.0))):
+            raw_frame(spark, [reading(hour, pm25=pm25)], number).coalesce(1).write.mode("append").parquet(str(feed))
+            query.processAllAvailable()
+            boards += rows_of(table.read().select("pollution_category", "readings"))
+    finally:
+        query.stop()
+    assert boards == [("Good", 1), ("Good", 2), ("Unhealthy", 3)]
+
+
 def test_a_late_reading_joins_two_periods_across_new_year_exactly_once(spark, tmp_path):
     feed = Feed(spark, tmp_path, sessions.alert_session_stream, sessions.sessions_table)
     feed.send(reading(-3, pm25=60.0), reading(3, pm25=90.0), reading(6.01, pm25=70.0))
