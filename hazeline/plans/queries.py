@@ -5,17 +5,16 @@ covers, and returns what it reads back. The data set itself is never changed.
 """
 
 import logging
-from contextlib import suppress
-from dataclasses import replace
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import time_literal
 from hazeline.operators import cleaning, duplicates, records, rollup
 from hazeline.plans import maintenance, seals, verify
 from hazeline.plans.audit import LOAD, VERIFY
+from hazeline.plans.drill import restart_drill
 from hazeline.plans.load import load_raw, loads_of_run
 from hazeline.plans.nightly import RunOptions, nightly_run_id, run_nightly
 from hazeline.plans.transform import DailyMode, transform_recent
@@ -27,7 +26,6 @@ from hazeline.sources.dataset import read_raw, read_table
 from hazeline.sources.jdbc import Database, read_jdbc_table, write_jdbc_table
 from hazeline.sources.line_archive import archived_records, restore_files
 from hazeline.sources.store import Store
-from hazeline.sources.table import Table, Written
 
 logger = logging.getLogger(__name__)
 
@@ -84,33 +82,9 @@ def elt_rerun_same_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_rows(spark, runs, schema(run=INT, **dict.fromkeys(names, LONG)))
 
 
-class _Outage(OSError):
-    """The failure that the restart drill causes on purpose."""
-
-
-class _UnwritableTable(Table):
-    def replace_partitions(self, df: DataFrame, **tallies: Column) -> Written:
-        raise _Outage(f"{self.path} is closed for a restart drill.")
-
-
 def elt_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: the audit log of a run that dies between analytics and daily and is started again."""
-    store, inbox, run_id = _new_store(spark), _inbox(spark, data_dir), nightly_run_id(SECOND_NIGHT)
-    with suppress(_Outage):
-        broken = replace(store, daily=_UnwritableTable(**vars(store.daily)))
-        run_nightly(broken, inbox, SECOND_NIGHT, run_id, replace(ATTENDED, retries=0))
-    run_nightly(store, inbox, SECOND_NIGHT, run_id, ATTENDED)
-    return store.audit.read().select(
-        "dag_run_id",
-        "task_name",
-        "attempt",
-        "task_status",
-        "records_processed",
-        "records_failed",
-        "error_message",
-        "execution_time_seconds",
-        store.daily.read().agg(F.sum("records_count")).scalar().alias("daily_readings"),
-    )
+    return restart_drill(_new_store(spark), _inbox(spark, data_dir), SECOND_NIGHT, nightly_run_id(SECOND_NIGHT))
 
 
 def extract_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
