@@ -3,7 +3,7 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -28,6 +28,11 @@ _SESSION_DEFAULTS = {
 # Where a folder is listed in about a millisecond, a Spark job pays off only beyond this many folders.
 _MAX_FOLDERS_LISTED_IN_TURN = 2000
 
+# A working table is written once and read soon; the shuffles that led to it are of no further use.
+_STAGING_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for the jobs. Without `master`, the one given to spark-submit is used."""
@@ -38,8 +43,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def on_one_machine(spark: SparkSession) -> bool:
-    """Whether the session runs without a cluster."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the session and its executors are one process, so that they see the same local folders."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -82,6 +87,28 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` to a working table on shared storage, which lasts until the application ends, and scan that.
+
+    Unlike a checkpoint, the table is compressed, is read column by column and tells Catalyst its size.
+    """
+    return _stage_in(scratch_folder(df.sparkSession, purpose), df)
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Stage]:
+    """Yield a function like `staged`, whose tables are removed when the block ends."""
+    with Folder(spark, shared_folder(spark)).passing_child(f"{purpose}-{uuid.uuid4().hex}") as folder:
+        yield lambda df: _stage_in(folder.path, df)
+
+
+def _stage_in(folder: str, df: DataFrame) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    with default_settings(df.sparkSession, _STAGING_SETTINGS):
+        df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache `df` for the length of a block. Its lineage stays, so lost blocks are recomputed."""

@@ -1,5 +1,8 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -49,6 +52,16 @@ class Folder:
         child._files.deleteOnExit(child._location)
         return child
 
+    @contextmanager
+    def passing_child(self, name: str) -> Iterator["Folder"]:
+        """Make a new subfolder that is removed when the block ends."""
+        child = self.temporary_child(name)
+        try:
+            yield child
+        finally:
+            child._files.delete(child._location, True)
+            child._files.cancelDeleteOnExit(child._location)
+
     def move_entry(self, name: str, target: str) -> None:
         """Move one entry to the path `target`, which must be free."""
         destination = self._new_path(target)
