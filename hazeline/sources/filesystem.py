@@ -16,6 +16,11 @@ class Folder:
         self._location = self._new_path(path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def address(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._location).toString()
+
     @property
     def lists_quickly(self) -> bool:
         """Whether the storage has real folders, unlike an object store, where each listing is a web request."""
