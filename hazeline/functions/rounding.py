@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 _NOISE = 1e-8
 _RELATIVE_NOISE = 2.0**-51
 
+# From this size on a double has no hundredths to round, and scaling it up could overflow.
+_HUGE = 2.0**46
+# Totals count thousandths in this unit. A power of two costs no precision, and keeps any sum of doubles finite.
+_THOUSANDTH = 2.0**-74
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -21,34 +26,39 @@ def round2(value: Column | str) -> Column:
     value = _column(value)
     hundredths = F.rint(value * (100 * (1 + _RELATIVE_NOISE)) + F.signum(value) * _NOISE)
     # Adding zero turns -0.0, which would be shown as -0.00, into 0.0.
-    return hundredths / 100 + 0.0
+    rounded = hundredths / 100 + 0.0
+    return F.when(F.abs(value) < _HUGE, rounded).otherwise(value)
 
 
-def sum_thousandths(value: Column | str) -> Column:
-    """Aggregate: the sum of values with up to nine decimals, counted in thousandths.
+def exact_sum(value: Column | str, times: Column | None = None) -> Column:
+    """Aggregate: a total for `mean_of_sum` of values with up to nine decimals, each taken once or `times` times.
 
     Each value is split into whole thousandths and whole billionths. Doubles add whole numbers exactly
-    up to 2^53, far faster than decimals do, and beyond that lose the last digit instead of overflowing.
+    up to 2^53, far faster than decimals do, and beyond that lose the last digit. Totals can be added up.
     """
-    scaled = _column(value) * 1e3
-    whole = F.rint(scaled)
-    return F.sum(whole) + F.sum(F.rint((scaled - whole) * 1e6)) / 1e6
+    value = _column(value)
+    thousandths = value * 1e3
+    whole = F.when(F.abs(value) < _HUGE, F.rint(thousandths) * _THOUSANDTH).otherwise(value * (1e3 * _THOUSANDTH))
+    billionths = F.nanvl(F.rint((thousandths - F.rint(thousandths)) * 1e6), F.lit(0.0))
+    if times is not None:
+        whole, billionths = whole * times, billionths * times
+    return F.sum(whole) + F.sum(billionths) / 1e6 * _THOUSANDTH
 
 
-def mean_of_sum(thousandths: Column, count: Column) -> Column:
-    """The mean from a total of `sum_thousandths` and a count. Null for no rows."""
-    return F.try_divide(thousandths, count * 1e3)
+def mean_of_sum(total: Column, count: Column) -> Column:
+    """The mean from a total of `exact_sum` and a count. Null for no rows."""
+    return F.try_divide(total, count * (1e3 * _THOUSANDTH))
 
 
-def rounded_mean_of_sum(thousandths: Column, count: Column) -> Column:
+def rounded_mean_of_sum(total: Column, count: Column) -> Column:
     """`mean_of_sum` to two decimals."""
-    return round2(mean_of_sum(thousandths, count))
+    return round2(mean_of_sum(total, count))
 
 
 def exact_mean(value: Column | str) -> Column:
     """Aggregate: the unrounded mean. Groups with the same true mean get the same double."""
     value = _column(value)
-    return mean_of_sum(sum_thousandths(value), F.count(value))
+    return mean_of_sum(exact_sum(value), F.count(value))
 
 
 def rounded_mean(value: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.air_quality import reaches_level
-from hazeline.functions.rounding import rounded_mean, rounded_mean_of_sum, sum_thousandths
+from hazeline.functions.rounding import exact_sum, rounded_mean, rounded_mean_of_sum
 from hazeline.functions.times import reading_date
 from hazeline.operators.nearest import nearest_join, squared_length
 from hazeline.rules import PM10_LIMIT, SENSITIVE_LEVEL
@@ -40,7 +40,7 @@ def site_type_comparison(analytics: DataFrame, sites: DataFrame) -> DataFrame:
     """Pollutant means by the type of the station's site, every reading weighing the same."""
     stations = analytics.groupBy("station_code").agg(
         F.count("*").alias("readings"),
-        *(sum_thousandths(f"{name}_clean").alias(f"{name}_sum") for name in _COMPARED_POLLUTANTS),
+        *(exact_sum(f"{name}_clean").alias(f"{name}_sum") for name in _COMPARED_POLLUTANTS),
         *(F.count(f"{name}_clean").alias(f"{name}_count") for name in _COMPARED_POLLUTANTS),
     )
     written = F.lower(F.trim("site_type"))

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.air_quality import aqi_category, aqi_level, reaches_level
-from hazeline.functions.rounding import round2, rounded_mean, rounded_mean_of_sum, sum_thousandths
+from hazeline.functions.rounding import exact_sum, round2, rounded_mean, rounded_mean_of_sum
 from hazeline.rules import NO2_LIMIT, PM10_LIMIT, PM25_BOUNDS, UNHEALTHY_LEVEL
 
 
 def station_hotspots(analytics: DataFrame, pollutants: Sequence[str] = ("no2", "pm10")) -> DataFrame:
     """How far each station's mean lies above or below the mean of all readings, per pollutant."""
     sums = analytics.groupBy("station_code").agg(
-        *(sum_thousandths(f"{name}_clean").alias(f"{name}_sum") for name in pollutants),
+        *(exact_sum(f"{name}_clean").alias(f"{name}_sum") for name in pollutants),
         *(F.count(f"{name}_clean").alias(f"{name}_count") for name in pollutants),
     )
     network = sums.agg(F.struct(*(F.sum(name).alias(name) for name in sums.columns[1:]))).scalar()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.air_quality import level_category
-from hazeline.functions.rounding import rounded_mean_of_sum, sum_thousandths
+from hazeline.functions.rounding import exact_sum, rounded_mean_of_sum
 from hazeline.functions.times import day_number
 from hazeline.operators.skew import salted_join
 from hazeline.reports.filters import dated
@@ -33,7 +33,7 @@ def request_key_metrics(requests: DataFrame, analytics: DataFrame) -> DataFrame:
     readings = F.sum("readings")
     return matches.groupBy("request_id").agg(
         F.coalesce(readings, F.lit(0)).alias("total_records"),
-        rounded_mean_of_sum(F.sum(F.col("level") * F.col("readings")) * 1e3, readings).alias("avg_aqi"),
+        rounded_mean_of_sum(exact_sum("level", F.col("readings")), readings).alias("avg_aqi"),
         F.max("level").cast("double").alias("max_aqi"),
         rounded_mean_of_sum(F.sum("pm25"), readings).alias("avg_pm25"),
     )
@@ -75,7 +75,7 @@ def _running_totals(analytics: DataFrame, ends: DataFrame) -> DataFrame:
     level, day = F.col("air_quality_index").cast("int"), day_number("measurement_date")
     readings = dated(analytics).withColumns({"level": level, "day": day})
     days = readings.groupBy(code, "level", "day").agg(
-        F.count("*").alias("readings"), sum_thousandths("pm25_clean").alias("pm25"), F.lit(False).alias("asked")
+        F.count("*").alias("readings"), exact_sum("pm25_clean").alias("pm25"), F.lit(False).alias("asked")
     )
     scopes = F.array_distinct(F.array(F.lit(_ALL_STATIONS), F.coalesce(code, F.lit(_ALL_STATIONS))))
     measured = days.select(F.explode(scopes).alias("scope"), "level", "day", "readings", "pm25", "asked")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.rounding import rounded_mean, rounded_mean_of_sum
+from hazeline.functions.rounding import exact_sum, rounded_mean, rounded_mean_of_sum
 from hazeline.functions.times import month_start
 from hazeline.rules import CLEAN
 
@@ -32,8 +32,8 @@ def monthly_from_daily(daily: DataFrame) -> DataFrame:
     records = F.sum("records_count")
 
     def weighted(name: str) -> Column:
-        thousandths = F.sum(F.rint(F.col(name) * 1e3) * F.col("records_count"))
-        return rounded_mean_of_sum(thousandths, F.sum(F.when(F.col(name).isNotNull(), F.col("records_count"))))
+        total = exact_sum(name, F.col("records_count"))
+        return rounded_mean_of_sum(total, F.sum(F.when(F.col(name).isNotNull(), F.col("records_count"))))
 
     return (
         daily.where(F.col("aggregation_date").isNotNull() & F.col("station_code").isNotNull())

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hazeline.functions import air_quality, cells, display, rounding, times
+from hazeline.functions import air_quality, arrays, cells, display, rounding, times
 from hazeline.rules import CATEGORIES, STRICT_PM25_BOUNDS, Rules
 from hazeline.schemas import DOUBLE, LONG, TEXT, TIME, schema
 from tests.support import frame, raw_frame, reading, rows_of
@@ -127,3 +127,16 @@ def test_time_arithmetic_ignores_the_session_zone(spark):
         assert hours[moment] == moment.replace(minute=0, second=0, microsecond=0)
         assert same[moment] == moment
         assert micros[moment] == times.micros(moment - times.EPOCH)
+
+
+def test_means_of_huge_values_stay_finite(spark):
+    groups = {1: [1e306], 2: [1.7e308, 1.7e308], 3: [1e306, -1e306], 4: [-1e20, 1.0]}
+    rows = ({"group": group, "value": value} for group, values in groups.items() for value in values)
+    means = frame(spark, rows, schema(group=LONG, value=DOUBLE)).groupBy("group").agg(rounding.rounded_mean("value"))
+    assert dict(rows_of(means)) == pytest.approx({1: 1e306, 2: 1.7e308, 3: 0, 4: -5e19}, rel=1e-15)
+
+
+@pytest.mark.parametrize("ascending", [[], [4], [1, 4, 4], [1, 2, 4, 4, 4, 7, 8, 9]])
+def test_bisection_counts_the_smaller_elements(spark, ascending):
+    found = evaluate(spark, lambda n: arrays.count_below(F.lit(ascending).cast("array<long>"), n), range(11), LONG)
+    assert found == {n: sum(element < n for element in ascending) for n in range(11)}
