@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import epoch_micros, micros
+from hazeline.operators.ordering import PIECE, split_large_groups
 from hazeline.operators.sieve import sieve
-from hazeline.operators.skew import SALT, HotKeys
+from hazeline.session import checkpoint
 
 
 def asof_join(
@@ -22,17 +23,17 @@ def asof_join(
 
     Both sides are sorted together in buckets as long as the tolerance, so no pairs are formed and a busy
     key spreads over its buckets. A bucket borrows one point from each neighbour. If one still holds too
-    many rows, as copies of a reading do, they are salted.
+    many rows or points, it is cut into shorter ranges of time, which borrow their edge points likewise.
     """
-    width = micros(tolerance)
-    probes = _in_buckets(rows, time, width)
-    known = _points_by_bucket(points, key, time, width, look_ahead)
-    hot = HotKeys.find(probes, [key, "_bucket"])
-    merged = hot.scatter(probes, ["id"]).unionByName(hot.replicate(known), allowMissingColumns=True)
-
+    width, bucket = micros(tolerance), ["_bucket", key]
+    known = checkpoint(_points_by_bucket(points, key, time, width, look_ahead))
     is_probe = F.col("_point").isNull()
+    both = _in_buckets(rows, time, width).unionByName(known, allowMissingColumns=True)
+    whole, cut = split_large_groups(both, bucket, ["_at", is_probe, "id"])
+    merged = whole.unionByName(cut).unionByName(_points_around_pieces(cut, bucket), allowMissingColumns=True)
+
     # The bucket comes first: Spark sorts fastest when the first key tells most rows apart.
-    in_time = Window.partitionBy("_bucket", key, SALT).orderBy("_at", is_probe)
+    in_time = Window.partitionBy(*bucket, PIECE).orderBy("_at", is_probe)
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     closest = {"before": F.last("_point", ignorenulls=True).over(so_far)}
     if look_ahead:
@@ -66,3 +67,12 @@ def _points_by_bucket(points: DataFrame, key: str, time: str, width: int, look_a
     loans = [lent(F.max("_point"), width), *([lent(F.min("_point"), -width)] if look_ahead else [])]
     borrowed = own.groupBy("_bucket", key).agg(F.array(*loans).alias("loans")).select(key, F.inline("loans"))
     return own.unionByName(borrowed).withColumn("_at", F.col("_point.at"))
+
+
+def _points_around_pieces(cut: DataFrame, bucket: list[str]) -> DataFrame:
+    """For each piece of a bucket, the last point of the pieces before it and the first of those after it."""
+    edges = cut.groupBy(*bucket, PIECE).agg(F.min("_point").alias("first"), F.max("_point").alias("last"))
+    in_order = Window.partitionBy(*bucket).orderBy(PIECE)
+    around = F.array(*(F.expr(f"{step} IGNORE NULLS").over(in_order) for step in ("lag(last)", "lead(first)")))
+    lent = edges.withColumn("around", around).select(*bucket, PIECE, F.explode("around").alias("_point"))
+    return lent.where(F.col("_point").isNotNull()).withColumn("_at", F.col("_point.at"))
