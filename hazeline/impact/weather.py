@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.air_quality import reaches_level
@@ -52,10 +52,12 @@ def weather_days(weather: DataFrame) -> DataFrame:
 
 def with_daily_weather(days: DataFrame, weather: DataFrame) -> DataFrame:
     """Add `weather_days` to station days. What a station didn't observe is the others' mean of that day."""
-    # A day has only one row per station.
-    same_day = Window.partitionBy("day")
-    filled = {name: F.coalesce(name, F.avg(name).over(same_day)) for name in WEATHER_MEASURES}
-    return days.join(weather_days(weather), STATION_DAY, "left").withColumns(filled)
+    observed = weather_days(weather)
+    usual = observed.groupBy("day").agg(F.struct(*(F.avg(name).alias(name) for name in WEATHER_MEASURES)).alias("_all"))
+    filled = {name: F.coalesce(name, f"_all.{name}") for name in WEATHER_MEASURES}
+    # The broadcast has one row per date, so the calendar bounds it.
+    joined = days.join(observed, STATION_DAY, "left").join(F.broadcast(usual), "day", "left")
+    return joined.withColumns(filled).drop("_all")
 
 
 def inversion_effect(raw: DataFrame, weather: DataFrame) -> DataFrame:

@@ -3,9 +3,13 @@
 Traffic sites peak at the rush hours, industrial ones during shifts, and parks hardly at all.
 """
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import warnings
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.rounding import exact_mean
@@ -14,7 +18,8 @@ from hazeline.operators.rollup import measured
 from hazeline.session import checkpoint
 
 _HOURS = 24
-_MAX_STARTS = 10
+# Profiles that are closer than this differ only by rounding.
+_NOISE = 1e-9
 
 
 def daily_profiles(raw: DataFrame, pollutant: str = "no2") -> DataFrame:
@@ -32,11 +37,14 @@ def daily_profiles(raw: DataFrame, pollutant: str = "no2") -> DataFrame:
     )
 
 
-def cluster_station_profiles(raw: DataFrame, clusters: int = 4, seed: int = 0, good_fit: float = 0.5) -> DataFrame:
+def cluster_station_profiles(
+    raw: DataFrame, clusters: int = 4, seed: int = 0, good_fit: float = 0.5, starts: int = 10
+) -> DataFrame:
     """Each station's `cluster` by k-means, and the `distance` of its profile from that cluster's mean.
 
-    K-means can end in a poor local optimum. It is started anew, and the best result kept, until every
-    cluster has a station and at most `good_fit` of the profiles' variance is left unexplained.
+    K-means can end in a poor local optimum. It is started anew, and the best result kept, until at most
+    `good_fit` of the profiles' variance is left unexplained. If `starts` attempts don't get there, as when
+    the profiles form no groups, a warning says so.
     """
     profiles = checkpoint(daily_profiles(raw)).withColumn("features", array_to_vector("profile"))
     points = profiles.select(F.posexplode("profile").alias("hour", "value"))
@@ -45,18 +53,52 @@ def cluster_station_profiles(raw: DataFrame, clusters: int = 4, seed: int = 0, g
     if total_squares is None:
         return profiles.select("station_code", "readings", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
-    def shortfall(model: KMeansModel) -> tuple[int, float]:
-        return clusters - sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
-
-    models = []
-    for start in range(_MAX_STARTS):
-        kmeans = KMeans(k=clusters, seed=seed + start, initSteps=3, maxIter=200, tol=1e-9, predictionCol="cluster")
-        models.append(kmeans.fit(profiles))
-        empty, squares = shortfall(models[-1])
-        if not empty and squares <= good_fit * total_squares:
+    groupings = []
+    for start in range(starts):
+        model = KMeans(k=clusters, seed=seed + start, initSteps=3, maxIter=200, tol=_NOISE).fit(profiles)
+        groupings.append(_settle(profiles, np.array(model.clusterCenters()), clusters))
+        if groupings[-1].squares <= good_fit * total_squares + _NOISE:
             break
-    best = min(models, key=shortfall)
-    centre = F.lit([centre.tolist() for centre in best.clusterCenters()])[F.col("cluster")]
-    offsets = F.zip_with("profile", centre, lambda own, mean: own - mean)
-    distance = F.sqrt(F.aggregate(offsets, F.lit(0.0), lambda total, offset: total + offset * offset))
-    return best.transform(profiles).select("station_code", "readings", "cluster", distance.alias("distance"))
+    best = min(groupings, key=lambda grouping: grouping.squares)
+    if best.squares > good_fit * total_squares + _NOISE:
+        warnings.warn(f"The best grouping leaves {best.squares / total_squares:.0%} unexplained.", stacklevel=2)
+    return _assigned(profiles, best.centres).select("station_code", "readings", "cluster", "distance")
+
+
+@dataclass(frozen=True)
+class _Grouping:
+    centres: np.ndarray
+    squares: float
+
+
+def _assigned(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the nearest centre's number as `cluster`, and the `distance` from it."""
+
+    def option(centre: Column, number: Column) -> Column:
+        offsets = F.zip_with("profile", centre, lambda own, mean: own - mean)
+        distance = F.sqrt(F.aggregate(offsets, F.lit(0.0), lambda total, offset: total + offset * offset))
+        return F.struct(distance.alias("distance"), number.alias("cluster"))
+
+    nearest = F.array_min(F.transform(F.array(*map(F.lit, centres)), option))
+    return profiles.select("*", F.inline(F.array(nearest)))
+
+
+def _settle(profiles: DataFrame, centres: np.ndarray, clusters: int) -> _Grouping:
+    """Go on from MLlib's centres until none moves, giving an empty cluster the station that fits worst.
+
+    Every step lowers the sum of squares, so this ends.
+    """
+    while True:
+        groups = _assigned(profiles, centres).groupBy("cluster").agg(
+            F.array(*(F.avg(F.col("profile")[hour]) for hour in range(_HOURS))).alias("mean"),
+            F.sum(F.col("distance") ** 2).alias("squares"),
+            F.max(F.struct("distance", "profile")).alias("worst"),
+        )
+        groups = sorted(groups.collect())
+        means, worst = np.array([group["mean"] for group in groups]), max(group.worst for group in groups)
+        if len(groups) < clusters and worst.distance > _NOISE:
+            centres = np.vstack([centres[[group.cluster for group in groups]], worst.profile])
+        elif means.shape == centres.shape and np.abs(means - centres).max() <= _NOISE:
+            return _Grouping(means, sum(group.squares for group in groups))
+        else:
+            centres = means

@@ -7,10 +7,11 @@ peaks and faults, fitted to the surprises of all outliers, turns that into a pro
 """
 
 import math
+import warnings
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import day_number, hour_number
@@ -25,13 +26,16 @@ from hazeline.session import checkpoint
 
 # Errors of real readings follow Student's t with this many degrees of freedom: normal, with heavier tails.
 _TAIL = 8
-# Any higher surprise counts as this much.
-_MAX_SURPRISE = 50
+# The histogram's bars widen by one percent each, so even the largest double lies within 71,000 of them.
+_BAR_WIDTH = 0.01
+# A surprise that real readings have with a lower density than this starts out as a fault.
+_RARE = 4e-4
 # Two imagined faults keep the mixture sensible where there are few or none.
 _PRIOR_FAULTS = (15.0, 35.0)
 _MIN_FAULT_SPREAD = 3.0
 _MIN_ERROR_VARIANCE = 1e-4
-_EM_STEPS = 200
+_EM_TOLERANCE = 1e-9
+_MAX_EM_STEPS = 100_000
 
 _SURROUNDINGS = ("nearby", *WEATHER_MEASURES)
 
@@ -70,13 +74,14 @@ def _with_surroundings(hours: DataFrame, sites: DataFrame, weather: DataFrame, a
     """Add to station hours the day's weather, and `nearby`: the mean log PM2.5 of the area's other stations."""
     square = (F.floor(F.col(axis) / area_m).alias(name) for axis, name in (("x_m", "east"), ("y_m", "north")))
     areas = station_sites(located(sites)).select("station_code", *square)
-    placed = hours.join(weather_days(weather), STATION_DAY, "left").join(areas, "station_code", "left")
-    # An area's hour has one row per station. A station without a site is an area of its own.
-    area_hour = Window.partitionBy("hour", "east", "north", F.when(F.isnull("east"), F.col("station_code")))
-    own = F.col("log_pm25")
-    total = F.sum(own).over(area_hour) - F.coalesce(own, F.lit(0.0))
-    others = F.count(own).over(area_hour) - own.isNotNull().cast("int")
-    return placed.withColumn("nearby", F.try_divide(total, others)).drop("day", "east", "north")
+    placed = checkpoint(hours.join(weather_days(weather), STATION_DAY, "left").join(areas, "station_code", "left"))
+    own, area_hour = F.col("log_pm25"), ["hour", "east", "north"]
+    mapped, unmapped = placed.where(F.col("east").isNotNull()), placed.where(F.col("east").isNull())
+    totals = mapped.groupBy(*area_hour).agg(F.sum(own).alias("total"), F.count(own).alias("stations"))
+    others = F.col("total") - F.coalesce(own, F.lit(0.0)), F.col("stations") - own.isNotNull().cast("int")
+    compared = salted_join(mapped, totals, area_hour, row_key=["station_code"])
+    rows = compared.withColumn("nearby", F.try_divide(*others)).unionByName(unmapped, allowMissingColumns=True)
+    return rows.drop("day", "east", "north", "total", "stations")
 
 
 def _surprise(models: Mapping[str, LinearModel], normal: Moments) -> Column:
@@ -93,12 +98,11 @@ def _surprise(models: Mapping[str, LinearModel], normal: Moments) -> Column:
 
 
 def _fault_probability(scored: DataFrame) -> Column:
-    """Fit the mixture to a histogram of the surprises, in at most 501 bars, and look each row up in it."""
-    bar = F.round(F.least("surprise", F.lit(_MAX_SURPRISE)) * 10).cast("int")
-    counts = np.zeros(_MAX_SURPRISE * 10 + 1)
-    for number, rows in scored.groupBy(bar).count().collect():
-        counts[number] = rows
-    return F.lit(_fit_mixture(np.arange(len(counts)) / 10, counts))[bar]
+    """Fit the mixture to a histogram of all surprises, however large, and look each row up in it."""
+    bar = F.round(F.log1p("surprise") / _BAR_WIDTH).cast("int")
+    rows_by_bar = dict(scored.groupBy(bar).count().collect())
+    counts = np.array([rows_by_bar.get(number, 0) for number in range(max(rows_by_bar, default=0) + 1)])
+    return F.lit(_fit_mixture(np.expm1(np.arange(len(counts)) * _BAR_WIDTH), counts))[bar]
 
 
 def _fit_mixture(surprises: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -108,9 +112,9 @@ def _fit_mixture(surprises: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """
     height = 2 * math.exp(math.lgamma((_TAIL + 1) / 2) - math.lgamma(_TAIL / 2)) / math.sqrt(_TAIL * math.pi)
     if_real = height * (1 + surprises**2 / _TAIL) ** (-(_TAIL + 1) / 2)
-    probabilities = (if_real < 1 / _MAX_SURPRISE**2).astype(float)
+    probabilities = (if_real < _RARE).astype(float)
     values = np.append(surprises, _PRIOR_FAULTS)
-    for _ in range(_EM_STEPS):
+    for _ in range(_MAX_EM_STEPS):
         faults = np.append(counts * probabilities, np.ones(len(_PRIOR_FAULTS)))
         share = faults.sum() / (counts.sum() + 2 * len(_PRIOR_FAULTS))
         mean = np.average(values, weights=faults)
@@ -118,5 +122,8 @@ def _fit_mixture(surprises: np.ndarray, counts: np.ndarray) -> np.ndarray:
         # Above their mean faults don't get rarer, or the heavy tail of real errors would win again.
         shortfall = np.minimum(surprises - mean, 0) / spread
         if_faulty = np.exp(-(shortfall**2) / 2) / (spread * math.sqrt(2 * math.pi))
-        probabilities = share * if_faulty / (share * if_faulty + (1 - share) * if_real)
+        before, probabilities = probabilities, share * if_faulty / (share * if_faulty + (1 - share) * if_real)
+        if np.abs(probabilities - before).max() < _EM_TOLERANCE:
+            return probabilities
+    warnings.warn("The share and size of faults haven't settled; read the probabilities as rough.", stacklevel=2)
     return probabilities

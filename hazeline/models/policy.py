@@ -1,15 +1,19 @@
 """How much measures such as car-free days lowered pollution, net of weather and season.
 
 The logarithm of each station's daily mean is regressed on whether each measure applied, on the day's
-weather and on the time of year, after every station's own level is taken out. All stations share a
-day's air mass, so the standard errors treat each date, not each station day, as one observation.
+weather and on the time of year, after every station's own level is taken out.
+
+All stations share a day's air mass, and it lingers for days. So an error is taken to have a part of the
+station's own and a part of the date, which fades from one date to the next. Their sizes are measured on all
+dates. The limits therefore hold for a measure of only a day or two, whose own residuals would say nothing.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import day_number, hour_bit
@@ -17,7 +21,7 @@ from hazeline.impact.weather import WEATHER_MEASURES, with_daily_weather
 from hazeline.models.linear import product_matrix, product_sums
 from hazeline.operators.rollup import STATION_DAY, identified, valid_value
 from hazeline.schemas import DOUBLE, LONG, TEXT, schema
-from hazeline.session import literal_rows
+from hazeline.session import checkpoint, literal_rows
 
 _RESULT = schema(
     measure=TEXT,
@@ -29,8 +33,13 @@ _RESULT = schema(
     low_percentage=DOUBLE,
     high_percentage=DOUBLE,
 )
+_NO_FIGURES = (0, 0, None, None, None, None)
 _Z_95 = 1.96
 _DAYS_PER_YEAR = 365.2425
+# Dates further apart than this count as independent.
+_MEMORY_DAYS = 28
+# With fewer dates than this beyond one per term, the size of the errors can't be judged.
+_MIN_SPARE_DATES = 5
 
 
 def policy_effects(
@@ -44,7 +53,8 @@ def policy_effects(
 
     `measures` gives each measure's condition on `date` and `station_code`. They are estimated together,
     so each effect is net of the others. `unadjusted_percentage` is the plain comparison within stations.
-    A figure is null if the data can't tell the measure apart from the rest, as when it never applies.
+    A figure is null if the data can't tell the measure apart from the rest, as when it never applies,
+    and the limits also if the dates are too few.
     """
     season = 2 * math.pi * F.col("day") / _DAYS_PER_YEAR
     terms = [
@@ -61,15 +71,14 @@ def policy_effects(
         .where(F.col("value") > 0)
         .withColumn("date", F.date_from_unix_date("day"))
     )
-    # One small matrix per pollutant and date comes back, however many stations there are.
-    by_date = _cross_products(rows, terms, len(measures)).collect()
-    results = []
-    for pollutant in pollutants:
-        dates = [row for row in by_date if row.pollutant == pollutant]
-        matrices = [product_matrix(row.products, len(terms)) for row in dates]
-        products = np.reshape(matrices, (len(dates), len(terms), len(terms)))
-        for index, (name, changes) in enumerate(zip(measures, _log_changes(products), strict=False)):
-            results.append((name, pollutant, len(dates), sum(row.applied[index] > 0 for row in dates), *changes))
+    by_date = checkpoint(_cross_products(rows, terms, len(measures)))
+    fits = {row.pollutant: _Fit.of(row, len(terms)) for row in _totals(by_date, len(terms), len(measures)).collect()}
+    errors = {row.pollutant: row for row in _error_sums(by_date, fits, len(measures)).collect()} if fits else {}
+    results = [
+        (name, pollutant, *(fits[pollutant].figures(index, errors[pollutant]) if pollutant in fits else _NO_FIGURES))
+        for pollutant in pollutants
+        for index, name in enumerate(measures)
+    ]
     percentages = {name: F.expm1(name) * 100 for name in _RESULT.names if name.endswith("_percentage")}
     return literal_rows(raw.sparkSession, results, _RESULT).withColumns(percentages)
 
@@ -85,33 +94,104 @@ def _full_days(raw: DataFrame, pollutants: Sequence[str], min_hours: int) -> Dat
 
 
 def _cross_products(rows: DataFrame, terms: Sequence[Column], measures: int) -> DataFrame:
-    """Per pollutant and date, the summed products of each two terms, each less its station's mean.
+    """Per pollutant and date, the sums of the terms and of their products, each term less its station's mean.
 
     A missing term counts as that mean.
     """
     station = Window.partitionBy("station_code", "pollutant")
     named = {f"term_{index}": term for index, term in enumerate(terms)}
     offsets = {f"{name}_offset": F.coalesce(F.col(name) - F.avg(name).over(station), F.lit(0.0)) for name in named}
-    applied = F.array(*map(F.max, list(named)[:measures]))
+    applied = F.array(*map(F.max, list(named)[:measures])).alias("applied")
+    sums = F.array(*map(F.sum, offsets)).alias("sums")
     return (
         rows.withColumns(named)
         .withColumns(offsets)
         .groupBy("pollutant", "day")
-        .agg(product_sums(list(offsets)).alias("products"), applied.alias("applied"))
+        .agg(F.count("*").alias("stations"), sums, product_sums(list(offsets)).alias("products"), applied)
+    )
+
+
+def _totals(by_date: DataFrame, terms: int, measures: int) -> DataFrame:
+    return by_date.groupBy("pollutant").agg(
+        F.count("*").alias("dates"),
+        F.sum("stations").alias("station_days"),
+        F.array(*(F.sum(F.col("products")[place]) for place in range(math.comb(terms + 1, 2)))).alias("products"),
+        F.array(*(F.count_if(F.col("applied")[index] > 0) for index in range(measures))).alias("applied"),
+    )
+
+
+@dataclass(frozen=True)
+class _Fit:
+    """The least-squares fit for one pollutant. The last term is the outcome."""
+
+    totals: Row
+    products: np.ndarray
+    inverse: np.ndarray
+    effects: np.ndarray
+
+    @classmethod
+    def of(cls, totals: Row, terms: int) -> "_Fit":
+        products = product_matrix(totals.products, terms)
+        inverse = np.linalg.pinv(products[:-1, :-1], rcond=1e-12, hermitian=True)
+        return cls(totals, products, inverse, inverse @ products[:-1, -1])
+
+    def weights(self, measures: int) -> list[list[float]]:
+        """What turns a date's sums of terms into its summed residual, and into its weight in each effect."""
+        return [[*(-self.effects).tolist(), 1.0], *([*row, 0.0] for row in self.inverse[:measures].tolist())]
+
+    def figures(self, index: int, errors: Row) -> tuple:
+        """A measure's dates in all and of its own, and the logarithms of its plain effect, net effect and limits."""
+        design, effect = self.products[:-1, :-1], float(self.effects[index])
+        plain = float(self.products[index, -1] / design[index, index]) if design[index, index] > 0 else None
+        known = self.totals.dates, self.totals.applied[index], plain
+        resolution = self.inverse @ design
+        spare_dates = self.totals.dates - round(np.trace(resolution)) - 1
+        if not math.isclose(resolution[index, index], 1, abs_tol=1e-4):
+            return *known, None, None, None
+        if spare_dates < _MIN_SPARE_DATES:
+            return *known, effect, None, None
+        margin = _t_95(spare_dates) * math.sqrt(self._variance(index, errors) * self.totals.dates / spare_dates)
+        return *known, effect, effect - margin, effect + margin
+
+    def _variance(self, index: int, errors: Row) -> float:
+        squares = self.products[-1, -1] - self.effects @ self.products[:-1, -1]
+        of_station = max(squares - errors.between_dates, 0) / max(self.totals.station_days - self.totals.dates, 1)
+        of_date = max(errors.of_means - of_station * errors.per_station, 0)
+        persistence = min(max((errors.with_last_date or 0) / of_date, 0), 1) if of_date else 0
+        overlaps = np.array(errors.overlaps[index])
+        lingering = 2 * overlaps[1:] @ persistence ** np.arange(1, len(overlaps))
+        return of_date * (overlaps[0] + max(lingering, 0)) + of_station * self.inverse[index, index]
+
+
+def _error_sums(by_date: DataFrame, fits: Mapping[str, _Fit], measures: int) -> DataFrame:
+    """Per pollutant, how the dates' mean residuals vary, and how each effect's weights overlap at each lag."""
+    pollutant = F.col("pollutant")
+    weights = F.coalesce(*(F.when(pollutant == name, F.lit(fit.weights(measures))) for name, fit in fits.items()))
+
+    def weighted(row: Column) -> Column:
+        return F.aggregate(F.zip_with(row, "sums", lambda a, b: a * b), F.lit(0.0), lambda total, part: total + part)
+
+    dates = by_date.select("pollutant", "day", "stations", F.transform(weights, weighted).alias("own"))
+    recent = Window.partitionBy("pollutant").orderBy("day").rangeBetween(-_MEMORY_DAYS, 0)
+    dates = dates.withColumn("by_day", F.map_from_entries(F.collect_list(F.struct("day", "own")).over(recent)))
+    dates = dates.withColumn("mean", F.col("own")[0] / F.col("stations"))
+    dates = dates.withColumn("last_mean", F.max("mean").over(recent.rangeBetween(-1, -1)))
+
+    def overlaps(place: int) -> Column:
+        sums = (f"coalesce(sum(own[{place}] * by_day[day - {lag}][{place}]), 0D)" for lag in range(_MEMORY_DAYS + 1))
+        return F.expr(f"array({', '.join(sums)})")
+
+    mean = F.col("mean")
+    return dates.groupBy("pollutant").agg(
+        F.sum(F.col("stations") * mean * mean).alias("between_dates"),
+        F.avg(mean * mean).alias("of_means"),
+        F.avg(mean * F.col("last_mean")).alias("with_last_date"),
+        F.avg(1 / F.col("stations")).alias("per_station"),
+        F.array(*map(overlaps, range(1, measures + 1))).alias("overlaps"),
     )
 
 
-def _log_changes(products: np.ndarray) -> Iterator[tuple[float | None, ...]]:
-    """For each term but the last, which is the outcome: its plain effect, its net effect, and that one's limits."""
-    total = products.sum(axis=0)
-    design, outcome = total[:-1, :-1], total[:-1, -1]
-    inverse = np.linalg.pinv(design, rcond=1e-12, hermitian=True)
-    effects = inverse @ outcome
-    identifiable = np.isclose(np.diag(inverse @ design), 1, atol=1e-4)
-    spare_dates = len(products) - round(np.trace(inverse @ design)) - 1
-    influence = (products[:, :-1, -1] - products[:, :-1, :-1] @ effects) @ inverse
-    margins = _Z_95 * np.sqrt((influence**2).sum(axis=0) * len(products) / max(spare_dates, 1))
-    for index, (effect, margin) in enumerate(zip(effects.tolist(), margins.tolist(), strict=True)):
-        plain = float(outcome[index] / design[index, index]) if design[index, index] > 0 else None
-        known = identifiable[index] and spare_dates > 0
-        yield (plain, effect, effect - margin, effect + margin) if known else (plain, None, None, None)
+def _t_95(freedom: int) -> float:
+    """The two-sided 95 percent point of Student's t, by its expansion around that of the normal distribution."""
+    z = _Z_95
+    return z + (z**3 + z) / (4 * freedom) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * freedom**2)

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hazeline.functions.times import is_weekend
 from hazeline.models import admissions, clustering, faults, forecast, imputation, policy
@@ -42,11 +41,9 @@ def admissions_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def policy_effect_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """What less traffic does to pollution, net of weather and season.
 
-    The data set has no calendar of measures. Weekends show what a day with little traffic achieves, and
-    the first Sunday of each month, a common date for car-free days, whether such a day adds to that.
+    The data set has no calendar of measures, but weekends show what a day with little traffic achieves.
     """
-    first_sunday = (F.dayname("date") == "Sun") & (F.dayofmonth("date") <= 7)
-    measures = {"weekend_traffic": is_weekend("date"), "first_sunday_of_month": first_sunday}
+    measures = {"weekend_traffic": is_weekend("date")}
     weather = read_table(spark, data_dir, "weather_observations")
     return policy.policy_effects(read_raw(spark, data_dir), weather, measures)
 

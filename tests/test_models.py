@@ -2,10 +2,11 @@
 
 import math
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import time_literal
@@ -18,7 +19,7 @@ from hazeline.models.imputation import learned_pm25_imputation
 from hazeline.models.linear import Moments
 from hazeline.models.policy import policy_effects
 from hazeline.schemas import DOUBLE, schema
-from hazeline.sources.dataset import SCHEMAS, read_raw
+from hazeline.sources.dataset import SCHEMAS, read_raw, read_table
 from tests.support import assert_same_rows, at, duck_rows, frame, raw_frame, reading, rows_of
 
 
@@ -158,6 +159,18 @@ def test_a_rare_shape_gets_its_cluster_beside_many_copies_of_the_others(spark):
     assert {row.cluster for row in clustered} == {0, 1, 2, 3}
 
 
+def test_a_poor_start_is_settled_and_a_poor_fit_is_reported(spark, monkeypatch):
+    monkeypatch.setattr(KMeansModel, "clusterCenters", lambda _: [np.ones(24), np.full(24, 99.0)])
+    readings = (
+        reading(hour, station_code=str(peak), no2=1.0 + (hour == peak) * (2 + peak / 100))
+        for peak in range(24)
+        for hour in range(24)
+    )
+    with pytest.warns(UserWarning, match="unexplained"):
+        clustered = cluster_station_profiles(raw_frame(spark, readings), starts=1).collect()
+    assert {row.cluster for row in clustered} == {0, 1, 2, 3}
+
+
 def test_the_risk_model_is_at_the_maximum_of_the_likelihood(spark, odd_data):
     fits = {band: fit for band, *fit in rows_of(queries.admissions_risk_model(spark, odd_data))}
     for band in ("child", "adult"):
@@ -204,9 +217,30 @@ def test_a_planted_policy_effect_is_told_apart_from_the_wind(spark):
     assert (never.measure_days, never.effect_percentage) == (0, None)
 
 
+def test_dates_without_a_measure_seldom_show_an_effect(spark, medium_data):
+    rng, dates = random.Random(9), [date(2025, 1, 10) - timedelta(days=back) for back in range(50)]
+    raw, weather = read_raw(spark, medium_data), read_table(spark, medium_data, "weather_observations")
+    intervals = []
+    for _ in range(10):
+        week = rng.randrange(len(dates) - 7)
+        placebos = [*(rng.sample(dates, count) for count in (1, 2, 2, 8)), dates[week : week + 7]]
+        measures = {f"placebo {number}": F.col("date").isin(chosen) for number, chosen in enumerate(placebos)}
+        intervals += rows_of(policy_effects(raw, weather, measures).select("low_percentage", "high_percentage"))
+    assert len(intervals) == 200
+    assert sum(not low <= 0 <= high for low, high in intervals) <= 20
+
+
+def test_too_few_dates_give_an_effect_without_limits(spark):
+    readings = [reading(24 * day, no2=10.0 + day % 3) for day in range(6)]
+    measures = {"once": F.col("date") == date(2024, 1, 3)}
+    no_weather = frame(spark, [], SCHEMAS["weather_observations"])
+    found = policy_effects(raw_frame(spark, readings), no_weather, measures, ["no2"], min_hours=1).first()
+    assert found.effect_percentage > 0 and found.low_percentage is found.high_percentage is None
+
+
 def test_policy_effects_on_odd_data_have_sound_intervals(spark, odd_data):
     effects = queries.policy_effect_estimate(spark, odd_data).collect()
-    assert len(effects) == 8
+    assert len(effects) == 4
     assert all(-100 < row.low_percentage <= row.effect_percentage <= row.high_percentage for row in effects)
 
 
