@@ -1,7 +1,9 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,28 +46,51 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths, relative to the folder, that match a glob pattern."""
+        depth = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in self._glob(pattern)]
+
+    def find_below(self, name_pattern: str) -> list[str]:
+        """The relative paths of the entries at any depth whose names match a glob pattern."""
+        found, above = [], ""
+        while len(self._glob(f"{above}*")):
+            found += self.find(above + name_pattern)
+            above += "*/"
+        return found
+
     def child(self, name: str) -> "Folder":
         """The entry of this name, whether or not it exists."""
         return Folder(self._spark, f"{self.path.rstrip('/')}/{name}")
 
     def temporary_child(self, name: str) -> "Folder":
         """Make a new subfolder that is removed when the application ends."""
-        child = self.child(name)
-        if child.exists():
-            raise FileExistsError(child.path)
-        child.create()
+        child = self._new_child(name)
         child._files.deleteOnExit(child._location)
         return child
 
     @contextmanager
-    def passing_child(self, name: str) -> Iterator["Folder"]:
-        """Make a new subfolder that is removed when the block ends."""
-        child = self.temporary_child(name)
+    def passing_child(self, name: str, keep_with: str | None = None) -> Iterator["Folder"]:
+        """Make a new subfolder that is removed when the block ends, unless it then has the entry `keep_with`."""
+        child = self._new_child(name) if keep_with else self.temporary_child(name)
         try:
             yield child
         finally:
-            child._files.delete(child._location, True)
-            child._files.cancelDeleteOnExit(child._location)
+            if not (keep_with and child.child(keep_with).exists()):
+                child._files.delete(child._location, True)
+                child._files.cancelDeleteOnExit(child._location)
+
+    def write_text(self, name: str, text: str) -> None:
+        """Make a small new file, which appears whole or not at all."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        with closing(self._files.create(self._new_path(self._location, draft), False)) as stream:
+            stream.write(bytearray(text.encode()))
+        self.move_entry(draft, self.child(name).path)
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._new_path(self._location, name))) as stream:
+            return stream.readAllBytes().decode()
 
     def move_entry(self, name: str, target: str) -> None:
         """Move one entry to the path `target`, which must be free."""
@@ -74,3 +99,14 @@ class Folder:
             raise FileExistsError(target)
         if not self._files.rename(self._new_path(self._location, name), destination):
             raise OSError(f"Could not move {name} from {self.path} to {target}.")
+
+    def _new_child(self, name: str) -> "Folder":
+        child = self.child(name)
+        if child.exists():
+            raise FileExistsError(child.path)
+        child.create()
+        return child
+
+    def _glob(self, pattern: str) -> Sequence:
+        literal = re.sub(r"[][*?{}\\]", r"\\\g<0>", self.path.rstrip("/"))
+        return self._files.globStatus(self._new_path(f"{literal}/{pattern}")) or ()

@@ -1,10 +1,13 @@
 """A Parquet folder with a fixed schema and partitioning.
 
-Parquet has no transactions, so each table has one writer at a time, and every job is written so that
-running it again finishes what a failed attempt began.
+Parquet has no transactions, so each table has one writer at a time. Spark replaces a partition by deleting
+it and then moving the new one in, and an application that is killed in between would lose both. So the new
+rows first go to a journal inside the table's folder. While a journal is pending, readers see its rows in
+place of the partitions that it replaces, and the next writer applies it before anything else.
 """
 
 import secrets
+import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,6 +23,7 @@ from hazeline.sources.filesystem import Folder
 PartitionValues = Collection[str | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_JOURNAL, _PENDING, _APPLIED = "_journal-", "pending", "applied"
 
 # Writing costs per file as well as per byte. Merged by size alone, a small result that touches many
 # partitions would go to a single task, which would create all its files one after another.
@@ -53,6 +57,10 @@ class Partition:
         """The partition value of a row."""
         return F.expr(self.derived_as or self.name)
 
+    def is_among(self, values: PartitionValues) -> Column:
+        """Whether a row belongs to one of these partitions."""
+        return F.coalesce(self.column.cast("string"), F.lit("")).isin([value or "" for value in values])
+
 
 @dataclass(frozen=True)
 class Written:
@@ -79,17 +87,17 @@ class Table:
 
     def read(self, partitions: PartitionValues | None = None) -> DataFrame:
         """The table as it is now, or only some partitions; the files of the others aren't even listed."""
-        stored = self._stored_schema()
-        paths = self._paths(partitions)
-        if not paths:
-            return literal_rows(self.spark, [], stored)
-        with quick_listing(self.spark, self.path):
-            reader = self.spark.read.schema(stored).option("basePath", self.path)
-            return reader.parquet(*paths).selectExpr(*stored.names)
+        rows = self._scan(partitions)
+        for journal in self._pending_journals():
+            newer = self._journal_rows(journal, self.schema).withColumn(self.partition.name, self.partition.column)
+            # A filter on the folder's own column keeps the scan away from files that are about to go.
+            older = rows.where(~Partition(self.partition.name).is_among(self.rows_by_partition(newer)))
+            rows = older.unionByName(newer if partitions is None else newer.where(self.partition.is_among(partitions)))
+        return rows
 
     def is_written(self, partitions: PartitionValues | None = None) -> bool:
-        """Whether the table, or one of these partitions, has been written to. No file is opened."""
-        return bool(self._paths(partitions))
+        """Whether the table, or one of these partitions, may hold rows. No file is opened."""
+        return bool(self._paths(partitions) or self._pending_journals())
 
     def rows_by_partition(self, df: DataFrame) -> dict[str | None, int]:
         """Count the rows of `df` per partition of this table. The calendar bounds the result's size."""
@@ -98,7 +106,8 @@ class Table:
 
     def append(self, df: DataFrame) -> Written:
         """Add rows."""
-        return self._write(df, "append", {})
+        self._finish_pending()
+        return self._write(self._typed(df, {}), "append", ())
 
     def append_row(self, values: Mapping[str, object]) -> None:
         """Add one row of constants to a table without partitions, as logs do."""
@@ -109,14 +118,40 @@ class Table:
         """Replace exactly the partitions for which `df` has rows, counting those that meet `tallies`."""
         if self.partition is None:
             raise ValueError(f"{self.path} has no partitions to replace.")
-        return self._write(df, "overwrite", tallies)
+        rows = self._typed(df, tallies)
+        if not self.is_written():
+            return self._write(rows, "append", tallies)
+        self._finish_pending()
+        with Folder(self.spark, self.path).passing_child(_JOURNAL + uuid.uuid4().hex, keep_with=_PENDING) as journal:
+            rows.write.parquet(f"{journal.path}/rows")
+            journal.write_text(_PENDING, "")
+            return self._apply(journal, rows.schema, tallies)
+
+    def _pending_journals(self) -> list[Folder]:
+        folder = Folder(self.spark, self.path)
+        marks = folder.find(f"{_JOURNAL}*/{_PENDING}") if self.partition else []
+        return [folder.child(mark.partition("/")[0]) for mark in marks]
+
+    def _journal_rows(self, journal: Folder, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{journal.path}/rows")
 
-    def upsert(self, df: DataFrame, keys: Sequence[str]) -> Written:
-        """Put each row of `df` in place of the stored row with its key. `df` is read more than once."""
-        stored = self.read(self.rows_by_partition(df)).selectExpr(*self.schema.names).alias("stored")
-        same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"changed.{name}")) for name in keys]
-        kept = stored.join(df.alias("changed"), same_key, "left_anti")
-        return self.replace_partitions(kept.union(df.selectExpr(*self.schema.names)))
+    def _finish_pending(self) -> None:
+        for journal in self._pending_journals():
+            self._apply(journal, self.schema, ())
+
+    def _apply(self, journal: Folder, schema: StructType, tallies: Collection[str]) -> Written:
+        written = self._write(self._journal_rows(journal, schema), "overwrite", tallies)
+        journal.move_entry(_PENDING, journal.child(_APPLIED).path)
+        return written
+
+    def _scan(self, partitions: PartitionValues | None) -> DataFrame:
+        stored = self._stored_schema()
+        paths = self._paths(partitions)
+        if not paths:
+            return literal_rows(self.spark, [], stored)
+        with quick_listing(self.spark, self.path):
+            reader = self.spark.read.schema(stored).option("basePath", self.path)
+            return reader.parquet(*paths).selectExpr(*stored.names)
 
     def _stored_schema(self) -> StructType:
         if self.partition is None or self.partition.derived_as is None:
@@ -130,10 +165,13 @@ class Table:
         wanted = {f"{self.partition.name}={value or _NULL_PARTITION}" for value in partitions}
         return [f"{self.path}/{name}" for name in sorted(wanted.intersection(folder.names()))]
 
-    def _write(self, df: DataFrame, mode: str, tallies: Mapping[str, Column]) -> Written:
+    def _typed(self, df: DataFrame, tallies: Mapping[str, Column]) -> DataFrame:
+        """The table's columns, and a mark for each tallied condition."""
         marks = {f"_{name}": condition for name, condition in tallies.items()}
         typed = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
-        rows = df.withColumns(marks).selectExpr(*typed, *marks)
+        return df.withColumns(marks).selectExpr(*typed, *marks)
+
+    def _write(self, rows: DataFrame, mode: str, tallies: Collection[str]) -> Written:
         measures = [F.count("*").alias("rows"), *(F.count_if(f"_{name}").alias(name) for name in tallies)]
         folders = []
         if self.partition:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,21 +16,24 @@ from hazeline.sources.dataset import read_raw, read_table
 from hazeline.sources.line_archive import restore_files
 from hazeline.sources.store import Store
 from hazeline.sources.table import Table
+from hazeline.sources.versioned import VersionedTable
 from hazeline.streaming import readings, sessions
 from hazeline.streaming.ingest import ingest_stream
 from hazeline.streaming.replay import replay
 from hazeline.streaming.sinks import Progress
 
+_Sink = TypeVar("_Sink", Table, VersionedTable)
+
 _PM25_COLUMNS = ("id", "measurement_date", "station_code", "station_name", "pm25", "loaded_at")
 
 
 def _after_replay(
     spark: SparkSession,
     data_dir: str,
-    job: Callable[[DataFrame, Table, Progress], StreamingQuery],
-    table_at: Callable[[SparkSession, str], Table],
+    job: Callable[[DataFrame, _Sink, Progress], StreamingQuery],
+    table_at: Callable[[SparkSession, str], _Sink],
     columns: Sequence[str] = READING_COLUMNS,
-) -> Table:
+) -> _Sink:
     folder = scratch_folder(spark, "stream")
     table, progress = table_at(spark, f"{folder}/table"), Progress(f"{folder}/progress")
     raw = read_raw(spark, data_dir).select(*columns)

@@ -18,6 +18,7 @@ from hazeline.rules import DEFAULT_RULES, UNHEALTHY_LEVEL, Rules
 from hazeline.schemas import DAILY_SUMMARY, DOUBLE, INT, LONG, READING_KEY, READINGS, TEXT, TIME, schema
 from hazeline.sources.store import BY_AGGREGATION_DATE, BY_MEASUREMENT_DAY, STATION_THEN_TIME
 from hazeline.sources.table import Partition, Table
+from hazeline.sources.versioned import VersionedTable
 from hazeline.streaming.sinks import Progress, insert_new, upsert_into
 
 _ALERTS = schema(station_code=TEXT, hour_start=TIME, aqi_level=INT, pollution_category=TEXT, id=LONG, pm25=DOUBLE)
@@ -53,7 +54,8 @@ def dedupe_stream(
     stream: DataFrame, table: Table, progress: Progress, lateness: timedelta | None = None
 ) -> StreamingQuery:
     """Pass on one reading per station and time, out of the first batch that has one."""
-    return insert_new(_without_late(identified(stream), lateness), table, READING_KEY, progress)
+    station_hour = ["station_code", hour_number("measurement_date")]
+    return insert_new(_without_late(identified(stream), lateness), table, READING_KEY, station_hour, progress)
 
 
 def alerts_table(spark: SparkSession, path: str) -> Table:
@@ -78,17 +80,19 @@ def alert_stream(
             "pollution_category": aqi_category(pm25),
         }
     )
-    return insert_new(alerts, table, ["station_code", "hour_start", "aqi_level"], progress)
+    station_hour = ["station_code", "hour_start"]
+    return insert_new(alerts, table, [*station_hour, "aqi_level"], station_hour, progress)
 
 
-def daily_table(spark: SparkSession, path: str) -> Table:
+def daily_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table that `daily_rollup_stream` keeps."""
-    return Table(spark, path, DAILY_SUMMARY, BY_AGGREGATION_DATE, ("station_code",))
+    keys = ("station_code", "station_name", "aggregation_date")
+    return VersionedTable(spark, path, DAILY_SUMMARY, BY_AGGREGATION_DATE, keys)
 
 
 def daily_rollup_stream(
     stream: DataFrame,
-    table: Table,
+    table: VersionedTable,
     progress: Progress,
     lateness: timedelta | None = None,
     rules: Rules = DEFAULT_RULES,
@@ -102,15 +106,15 @@ def daily_rollup_stream(
         timed = _with_event_time(analytics, F.col("hourly_timestamp"), lateness)
         days = timed.groupBy(F.window("event_time", "1 day"), *station).agg(*daily_measures())
         summaries = days.withColumn("aggregation_date", reading_date(as_wall_clock(F.col("window.start"))))
-    return upsert_into(summaries, table, ["aggregation_date", *station], progress)
+    return upsert_into(summaries, table, progress)
 
 
-def status_table(spark: SparkSession, path: str) -> Table:
-    """The table that `station_status_stream` keeps. A batch rewrites only the buckets of its stations."""
-    return Table(spark, path, _STATUS, Partition("bucket", INT, "pmod(hash(station_code), 16)"), ("station_code",))
+def status_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table that `station_status_stream` keeps. It has no time to be divided by, so it is one partition."""
+    return VersionedTable(spark, path, _STATUS, Partition("board", INT, "0"), ("station_code",))
 
 
-def station_status_stream(stream: DataFrame, table: Table, progress: Progress) -> StreamingQuery:
+def station_status_stream(stream: DataFrame, table: VersionedTable, progress: Progress) -> StreamingQuery:
     """Keep each station's latest measured PM2.5 and its level. An older reading never replaces a newer."""
     latest = F.max(F.struct("measurement_date", "loaded_at", "id", "station_name", "pm25"))
     stations = measured(stream).groupBy("station_code").agg(latest.alias("latest"), F.count("*").alias("readings"))
@@ -122,4 +126,4 @@ def station_status_stream(stream: DataFrame, table: Table, progress: Progress) -
         aqi_category(pm25).alias("pollution_category"),
         "readings",
     )
-    return upsert_into(board, table, ["station_code"], progress)
+    return upsert_into(board, table, progress)

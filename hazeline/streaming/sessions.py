@@ -1,127 +1,98 @@
 """Each station's alert periods, extended and joined as readings of any age arrive.
 
 Spark's session windows need either a watermark, which drops late readings, or the whole result anew in
-every batch. So the stored table is the state, and a batch rewrites only the months that it affects.
+every batch. So the stored table is the state. A period is stored in one piece per calendar month, so that
+a batch opens only the months of its own readings, and it writes only the pieces that it changes.
 """
 
-from datetime import datetime, timedelta
-from functools import reduce
-from operator import or_
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.functions.air_quality import reaches_level
-from hazeline.functions.times import epoch_micros, micros, reading_date, time_literal
+from hazeline.functions.times import epoch_micros, micros, month_start
 from hazeline.operators.rollup import identified
+from hazeline.operators.sieve import sieve
 from hazeline.operators.spans import with_chain_number
 from hazeline.rules import UNHEALTHY_LEVEL
-from hazeline.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, TIME, schema
+from hazeline.schemas import DOUBLE, LONG, TEXT, TIME, schema
 from hazeline.session import cached
-from hazeline.sources.table import Partition, PartitionValues, Table
+from hazeline.sources.table import Partition
+from hazeline.sources.versioned import REMOVED, VersionedTable
 from hazeline.streaming.sinks import Progress, for_each_batch
 
 MAX_GAP = timedelta(hours=3)
 
-# A period that became part of an earlier one stays as `absorbed` until its month is next rewritten;
-# a month can't be replaced by nothing. `batch_id` is the batch that last changed the row.
-# `ended_on` lets a scan skip the files of old periods; Spark pushes no filter on a time without a zone.
-_SESSIONS = schema(
-    station_code=TEXT,
-    started_at=TIME,
-    ended_at=TIME,
-    readings=LONG,
-    peak_pm25=DOUBLE,
-    absorbed=BOOLEAN,
-    batch_id=LONG,
-    ended_on=DATE,
-)
-
-
-def sessions_table(spark: SparkSession, path: str) -> Table:
+# `open_until` is the last time, in `epoch_micros`, at which a reading would still continue the piece.
+_PIECES = schema(station_code=TEXT, started_at=TIME, ended_at=TIME, readings=LONG, peak_pm25=DOUBLE, open_until=LONG)
+
+
+def sessions_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table that `alert_session_stream` keeps. Read it with `current_sessions`."""
-    return Table(spark, path, _SESSIONS, Partition.by_month("started_at"), ("station_code", "started_at"))
+    return VersionedTable(spark, path, _PIECES, Partition.by_month("started_at"), ("station_code", "started_at"))
 
 
-def current_sessions(table: Table) -> DataFrame:
+def current_sessions(table: VersionedTable) -> DataFrame:
     """All alert periods so far, those still open included."""
-    return table.read().where(~F.col("absorbed")).drop("absorbed", "batch_id", "ended_on", table.partition.name)
+    return _joined(table.read(), F.col("station_code")).drop("open_until")
 
 
 def alert_session_stream(
-    stream: DataFrame, table: Table, progress: Progress, max_gap: timedelta = MAX_GAP
+    stream: DataFrame, table: VersionedTable, progress: Progress, max_gap: timedelta = MAX_GAP
 ) -> StreamingQuery:
     """Keep the periods in which a station's unhealthy readings follow each other within `max_gap`."""
     return for_each_batch(stream, lambda batch, number: merge_sessions(table, batch, number, max_gap), progress)
 
 
-def merge_sessions(table: Table, raw: DataFrame, batch_id: int, max_gap: timedelta = MAX_GAP) -> None:
+def merge_sessions(table: VersionedTable, raw: DataFrame, batch_id: int, max_gap: timedelta = MAX_GAP) -> None:
     """Merge one batch of readings into the stored periods. Merging the last batch again changes nothing."""
     with cached(_alert_spans(raw, max_gap)) as spans:
-        months = _affected_months(table, spans, max_gap)
-        if not months:
-            return
-        # What an unfinished attempt at this batch absorbed may not have reached its new period yet.
-        stored = table.read(months).where(~F.col("absorbed") | (F.col("batch_id") == batch_id))
-        members = stored.unionByName(spans.withColumn("batch_id", F.lit(batch_id)), allowMissingColumns=True)
-        table.replace_partitions(_joined(members, batch_id, max_gap).withColumn("ended_on", reading_date("ended_at")))
+        months = table.versions.rows_by_partition(spans)
+        stored = sieve(table.read(months, before=batch_id), spans, "station_code")
+        members = stored.withColumn("stored_as", F.col("started_at")).unionByName(spans, allowMissingColumns=True)
+        merged = _joined(
+            members,
+            F.struct("station_code", month_start("started_at")),
+            F.bool_or(F.isnull("stored_as")).alias("changed"),
+            F.collect_list("stored_as").alias("absorbed"),
+        )
+        # A changed piece is written under its own start, and ends the stored pieces that it took in.
+        starts = F.explode(F.array_union(F.array("started_at"), "absorbed"))
+        rows = merged.where("changed").withColumn("start", starts)
+        start = F.col("start")
+        table.put(rows.withColumns({"started_at": start, REMOVED: start != F.col("started_at")}), batch_id)
 
 
 def _alert_spans(raw: DataFrame, max_gap: timedelta) -> DataFrame:
-    """Unhealthy readings by station and stretch as long as the gap; those of one stretch belong together."""
+    """Unhealthy readings by station, month and stretch as long as the gap; those of one stretch belong together."""
     time = F.col("measurement_date")
     stretch = epoch_micros(time) - F.pmod(epoch_micros(time), F.lit(micros(max_gap)))
     return (
         identified(raw)
         .where(reaches_level(F.col("pm25"), UNHEALTHY_LEVEL))
-        .groupBy("station_code", stretch.alias("stretch"))
+        .groupBy("station_code", month_start(time), stretch)
         .agg(
             F.min(time).alias("started_at"),
             F.max(time).alias("ended_at"),
             F.count("*").alias("readings"),
             F.max("pm25").alias("peak_pm25"),
+            (epoch_micros(F.max(time)) + micros(max_gap)).alias("open_until"),
         )
-        .drop("stretch")
+        .select(*_PIECES.names)
     )
 
 
-def _affected_months(table: Table, spans: DataFrame, max_gap: timedelta) -> PartitionValues:
-    """The months in which the new spans start, and in which the stored periods near them do."""
-    month = table.partition.column.cast("string")
-    extents = spans.groupBy(month).agg(F.min("started_at"), F.max("ended_at")).collect()
-    if not extents:
-        return set()
-
-    def near(first: datetime, last: datetime) -> Column:
-        gap = F.expr(f"INTERVAL {micros(max_gap)} MICROSECOND")
-        start, end = time_literal(first) - gap, time_literal(last) + gap
-        return (F.col("ended_on") >= reading_date(start)) & (F.col("started_at") <= end)
-
-    neighbours = table.read().where(reduce(or_, (near(first, last) for _, first, last in extents)))
-    return {*table.rows_by_partition(neighbours), *(start for start, _, _ in extents)}
-
-
-def _joined(members: DataFrame, batch_id: int, max_gap: timedelta) -> DataFrame:
-    """Give the first member of each chain the chain's totals, and mark the other stored ones as absorbed."""
-    start, end = (epoch_micros(F.col(name)) for name in ("started_at", "ended_at"))
-    chained = with_chain_number(members, "station_code", start, end, micros(max_gap))
-    is_stored = F.col("absorbed").isNotNull()
-    in_time = Window.partitionBy("station_code", "chain").orderBy("started_at", ~is_stored)
-    chain = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # A stored period of this very batch comes from an earlier attempt, and already counts its whole chain.
-    counted = F.when(~F.col("absorbed") & (F.col("batch_id") == batch_id), F.col("readings"))
-    totals = {
-        "ended_at": F.max("ended_at").over(chain),
-        "readings": F.coalesce(F.max(counted).over(chain), F.sum("readings").over(chain)),
-        "peak_pm25": F.max("peak_pm25").over(chain),
-    }
-    is_first = F.row_number().over(in_time) == 1
-    merged = chained.select(
-        "station_code",
-        "started_at",
-        *(F.when(is_first, total).otherwise(F.col(name)).alias(name) for name, total in totals.items()),
-        F.when(is_first, False).when(is_stored, True).alias("absorbed"),
-        F.max("batch_id").over(chain).alias("batch_id"),
+def _joined(pieces: DataFrame, within: Column, *further: Column) -> DataFrame:
+    """One row for each chain of pieces that continue each other, with any `further` aggregates."""
+    scoped = pieces.withColumn("scope", within)
+    chained = with_chain_number(scoped, "scope", epoch_micros(F.col("started_at")), F.col("open_until"), 0)
+    totals = (
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("readings").alias("readings"),
+        F.max("peak_pm25").alias("peak_pm25"),
+        F.max("open_until").alias("open_until"),
     )
-    return merged.where(F.col("absorbed").isNotNull())
+    return chained.groupBy("scope", "station_code", "chain").agg(*totals, *further).drop("scope", "chain")

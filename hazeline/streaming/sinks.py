@@ -4,13 +4,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.operators.duplicates import first_copies
 from hazeline.operators.sieve import sieve
 from hazeline.session import cached, default_settings, on_one_machine
 from hazeline.sources.table import Table
+from hazeline.sources.versioned import VersionedTable
 
 # Without a lateness limit no group is ever forgotten, so state belongs on disk and not on the heap.
 _STATE_ON_DISK = {
@@ -34,32 +35,29 @@ class Progress:
     every: timedelta | None = None
 
 
-def insert_new(stream: DataFrame, table: Table, keys: Sequence[str], progress: Progress) -> StreamingQuery:
+def insert_new(
+    stream: DataFrame, table: Table, keys: Sequence[str], coarse_key: Sequence[Column | str], progress: Progress
+) -> StreamingQuery:
     """After each batch, append its lowest-id row of every key that the table doesn't hold yet.
 
     The keys must not be null, and must determine a row's partition. `dropDuplicates` would keep every
     key in its state for ever, and send all copies of one to a single task. Here copies merge before
-    the shuffle, and the table is the state, of which only the batch's partitions are read.
+    the shuffle, and the table is the state, of which only the batch's partitions are read. Only the
+    stored rows that share a `coarse_key` with the batch are shuffled; it must follow from the keys.
     """
 
     def store(batch: DataFrame, _: int) -> None:
         with cached(batch.selectExpr(*table.schema.names)) as rows:
             if partitions := table.rows_by_partition(rows):
-                held = sieve(table.read(partitions), rows, *keys)
+                held = sieve(table.read(partitions), rows, *coarse_key)
                 table.append(first_copies(rows, keys, ["id"]).join(held, list(keys), "left_anti"))
 
     return for_each_batch(stream, store, progress)
 
 
-def upsert_into(aggregate: DataFrame, table: Table, keys: Sequence[str], progress: Progress) -> StreamingQuery:
+def upsert_into(aggregate: DataFrame, table: VersionedTable, progress: Progress) -> StreamingQuery:
     """After each batch, store the groups that it changed. They are totals, so a repeat writes the same."""
-
-    def store(changed: DataFrame, _: int) -> None:
-        # The shuffle also sheds the batch's sort order, with which Spark 4.1 can't cache it.
-        with cached(changed.repartition(*keys)) as rows:
-            table.upsert(rows, keys)
-
-    return for_each_batch(aggregate, store, progress)
+    return for_each_batch(aggregate, table.put, progress)
 
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], progress: Progress) -> StreamingQuery:
