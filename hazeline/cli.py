@@ -14,6 +14,8 @@ from hazeline.functions.times import utc_now
 from hazeline.plans import maintenance, seals
 from hazeline.plans.load import LoadOptions
 from hazeline.plans.nightly import DEFAULT_RUN_OPTIONS, RunOptions, nightly_run_id, run_nightly
+from hazeline.plans.publish import publish
+from hazeline.plans.reconcile import reconcile
 from hazeline.plans.transform import DailyMode, transform_recent
 from hazeline.plans.verify import check_integrity
 from hazeline.reports.dashboard import Dashboard
@@ -50,7 +52,7 @@ def _transform(args: Namespace) -> None:
 def _verify(args: Namespace) -> None:
     """Count the tables and their missing values; fail if raw is empty."""
     store = _store(args)
-    _report(check_integrity(store.raw.read(), store.analytics.read(), args.strict))
+    _report(check_integrity(store.raw.read(), store.analytics.read(), args.strict, store.daily.read()))
 
 
 def _seal(args: Namespace) -> None:
@@ -64,10 +66,21 @@ def _reprocess(args: Namespace) -> None:
     _report(asdict(maintenance.reprocess(_store(args), *window, args.run_time, _rules(args))))
 
 
+def _reconcile(args: Namespace) -> None:
+    """Hold analytics and daily against raw, and rebuild the dates that are wrong."""
+    findings = reconcile(_store(args), args.run_time, _rules(args))
+    _deliver(findings.where("repaired").orderBy("measurement_date"), args)
+
+
+def _summarize(args: Namespace) -> None:
+    """Store daily totals that spare the dashboard its scan; later runs keep them up to date."""
+    _report({"sums": maintenance.build_sums(_store(args))})
+
+
 def _dashboard(args: Namespace) -> None:
     """Show the dashboard's six result sets, and optionally export its detail rows."""
     filters = Filters(args.start, args.end, args.station, args.category, (CLEAN,) if args.clean_only else ())
-    dashboard = Dashboard(_store(args).analytics.read(), filters)
+    dashboard = Dashboard.of_store(_store(args), filters)
     for name, panel in dashboard.result_sets().items():
         print(name)
         panel.show(args.rows, truncate=False)
@@ -82,12 +95,15 @@ def _sql(args: Namespace) -> None:
 
 
 def _publish(args: Namespace) -> None:
+    """Bring raw, analytics and daily up to date in the database that the session's settings name."""
+    store = _store(args)
+    _report(asdict(publish(store, _database(store))))
+
+
+def _copy(args: Namespace) -> None:
     """Copy one of the store's tables to a new table of the database that the session's settings name."""
     store = _store(args)
-    database = Database.configured(store.spark)
-    if database is None:
-        raise SystemExit(f"Set {SETTING_PREFIX}url to the database's JDBC address.")
-    write_jdbc_table(getattr(store, args.table).read(), database, args.target)
+    write_jdbc_table(getattr(store, args.table).read(), _database(store), args.target)
 
 
 def _query(args: Namespace) -> None:
@@ -110,6 +126,13 @@ def _store(args: Namespace) -> Store:
     return Store.at(build_session(args.master), args.store)
 
 
+def _database(store: Store) -> Database:
+    database = Database.configured(store.spark)
+    if database is None:
+        raise SystemExit(f"Set {SETTING_PREFIX}url to the database's JDBC address.")
+    return database
+
+
 def _rules(args: Namespace) -> Rules:
     return Rules(tuple(args.bounds), args.pm10_max, args.pm25_max, None if args.keep_missing else 0.0)
 
@@ -176,7 +199,7 @@ def _parser() -> ArgumentParser:
 
     nightly = command(_nightly, _add_store, _add_loading, _add_run_time, _add_rules)
     nightly.add_argument("--run-id", help="default: nightly_<date of the run time>")
-    nightly.add_argument("--strict", action="store_true", help="also fail if analytics is empty")
+    nightly.add_argument("--strict", action="store_true", help="also fail if analytics is empty or daily disagrees")
 
     watch = command(_watch, _add_store, _add_loading, _add_rules)
     watch.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
@@ -187,7 +210,7 @@ def _parser() -> ArgumentParser:
     transform.add_argument("--catch-up", action="store_true", help="take all rows loaded by the run time")
 
     verify = command(_verify, _add_store)
-    verify.add_argument("--strict", action="store_true", help="also fail if analytics is empty")
+    verify.add_argument("--strict", action="store_true", help="also fail if analytics is empty or daily disagrees")
 
     command(_seal, _add_store)
 
@@ -195,6 +218,9 @@ def _parser() -> ArgumentParser:
     reprocess.add_argument("--loaded-from", type=date.fromisoformat, required=True)
     reprocess.add_argument("--loaded-to", type=date.fromisoformat, required=True)
 
+    command(_reconcile, _add_store, _add_run_time, _add_rules, _add_rows, _add_output)
+    command(_summarize, _add_store)
+
     dashboard = command(_dashboard, _add_store, _add_rows)
     dashboard.add_argument("--start", type=date.fromisoformat, help="default: seven days before the end")
     dashboard.add_argument("--end", type=date.fromisoformat, help="default: today")
@@ -207,9 +233,11 @@ def _parser() -> ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("values", nargs="*")
 
-    publish = command(_publish, _add_store)
-    publish.add_argument("table", choices=("raw", "analytics", "daily", "audit"))
-    publish.add_argument("target", help="name of the new database table")
+    command(_publish, _add_store)
+
+    copy = command(_copy, _add_store)
+    copy.add_argument("table", choices=("raw", "analytics", "daily", "audit"))
+    copy.add_argument("target", help="name of the new database table")
 
     query = command(_query, _add_rows, _add_output)
     query.add_argument("name", choices=list(named_queries()), metavar="name")

@@ -7,9 +7,9 @@ busiest station with no more rows than the calendar has hours or days, so window
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.rounding import exact_mean, rounded_mean
+from hazeline.functions.rounding import exact_mean, exact_sum, rounded_mean
 from hazeline.functions.times import day_number, hour_number
-from hazeline.rules import POLLUTANTS
+from hazeline.rules import CHARTED_POLLUTANTS, POLLUTANTS
 from hazeline.schemas import READING_KEY
 
 STATION_DAY = ["station_code", "day"]
@@ -36,6 +36,18 @@ def daily_rollup(analytics: DataFrame) -> DataFrame:
     return analytics.groupBy(date, "station_code", "station_name").agg(*daily_measures())
 
 
+def daily_sums(analytics: DataFrame) -> DataFrame:
+    """Unrounded totals by everything that the dashboard filters on, from which its panels follow exactly."""
+    keys = ("measurement_date", "station_code", "station_name", "air_quality_index", "pollution_category")
+    return analytics.groupBy(*keys, "data_quality_flag").agg(
+        F.count("*").alias("readings"),
+        F.min("pm25_clean").alias("min_pm25"),
+        F.max("pm25_clean").alias("max_pm25"),
+        *(exact_sum(f"{name}_clean").alias(f"{name}_sum") for name in CHARTED_POLLUTANTS),
+        *(F.count(f"{name}_clean").alias(f"{name}_count") for name in CHARTED_POLLUTANTS),
+    )
+
+
 def identified(raw: DataFrame) -> DataFrame:
     """The raw rows that have a time and a station code."""
     time, code = (F.col(name) for name in READING_KEY)

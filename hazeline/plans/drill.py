@@ -11,9 +11,9 @@ from hazeline.plans.nightly import RunOptions, run_nightly
 from hazeline.sources.store import Store
 from hazeline.sources.table import Table, Written
 
-# The first start gives up at once. The restart is the task's first retry, which leaves it one more.
+# The first start gives up at once, so that it takes a restart to go on.
 _FIRST_START = RunOptions(retries=0)
-_RESTART = RunOptions(retries=1, retry_delay=timedelta(0))
+_RESTART = RunOptions(retry_delay=timedelta(0))
 
 
 class _Outage(OSError):

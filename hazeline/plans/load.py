@@ -1,17 +1,18 @@
 """The load: append delivered readings, uncleaned, to the raw table, and quarantine what can't be read."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import reading_date, time_literal
 from hazeline.operators.cleaning import stamp_rows
 from hazeline.operators.duplicates import ARRIVAL_ORDER, new_raw_rows
 from hazeline.operators.records import parse_records, split_rejects
+from hazeline.plans.history import unfinished_changes
 from hazeline.schemas import RAW
-from hazeline.session import cached
+from hazeline.session import workspace
 from hazeline.sources.store import Store
 
 
@@ -73,17 +74,30 @@ class _Contents:
     dates: list[str]
     fingerprint: int
 
-    @classmethod
-    def of(cls, parsed: DataFrame) -> "_Contents":
+    @staticmethod
+    def measures() -> list[Column]:
         date = F.when(F.col("reason").isNull(), reading_date("measurement_date"))
-        records, rejected, last_serial, dates, fingerprint = parsed.agg(
-            F.count("*"),
-            F.count("reason"),
-            F.max("serial"),
-            F.collect_set(date).cast("array<string>"),
-            F.bit_xor("digest"),
-        ).first()
-        return cls(records, rejected, last_serial or 0, sorted(dates), fingerprint or 0)
+        return [
+            F.count("*").alias("records"),
+            F.count("reason").alias("rejected"),
+            F.coalesce(F.max("serial"), F.lit(0)).alias("last_serial"),
+            F.sort_array(F.collect_set(date)).cast("array<string>").alias("dates"),
+            _fingerprint().alias("fingerprint"),
+        ]
+
+
+def _digested(records: DataFrame) -> DataFrame:
+    return records.withColumn("digest", F.xxhash64("serial", "line_text"))
+
+
+def _fingerprint() -> Column:
+    return F.coalesce(F.bit_xor("digest"), F.lit(0))
+
+
+def has_loaded(store: Store, records: DataFrame, run_id: str) -> bool:
+    """Whether the run has loaded exactly these records."""
+    (fingerprint,) = _digested(records).agg(_fingerprint()).first()
+    return any(load.fingerprint == fingerprint for load in loads_of_run(store, run_id))
 
 
 def loads_of_run(store: Store, run_id: str) -> list[Load]:
@@ -98,15 +112,18 @@ def load_raw(
     """Load the records of a `Delivery`, inserting only readings that raw doesn't hold yet.
 
     A bad record goes to quarantine and never fails the load. Only the stored dates that the delivery
-    mentions are read. A record's id follows from its place in the delivery, so a second attempt of the
-    same run recognises the rows that the first one wrote, even those that lack a value.
+    mentions are read. A record's id follows from its place in the delivery, so a second attempt
+    recognises the rows that the first one wrote, even those that lack a value. That also holds under
+    another run id, if the first run never finished.
     """
-    digested = records.withColumn("digest", F.xxhash64("serial", "line_text"))
-    parsed = parse_records(digested, options.time_formats, options.keep_original)
-    # Only the quarantine needs a record's source, so the cache does without it for the accepted ones.
+    parsed = parse_records(_digested(records), options.time_formats, options.keep_original)
+    # Only the quarantine needs a record's source, so the working table does without it for the accepted ones.
     source = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in ("file_name", "line_text")}
-    with cached(parsed.withColumns(source)) as parsed:
-        contents = _Contents.of(parsed)
+    with workspace(store.spark, "delivery") as stage:
+        observed = Observation()
+        parsed = stage(parsed.withColumns(source).observe(observed, *_Contents.measures()).drop("digest"))
+        figures = observed.get
+        contents = _Contents(**{**figures, "dates": list(figures["dates"])})
         load, resumed = _register(store, run_id, run_time, contents)
         accepted, rejected = split_rejects(parsed)
         if contents.rejected:
@@ -131,19 +148,24 @@ def _insert(store: Store, accepted: DataFrame, load: Load, resumed: bool, nulls_
 
 
 def _register(store: Store, run_id: str, run_time: datetime, contents: _Contents) -> tuple[Load, bool]:
-    """Set ids aside for a delivery, or find those of the run's earlier attempt at it; True if the latter."""
+    """Set ids aside for a delivery, or find those of an earlier attempt at it; True if the latter."""
     highest_id, times_taken = None, []
     if store.loads.is_written():
-        same_delivery = (F.col("run_id") == run_id) & (F.col("fingerprint") == contents.fingerprint)
+        own_or_latest = F.struct(F.col("run_id") == run_id, "first_id")
         same_second = F.col("loaded_at").between(time_literal(run_time), time_literal(run_time + timedelta(seconds=1)))
         lookups = (
-            F.first(F.when(same_delivery, F.struct("*")), ignorenulls=True),
+            F.max_by(F.struct("*"), F.when(F.col("fingerprint") == contents.fingerprint, own_or_latest)),
             F.max("last_id"),
             F.collect_list(F.when(same_second, F.col("loaded_at"))),
         )
-        earlier, highest_id, times_taken = store.loads.read().agg(*lookups).first()
-        if earlier:
-            return Load(**earlier.asDict()), True
+        same_delivery, highest_id, times_taken = store.loads.read().agg(*lookups).first()
+        earlier = same_delivery and Load(**same_delivery.asDict())
+        if earlier and earlier.run_id == run_id:
+            return earlier, True
+        if earlier and any(change.first_id == earlier.first_id for change in unfinished_changes(store)):
+            taken_over = replace(earlier, run_id=run_id)
+            store.loads.append_row(vars(taken_over))
+            return taken_over, True
     if highest_id is None and store.raw.is_written():
         # The store was started from imported history, which brought its own ids.
         highest_id = store.raw.read().agg(F.max("id")).first()[0]

@@ -4,22 +4,25 @@ Each rewrites only the dates it concerns, never touches raw, and changes nothing
 """
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazeline.functions.times import reading_date
+from hazeline.functions.times import time_literal
 from hazeline.operators.cleaning import ONE_DAY, clean_readings, is_recent, stamp_rows, update_aqi
 from hazeline.operators.duplicates import LOAD_ORDER, compact_readings, earliest_loads
-from hazeline.operators.rollup import identified
+from hazeline.operators.rollup import daily_sums, identified
+from hazeline.plans.history import Change, dates_loaded, dates_transformed
 from hazeline.plans.transform import write_daily
 from hazeline.rules import DEFAULT_RULES, Rules
 from hazeline.schemas import LONG, READING_COLUMNS, READING_KEY, READINGS, schema
+from hazeline.session import cached
 from hazeline.sources.store import BY_MEASUREMENT_DAY, STATION_THEN_TIME, Store
-from hazeline.sources.table import Table
+from hazeline.sources.table import PartitionValues, Table
 
 
 @dataclass(frozen=True)
@@ -40,16 +43,25 @@ class MergeReport:
 
 
 def rebuild(
-    store: Store, run_time: datetime, rules: Rules = DEFAULT_RULES, raw: DataFrame | None = None
+    store: Store,
+    run_time: datetime,
+    rules: Rules = DEFAULT_RULES,
+    raw: DataFrame | None = None,
+    dates: PartitionValues | None = None,
 ) -> RebuildReport:
-    """Build analytics and daily for the whole history, as if every load had been transformed in turn.
+    """Build analytics and daily for some dates or the whole history, as if every load had been transformed in turn.
 
     `raw` stands in for the store's raw table. It must hold all readings of each date that it has.
     """
-    readings = earliest_loads(store.raw.read() if raw is None else raw)
-    rows = stamp_rows(clean_readings(readings, rules), "transformed_at", run_time)
-    written = store.analytics.replace_partitions(rows)
-    return RebuildReport(len(written.partitions), written.rows, write_daily(store, written.partitions, run_time))
+    change, readings = Change(run_time, dates), store.raw_readings(dates, raw).select(*READING_COLUMNS)
+    change.begin(store)
+    # Finding the first loads takes further passes. They share one scan, unless that would copy all history.
+    with nullcontext() if dates is None else cached(readings):
+        rows = stamp_rows(clean_readings(earliest_loads(readings), rules), "transformed_at", run_time)
+        written = store.analytics.replace_partitions(rows)
+    summaries = write_daily(store, written.partitions, run_time)
+    change.finish(store, written.partitions)
+    return RebuildReport(len(written.partitions), written.rows, summaries)
 
 
 def reprocess(
@@ -61,29 +73,30 @@ def reprocess(
     raw: DataFrame | None = None,
 ) -> RebuildReport:
     """`rebuild` only the dates that have a reading loaded from `loaded_from` through `loaded_to`."""
-    day = reading_date("measurement_date")
-    in_window = reading_date("loaded_at").between(loaded_from, loaded_to) & day.isNotNull()
-    dates = store.raw.rows_by_partition((store.raw.read() if raw is None else raw).where(in_window))
-    if raw is None:
-        readings = store.raw.read(dates)
-    else:
-        readings = raw.where(day.isin([date.fromisoformat(value) for value in dates]))
-    return rebuild(store, run_time, rules, readings)
-
-
-def reclassify_recent(
-    analytics: Table, run_time: datetime, bounds: Sequence[float], lookback: timedelta = ONE_DAY
-) -> int:
+    window = datetime.combine(loaded_from, time.min), datetime.combine(loaded_to, time.max)
+    in_window = F.col("loaded_at").between(*map(time_literal, window)) & F.col("measurement_date").isNotNull()
+    candidates = store.raw_readings(dates_loaded(store, *window) if raw is None else None, raw)
+    return rebuild(store, run_time, rules, raw, store.raw.rows_by_partition(candidates.where(in_window)))
+
+
+def reclassify_recent(store: Store, run_time: datetime, bounds: Sequence[float], lookback: timedelta = ONE_DAY) -> int:
     """Give the rows transformed within `lookback` their level under `bounds`, and return their number.
 
-    The daily table keeps its levels; `reprocess` changes both tables.
+    Only the dates that recent transforms have logged are read. The summaries keep their levels;
+    `reprocess` changes them too.
     """
-    recent = is_recent("transformed_at", run_time, lookback)
-    dates = analytics.rows_by_partition(analytics.read().where(recent))
+    analytics, recent = store.analytics, is_recent("transformed_at", run_time, lookback)
+    dates = analytics.rows_by_partition(analytics.read(dates_transformed(store, run_time - lookback)).where(recent))
     analytics.replace_partitions(update_aqi(analytics.read(dates), run_time, bounds, lookback))
+    Change(run_time, dates).finish(store, dates)
     return sum(dates.values())
 
 
+def build_sums(store: Store) -> int:
+    """Store the totals that serve the dashboard, and return their number. Every later run keeps them up to date."""
+    return store.sums.replace_partitions(daily_sums(store.analytics.read())).rows
+
+
 def current_readings_table(spark: SparkSession, path: str) -> Table:
     """The table that `merge_corrections` keeps: one row per station and time."""
     return Table(spark, path, READINGS, BY_MEASUREMENT_DAY, STATION_THEN_TIME)

@@ -2,18 +2,16 @@
 
 import logging
 import time
-from collections import Counter
 from collections.abc import Callable
 from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import cache, partial
 
-from pyspark.sql import functions as F
-
 from hazeline.plans.audit import EXTRACT, LOAD, TRANSFORM, VERIFY, Counts, RunLog
-from hazeline.plans.load import DEFAULT_LOAD_OPTIONS, LoadOptions, load_raw, loads_of_run
-from hazeline.plans.transform import DailyMode, transform_readings
+from hazeline.plans.history import unfinished_changes
+from hazeline.plans.load import DEFAULT_LOAD_OPTIONS, LoadOptions, has_loaded, load_raw
+from hazeline.plans.transform import DailyMode, finish_changes
 from hazeline.plans.verify import IntegrityError, check_integrity
 from hazeline.rules import DEFAULT_RULES, Rules
 from hazeline.sources.csv_folder import Delivery, open_folder
@@ -34,8 +32,8 @@ class RunOptions:
         load: How records are read and compared.
         daily: What happens to the daily table.
         verify: Whether the run ends by counting the whole tables.
-        strict: Whether that check also fails on an empty analytics table.
-        retries: How often a failed task is tried again before the run stops.
+        strict: Whether that check also fails if analytics is empty or disagrees with the daily table.
+        retries: How often a failed task is tried again, over all starts of the run.
         retry_delay: The pause before each retry.
     """
 
@@ -62,8 +60,9 @@ def run_nightly(
     """Take the CSV files in `folder` through raw and analytics to the daily table.
 
     Called again with the same `run_id`, it restarts at the first task that hasn't succeeded and leaves
-    the tables as an unbroken run would. Under a new id, files that were loaded before add nothing to
-    any report.
+    the tables as an unbroken run would; if the files have changed since they were loaded, it starts over.
+    Under a new id, files that were loaded before add nothing to any report. Any run also finishes what
+    earlier ones left undone.
     """
     return run_delivery(store, partial(open_folder, store.spark, folder), run_time, run_id, options)
 
@@ -83,22 +82,25 @@ def run_delivery(
         tasks = {EXTRACT: run.extract, LOAD: run.load, TRANSFORM: run.transform}
         if options.verify:
             tasks[VERIFY] = run.verify
-        pending = (name for name in tasks if not log.succeeded(name))
+        pending = log.remaining(list(tasks))
+        if LOAD not in pending and run.has_new_files():
+            pending = list(tasks)
         return {name: _with_retries(log, name, tasks[name], options) for name in pending}
 
 
 def _with_retries(log: RunLog, name: str, task: Callable[[Counts], dict], options: RunOptions) -> dict:
-    retries_left = options.retries
+    if log.failures(name) > options.retries:
+        raise RuntimeError(f"{name} has used up its retries. Allow more, or start a run with a new id.")
     while True:
+        failures = log.failures(name)
         try:
             with log.attempt(name) as counts:
                 return task(counts)
         except Exception as error:
-            # An empty table is a finding, not a mishap; waiting won't fill it.
-            if retries_left <= 0 or isinstance(error, IntegrityError):
+            # Waiting won't fill an empty table, and attempts that can't be logged can't be counted.
+            if failures >= options.retries or isinstance(error, IntegrityError) or log.failures(name) == failures:
                 raise
             logger.warning("%s failed and is tried again in %s: %s", name, options.retry_delay, error)
-        retries_left -= 1
         time.sleep(options.retry_delay.total_seconds())
 
 
@@ -112,10 +114,21 @@ class _Run:
     run_id: str
     options: RunOptions
 
+    def has_new_files(self) -> bool:
+        try:
+            delivery = self.delivery()
+        except FileNotFoundError:
+            return False
+        return delivery.record_count > 0 and not has_loaded(self.store, delivery.records, self.run_id)
+
     def extract(self, counts: Counts) -> dict:
-        files, records = self.delivery().files.agg(F.count("*"), F.sum("rows_extracted")).first()
-        counts.processed = records or 0
-        return {"files": files, "rows_extracted": counts.processed}
+        delivery = self.delivery()
+        counts.processed = delivery.record_count
+        report = {"files": delivery.file_count, "rows_extracted": delivery.record_count}
+        if delivery.unread:
+            logger.warning("Run %s can't read the records of these files: %s", self.run_id, delivery.unread)
+            counts.failed, report["unread_files"] = len(delivery.unread), delivery.unread
+        return report
 
     def load(self, counts: Counts) -> dict:
         report = load_raw(self.store, self.delivery().records, self.run_time, self.run_id, self.options.load)
@@ -123,15 +136,14 @@ class _Run:
         return vars(report)
 
     def transform(self, counts: Counts) -> dict:
-        totals = Counter()
-        for load in loads_of_run(self.store, self.run_id):
-            inserted = self.store.raw.read(load.dates).where(load.owns_row)
-            rules, daily = self.options.rules, self.options.daily
-            totals.update(vars(transform_readings(self.store, inserted, load.dates, load.loaded_at, rules, daily)))
-        counts.processed = totals["analytics_records"]
-        return dict(totals)
+        changes = unfinished_changes(self.store, self.run_id)
+        report = finish_changes(self.store, changes, self.options.rules, self.options.daily)
+        counts.processed = report.analytics_records
+        return vars(report)
 
     def verify(self, counts: Counts) -> dict:
-        figures = check_integrity(self.store.raw.read(), self.store.analytics.read(), self.options.strict)
+        strict = self.options.strict
+        daily = self.store.daily.read() if strict and self.options.daily != DailyMode.SKIP else None
+        figures = check_integrity(self.store.raw.read(), self.store.analytics.read(), strict, daily)
         counts.processed = figures["raw_records"]
         return figures

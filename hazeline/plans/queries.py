@@ -5,7 +5,9 @@ covers, and returns what it reads back. The data set itself is never changed.
 """
 
 import logging
+from contextlib import suppress
 from datetime import date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +17,13 @@ from hazeline.operators import cleaning, duplicates, records, rollup
 from hazeline.plans import maintenance, seals, verify
 from hazeline.plans.audit import LOAD, VERIFY
 from hazeline.plans.drill import restart_drill
-from hazeline.plans.load import load_raw, loads_of_run
+from hazeline.plans.load import Load, load_raw, loads_of_run
 from hazeline.plans.nightly import RunOptions, nightly_run_id, run_nightly
+from hazeline.plans.publish import publish, published_counts
 from hazeline.plans.transform import DailyMode, transform_recent
-from hazeline.rules import STRICT_PM25_BOUNDS, STRICT_RULES
+from hazeline.reports.dashboard import SummaryDashboard
+from hazeline.reports.filters import Filters
+from hazeline.rules import CATEGORIES, STRICT_PM25_BOUNDS, STRICT_RULES, UNHEALTHY_LEVEL
 from hazeline.schemas import CSV_COLUMNS, DAILY_SUMMARY, INT, LONG, READING_COLUMNS, VALUE_KEY, schema
 from hazeline.session import checkpoint, literal_rows, scratch_folder
 from hazeline.sources.csv_folder import open_folder
@@ -53,19 +58,39 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return archived_records(read_table(spark, data_dir, "csv_lines"))
 
 
+def _transform(store: Store, raw: DataFrame, run_time: datetime, daily: DailyMode = DailyMode.REFRESH) -> None:
+    lookback = None if run_time == CATCH_UP else cleaning.ONE_DAY
+    logger.info("%s: %s", run_time, transform_recent(store, run_time, lookback, daily=daily, raw=raw))
+
+
 def _after_two_transforms(raw: DataFrame, daily: DailyMode) -> Store:
     store = _new_store(raw.sparkSession)
-    for run_time, lookback in ((CATCH_UP, None), (LAST_LOAD, cleaning.ONE_DAY)):
-        logger.info("%s: %s", run_time, transform_recent(store, run_time, lookback, daily=daily, raw=raw))
+    for run_time in (CATCH_UP, LAST_LOAD):
+        _transform(store, raw, run_time, daily)
     return store
 
 
+def _load_all_files(store: Store, data_dir: str) -> Load:
+    run_id = nightly_run_id(SECOND_NIGHT)
+    with open_folder(store.spark, _inbox(store.spark, data_dir)) as delivery:
+        logger.info("%s: %s", run_id, load_raw(store, delivery.records, SECOND_NIGHT, run_id))
+    (load,) = loads_of_run(store, run_id)
+    return load
+
+
 def elt_nightly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily table after two nightly runs, each over the files that arrived since the one before."""
+    """The daily table after two nightly runs, each over the files that arrived since the one before.
+
+    A first run that leaves raw empty fails its check, as the audit log shows, and the second still runs.
+    """
     store = _new_store(spark)
-    periods = {FIRST_NIGHT: {"arrived_by": FIRST_NIGHT}, SECOND_NIGHT: {"arrived_after": FIRST_NIGHT}}
-    for night, period in periods.items():
+
+    def run(night: datetime, **period: datetime) -> None:
         run_nightly(store, _inbox(spark, data_dir, **period), night, nightly_run_id(night), ATTENDED)
+
+    with suppress(verify.IntegrityError):
+        run(FIRST_NIGHT, arrived_by=FIRST_NIGHT)
+    run(SECOND_NIGHT, arrived_after=FIRST_NIGHT)
     return store.daily.read().select(*DAILY_SUMMARY.names)
 
 
@@ -95,11 +120,9 @@ def extract_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that loading all delivered files adds to the raw history."""
-    store, run_id = _new_store(spark), nightly_run_id(SECOND_NIGHT)
+    store = _new_store(spark)
     store.raw.append(read_raw(spark, data_dir))
-    with open_folder(spark, _inbox(spark, data_dir)) as delivery:
-        logger.info("%s: %s", run_id, load_raw(store, delivery.records, SECOND_NIGHT, run_id))
-    (load,) = loads_of_run(store, run_id)
+    load = _load_all_files(store, data_dir)
     return store.raw.read(load.dates).where(load.owns_row).select(*READING_COLUMNS)
 
 
@@ -118,6 +141,25 @@ def refresh_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_two_transforms(read_raw(spark, data_dir), DailyMode.REFRESH).daily.read()
 
 
+def dashboard_from_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three views of the dashboard, answered from the stored daily sums that two transforms leave."""
+    store, raw = _new_store(spark), read_raw(spark, data_dir)
+    _transform(store, raw, CATCH_UP)
+    maintenance.build_sums(store)
+    _transform(store, raw, LAST_LOAD)
+    start, end, sums = date(2000, 1, 1), LAST_LOAD.date(), store.sums.read()
+    views = (
+        Filters(end=end),
+        Filters(start, end, categories=CATEGORIES[:2]),
+        Filters(start, end, "000001", CATEGORIES[UNHEALTHY_LEVEL - 1 :]),
+    )
+    answers = (
+        SummaryDashboard(sums, filters).as_metrics().select(F.lit(number).alias("view_no"), "*")
+        for number, filters in enumerate(views, start=1)
+    )
+    return reduce(DataFrame.union, answers)
+
+
 def verify_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integrity figures of raw and of the analytics table that two transforms leave."""
     raw = read_raw(spark, data_dir)
@@ -125,10 +167,18 @@ def verify_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_immutability_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each load of the raw table checked against the seals that were stored before the last load."""
-    raw, stored = read_raw(spark, data_dir), _new_store(spark).seals
-    stored.append(seals.load_seals(raw.where(F.col("loaded_at") <= time_literal(CATCH_UP))))
-    return seals.compare_with_seals(raw, stored.read()).drop("checksum")
+    """Each load of a stored raw table, checked against its seal after all delivered files were loaded on top."""
+    store = _new_store(spark)
+    store.raw.append(read_raw(spark, data_dir))
+    seals.check_and_seal(store)
+    _load_all_files(store, data_dir)
+    return seals.compare_with_seals(store.raw.read(), store.seals.read()).drop("checksum")
+
+
+def raw_snapshot_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each load of the raw table as intact, altered, missing or new since an earlier copy of the table was taken."""
+    sealed = seals.load_seals(read_table(spark, data_dir, "raw_snapshot"))
+    return seals.compare_with_seals(read_raw(spark, data_dir), sealed).drop("checksum")
 
 
 def reprocess_load_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,12 +200,12 @@ def reprocess_load_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_recent_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analytics after the last day's rows are classified anew under stricter bounds."""
-    analytics = _new_store(spark).analytics
+    store = _new_store(spark)
     history = cleaning.clean_readings(read_raw(spark, data_dir), keep=["loaded_at"])
-    analytics.append(history.withColumnRenamed("loaded_at", "transformed_at"))
-    logger.info("%d rows updated", maintenance.reclassify_recent(analytics, LAST_LOAD, STRICT_PM25_BOUNDS))
+    store.analytics.append(history.withColumnRenamed("loaded_at", "transformed_at"))
+    logger.info("%d rows updated", maintenance.reclassify_recent(store, LAST_LOAD, STRICT_PM25_BOUNDS))
     columns = ("id", "pm25_clean", "air_quality_index", "pollution_category", "transformed_at")
-    return analytics.read().select(*columns)
+    return store.analytics.read().select(*columns)
 
 
 def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,3 +278,19 @@ def database_round_trip(
     database = database or Database.configured(spark) or Database.embedded(spark)
     write_jdbc_table(read_raw(spark, data_dir).select(*READING_COLUMNS), database, table)
     return read_jdbc_table(spark, database, table)
+
+
+def database_nightly_publish(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """A database's daily table after two nights were published, the second twice, with its other tables' counts.
+
+    Without a database given here or in the session's settings an embedded one is used, which can't
+    serve a cluster.
+    """
+    database = database or Database.configured(spark) or Database.embedded(spark)
+    store, raw = _new_store(spark), read_raw(spark, data_dir)
+    _transform(store, raw, CATCH_UP)
+    logger.info("%s", publish(store, database, cleaning.filter_recent(raw, "loaded_at", CATCH_UP, None)))
+    _transform(store, raw, LAST_LOAD)
+    for _ in range(2):
+        logger.info("%s", publish(store, database, raw))
+    return published_counts(spark, database)

@@ -1,50 +1,102 @@
 """The whole dashboard for one choice of filters."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.functions.rounding import exact_sum, round2, rounded_mean_of_sum
+from hazeline.operators.rollup import daily_sums
 from hazeline.reports import panels
 from hazeline.reports.filters import Filters
+from hazeline.rules import CHARTED_POLLUTANTS
+from hazeline.session import checkpoint
 from hazeline.sources.csv_export import export_csv
+from hazeline.sources.store import Store
 
-# The columns that tell the rows of a panel apart in `Dashboard.as_metrics`, and their types.
+# The columns that tell the rows of a panel apart in `as_metrics`, and their types.
 _DIMENSIONS = {"measurement_date": "date", "station_code": "string", "label": "string"}
 
 
 @dataclass(frozen=True)
-class Dashboard:
-    """The six result sets over `analytics`, each a DataFrame with the filters that apply to it.
+class SummaryDashboard:
+    """The five panels that follow from `daily_sums`, with the values that the single readings would give.
 
     The trend and the comparison ignore the categories, since means over only the bad hours would
     mislead, and the station selector ignores all filters.
     """
 
-    analytics: DataFrame
+    sums: DataFrame
     filters: Filters = Filters()
 
     def kpis(self) -> DataFrame:
         """The four headline figures."""
-        return panels.kpis(self.filters.matching(self.analytics))
+        level, readings = F.col("air_quality_index"), F.col("readings")
+        classified = F.sum(F.when(level.isNotNull(), readings))
+        return self.filters.matching(self.sums).agg(
+            F.coalesce(F.sum(readings), F.lit(0)).alias("total_records"),
+            rounded_mean_of_sum(exact_sum(level, readings), classified).alias("avg_aqi"),
+            F.max(level).alias("max_aqi"),
+            _mean("pm25").alias("avg_pm25"),
+        )
 
     def trend(self) -> DataFrame:
         """PM2.5 per date and station."""
-        return panels.pm25_trend(self.filters.in_scope(self.analytics))
+        keys = ("measurement_date", "station_code")
+        extremes = round2(F.max("max_pm25")).alias("max_pm25"), round2(F.min("min_pm25")).alias("min_pm25")
+        series = self.filters.in_scope(self.sums).groupBy(*keys).agg(_mean("pm25").alias("avg_pm25"), *extremes)
+        return series.orderBy(*map(F.asc_nulls_last, keys))
 
     def comparison(self) -> DataFrame:
         """Pollutant means per station name."""
-        return panels.station_means(self.filters.in_scope(self.analytics))
+        means = (_mean(name).alias(name) for name in CHARTED_POLLUTANTS)
+        return self.filters.in_scope(self.sums).groupBy("station_name").agg(*means)
 
     def distribution(self) -> DataFrame:
         """Readings per category."""
-        return panels.category_shares(self.filters.matching(self.analytics))
+        return panels.shares(self.filters.matching(self.sums), "pollution_category", F.sum("readings"))
+
+    def stations(self) -> DataFrame:
+        """The entries of the station selector, in order."""
+        return panels.station_options(self.sums).orderBy("position")
+
+    def filtered_panels(self) -> dict[str, DataFrame]:
+        """The four panels that depend on the filters, by name."""
+        return {method.__name__: method() for method in (self.kpis, self.trend, self.comparison, self.distribution)}
+
+    def as_metrics(self) -> DataFrame:
+        """All five panels in one long table of `panel`, dimensions, `metric` and `value`."""
+        return _as_metrics(self.filtered_panels(), self.sums)
+
+
+@dataclass(frozen=True)
+class Dashboard:
+    """All six result sets over `analytics`. Four of them share one scan of the chosen period.
+
+    Stored `sums` spare that scan, and the `daily` table spares the station selector a scan of all history.
+    """
+
+    analytics: DataFrame
+    filters: Filters = Filters()
+    sums: DataFrame | None = None
+    daily: DataFrame | None = None
+
+    @classmethod
+    def of_store(cls, store: Store, filters: Filters) -> "Dashboard":
+        """The dashboard from the smallest tables that the store keeps."""
+        sums, daily = (table.read() if table.is_written() else None for table in (store.sums, store.daily))
+        return cls(store.analytics.read(), filters, sums, daily)
+
+    def panel(self, name: str) -> DataFrame:
+        """Just one of `kpis`, `trend`, `comparison` and `distribution`."""
+        return SummaryDashboard(self._sums(), self.filters).filtered_panels()[name]
 
     def stations(self) -> DataFrame:
         """The entries of the station selector, in order."""
-        return panels.station_options(self.analytics).orderBy("position")
+        return panels.station_options(self._station_rows()).orderBy("position")
 
     def detail(self) -> DataFrame:
         """The newest readings."""
@@ -52,8 +104,7 @@ class Dashboard:
 
     def result_sets(self) -> dict[str, DataFrame]:
         """All six result sets by name."""
-        methods = (self.kpis, self.trend, self.comparison, self.distribution, self.stations, self.detail)
-        return {method.__name__: method() for method in methods}
+        return {**self._filtered_panels(), "stations": self.stations(), "detail": self.detail()}
 
     def export_detail(self, directory: str, as_of: datetime) -> str:
         """Write the detail rows as a CSV file named after `as_of`, and return its path."""
@@ -64,16 +115,28 @@ class Dashboard:
 
         Of the detail panel it holds only the number of rows.
         """
-        figures = self.kpis()
-        sets = {
-            "kpis": figures,
-            "trend": self.trend(),
-            "comparison": self.comparison(),
-            "distribution": self.distribution(),
-            "stations": panels.stations(self.analytics).withColumn("listed", F.lit(1)),
-            "detail": figures.select(F.least("total_records", F.lit(panels.DETAIL_ROWS)).alias("rows")),
-        }
-        return reduce(DataFrame.union, (_metric_rows(name, result) for name, result in sets.items()))
+        sets = self._filtered_panels()
+        detail = sets["kpis"].select(F.least("total_records", F.lit(panels.DETAIL_ROWS)).alias("rows"))
+        return _as_metrics({**sets, "detail": detail}, self._station_rows())
+
+    def _sums(self) -> DataFrame:
+        return daily_sums(self.filters.in_scope(self.analytics)) if self.sums is None else self.sums
+
+    def _filtered_panels(self) -> dict[str, DataFrame]:
+        sums = checkpoint(self._sums()) if self.sums is None else self.sums
+        return SummaryDashboard(sums, self.filters).filtered_panels()
+
+    def _station_rows(self) -> DataFrame:
+        return self.analytics if self.daily is None else self.daily
+
+
+def _mean(pollutant: str) -> Column:
+    return rounded_mean_of_sum(F.sum(f"{pollutant}_sum"), F.sum(f"{pollutant}_count"))
+
+
+def _as_metrics(sets: Mapping[str, DataFrame], station_rows: DataFrame) -> DataFrame:
+    sets = {**sets, "stations": panels.stations(station_rows).withColumn("listed", F.lit(1))}
+    return reduce(DataFrame.union, (_metric_rows(name, result) for name, result in sets.items()))
 
 
 def _metric_rows(panel: str, result: DataFrame) -> DataFrame:

@@ -7,9 +7,8 @@ from hazeline.functions.display import format_count, format_measure, station_lab
 from hazeline.functions.rounding import round2, rounded_mean, rounded_percentage
 from hazeline.operators.ordering import with_rank
 from hazeline.reports.filters import dated
+from hazeline.rules import CHARTED_POLLUTANTS
 
-# CO is measured on another scale and would vanish beside the others in a chart.
-CHARTED_POLLUTANTS = ("so2", "no2", "o3", "pm10", "pm25")
 DETAIL_ROWS = 500
 
 
@@ -59,20 +58,21 @@ def station_means_long(analytics: DataFrame) -> DataFrame:
     return station_means(analytics).unpivot("station_name", None, "pollutant", "concentration")
 
 
-def _shares(analytics: DataFrame, column: str) -> DataFrame:
-    counts = analytics.groupBy(column).agg(F.count("*").alias("readings"))
+def shares(rows: DataFrame, column: str, readings: Column) -> DataFrame:
+    """The aggregate `readings` for each value of `column`, and its percentage of all."""
+    counts = rows.groupBy(column).agg(readings.alias("readings"))
     total = counts.agg(F.sum("readings")).scalar()
     return counts.withColumn("percentage", rounded_percentage(F.col("readings"), total))
 
 
 def category_shares(analytics: DataFrame) -> DataFrame:
     """The number and percentage of readings in each category that has any."""
-    return _shares(analytics, "pollution_category")
+    return shares(analytics, "pollution_category", F.count("*"))
 
 
 def quality_shares(analytics: DataFrame) -> DataFrame:
     """The number and percentage of readings under each quality flag that occurs."""
-    return _shares(analytics, "data_quality_flag")
+    return shares(analytics, "data_quality_flag", F.count("*"))
 
 
 def stations(analytics: DataFrame) -> DataFrame:

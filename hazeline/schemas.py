@@ -15,7 +15,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from hazeline.rules import POLLUTANTS
+from hazeline.rules import CHARTED_POLLUTANTS, POLLUTANTS
 
 DATE, DOUBLE, INT, LONG, TEXT = DateType(), DoubleType(), IntegerType(), LongType(), StringType()
 BOOLEAN, TIME = BooleanType(), TimestampNTZType()
@@ -91,6 +91,21 @@ DAILY_SUMMARY = schema(
 
 DAILY = StructType([*DAILY_SUMMARY, *schema(aggregated_at=TIME)])
 
+# The totals are those of `exact_sum`, in its own unit; `mean_of_sum` turns them into means.
+DAILY_SUMS = schema(
+    measurement_date=DATE,
+    station_code=TEXT,
+    station_name=TEXT,
+    air_quality_index=DOUBLE,
+    pollution_category=TEXT,
+    data_quality_flag=TEXT,
+    readings=LONG,
+    min_pm25=DOUBLE,
+    max_pm25=DOUBLE,
+    **{f"{name}_sum": DOUBLE for name in CHARTED_POLLUTANTS},
+    **{f"{name}_count": LONG for name in CHARTED_POLLUTANTS},
+)
+
 AUDIT = schema(
     id=LONG,
     dag_run_id=TEXT,
@@ -110,4 +125,9 @@ QUARANTINE = schema(file_id=LONG, file_name=TEXT, line_no=LONG, reason=TEXT, lin
 
 LOADS = schema(run_id=TEXT, loaded_at=TIME, first_id=LONG, last_id=LONG, dates=ArrayType(TEXT), fingerprint=LONG)
 
+# `changed_dates` is null in the entry with which a job begins.
+CHANGES = schema(
+    run_time=TIME, dates=ArrayType(TEXT), first_id=LONG, last_id=LONG, changed_dates=ArrayType(TEXT), logged_at=TIME
+)
+
 SEALS = schema(loaded_at=TIME, readings=LONG, checksum=DecimalType(38, 0))

@@ -2,14 +2,16 @@
 
 Spark's CSV source binds all files to one layout and tells no line numbers, so the files are scanned as
 text. A large file is still read by many tasks: lines are numbered within their split, and a summary
-with one row per split supplies the header and the number of lines that came before.
+with one row per split supplies the header and the number of lines that came before. The files are read
+twice, first for that summary, and no copy of their lines is kept.
 """
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -17,7 +19,7 @@ from hazeline.functions.cells import is_blank
 from hazeline.functions.times import as_wall_clock
 from hazeline.operators.records import parse_records, read_header
 from hazeline.schemas import LONG, TEXT, TIME, schema
-from hazeline.session import cached, checkpoint, quick_listing
+from hazeline.session import cached, checkpoint, default_settings, literal_rows, quick_listing
 from hazeline.sources.filesystem import Folder
 from hazeline.sources.table import Table
 
@@ -29,6 +31,9 @@ _MANIFEST = schema(subfolder=TEXT, file_id=LONG, file_name=TEXT, arrived_at=TIME
 # Files are dealt into lanes that number their lines independently, so no task sees all splits.
 _LANES = 64
 
+# Spark reads nothing whose name starts with _ or a dot. Of such names, these are expected in a delivery.
+_BOOKKEEPING = re.compile(r"_manifest|_SUCCESS|_temporary|_spark_metadata|\.spark-staging-.*|\..*\.crc")
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -39,10 +44,17 @@ class Delivery:
         records: One row per line that is neither header nor blank: `FILE_COLUMNS`, `line_no`,
             `line_text`, and `serial`, a number from 0 up that is unique in the delivery and the same
             whenever the same files are read.
+        file_count: The number of `files`, empty ones included.
+        record_count: The number of `records`.
+        unread: The files and folders whose records can't be read, with the reason: `hidden_name`, or
+            `no_line_feeds` where only carriage returns end the lines.
     """
 
     files: DataFrame
     records: DataFrame
+    file_count: int
+    record_count: int
+    unread: Mapping[str, str]
 
 
 def manifest(spark: SparkSession, folder: str) -> Table:
@@ -60,41 +72,81 @@ def require_folder(spark: SparkSession, folder: str) -> None:
         raise FileNotFoundError(f"The input folder {folder} doesn't exist.")
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of all files in and below `folder`, as a batch or a stream, with where they come from."""
-    return reader.text(folder, recursiveFileLookup=True).select(
-        F.col("value").alias("line_text"),
+def hidden_entries(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders in and below `folder` that Spark passes over because of their names."""
+    found = (path.split("/") for path in Folder(spark, folder).find_below("[_.]*"))
+    outermost = (parts for parts in found if not any(part.startswith(("_", ".")) for part in parts[:-1]))
+    return ["/".join(parts) for parts in outermost if not _BOOKKEEPING.fullmatch(parts[-1])]
+
+
+def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str | list[str]) -> DataFrame:
+    """The lines of all files in and below `folder`, as a batch or a stream, with where they come from.
+
+    A line ends at a line feed, with or without a carriage return before it.
+    """
+    line = F.col("value")
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
         *(f"_metadata.{name}" for name in (*_SPLIT, "file_modification_time")),
     )
 
 
+def with_whole_files(lines: DataFrame, folder: str) -> DataFrame:
+    """Make a few scanned files whole where the manifest says that they are pieces of longer ones.
+
+    A first piece brings all others along, and later pieces are left to the batch that has the first.
+    """
+    entries = manifest(lines.sparkSession, folder)
+    if not entries.is_written():
+        return lines
+    scanned = [name for (name,) in lines.select(_subfolder()).distinct().collect()]
+    pieces, is_scanned = entries.read().distinct(), F.col("subfolder").isin(scanned)
+    later = pieces.where(F.col("lines_before") > 0)
+    begun = pieces.where(is_scanned & (F.col("lines_before") == 0))
+    rest = [f"{folder}/{row.subfolder}" for row in later.join(begun, "file_id", "left_semi").collect()]
+    own = lines.where(~_subfolder().isin([row.subfolder for row in later.where(is_scanned).collect()]))
+    return own.union(scan_lines(lines.sparkSession.read, rest)) if rest else own
+
+
 def open_folder(spark: SparkSession, folder: str) -> AbstractContextManager[Delivery]:
     """The files in `folder` as a delivery, valid until the block ends."""
     require_folder(spark, folder)
     with quick_listing(spark, folder):
-        return open_lines(scan_lines(spark.read, folder), folder)
+        lines = scan_lines(spark.read, folder)
+    return open_lines(lines, folder, lines.inputFiles(), hidden_entries(spark, folder))
 
 
 @contextmanager
-def open_lines(lines: DataFrame, folder: str) -> Iterator[Delivery]:
-    """Whole files out of `scan_lines`, not yet shuffled, as a delivery, valid until the block ends."""
-    # The cache pins one division into splits, so a line keeps its row number if it is recomputed.
-    with cached(lines.withColumn("row", F.monotonically_increasing_id())) as numbered:
-        with cached(_describe_splits(numbered, folder)) as splits:
-            # Once it is filled, Spark knows the summary's size and broadcasts it only if it is small.
-            splits.count()
-            offset = F.col("row") - F.col("first_row")
-            is_header = (F.col("file_block_start") == 0) & (offset == 0)
-            records = numbered.join(splits, _SPLIT).where(~is_header & ~is_blank(F.col("line_text")))
-            yield Delivery(
-                files=splits.groupBy(*FILE_COLUMNS).agg(F.sum("records").alias("rows_extracted")),
-                records=records.select(
-                    *FILE_COLUMNS,
-                    (F.col("first_line_no") + offset).alias("line_no"),
-                    "line_text",
-                    (F.col("first_serial") + offset * _LANES).alias("serial"),
-                ),
-            )
+def open_lines(
+    lines: DataFrame, folder: str, paths: Sequence[str] = (), hidden: Sequence[str] = ()
+) -> Iterator[Delivery]:
+    """Whole files out of `scan_lines`, not yet shuffled, as a delivery, valid until the block ends.
+
+    Those of the scanned `paths` that have no line count as empty files.
+    """
+    spark = lines.sparkSession
+    numbered = lines.withColumn("row", F.monotonically_increasing_id())
+    # Every scan must divide the files alike, also if executors come or go, or lines would change their numbers.
+    pinned = {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism}
+    with default_settings(spark, pinned), cached(_describe_splits(numbered, folder)) as splits:
+        # Once it is filled, Spark knows the summary's size and broadcasts it only if it is small.
+        is_first = F.col("file_block_start") == 0
+        unended = F.collect_list(F.when(is_first & F.col("one_line_with_returns"), F.col("file_name")))
+        filled, record_count, unended = splits.agg(F.count_if(is_first), F.sum("records"), unended).first()
+
+        files = splits.groupBy(*FILE_COLUMNS).agg(F.sum("records").alias("rows_extracted"))
+        if len(paths) > filled:
+            files = files.unionByName(_empty_files(paths, splits), allowMissingColumns=True)
+        offset = F.col("row") - F.col("first_row")
+        records = numbered.join(splits, _SPLIT).where(~(is_first & (offset == 0)) & ~is_blank(F.col("line_text")))
+        records = records.select(
+            *FILE_COLUMNS,
+            (F.col("first_line_no") + offset).alias("line_no"),
+            "line_text",
+            (F.col("first_serial") + offset * _LANES).alias("serial"),
+        )
+        unread = dict.fromkeys(hidden, "hidden_name") | dict.fromkeys(unended, "no_line_feeds")
+        yield Delivery(files, records, max(filled, len(paths)), record_count or 0, unread)
 
 
 def read_readings_csv(spark: SparkSession, path: str, time_formats: Sequence[str] = ()) -> DataFrame:
@@ -103,6 +155,26 @@ def read_readings_csv(spark: SparkSession, path: str, time_formats: Sequence[str
         return checkpoint(parse_records(delivery.records.drop("serial"), time_formats))
 
 
+def _subfolder() -> Column:
+    return F.try_element_at(F.split("file_path", "/"), F.lit(-2))
+
+
+def _own_name() -> Column:
+    return F.url_decode(F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B")))
+
+
+def _empty_files(paths: Sequence[str], splits: DataFrame) -> DataFrame:
+    # Spark spells a path without a host in two ways.
+    path = F.replace(F.col("file_path"), F.lit(":///"), F.lit(":/")).alias("file_path")
+    listed = literal_rows(splits.sparkSession, [(one,) for one in paths], schema(file_path=TEXT))
+    return listed.select(path).subtract(splits.select(path)).select(
+        F.xxhash64("file_path").alias("file_id"),
+        _own_name().alias("file_name"),
+        read_header(F.lit("")).withField("names", F.array().cast("array<string>")).alias("header"),
+        F.lit(0).alias("rows_extracted"),
+    )
+
+
 def _describe_splits(lines: DataFrame, folder: str) -> DataFrame:
     """One row per split: its file's `FILE_COLUMNS`, its number of `records`, and how its first line is numbered."""
     splits = lines.groupBy(*_SPLIT, "file_modification_time").agg(
@@ -111,25 +183,23 @@ def _describe_splits(lines: DataFrame, folder: str) -> DataFrame:
         F.count("*").alias("lines"),
         F.count_if(~is_blank(F.col("line_text"))).alias("filled_lines"),
     )
-    placement = {
-        "subfolder": F.try_element_at(F.split("file_path", "/"), F.lit(-2)),
-        "lane": F.pmod(F.hash("file_path"), F.lit(_LANES)),
-    }
+    placement = {"subfolder": _subfolder(), "lane": F.pmod(F.hash("file_path"), F.lit(_LANES))}
     entries = manifest(lines.sparkSession, folder).read().distinct()
     known = splits.withColumns(placement).join(entries, "subfolder", "left").repartition("lane")
     in_file = Window.partitionBy("lane", "file_path").orderBy("file_block_start")
     in_lane = Window.partitionBy("lane").orderBy(*_SPLIT)
     before_in_file, before_in_lane = (F.sum("lines").over(window) - F.col("lines") for window in (in_file, in_lane))
     counted_header = (F.col("file_block_start") == 0) & ~is_blank(F.col("first_line"))
-    own_name = F.url_decode(F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B")))
+    returns = F.rtrim(F.col("first_line"), F.lit("\r")).contains("\r")
     return known.withColumn("header", F.first("first_line").over(in_file)).select(
         *_SPLIT,
         F.coalesce("file_id", F.xxhash64("file_path")).alias("file_id"),
-        F.coalesce("file_name", own_name).alias("file_name"),
+        F.coalesce("file_name", _own_name()).alias("file_name"),
         F.coalesce("arrived_at", as_wall_clock(F.col("file_modification_time"))).alias("arrived_at"),
         read_header(F.col("header")).alias("header"),
         "first_row",
         (F.coalesce("lines_before", F.lit(0)) + before_in_file + 1).alias("first_line_no"),
         (before_in_lane * _LANES + F.col("lane")).alias("first_serial"),
         (F.col("filled_lines") - counted_header.cast("long")).alias("records"),
+        (returns & (F.col("lines") == 1) & F.lead("lines").over(in_file).isNull()).alias("one_line_with_returns"),
     )

@@ -7,6 +7,7 @@ from hazeline.schemas import AUDIT, DATE, DOUBLE, LONG, RAW, TEXT, TIME, schema
 
 SCHEMAS = {
     "raw_readings": RAW,
+    "raw_snapshot": RAW,
     "csv_lines": schema(file_id=LONG, line_no=LONG, file_name=TEXT, arrived_at=TIME, line_text=TEXT),
     "audit_log": StructType([field for field in AUDIT if field.name != "attempt"]),
     "dashboard_requests": schema(

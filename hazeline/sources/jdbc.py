@@ -1,11 +1,16 @@
 """Copying tables to and from a relational database, for users whose reports live there."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
-from hazeline.session import scratch_folder
+from hazeline.session import literal_rows, on_one_machine, scratch_folder
 
 SETTING_PREFIX = "spark.hazeline.jdbc."
 _BATCH_ROWS = "10000"
@@ -48,11 +53,9 @@ class Database:
 
         It needs no server, but no other process can see it, so it can't serve a cluster.
         """
-        master = spark.sparkContext.master
-        if master != "local" and not master.startswith("local["):
-            raise RuntimeError(
-                f"An embedded database can't serve the executors of {master}. Set {SETTING_PREFIX}url."
-            )
+        if not on_one_machine(spark):
+            master = spark.sparkContext.master
+            raise RuntimeError(f"An embedded database can't serve the executors of {master}. Set {SETTING_PREFIX}url.")
         folder = scratch_folder(spark, "database").removeprefix("file:")
         properties = spark._jvm.java.lang.System.getProperties()
         for name, value in {**_EMBEDDED_SETTINGS, "derby.stream.error.file": f"{folder}/log"}.items():
@@ -67,17 +70,83 @@ def write_jdbc_table(df: DataFrame, database: Database, table: str) -> None:
     be lost just after its commit, its rows are written twice. A count shows that, and the table is
     filled anew.
     """
-    types = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in df.schema)
-    writer = df.write.options(
-        createTableColumnTypes=types, batchsize=_BATCH_ROWS, numPartitions=database.connections, truncate=True
-    )
-    expected = df.count()
-    for attempt in range(_WRITE_ATTEMPTS):
-        writer.jdbc(database.url, table, "overwrite" if attempt else "errorifexists", dict(database.properties))
-        (stored,) = _ask(df.sparkSession, database, f"SELECT COUNT(*) AS n FROM {table}")
-        if stored == expected:
-            return
-    raise RuntimeError(f"{table} holds {stored} rows instead of {expected}; is something else writing to it?")
+    _fill(df, database, table, "errorifexists")
+
+
+def create_if_absent(spark: SparkSession, database: Database, table: str, columns: StructType, indexed: str) -> None:
+    """Make an empty table with an index on one column. An existing table stays as it is."""
+    try:
+        _create(spark, database, table, columns)
+    except AnalysisException as error:
+        if "already exists" not in str(error):
+            raise
+    else:
+        with transaction(spark, database) as statements:
+            statements.execute(f"CREATE INDEX {table}_{indexed} ON {table} ({statements.quoted(indexed)})")
+
+
+@contextmanager
+def staging_table(df: DataFrame, database: Database) -> Iterator[str]:
+    """Write `df` to a new table, yield its name, and drop it when the block ends."""
+    table = f"staging_{uuid.uuid4().hex[:16]}"
+    _create(df.sparkSession, database, table, df.schema)
+    try:
+        _fill(df, database, table, "append")
+        yield table
+    finally:
+        with transaction(df.sparkSession, database) as statements:
+            statements.execute(f"DROP TABLE {table}")
+
+
+class Statements:
+    """Statements that move rows within the database; no row passes through the caller."""
+
+    def __init__(self, connection: JavaObject) -> None:
+        self._connection = connection
+        self._quote = connection.getMetaData().getIdentifierQuoteString()
+
+    def quoted(self, column: str) -> str:
+        """A column's name as Spark wrote it when it made the table."""
+        return f"{self._quote}{column}{self._quote}"
+
+    def execute(self, sql: str, *values: str) -> int:
+        """Run a statement with values for its ? markers, and return the number of rows that it changed."""
+        with closing(self._connection.prepareStatement(sql)) as statement:
+            for place, value in enumerate(values, start=1):
+                statement.setString(place, value)
+            return statement.executeLargeUpdate()
+
+    def delete_dates(self, table: str, column: str, dates: Collection[str | None] | None) -> None:
+        """Delete the rows on some dates, among which None is the null date; without a list, all rows."""
+        if dates is None:
+            self.execute(f"DELETE FROM {table}")
+        for date in dates or ():
+            condition, values = ("IS NULL", ()) if date is None else ("= CAST(? AS DATE)", (date,))
+            self.execute(f"DELETE FROM {table} WHERE {self.quoted(column)} {condition}", *values)
+
+    def copy_rows(self, source: str, target: str, columns: Sequence[str], unless_held: str | None = None) -> int:
+        """Copy the rows of `source`, except those whose column `unless_held` has a value that `target` holds."""
+        names = ", ".join(map(self.quoted, columns))
+        sql = f"INSERT INTO {target} ({names}) SELECT {names} FROM {source} fresh"
+        if unless_held:
+            key = self.quoted(unless_held)
+            sql += f" WHERE NOT EXISTS (SELECT 1 FROM {target} held WHERE held.{key} = fresh.{key})"
+        return self.execute(sql)
+
+
+@contextmanager
+def transaction(spark: SparkSession, database: Database) -> Iterator[Statements]:
+    """Statements that take effect together when the block ends, or not at all if it raises."""
+    properties = spark._jvm.java.util.Properties()
+    properties.putAll(dict(database.properties))
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)) as connection:
+        connection.setAutoCommit(False)
+        try:
+            yield Statements(connection)
+        except BaseException:
+            connection.rollback()
+            raise
+        connection.commit()
 
 
 def read_jdbc_table(spark: SparkSession, database: Database, table: str, split_by: str = "id") -> DataFrame:
@@ -96,3 +165,23 @@ def read_jdbc_table(spark: SparkSession, database: Database, table: str, split_b
 
 def _ask(spark: SparkSession, database: Database, sql: str) -> tuple:
     return spark.read.jdbc(database.url, f"({sql}) answer", properties=dict(database.properties)).collect()[0]
+
+
+def _writer(df: DataFrame) -> DataFrameWriter:
+    types = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in df.schema)
+    return df.write.options(createTableColumnTypes=types, batchsize=_BATCH_ROWS, truncate=True)
+
+
+def _create(spark: SparkSession, database: Database, table: str, columns: StructType) -> None:
+    _writer(literal_rows(spark, [], columns)).jdbc(database.url, table, "errorifexists", dict(database.properties))
+
+
+def _fill(df: DataFrame, database: Database, table: str, mode: str) -> None:
+    # The writer's own limit on connections would also narrow the scan before it to that many tasks.
+    writer, expected = _writer(df.repartition(database.connections)), df.count()
+    for attempt in range(_WRITE_ATTEMPTS):
+        writer.jdbc(database.url, table, "overwrite" if attempt else mode, dict(database.properties))
+        (stored,) = _ask(df.sparkSession, database, f"SELECT COUNT(*) AS n FROM {table}")
+        if stored == expected:
+            return
+    raise RuntimeError(f"{table} holds {stored} rows instead of {expected}; is something else writing to it?")

@@ -40,8 +40,7 @@ def _piece_headers(pieces: DataFrame) -> DataFrame:
 
 def _below_header(pieces: DataFrame, headers: DataFrame) -> DataFrame:
     lines = pieces.select(*_PIECE, "line_no", "line_text")
-    spread = lines.repartition(shuffle_partitions(lines.sparkSession), *_PIECE)
-    return spread.join(headers, _PIECE).where(F.col("line_no") > F.col("header_no"))
+    return lines.join(headers, _PIECE).where(F.col("line_no") > F.col("header_no"))
 
 
 def archived_records(lines: DataFrame, piece_lines: int = PIECE_LINES) -> DataFrame:
@@ -62,7 +61,7 @@ def restore_files(
     """Add the archive's files, or those of a period of arrival, to `folder`, so they can be loaded.
 
     A long file is written as several, each with the header. The folder's manifest keeps the ids,
-    names, arrival times and line numbers.
+    names, arrival times and line numbers, and lets a stream take all pieces of a file in one batch.
     """
     tasks = shuffle_partitions(lines.sparkSession)
     piece_lines = piece_lines or min(max(lines.count() // (4 * tasks), PIECE_LINES), MAX_FILE_LINES)
@@ -80,4 +79,4 @@ def restore_files(
         body = pieces.join(headers, _PIECE).where(F.col("line_no") > F.col("header_no"))
         text = body.select("file", "line_no", "line_text").union(header_lines)
         ordered = text.repartition(tasks, "file").sortWithinPartitions("file", "line_no").drop("line_no")
-        isolated_writer(ordered).option("maxRecordsPerFile", 0).partitionBy("file").text(folder)
+        isolated_writer(ordered).option("maxRecordsPerFile", 0).partitionBy("file").text(folder, lineSep="\r\n")

@@ -5,7 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline import schemas
-from hazeline.sources.table import Partition, Table
+from hazeline.sources.table import Partition, PartitionValues, Table
+
+# The names of the large tables in SQL.
+RAW_NAME = "raw_data_pollution"
+ANALYTICS_NAME = "analytics_pollution"
+DAILY_NAME = "daily_aggregations_pollution"
 
 BY_MEASUREMENT_DAY = Partition("measurement_day", derived_as="to_date(measurement_date)")
 BY_AGGREGATION_DATE = Partition("aggregation_date")
@@ -20,18 +25,22 @@ class Store:
         raw: Readings as delivered. Jobs only ever append to it.
         analytics: Cleaned and classified readings, under the id of their raw row.
         daily: Summaries per date and station.
+        sums: Unrounded totals per date, station, category and flag. They are kept only once they were built.
         audit: One row per attempt of a task.
         quarantine: The records that each run couldn't load, with the reason.
         loads: The time, range of ids and dates of each load, written before its rows are.
+        changes: When each transform or repair began and finished, and on which dates.
         seals: A checksum of each finished load, by which a change to raw is noticed.
     """
 
     raw: Table
     analytics: Table
     daily: Table
+    sums: Table
     audit: Table
     quarantine: Table
     loads: Table
+    changes: Table
     seals: Table
 
     @classmethod
@@ -47,9 +56,11 @@ class Store:
                 ("station_code", "hourly_timestamp"),
             ),
             daily=Table(spark, f"{root}/daily", schemas.DAILY, BY_AGGREGATION_DATE, ("station_code",)),
+            sums=Table(spark, f"{root}/sums", schemas.DAILY_SUMS, Partition("measurement_date"), ("station_code",)),
             audit=Table(spark, f"{root}/audit", schemas.AUDIT),
             quarantine=Table(spark, f"{root}/quarantine", schemas.QUARANTINE, Partition("run_id", schemas.TEXT)),
             loads=Table(spark, f"{root}/loads", schemas.LOADS),
+            changes=Table(spark, f"{root}/changes", schemas.CHANGES),
             seals=Table(spark, f"{root}/seals", schemas.SEALS),
         )
 
@@ -63,12 +74,18 @@ class Store:
         for table in vars(self).values():
             table.create()
 
+    def raw_readings(self, dates: PartitionValues | None, stand_in: DataFrame | None = None) -> DataFrame:
+        """The raw rows on some dates, or on all, from the store or from a table that another system keeps."""
+        if stand_in is None:
+            return self.raw.read(dates)
+        return stand_in if dates is None else stand_in.where(self.raw.partition.is_among(dates))
+
     def sql_tables(self) -> dict[str, DataFrame]:
         """The tables under the names by which SQL statements know them."""
         return {
-            "raw_data_pollution": self.raw.read(),
-            "analytics_pollution": self.analytics.read(),
-            "daily_aggregations_pollution": self.daily.read(),
+            RAW_NAME: self.raw.read(),
+            ANALYTICS_NAME: self.analytics.read(),
+            DAILY_NAME: self.daily.read(),
             "elt_audit_log": self.audit.read(),
             "quarantined_records": self.quarantine.read(),
         }

@@ -1,5 +1,7 @@
 """The nightly job on every file as it arrives, instead of once a night."""
 
+import logging
+from contextlib import AbstractContextManager
 from dataclasses import replace
 from functools import partial
 
@@ -9,10 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from hazeline.functions.times import utc_now
 from hazeline.plans.nightly import DEFAULT_RUN_OPTIONS, RunOptions, run_delivery
 from hazeline.session import quick_listing
-from hazeline.sources.csv_folder import open_lines, require_folder, scan_lines
+from hazeline.sources import csv_folder
 from hazeline.sources.store import Store
 from hazeline.streaming.sinks import Progress, for_each_batch
 
+logger = logging.getLogger(__name__)
+
 # Verifying counts the whole tables, which is too much for every batch; run it on its own schedule.
 STREAM_OPTIONS = replace(DEFAULT_RUN_OPTIONS, verify=False)
 
@@ -27,16 +31,22 @@ def ingest_stream(
     """Watch `folder`, and load, transform and summarize each batch of up to `max_files` new files.
 
     Readings of any age are accepted. A batch is a run named after the stream and the batch's number,
-    so when Spark replays it after a failure, it restarts at the task that failed.
+    so when Spark replays it after a failure, it restarts at the task that failed. A file whose name
+    starts with _ or a dot counts as still being written, and is taken once it is renamed.
     """
-    require_folder(store.spark, folder)
+    csv_folder.require_folder(store.spark, folder)
+    if hidden := csv_folder.hidden_entries(store.spark, folder):
+        logger.warning("Not loaded from %s until they are renamed: %s", folder, ", ".join(hidden))
+
+    def open_batch(lines: DataFrame) -> AbstractContextManager[csv_folder.Delivery]:
+        return csv_folder.open_lines(csv_folder.with_whole_files(lines, folder) if max_files else lines, folder)
 
     def run(lines: DataFrame, batch_id: int) -> None:
         stream_id = lines.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        run_delivery(store, partial(open_lines, lines, folder), utc_now(), f"stream_{stream_id}_{batch_id}", options)
+        run_delivery(store, partial(open_batch, lines), utc_now(), f"stream_{stream_id}_{batch_id}", options)
 
     reader = store.spark.readStream.options(**({"maxFilesPerTrigger": max_files} if max_files else {}))
     # By default Spark ignores a file that is a week older than the newest, as one that is moved in can be.
     reader = reader.option("maxFileAge", "36500d")
     with quick_listing(store.spark, folder):
-        return for_each_batch(scan_lines(reader, folder), run, progress)
+        return for_each_batch(csv_folder.scan_lines(reader, folder), run, progress)

@@ -86,7 +86,7 @@ DIRTY_LINES = (
 
 
 def odd_tables() -> dict[str, list[dict]]:
-    """All seven tables, each in shuffled order."""
+    """All eight tables, each in shuffled order."""
     rng = random.Random(7)
     tables = {
         "raw_readings": _numbered("id", _readings(rng)),
@@ -97,9 +97,17 @@ def odd_tables() -> dict[str, list[dict]]:
         "weather_observations": _some_twice(rng, _numbered("observation_id", _weather(rng))),
         "admissions": _some_twice(rng, _numbered("admission_id", _admissions(rng))),
     }
+    tables["raw_snapshot"] = _earlier_copy(tables["raw_readings"])
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
 
 
+def _earlier_copy(raw: list[dict]) -> list[dict]:
+    """Raw before its last load, and before one row was changed and one load removed."""
+    last_load = max(row["loaded_at"] for row in raw)
+    first, *rest = (row for row in raw if row["loaded_at"] < last_load)
+    return [{**first, "measurement_info": "checked"}, *rest, {**first, "id": -11, "loaded_at": datetime(2001, 1, 1)}]
+
+
 def _numbered(column: str, rows: Iterator[dict]) -> list[dict]:
     return [{column: 3 * number - 10, **row} for number, row in enumerate(rows)]
 

@@ -2,8 +2,11 @@
 
 import math
 import os
+import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -79,6 +82,30 @@ def drop_cached_blocks(spark: SparkSession) -> None:
         context.sc().env().blockManager().master().removeRdd(rdd_id, True)
 
 
+@dataclass
+class Effort:
+    """The jobs that Spark ran, and the records that they read from tables, checkpoints and caches."""
+
+    jobs: int = 0
+    records: int = 0
+
+
+@contextmanager
+def effort_of(spark: SparkSession) -> Iterator[Effort]:
+    """Measure a block; the figures are there when it ends."""
+    context, group, effort = spark.sparkContext, uuid.uuid4().hex, Effort()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield effort
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = list(tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
+    effort.jobs, effort.records = len(jobs), sum(status.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def duck(data_dir: str, statement: str) -> pa.Table:
     """Run SQL in DuckDB over a data set."""
     with duckdb.connect() as connection:

@@ -31,6 +31,8 @@ def test_from_sample_files_to_the_dashboard(spark, run, tmp_path):
     run("watch", *store, "--inbox", inbox, "--checkpoint", tmp_path / "progress")
     assert json.loads(run("verify", *store, "--strict"))["raw_records"] == 100
 
+    assert "true" not in run("reconcile", *store)
+    assert json.loads(run("summarize", *store)) == {"sums": 10}
     shown = run("dashboard", *store, "--end", "2024-01-05", "--category", "Moderate", "--export", tmp_path / "out")
     assert "|100|2.0|2.0|17.1|" in shown.replace(" ", "")
     (export,) = (tmp_path / "out").glob("pollution_data_*.csv")
@@ -44,7 +46,8 @@ def test_from_sample_files_to_the_dashboard(spark, run, tmp_path):
 
     database = Database.embedded(spark)
     with default_settings(spark, {f"{SETTING_PREFIX}url": database.url}):
-        run("publish", *store, "daily", "summaries")
+        run("copy", *store, "daily", "summaries")
+        assert [json.loads(run("publish", *store))["raw_records"] for _ in range(2)] == [100, 0]
     assert read_jdbc_table(spark, database, "summaries", split_by="records_count").count() == 10
 
 

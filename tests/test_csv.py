@@ -12,9 +12,9 @@ import pytest
 from hazeline.plans import queries
 from hazeline.session import default_settings
 from hazeline.sources.csv_folder import open_folder, read_readings_csv
-from hazeline.sources.dataset import read_table
+from hazeline.sources.dataset import SCHEMAS, read_table
 from hazeline.sources.line_archive import archived_records, restore_files
-from tests.support import HEADER, assert_same_rows, at, drop_cached_blocks, duck_rows, rows_of, write_csv
+from tests.support import HEADER, assert_same_rows, at, drop_cached_blocks, duck_rows, frame, rows_of, write_csv
 
 
 def test_each_file_binds_by_its_own_header(spark, tmp_path):
@@ -61,6 +61,27 @@ def test_numbering_survives_the_loss_of_all_cached_blocks(spark, tmp_path):
             assert_same_rows(rows_of(delivery.records.select("*")), before)
 
 
+def test_only_a_line_feed_ends_a_line(spark, tmp_path):
+    texts = ["Station name,PM2.5", "North\rbank,1", "South,2\r"]
+    lines = [{"file_id": 1, "line_no": n, "arrived_at": at(0), "line_text": text} for n, text in enumerate(texts, 1)]
+    restore_files(frame(spark, lines, SCHEMAS["csv_lines"]), str(tmp_path))
+    with open_folder(spark, str(tmp_path)) as delivery:
+        assert sorted(rows_of(delivery.records.select("line_no", "line_text"))) == [(2, texts[1]), (3, texts[2])]
+
+
+def test_every_file_is_read_or_reported(spark, tmp_path):
+    for name in ("a.csv", "_b.csv", "deep/er/.c.csv", "_old/d.csv", "_old/_e.csv"):
+        write_csv(tmp_path / name, "2024-01-01 00:00,007,North,1,2,3,4,5,6")
+    for name, content in (("empty one.csv", ""), ("_SUCCESS", ""), ("mac.csv", f"{HEADER}\r1\r2\r")):
+        (tmp_path / name).write_bytes(content.encode())
+    with open_folder(spark, str(tmp_path)) as delivery:
+        counted = sorted(rows_of(delivery.files.select("file_name", "rows_extracted")))
+    assert counted == [("a.csv", 1), ("empty one.csv", 0), ("mac.csv", 0)]
+    assert (delivery.file_count, delivery.record_count) == (3, 1)
+    hidden = dict.fromkeys(["_b.csv", "_old", "deep/er/.c.csv"], "hidden_name")
+    assert delivery.unread == {**hidden, "mac.csv": "no_line_feeds"}
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="input folder"):
         open_folder(spark, str(tmp_path / "absent"))

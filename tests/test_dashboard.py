@@ -8,12 +8,15 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from hazeline.operators.cleaning import clean_readings
-from hazeline.reports import compliance, panels
+from hazeline.plans.maintenance import build_sums, rebuild
+from hazeline.plans.transform import transform_recent
+from hazeline.reports import compliance, panels, queries
 from hazeline.reports.dashboard import Dashboard
 from hazeline.reports.filters import Filters
 from hazeline.sources.csv_export import read_export
+from hazeline.sources.dataset import read_raw
 from hazeline.sources.sql import run_query
-from tests.support import at, raw_frame, reading, rows_of
+from tests.support import at, effort_of, files_of, raw_frame, reading, rows_of
 
 FIRST, SECOND = date(2024, 1, 1), date(2024, 1, 2)
 AWKWARD_NAME = ' "Birch", north\\\nbank '
@@ -43,6 +46,32 @@ def test_each_panel_gets_the_filters_that_apply_to_it(analytics):
     assert [(code, position) for code, *_, position in shown["stations"]] == [(None, 1), ("007", 2), ("A", 3), ("Z", 4)]
 
 
+def test_the_whole_dashboard_takes_two_scans(spark, medium_data):
+    with effort_of(spark) as effort:
+        queries.dashboard_report(spark, medium_data).collect()
+    assert 1 < effort.records / read_raw(spark, medium_data).count() < 2.2
+
+
+def test_a_store_serves_its_panels_from_the_smallest_tables(spark, store):
+    def sources() -> dict[str, set[str]]:
+        sets = Dashboard.of_store(store, Filters(FIRST, SECOND)).result_sets()
+        return {name: {path.split("/")[-3] for path in result.inputFiles()} for name, result in sets.items()}
+
+    store.raw.append(raw_frame(spark, [reading(minutes / 60, pm25=10.004) for minutes in range(1000)]))
+    rebuild(store, at(26))
+    with effort_of(spark) as effort:
+        assert len(Dashboard.of_store(store, Filters()).stations().collect()) == 1
+    assert effort.records < 20
+
+    assert build_sums(store) == 1
+    before = files_of(store.sums)
+    store.raw.append(raw_frame(spark, [reading(24, pm25=11.5, loaded_at=at(50))], first_id=2000))
+    transform_recent(store, at(50))
+    assert before.items() < files_of(store.sums).items()
+    assert sources()["kpis"] == sources()["trend"] == {"sums"}
+    assert rows_of(Dashboard.of_store(store, Filters(FIRST, SECOND)).panel("kpis")) == [(1001, 1.0, 1.0, 10.01)]
+
+
 def test_empty_choices_filter_nothing_and_flags_can_be_chosen(analytics):
     assert Filters(FIRST, SECOND, "", []).matching(analytics).count() == 5
     assert Filters(FIRST, SECOND, quality_flags=["clean"]).matching(analytics).count() == 4

@@ -4,10 +4,15 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 
+from hazeline.plans.history import Change
+from hazeline.plans.publish import PublishReport, publish
+from hazeline.plans.transform import transform_recent
+from hazeline.plans.verify import IntegrityError
 from hazeline.schemas import READING_COLUMNS
 from hazeline.session import default_settings
-from hazeline.sources.jdbc import SETTING_PREFIX, Database, read_jdbc_table, write_jdbc_table
-from tests.support import raw_frame, reading, rows_of
+from hazeline.sources.jdbc import SETTING_PREFIX, Database, Statements, read_jdbc_table, write_jdbc_table
+from hazeline.sources.store import ANALYTICS_NAME, DAILY_NAME, RAW_NAME
+from tests.support import at, raw_frame, reading, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +54,42 @@ def test_the_session_can_name_the_database(spark):
         database = Database.configured(spark)
     assert {"url": database.url, **database.properties} == settings
     assert settings["password"] not in repr(database)
+
+
+def test_nights_are_published_whole_or_not_at_all(spark, store, database, monkeypatch):
+    def contents(*tables):
+        return [sorted(rows_of(table), key=repr) for table in tables]
+
+    def published():
+        split = {RAW_NAME: "id", ANALYTICS_NAME: "id", DAILY_NAME: "records_count"}
+        return contents(*(read_jdbc_table(spark, database, name, column) for name, column in split.items()))
+
+    def stored():
+        return contents(store.raw.read().select(*READING_COLUMNS), store.analytics.read(), store.daily.read())
+
+    def night(hours, *readings):
+        store.raw.append(raw_frame(spark, ({**row, "loaded_at": at(hours)} for row in readings), first_id=hours))
+        transform_recent(store, at(hours))
+
+    night(26, reading(-30), reading(0), reading(0, station_code="A "), reading(None, station_name=None))
+    assert publish(store, database) == PublishReport(4, 4, 4)
+    first_night = stored()
+    night(50, reading(-30, pm25=2.0), reading(1), reading(None), reading(24))
+
+    copy_rows = Statements.copy_rows
+
+    def copy_until_daily(statements, source, target, *arguments, **options):
+        if target == DAILY_NAME:
+            raise ConnectionError("made up for the test")
+        return copy_rows(statements, source, target, *arguments, **options)
+
+    with monkeypatch.context() as outage, pytest.raises(ConnectionError):
+        outage.setattr(Statements, "copy_rows", copy_until_daily)
+        publish(store, database)
+    assert published() == first_night
+    assert [publish(store, database) for _ in range(2)] == [PublishReport(4, 6, 5), PublishReport()]
+    assert published() == stored()
+
+    Change(at(74), None).begin(store)
+    with pytest.raises(IntegrityError, match="unfinished"):
+        publish(store, database)

@@ -31,7 +31,7 @@ def test_reprocessing_replaces_the_touched_dates_and_no_others(spark, store):
 def test_reclassifying_counts_only_rows_strictly_within_the_lookback(spark, store):
     for hours, transformed_at in ((0, at(26)), (24, at(27))):
         maintenance.rebuild(store, transformed_at, raw=raw_frame(spark, [reading(hours, pm25=10.0)], first_id=hours))
-    assert maintenance.reclassify_recent(store.analytics, at(50), STRICT_PM25_BOUNDS) == 1
+    assert maintenance.reclassify_recent(store, at(50), STRICT_PM25_BOUNDS) == 1
     assert sorted(rows_of(store.analytics.read().select("id", "pollution_category"))) == [(0, "Good"), (24, "Moderate")]
 
 

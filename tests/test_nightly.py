@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazeline.plans import queries
-from hazeline.plans.audit import EXTRACT, LOAD, TRANSFORM, VERIFY
+from hazeline.plans.audit import EXTRACT, LOAD, TRANSFORM, VERIFY, RunLog
 from hazeline.plans.load import LoadOptions, LoadReport, load_raw
 from hazeline.plans.nightly import RunOptions, run_nightly
 from hazeline.plans.transform import DailyMode, transform_recent
@@ -18,6 +18,7 @@ from hazeline.rules import Rules
 from hazeline.sources.csv_folder import open_folder
 from hazeline.sources.table import Table
 from tests.support import (
+    HEADER,
     assert_same_rows,
     at,
     drop_cached_blocks,
@@ -27,6 +28,7 @@ from tests.support import (
     reading,
     rows_of,
     write_csv,
+    write_data_set,
 )
 
 AT_ONCE = RunOptions(retry_delay=timedelta(0))
@@ -81,6 +83,23 @@ def test_a_run_accounts_for_every_record_and_a_rerun_changes_no_report(store, in
     assert store.raw.read().select("id").distinct().count() == 7
 
 
+def test_a_second_run_under_the_same_id_loads_what_is_new_and_reports_what_it_cannot_read(store, inbox):
+    run_nightly(store, inbox, at(26), "tonight", AT_ONCE)
+    for name in ("late.csv", "_hidden.csv"):
+        write_csv(Path(inbox) / name, "2024-01-01 05:00,008,South,1,2,3,4,5,7")
+    report = run_nightly(store, inbox, at(30), "tonight", replace(AT_ONCE, strict=True))
+    assert report[EXTRACT] == {"files": 2, "rows_extracted": 10, "unread_files": {"_hidden.csv": "hidden_name"}}
+    assert report[TRANSFORM]["analytics_records"] == 1
+    assert daily_rows(store) == sorted([*MIXED_DAILY, ("008", "South", 1, 7.0)])
+
+
+def test_the_second_night_runs_although_the_first_left_raw_empty(spark, tmp_path):
+    file = {"file_id": 1, "file_name": "late.csv", "arrived_at": queries.SECOND_NIGHT}
+    lines = [{**file, "line_no": n, "line_text": text} for n, text in enumerate((HEADER, MIXED_LINES[0]), 1)]
+    daily = queries.elt_nightly_runs(spark, write_data_set(tmp_path, {"csv_lines": lines}))
+    assert rows_of(daily.select("station_code", "records_count")) == [("007", 1)]
+
+
 def test_load_options_and_rules_reach_the_tables(store, tmp_path):
     write_csv(tmp_path / "inbox" / "a.csv", *["01.01.2024 05:00,007,North,NA,2,3,4,5,"] * 2)
     load = LoadOptions(time_formats=("dd.MM.yyyy HH:mm",), keep_original=True, nulls_equal=True)
@@ -155,6 +174,16 @@ def test_a_failing_task_is_retried_twice_and_then_stops_the_run(store, tmp_path)
         run_nightly(store, str(tmp_path / "absent"), at(26), "doomed", AT_ONCE)
     assert attempts(store) == [(EXTRACT, number, "failed") for number in (1, 2, 3)]
     assert store.audit.read().where(F.col("error_message").contains("absent")).count() == 3
+    with pytest.raises(RuntimeError, match="used up its retries"):
+        run_nightly(store, str(tmp_path / "absent"), at(27), "doomed", AT_ONCE)
+    assert len(attempts(store)) == 3
+
+
+def test_a_long_error_is_logged_whole(store):
+    message = "at frame\n" * 1200 + "the root cause"
+    with pytest.raises(OSError), RunLog(store.audit, "wordy").attempt(LOAD):
+        raise OSError(message)
+    assert rows_of(store.audit.read().select("error_message")) == [(f"OSError: {message}",)]
 
 
 @pytest.mark.parametrize(

@@ -78,7 +78,11 @@ def test_a_sample_is_cut_down_before_its_shuffle(spark, small_data, plan_of):
 
 def test_only_the_wanted_dates_of_a_stored_table_are_read(spark, store, plan_of):
     rebuild(store, at(50), raw=raw_frame(spark, [reading(0), reading(24), reading(None)]))
-    plan = plan_of(Dashboard(store.analytics.read(), Filters(date(2024, 1, 2), date(2024, 1, 2), "A")).kpis())
+    plan = plan_of(Dashboard(store.analytics.read(), Filters(date(2024, 1, 2), date(2024, 1, 2), "A")).panel("kpis"))
     assert re.search(r"PartitionFilters: .*measurement_date#\d+ >= 2024-01-02", plan)
     assert "EqualTo(station_code,A)" in plan
     assert len(store.analytics.read(["2024-01-02", "2030-01-01", None]).inputFiles()) == 2
+
+
+def test_archived_lines_are_not_shuffled_by_force(spark, small_data, plan_of):
+    assert "REPARTITION" not in plan_of(QUERIES["parse_csv_readings"](spark, small_data))

@@ -1,20 +1,28 @@
 """Where working data goes, and how the caller's session is treated."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from hazeline.schemas import DOUBLE, LONG, TEXT, TIME, schema
-from hazeline.session import CHECKPOINT_SETTING, default_settings, literal_rows, scratch_folder, shared_folder
+from hazeline.session import (
+    CHECKPOINT_SETTING,
+    default_settings,
+    literal_rows,
+    scratch_folder,
+    shared_folder,
+    workspace,
+)
 from hazeline.sources.jdbc import Database
 from tests.support import at, rows_of
 
 
-@pytest.fixture
-def bare_cluster() -> Mock:
+@pytest.fixture(params=["yarn", "local-cluster[2,1,1024]"])
+def bare_cluster(request) -> Mock:
     """Stands in for a session on a cluster that names no shared folder."""
     session = Mock()
-    session.sparkContext.master = "yarn"
+    session.sparkContext.master = request.param
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
     return session
 
@@ -23,6 +31,14 @@ def test_working_tables_lie_in_the_shared_folder(spark):
     assert scratch_folder(spark, "trial").startswith(spark.conf.get(CHECKPOINT_SETTING))
 
 
+def test_a_workspace_removes_its_tables_even_after_a_failure(spark):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    with pytest.raises(ZeroDivisionError), workspace(spark, "passing") as stage:
+        assert stage(spark.range(3)).count() == 3 and list(shared.glob("passing-*"))
+        raise ZeroDivisionError
+    assert not list(shared.glob("passing-*"))
+
+
 def test_a_cluster_never_gets_a_folder_of_one_machine(bare_cluster):
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(bare_cluster)

@@ -1,15 +1,21 @@
 """Streams across stops, replayed batches and late readings."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from hazeline.schemas import RAW
+from hazeline.sources.dataset import SCHEMAS
+from hazeline.sources.line_archive import restore_files
 from hazeline.streaming import queries, readings, sessions
 from hazeline.streaming.ingest import ingest_stream
 from hazeline.streaming.sinks import Progress
-from tests.support import at, duck_rows, raw_frame, reading, rows_of, write_csv
+from tests.outages import stopped_in_swap
+from tests.support import at, duck_rows, files_of, frame, raw_frame, reading, rows_of, write_csv
 
 
 def forget_last_commit(progress: Progress) -> None:
@@ -139,3 +145,36 @@ def test_a_late_reading_joins_two_periods_across_new_year_exactly_once(spark, tm
         ("A", at(-3), at(3), 4, 90.0),
         ("A", at(6.01), at(6.01), 1, 70.0),
     ]
+
+
+def test_the_pieces_of_a_file_are_loaded_in_one_batch(spark, store, tmp_path):
+    texts = ["Measurement date,Station code,PM2.5", *(f"2024-01-01 00:00,007,{pm25}" for pm25 in (10, 20, 60))]
+    lines = [{"file_id": 1, "line_no": n, "arrived_at": at(0), "line_text": text} for n, text in enumerate(texts, 1)]
+    restore_files(frame(spark, lines, SCHEMAS["csv_lines"]), str(tmp_path / "inbox"), piece_lines=1)
+    ingest_stream(store, str(tmp_path / "inbox"), Progress(str(tmp_path / "progress")), max_files=2).awaitTermination()
+    assert store.raw.read().count() == 3
+    assert rows_of(store.daily.read().select("records_count", "avg_pm25")) == [(3, 30.0)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table_at", "count"),
+    [
+        (readings.daily_rollup_stream, readings.daily_table, "records_count"),
+        (readings.station_status_stream, readings.status_table, "readings"),
+        (sessions.alert_session_stream, sessions.sessions_table, "readings"),
+    ],
+)
+def test_batches_write_only_their_changes_and_a_stopped_compaction_loses_nothing(spark, tmp_path, job, table_at, count):
+    feed = Feed(spark, tmp_path, job, lambda *place: replace(table_at(*place), compact_every=2))
+    feed.send(*(reading(1, station_code=code, pm25=60.0) for code in "ABC"))
+    before = files_of(feed.table.versions)
+    feed.send(reading(2, pm25=70.0))
+    assert before.items() < files_of(feed.table.versions).items() and feed.table.versions.read().count() == 4
+
+    with stopped_in_swap(feed.table.path, OSError), pytest.raises(StreamingQueryException):
+        feed.send(reading(3, station_code="B", pm25=80.0))
+    feed.run()
+    assert feed.stored("station_code", count) == [("A", 2), ("B", 2), ("C", 1)]
+    assert feed.table.versions.read().where("station_code = 'A'").count() == 1
+    with pytest.raises(ValueError, match="another checkpoint"):
+        feed.table.put(feed.table.read(), 0)
