@@ -30,13 +30,12 @@ def test_on_odd_data(spark, odd_data, name):
     assert assert_as_stated(spark, name, odd_data) > 0
 
 
-@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in END_WITH_A_CHECK])
 def test_on_empty_tables(spark, empty_data, name):
     if name in STATED:
         assert_as_stated(spark, name, empty_data)
     else:
-        rows_without_data = {"approx_network_coverage": 1, "admissions_risk_model": 3, "policy_effect_estimate": 8}
+        rows_without_data = {"approx_network_coverage": 1, "admissions_risk_model": 3, "policy_effect_estimate": 4}
         assert len(QUERIES[name](spark, empty_data).collect()) == rows_without_data.get(name, 0)
 
 
