@@ -63,7 +63,8 @@ def _with_cut(docs: DataFrame, name: str, window: int, bucket_size: int) -> Data
         raise ValueError("A window needs at least one word.")
     key, key_name = document_key(docs), free_name(docs, "key")
     found = staged(_repeated_spans(docs, key, window, bucket_size), "repeated-spans").toDF(key_name, name)
-    marked = docs.withColumn(key_name, key).join(found, key_name, "left").drop(key_name)
+    # The spans grow with the corpus, and their compressed size says little about what a broadcast would take.
+    marked = docs.withColumn(key_name, key).join(found.hint("merge"), key_name, "left").drop(key_name)
     # Catalyst would run a deterministic function once for a filter on its result, and again for the result.
     cut = F.arrow_udf(_cut_batch, f"text string, n_words long, n_removed long, removed_spans {_SPANS}")
     spans = F.coalesce(name, F.array().cast(_SPANS))
