@@ -22,8 +22,8 @@ from hazeline.llm.corpus import or_empty
 
 TOKEN = np.dtype("<u4")
 
-# A task remembers the ids of the words that it met first, up to this many bytes of words and ids.
-_MEMO_BYTES = 2**25
+# A worker remembers the ids of the words that it met first, up to this many bytes of words and ids.
+_MEMO_BYTES = 2**24
 # The library needs some hundred bytes per token, so it gets this much text at a time.
 _CALL_BYTES = 2**14
 
@@ -44,25 +44,30 @@ def in_id_order(docs: DataFrame) -> DataFrame:
 class Vocabulary:
     """A tokenizer's definition, broadcast so that executors don't need its file, and the id that ends a document."""
 
-    definition: Broadcast
+    shared: Broadcast
     end_id: int
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, end_id: int) -> "Vocabulary":
         """Read the definition from a JSON file on this machine."""
-        return cls(spark.sparkContext.broadcast(Path(path).read_text("utf-8")), end_id)
+        return cls(spark.sparkContext.broadcast({"definition": Path(path).read_text("utf-8")}), end_id)
 
     def encode(self, part: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Yield the rows of a partition in small batches, with the ids of their texts and the texts' offsets in them.
 
         No special token is added except the end id, and nothing is padded or cut off.
         """
-        encoder = None
         for batch in batches.small_batches(part):
-            encoder = encoder or _Encoder(self.definition.value)
-            ids, offsets = encoder.encode(batch["text"])
+            ids, offsets = self._encoder().encode(batch["text"])
             yield batch, np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
+    def _encoder(self) -> "_Encoder":
+        """A worker keeps its copy of a broadcast from task to task, and with it the words that it has met."""
+        own = self.shared.value
+        if "encoder" not in own:
+            own["encoder"] = _Encoder(own["definition"])
+        return own["encoder"]
+
 
 class _Encoder:
     """Gives the library's ids for whole texts, but asks it about each distinct word only once where it can.
