@@ -7,11 +7,15 @@ shuffles, each of which settles one digit of the bucket's number.
 
 Before each shuffle, all but the first occurrence of a hash are set aside as known repeats and spread
 over all buckets. So a bucket gets a hash at most once from each sender, however common it is.
+
+What a task sends where depends only on the rows that it gets, and not on their order. A task that is run
+again after the loss of its executor therefore agrees with the buckets that were already counted.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -82,7 +86,7 @@ def repeated_hashes(
         return pa.table([matrix[_HASH], *matrix[_PLACE:], matrix[_STATE] == _FIRST], [*names, "is_first"])
 
     names = ["hash", *place_names]
-    dealt = docs.mapInArrow(send, _BLOCKS)
+    dealt = docs.sortWithinPartitions(*docs.columns).mapInArrow(send, _BLOCKS)
     for left in range(shuffles - 1, 0, -1):
         dealt = dealt.groupBy("bucket").applyInArrow(forward(fan_out**left), _BLOCKS)
     schema = ", ".join([*(f"{name} long" for name in names), "is_first boolean"])
@@ -114,7 +118,8 @@ def _deal(matrix: np.ndarray, origin: int, fan_out: int, buckets: int, choices:
     """Split occurrences by the last digit of their routes, which are below `choices`, and use that digit up."""
     kept = np.flatnonzero(_mark_repeats(matrix))
     later = np.flatnonzero(matrix[_STATE] == _LATER)
-    matrix[_ROUTE, later] = scramble(matrix[_HASH, later] + later) % choices
+    salts = reduce(lambda salt, member: scramble(salt + scramble(member)), matrix[_PLACE:, later], np.uint64(0))
+    matrix[_ROUTE, later] = scramble(salts + scramble(matrix[_HASH, later])) % choices
     matrix[_ROUTE], digits = np.divmod(matrix[_ROUTE], fan_out)
     order = kept[np.argsort(digits[kept].astype(np.min_scalar_type(fan_out)), kind="stable")]
     starts = np.flatnonzero(np.diff(digits[order], prepend=-1))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hazeline.llm import queries
+from hazeline.llm import queries, repeats
 from hazeline.llm.batches import BASES, scramble, window_hashes
 from hazeline.llm.repeats import Occurrences, repeated_hashes
 from hazeline.llm.substrings import drop_repeated_passages, remove_repeated_passages
@@ -46,14 +46,25 @@ def test_repeats_are_the_same_after_one_shuffle_or_several(spark, max_fan_out):
         return Occurrences(values, scramble(values), [batch["doc_id"].to_numpy()])
 
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        repeats = repeated_hashes(documents(spark, rows), find, ["doc_id"], 3000, 120, max_fan_out)
-        found = rows_of(repeats.withColumn("task", F.spark_partition_id()))
+        repeated = repeated_hashes(documents(spark, rows), find, ["doc_id"], 3000, 120, max_fan_out)
+        found = rows_of(repeated.withColumn("task", F.spark_partition_id()))
     places = grouped((int(text), doc_id) for doc_id, text in set(rows))
     expected = {(value, n, n == min(ids)) for value, ids in places.items() if len(ids) > 1 for n in ids}
     assert {row[:3] for row in found} == expected
     assert max(Counter(task for value, _, _, task in found if value == 0).values()) < 400
 
 
+def test_a_task_that_gets_its_rows_in_another_order_sends_the_same_to_each_bucket():
+    hashes = np.random.default_rng(1).integers(50, size=400)
+    occurrences = np.stack([hashes, hashes % 9, np.zeros(400, int), np.arange(400)])
+
+    def sent(matrix):
+        blocks = repeats._deal(matrix.copy(), 0, 3, 9, 9)
+        return [sorted(repeats._unpack(blocks[number : number + 1]).T.tolist()) for number in range(len(blocks))]
+
+    assert sent(occurrences) == sent(occurrences[:, ::-1])
+
+
 @pytest.mark.parametrize("window", [1, 3, 20])
 def test_cuts_equal_those_of_a_plain_scan_on_odd_rows(spark, window):
     chance, passage, long = random.Random(window), prose("passage", 60), prose("long", 40_000)
