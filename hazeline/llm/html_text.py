@@ -10,14 +10,15 @@ Links count as no text, and elements that declare themselves as furniture are st
 
 import html
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
+from enum import IntEnum
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.llm.batches import offsets_of
 from hazeline.llm.corpus import or_empty
 
 # Kinds of HTML elements, by what they mean for the text.
@@ -47,6 +48,11 @@ _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+
 # A class such as has-sidebar or tag-social describes the page, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 
+# Outside a marked article, a line with less text than this outside its links is a menu.
+_MIN_UNLINKED_SHARE = 0.3
+# A headline with less than this of a page's text around it is taken for the name of the site.
+_MIN_ARTICLE_SHARE = 0.15
+
 # End tags are matched with at most this many open elements, which keeps the time linear in any page.
 _MAX_SEARCH_DEPTH = 256
 
@@ -63,23 +69,21 @@ class LineBlocks:
     share: float = 0.5
 
     def main_text(self, page: str) -> str:
-        """The lines from each surge to the next dive."""
-        lines = _Stripper(self.window).strip(page)
+        """The lines from the rise of the first surge to the dive after the last."""
+        lines = _Stripper(self.window, self.surge).strip(page)
         weights = np.array([line.weight for line in lines], np.int64)
         if not weights.any():
             return ""
-        kept = (line.text for start, stop in self._stretches(lines, weights) for line in lines[start:stop])
-        return "\n".join(text for text in kept if text)
-
-    def _stretches(self, lines: list["_Line"], weights: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Each stretch of blocks with text that surges or has the headline, from the foot of its rise to its dive."""
+        # Block n ends with line n.
         blocks = np.convolve(weights, np.ones(self.window, np.int64))
         threshold = min(max(self.surge, self.share * blocks.max()), blocks.max())
-        edges = np.flatnonzero(np.diff(blocks > 0, prepend=False, append=False))
-        for rise, dive in edges.reshape(-1, 2).tolist():
-            stop = dive - self.window + 1
-            if blocks[rise:dive].max() >= threshold or any(line.is_headline for line in lines[rise:stop]):
-                yield rise, stop
+        first, last = np.flatnonzero(blocks >= threshold)[[0, -1]]
+        empty = np.flatnonzero(np.pad(blocks, 1) == 0) - 1
+        rise, dive = empty[empty < first].max() + 1, empty[empty > last].min()
+        above = np.flatnonzero(weights[:rise])
+        if len(above) and lines[above[-1]].is_headline and not any(line.is_headline for line in lines[rise:dive]):
+            rise = above[-1]
+        return "\n".join(line.text for line in lines[rise : dive - self.window + 1] if line.text)
 
 
 def extract_main_text(pages: DataFrame, method: LineBlocks = LineBlocks()) -> DataFrame:
@@ -97,34 +101,44 @@ def extract_main_text(pages: DataFrame, method: LineBlocks = LineBlocks()) -> Da
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
+class _Rank(IntEnum):
+    """How clearly a page says that an element lies in its article."""
+
+    NONE = 0
+    MAIN = 1
+    ARTICLE = 2
+
+
 @dataclass
 class _Line:
     text: str = ""
     weight: int = 0
-    rank: int = 0
+    rank: _Rank = _Rank.NONE
     is_headline: bool = False
     set_off: bool = False
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Element:
-    """An open element, with what it inherits. The rank is 1 inside `main` and 2 inside an `article`."""
+    """An open element, with what it inherits."""
 
     name: str = ""
     first_line: int = 0
-    rank: int = 0
+    rank: _Rank = _Rank.NONE
     hidden: bool = False
     in_link: bool = False
     in_headline: bool = False
+    is_furniture: bool = False
 
 
 class _Stripper:
-    """Turns a page into lines."""
+    """Turns a page into lines. Lines that can't belong to the article stay, but blank."""
 
-    def __init__(self, gap: int) -> None:
-        self._gap = gap
+    def __init__(self, gap: int, min_article: int) -> None:
+        self._gap, self._min_article = gap, min_article
         self._open = [_Element()]
         self._lines: list[_Line] = []
+        self._containers: list[range] = []
         self._pieces: list[str] = []
         self._link_length = 0
 
@@ -140,14 +154,27 @@ class _Stripper:
         self._add_text(page[position:])
         self._end_line()
 
-        # Where a page says which part is its article, the rest is blank, and that part isn't divided further.
-        rank = max((line.rank for line in self._lines if line.weight), default=0)
+        rank = max((line.rank for line in self._lines if line.weight), default=_Rank.NONE)
+        scope = range(len(self._lines)) if rank == _Rank.ARTICLE else self._around_headline(rank)
         spaced = []
-        for line in self._lines:
+        for line in self._lines[scope.start : scope.stop]:
             spaced += [_Line()] * (self._gap if line.set_off else 0)
-            spaced += [line] if line.text and line.rank == rank else []
+            spaced += [line] if line.rank == rank else []
         return spaced
 
+    def _around_headline(self, rank: _Rank) -> range:
+        """The smallest container with a headline and a good part of the text, or else the whole page."""
+        counted = [line if line.rank == rank else _Line() for line in self._lines]
+        headlines = offsets_of([line.is_headline for line in counted])
+        text = offsets_of([0 if line.is_headline else line.weight for line in counted])
+        enough = max(self._min_article, text[-1] * _MIN_ARTICLE_SHARE)
+        fitting = (
+            lines
+            for lines in self._containers
+            if headlines[lines.stop] > headlines[lines.start] and text[lines.stop] - text[lines.start] >= enough
+        )
+        return min(fitting, key=len, default=range(len(counted)))
+
     def _add_text(self, source: str) -> None:
         element = self._open[-1]
         if source and not element.hidden:
@@ -157,10 +184,10 @@ class _Stripper:
 
     def _end_line(self) -> None:
         element, text = self._open[-1], " ".join("".join(self._pieces).split())
+        weight = len(text) if element.rank == _Rank.ARTICLE else len(text) - self._link_length
         if text:
-            weight = len(text) - self._link_length
-            is_menu = weight < self._link_length and not element.rank
-            self._lines.append(_Line(text, 0 if is_menu else max(weight, 0), element.rank, element.in_headline))
+            is_menu = weight < len(text) * _MIN_UNLINKED_SHARE
+            self._lines.append(_Line(*(("", 0) if is_menu else (text, weight)), element.rank, element.in_headline))
         self._pieces, self._link_length = [], 0
 
     def _start(self, name: str, attributes: str) -> None:
@@ -171,10 +198,19 @@ class _Stripper:
         if name in _VOID or attributes.endswith("/") and name != "a":
             return
         parent = self._open[-1]
-        rank = max(parent.rank, {"main": 1, "article": 2}.get(name, 0))
-        hidden = parent.hidden or _is_furniture(name, attributes, rank)
-        in_link, in_headline = parent.in_link or name == "a", parent.in_headline or name == "h1"
-        self._open.append(_Element(name, len(self._lines), rank, hidden, in_link, in_headline))
+        if parent.hidden and name in ("main", "article", "h1"):
+            self._reveal_wrappers(name)
+        rank = max(parent.rank, {"main": _Rank.MAIN, "article": _Rank.ARTICLE}.get(name, _Rank.NONE))
+        furniture = _is_furniture(name, attributes, rank)
+        inherited = parent.hidden or furniture, parent.in_link or name == "a", parent.in_headline or name == "h1"
+        self._open.append(_Element(name, len(self._lines), rank, *inherited, furniture))
+
+    def _reveal_wrappers(self, content: str) -> None:
+        """Whatever holds the `main` element wraps the whole page, and so does a form around an article or headline."""
+        wrappers = self._open[-_MAX_SEARCH_DEPTH:]
+        if content == "main" or all(element.name == "form" for element in wrappers if element.is_furniture):
+            for element in wrappers:
+                element.hidden = element.is_furniture = False
 
     def _end(self, name: str) -> None:
         if name in _BLOCKS:
@@ -183,15 +219,17 @@ class _Stripper:
             element, parent = self._open[depth], self._open[depth - 1]
             if element.name == name:
                 del self._open[depth:]
-                lines = len(self._lines) - element.first_line
-                divides = name in _CONTAINERS and lines > 1 and not element.rank
+                lines = range(element.first_line, len(self._lines))
+                # An article isn't divided further.
+                divides = name in _CONTAINERS and len(lines) > 1 and element.rank < _Rank.ARTICLE
                 if divides or lines and element.rank > parent.rank:
-                    self._lines[element.first_line].set_off = True
+                    self._containers.append(lines)
+                    self._lines[lines.start].set_off = True
                     self._lines.append(_Line(set_off=True))
                 return
 
 
-def _is_furniture(name: str, attributes: str, rank: int) -> bool:
+def _is_furniture(name: str, attributes: str, rank: _Rank) -> bool:
     """Whether an element is no part of an article. A header inside the article holds its headline."""
     if name in _FURNITURE or name in _CONTROLS or name == "header" and not rank:
         return True

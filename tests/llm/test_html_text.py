@@ -28,7 +28,11 @@ LAYOUTS = {
         <div><p>Nice post!</p><p>I agree with all of it.</p></div><div>Imprint</div>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul></td><td>{STORY}</td></tr><tr><td>Imprint</td></tr></table>",
     "flat": f"<p>Site</p><ul>{LINKS}</ul>{STORY}<ul>{LINKS}</ul><p>Imprint</p>",
-    "divs and breaks": f"<div><h1><a href=/>Title</a></h1><div>{FIRST}</div>Short.<br/><div>{SECOND}</div></div>Imprint",
+    "divs": f"<div><h1><a href=/>Title</a></h1><div>{FIRST}</div>Short.<br/><div>{SECOND}</div></div>Imprint",
+    "long comments": f"<div><h1>Site</h1>Motto</div><div>{STORY}</div><div><p>{CHAT}</p><p>{CHAT}</p></div>",
+    "title apart": f"<div><h1>Title</h1><div><p>{FIRST}<p>Short.</p></div><ul>{LINKS}</ul><p>{SECOND}</p></div>Imprint",
+    "page in a form": f"<form><div>Site</div><div>{STORY}</div><button>Send</button></form>",
+    "misnamed wrapper": f"<div class='sidebar-left'><main>{STORY}</main><aside>{CHAT}</aside></div>",
     "teasers": f"<article>{STORY}</article><article><h2>Next</h2><p>A teaser of a few words.</p></article>",
 }
 
