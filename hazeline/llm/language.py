@@ -91,7 +91,7 @@ def train_language_model(
     Repeated rows count as often as they occur. Without such rows the model knows no language. More
     languages than `MAX_MODEL_CELLS` has room for are an error.
     """
-    labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), or_empty("text").alias("text"))
+    labelled = docs.select(F.col("lang").cast("string"), or_empty("text").alias("text")).dropna()
     room = MAX_MODEL_CELLS // ngrams.buckets
     labels = sorted(row.lang for row in labelled.select("lang").distinct().limit(room + 1).collect())
     if len(labels) > room:

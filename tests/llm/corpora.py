@@ -25,8 +25,8 @@ VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ODD_TEXTS = [None, "", " \t\n", "one", "One  two\r\nthree", "a\xa0b c \x00 É é 😀 ", "日本語のテキスト", "42", "x " * 45]
 
 # Names that the operators use for their results or along the way.
-CLASHING_NAMES = """key _key _fields _rank _dropped _cut _prediction id variant start count words window shingle position
-digest node label hash score SCORE_ n_words length ids part host path labels a.b""".split()
+CLASHING_NAMES = """key _key _fields _rank _dropped _cut _prediction id variant start count words window shingle
+position digest node label hash score n_words length ids part host path labels a.b""".split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

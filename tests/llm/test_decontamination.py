@@ -69,7 +69,8 @@ def test_either_table_may_be_empty(spark):
 
 
 def test_the_query_equals_a_plain_search(spark, medium_data):
-    rows, items = (rows_of(pq.read_table(f"{medium_data}/{name}.parquet").select([0, 1])) for name in ("documents", "benchmark"))
+    tables = (pq.read_table(f"{medium_data}/{name}.parquet") for name in ("documents", "benchmark"))
+    rows, items = (rows_of(table.select([0, 1])) for table in tables)
     expected = [
         (doc_id, words, len(hit), len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), bool(hit))
         for doc_id, words, hit, found in plain_search(rows, items)

@@ -35,8 +35,8 @@ def plain_tuples(text, scheme):
 
 
 def likeness_to_first(spark, texts, scheme):
-    original = scheme.fingerprint(F.lit(texts[0]))
-    rows = documents(spark, enumerate(texts)).select("doc_id", scheme.likeness(original, scheme.fingerprint(F.col("text"))))
+    original, own = scheme.fingerprint(F.lit(texts[0])), scheme.fingerprint(F.col("text"))
+    rows = documents(spark, enumerate(texts)).select("doc_id", scheme.likeness(original, own))
     return [likeness for _, likeness in sorted(rows.collect())]
 
 
@@ -45,14 +45,15 @@ def test_fingerprints_equal_a_plain_computation_on_odd_rows(spark, scheme):
     texts = [*corpora.ODD_TEXTS, " ".join(prose(1, 300)), " ".join(prose(2, 9) * 30), "one"]
     docs = corpora.with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     found = with_fingerprints(docs, scheme).collect()
-    tuples = spark.createDataFrame([(t, list(plain_tuples(t, scheme))) for t in texts], "t string, s array<array<long>>")
-    expected = dict(tuples.select("t", F.transform("s", lambda kmers: F.hash(kmers))).collect())
+    plain = [(text, list(plain_tuples(text, scheme))) for text in texts]
+    tuples = spark.createDataFrame(plain, "text string, slots array<array<long>>")
+    expected = dict(tuples.select("text", F.transform("slots", lambda kmers: F.hash(kmers))).collect())
     assert len(found) == len(texts) and {row.text: row.fingerprint for row in found} == expected
 
 
 def test_likeness_falls_with_the_number_of_edits(spark):
-    words = prose("edits", 2000)
-    near = likeness_to_first(spark, [edited(words, 1, edits) for edits in (0, 60, 300, 800, 2000)], OrderMinHash(slots=256))
+    texts = [edited(prose("edits", 2000), 1, edits) for edits in (0, 60, 300, 800, 2000)]
+    near = likeness_to_first(spark, texts, OrderMinHash(slots=256))
     assert near[0] == 1 and near[-1] == 0 and all(more > less for more, less in zip(near, near[1:], strict=False))
 
 

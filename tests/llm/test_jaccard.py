@@ -16,9 +16,11 @@ from tests.llm import corpora
 from tests.llm.corpora import documents, edited, groups_by_all_pairs, prose
 from tests.support import assert_same_rows, rows_of
 
+THRESHOLDS = st.sampled_from(["0.3", "0.8", "0.85", "0.97", "1"])
+
 
 @settings(max_examples=300, deadline=None)
-@given(st.sampled_from(["0.3", "0.8", "0.85", "0.97", "1"]), st.integers(1, 3000), st.floats(0, 1), st.integers(0, 2**40))
+@given(THRESHOLDS, st.integers(1, 3000), st.floats(0, 1), st.integers(0, 2**40))
 def test_sets_at_the_threshold_share_as_many_signatures_as_both_rely_on(threshold, union, split, seed):
     limit = Fraction(threshold)
     differences = int(union * (1 - limit))

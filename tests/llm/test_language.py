@@ -85,7 +85,8 @@ def test_a_model_too_large_to_broadcast_is_refused(spark):
 
 
 def test_held_out_documents_are_recognised(spark, medium_data):
-    labelled = queries.language_id(spark, medium_data).join(read_corpus_table(spark, medium_data, "documents"), "doc_id")
+    docs = read_corpus_table(spark, medium_data, "documents")
+    labelled = queries.language_id(spark, medium_data).join(docs, "doc_id")
     held_out = labelled.where(F.col("held_out") & F.col("text").rlike(r"\p{L}")).collect()
     assert len(held_out) > 100
     assert sum(row.lang_pred == row.lang for row in held_out) >= 0.97 * len(held_out)

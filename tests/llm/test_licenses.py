@@ -71,7 +71,7 @@ def test_the_query_counts_every_exact_place(spark, medium_data):
     expected = []
     for doc_id, text in rows_of(pq.read_table(f"{medium_data}/documents.parquet", columns=["doc_id", "text"])):
         words = bare_words(text)
-        runs = ((start, " ".join(words[start : start + size])) for size in (2, 4) for start in range(len(words) - size + 1))
+        runs = ((n, " ".join(words[n : n + size])) for size in (2, 4) for n in range(len(words) - size + 1))
         places = [(start, labels[run]) for start, run in runs if run in labels]
         starts, names = [start for start, _ in places], ",".join(sorted({label for _, label in places}))
         expected.append((doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), names))

@@ -30,8 +30,11 @@ TEXTS = {
 
 
 def write_corpus(folder, rows):
-    fields = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
-    docs = [{"doc_id": n, "text": text, "lang": "en" if n != 4 else None, "n_chars": len(text or "")} for n, text in rows]
+    fields = {"doc_id": pa.int64(), **dict.fromkeys(["text", "lang", "source"], pa.string()), "n_chars": pa.int64()}
+    docs = [
+        {"doc_id": doc_id, "text": text, "lang": None if doc_id == 4 else "en", "n_chars": len(text or "")}
+        for doc_id, text in rows
+    ]
     pq.write_table(pa.Table.from_pylist(docs, pa.schema(fields)), folder / "documents.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [" ".join(QUESTION)]}), folder / "benchmark.parquet")
     return str(folder)
@@ -48,7 +51,8 @@ def test_each_stage_makes_its_own_decisions(spark, tmp_path):
         assert {row.doc_id for row in docs.collect()} == left
 
     expected = {doc_id: TEXTS[doc_id] for doc_id in left} | {5: " ".join(prose(5, 90))}
-    assert {row.doc_id: (row.text, row.n_chars) for row in docs.collect()} == {n: (t, len(t)) for n, t in expected.items()}
+    assert {row.doc_id: row.text for row in docs.collect()} == expected
+    assert all(row.n_chars == len(row.text) for row in docs.collect())
     pieces = grouped((row.doc_id, row.ids) for row in pack(spark, docs, folder).orderBy("start").collect())
     tokens = {doc_id: np.frombuffer(b"".join(ids), TOKEN).tolist() for doc_id, ids in pieces.items()}
     assert tokens == {doc_id: token_ids(text, 1) for doc_id, text in expected.items()}
