@@ -11,6 +11,9 @@ import xxhash
 # A task works on about this much text at a time, or on one text if that is longer.
 SLICE_BYTES = 2**22
 
+# Larger Arrow batches would only be sliced, and meanwhile take memory in both the JVM and the worker.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": SLICE_BYTES}
+
 # Two odd multipliers for polynomial hashes modulo 2**64; they are those of the SplitMix64 finalizer.
 BASES = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 

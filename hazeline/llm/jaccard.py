@@ -30,7 +30,7 @@ from hazeline.llm.shingle_sets import link_block, shingle_sets
 from hazeline.operators.components import connected_components
 from hazeline.operators.sieve import sieve
 from hazeline.operators.skew import salted_join
-from hazeline.session import Stage, staged, workspace
+from hazeline.session import Stage, default_settings, staged, workspace
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -66,7 +66,7 @@ def jaccard_groups(
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     to_sets = partial(_sets, shingle_words)
 
-    with workspace(docs.sparkSession, "jaccard") as stage:
+    with default_settings(docs.sparkSession, batches.SMALL_BATCHES), workspace(docs.sparkSession, "jaccard") as stage:
         profiles = stage(texts.mapInArrow(to_sets, _SETS).drop("shingles"))
         nodes = stage(_nodes(profiles))
         members = _members(_cells(texts, profiles, PartEnum(ratio), shingle_words, stage), nodes, block_shingles, stage)

@@ -67,12 +67,10 @@ def repeated_hashes(
     fan_out = math.ceil(buckets ** (1 / shuffles))
     buckets = fan_out**shuffles
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in map(find, small_batches(batches)):
-            rows = [found.hashes, found.routes % buckets, np.full(len(found.hashes), _ALONE), *found.places]
-            matrix = np.stack(rows, dtype=np.int64, casting="unsafe")
-            origin = xxhash.xxh3_64_intdigest(matrix[:, :1].tobytes()) % buckets
-            yield _deal(matrix, origin, fan_out, buckets, buckets)
+    def send(batch: pa.RecordBatch) -> pa.RecordBatch:
+        matrix = _as_matrix(find(batch), buckets)
+        origin = xxhash.xxh3_64_intdigest(matrix[:, :1].tobytes()) % buckets
+        return _deal(matrix, origin, fan_out, buckets, buckets)
 
     def forward(choices: int) -> Callable[[pa.Table], pa.Table]:
         def deal(blocks: pa.Table) -> pa.Table:
@@ -86,13 +84,18 @@ def repeated_hashes(
         return pa.table([matrix[_HASH], *matrix[_PLACE:], matrix[_STATE] == _FIRST], [*names, "is_first"])
 
     names = ["hash", *place_names]
-    dealt = docs.sortWithinPartitions(*docs.columns).mapInArrow(send, _BLOCKS)
+    dealt = docs.sortWithinPartitions(*docs.columns).mapInArrow(lambda part: map(send, small_batches(part)), _BLOCKS)
     for left in range(shuffles - 1, 0, -1):
         dealt = dealt.groupBy("bucket").applyInArrow(forward(fan_out**left), _BLOCKS)
     schema = ", ".join([*(f"{name} long" for name in names), "is_first boolean"])
     return dealt.groupBy("bucket").applyInArrow(report, schema)
 
 
+def _as_matrix(found: Occurrences, buckets: int) -> np.ndarray:
+    states = np.broadcast_to(_ALONE, len(found.hashes))
+    return np.stack([found.hashes, found.routes % buckets, states, *found.places], dtype=np.int64, casting="unsafe")
+
+
 def _mark_repeats(matrix: np.ndarray) -> np.ndarray:
     """Update the states of hashes that have several places here; return which occurrences aren't doubles."""
     order = np.argsort(matrix[_HASH])
@@ -138,11 +141,14 @@ def _pack(matrix: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     return shape + changes[_HASH].tobytes() + compressor.compress(planes.tobytes())
 
 
-def _unpack(blocks: pa.Table) -> np.ndarray:
-    decompressor, parts = zstandard.ZstdDecompressor(), []
-    for block in map(pa.BinaryScalar.as_py, blocks["block"]):
-        rows, columns = np.frombuffer(block, "<u4", 2).tolist()
-        planes = np.frombuffer(decompressor.decompress(block[8 + 8 * columns :]), np.uint8).reshape(8, -1)
-        rest = np.ascontiguousarray(planes.T).view("<i8").reshape(rows - 1, columns)
-        parts.append(np.bitwise_xor.accumulate(np.vstack([np.frombuffer(block, "<i8", columns, 8), rest]), axis=1))
-    return np.hstack(parts)
+def _unpack(table: pa.Table) -> np.ndarray:
+    decompressor, blocks = zstandard.ZstdDecompressor(), [block.as_buffer() for block in table["block"]]
+    shapes = np.array([np.frombuffer(block, "<u4", 2) for block in blocks], np.int64)
+    matrix = np.empty((shapes[0, 0], shapes[:, 1].sum()), np.int64)
+    for block, part in zip(blocks, np.hsplit(matrix, np.cumsum(shapes[:-1, 1])), strict=True):
+        count = part.shape[1]
+        planes = np.frombuffer(decompressor.decompress(block[8 + 8 * count :]), np.uint8).reshape(8, -1)
+        part[_HASH] = np.frombuffer(block, "<i8", count, 8)
+        part[_ROUTE:] = np.ascontiguousarray(planes.T).view("<i8").reshape(-1, count)
+        np.bitwise_xor.accumulate(part, axis=1, out=part)
+    return matrix

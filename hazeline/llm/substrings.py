@@ -20,7 +20,7 @@ from hazeline.functions.arrays import let
 from hazeline.llm import batches
 from hazeline.llm.corpus import document_key, free_name, or_empty, with_fields
 from hazeline.llm.repeats import BUCKET_SIZE, Occurrences, repeated_hashes
-from hazeline.session import staged
+from hazeline.session import default_settings, staged
 
 WINDOW_WORDS = 20
 
@@ -62,7 +62,8 @@ def _with_cut(docs: DataFrame, name: str, window: int, bucket_size: int) -> Data
     if window < 1:
         raise ValueError("A window needs at least one word.")
     key, key_name = document_key(docs), free_name(docs, "key")
-    found = staged(_repeated_spans(docs, key, window, bucket_size), "repeated-spans").toDF(key_name, name)
+    with default_settings(docs.sparkSession, batches.SMALL_BATCHES):
+        found = staged(_repeated_spans(docs, key, window, bucket_size), "repeated-spans").toDF(key_name, name)
     # The spans grow with the corpus, and their compressed size says little about what a broadcast would take.
     marked = docs.withColumn(key_name, key).join(found.hint("merge"), key_name, "left").drop(key_name)
     # Catalyst would run a deterministic function once for a filter on its result, and again for the result.
