@@ -13,7 +13,7 @@ again after the loss of its executor therefore agrees with the buckets that were
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,9 +21,10 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from hazeline.llm.batches import scramble, small_batches
+from hazeline.session import shuffle_partitions
 
 BUCKET_SIZE = 2**20
 MAX_FAN_OUT = 2**14
@@ -32,7 +33,7 @@ MAX_FAN_OUT = 2**14
 _HASH, _ROUTE, _STATE, _PLACE = range(4)
 _ALONE, _FIRST, _LATER = range(3)
 
-_BLOCKS = "bucket long, block binary"
+_BLOCKS = "bucket int, block binary"
 
 
 @dataclass(frozen=True)
@@ -86,9 +87,14 @@ def repeated_hashes(
     names = ["hash", *place_names]
     dealt = docs.sortWithinPartitions(*docs.columns).mapInArrow(lambda part: map(send, small_batches(part)), _BLOCKS)
     for left in range(shuffles - 1, 0, -1):
-        dealt = dealt.groupBy("bucket").applyInArrow(forward(fan_out**left), _BLOCKS)
+        dealt = _by_bucket(dealt, buckets).applyInArrow(forward(fan_out**left), _BLOCKS)
     schema = ", ".join([*(f"{name} long" for name in names), "is_first boolean"])
-    return dealt.groupBy("bucket").applyInArrow(report, schema)
+    return _by_bucket(dealt, buckets).applyInArrow(report, schema)
+
+
+def _by_bucket(blocks: DataFrame, buckets: int) -> GroupedData:
+    """Buckets are of one size, so tasks take them in turn; hashing would give some tasks several times their share."""
+    return blocks.repartitionById(min(buckets, shuffle_partitions(blocks.sparkSession)), "bucket").groupBy("bucket")
 
 
 def _as_matrix(found: Occurrences, buckets: int) -> np.ndarray:
@@ -129,7 +135,7 @@ def _deal(matrix: np.ndarray, origin: int, fan_out: int, buckets: int, choices:
     compressor = zstandard.ZstdCompressor(level=1)
     blocks = [_pack(matrix.take(part, axis=1), compressor) for part in np.split(order, starts)[1:]]
     targets = (origin * fan_out + digits[order[starts]]) % buckets
-    return pa.record_batch({"bucket": targets, "block": pa.array(blocks, pa.binary())})
+    return pa.record_batch({"bucket": targets.astype(np.int32), "block": pa.array(blocks, pa.binary())})
 
 
 def _pack(matrix: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
