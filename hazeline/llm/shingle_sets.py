@@ -27,26 +27,30 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def link_block(block: pa.Table, threshold: Fraction) -> pa.Table:
-    """Links (`a`, `b`) that connect the `label` of each `probe` with those of all sets similar to it.
+    """Links (`a`, `b`) that connect the `label` of each `probe` with those of the sets similar to it.
 
-    Sets whose labels are already connected aren't compared, so n near copies cost n comparisons and
-    give n - 1 links.
+    Probes are compared with all other sets or, where there are only probes, with each other. Sets whose
+    labels are already connected are passed over, so n near copies cost n comparisons and give n - 1 links.
+    Most near misses are ruled out by their bitmaps, without looking at their shingles.
     """
     block = block.sort_by([("probe", "descending"), ("label", "ascending")])
     data, offsets = batches.bytes_of(block["shingles"].combine_chunks())
     vocabulary, codes = np.unique(data.view(np.uint64), return_inverse=True)
     sets, sizes = np.split(codes, offsets[1:-1] // 8), np.diff(offsets) // 8
+    bitmaps = _bitmaps(data.view(np.uint64), sizes)
     labels = block["label"].to_numpy().copy()
     marked = np.zeros(len(vocabulary), np.int32)
 
     def reaches(shared: np.ndarray, total: np.ndarray) -> np.ndarray:
         return shared * threshold.denominator >= (total - shared) * threshold.numerator
 
-    links = []
-    for probe in range(pc.sum(block["probe"]).as_py()):
-        rest = slice(probe + 1, None)
-        could_reach = reaches(np.minimum(sizes[rest], sizes[probe]), sizes[rest] + sizes[probe])
-        others = rest.start + np.flatnonzero(could_reach & (labels[rest] != labels[probe]))
+    links, probes = [], pc.sum(block["probe"]).as_py()
+    for probe in range(probes):
+        rest = slice(probes if probes < len(sets) else probe + 1, None)
+        differences = np.bitwise_count(bitmaps[:, rest] ^ bitmaps[:, probe, None]).sum(0, np.int32)
+        totals = sizes[rest] + sizes[probe]
+        could_link = reaches((totals - differences) >> 1, totals) & (labels[rest] != labels[probe])
+        others = rest.start + np.flatnonzero(could_link)
         if not len(others):
             continue
         marked[sets[probe]] = 1
@@ -57,3 +61,15 @@ def link_block(block: pa.Table, threshold: Fraction) -> pa.Table:
         links += [(labels[probe], label) for label in reached]
         labels[np.isin(labels, reached)] = labels[probe]
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+
+
+def _bitmaps(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A column of about two bits per shingle for each set, in which every shingle flips one bit.
+
+    Common shingles cancel, so two sets differ in at least as many shingles as their bitmaps do in bits
+    (Sandes, Teodoro and Melo, 2020).
+    """
+    bitmaps = np.zeros((len(hashes) // len(sizes) // 32 + 1, len(sizes)), np.uint64)
+    cells = (hashes >> 6).astype(np.int64) % len(bitmaps) * len(sizes) + batches.enumerate_runs(sizes)[0]
+    np.bitwise_xor.at(bitmaps.reshape(-1), cells, np.uint64(1) << (hashes & 63))
+    return bitmaps
