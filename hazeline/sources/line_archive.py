@@ -16,9 +16,9 @@ from hazeline.session import cached, shuffle_partitions
 from hazeline.sources.csv_folder import FILE_COLUMNS, manifest
 from hazeline.sources.table import isolated_writer
 
-# The length of a piece. Written as files, pieces grow with the archive up to the size of a scan's split.
+# The lines of a piece that is joined with its header, and of one that is written as a file of some 10 MB.
 PIECE_LINES = 5_000
-MAX_FILE_LINES = 1_000_000
+FILE_LINES = 100_000
 
 _PIECE = ["file_id", "piece"]
 
@@ -56,7 +56,7 @@ def restore_files(
     folder: str,
     arrived_after: datetime | None = None,
     arrived_by: datetime | None = None,
-    piece_lines: int | None = None,
+    piece_lines: int = FILE_LINES,
 ) -> None:
     """Add the archive's files, or those of a period of arrival, to `folder`, so they can be loaded.
 
@@ -64,7 +64,6 @@ def restore_files(
     names, arrival times and line numbers, and lets a stream take all pieces of a file in one batch.
     """
     tasks = shuffle_partitions(lines.sparkSession)
-    piece_lines = piece_lines or min(max(lines.count() // (4 * tasks), PIECE_LINES), MAX_FILE_LINES)
     pieces = _in_pieces(lines, piece_lines)
     headers = _piece_headers(pieces).withColumn("file", F.xxhash64(*_PIECE))
     if arrived_after:
