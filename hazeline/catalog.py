@@ -9,6 +9,7 @@ import inspect
 import re
 from collections.abc import Callable
 from importlib import import_module, resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,8 +44,7 @@ def named_queries() -> dict[str, Query]:
 
 def duckdb_statement(query: Query) -> str | None:
     """The SQL for a named query, or None if it has none because its result isn't fixed."""
-    package = query.__module__.rpartition(".")[0]
-    source = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    source = Path(inspect.getfile(query)).with_name("sql") / f"{query.__name__}.sql"
     return with_shared_relations(source.read_text("utf-8")) if source.is_file() else None
 
 
