@@ -72,6 +72,12 @@ def _reconcile(args: Namespace) -> None:
     _deliver(findings.where("repaired").orderBy("measurement_date"), args)
 
 
+def _merge(args: Namespace) -> None:
+    """Merge the small files that late readings have added to old dates of raw and analytics."""
+    store = _store(args)
+    _report({name: len(getattr(store, name).merge_small_files().partitions) for name in ("raw", "analytics")})
+
+
 def _summarize(args: Namespace) -> None:
     """Store daily totals that spare the dashboard its scan; later runs keep them up to date."""
     _report({"sums": maintenance.build_sums(_store(args))})
@@ -219,6 +225,7 @@ def _parser() -> ArgumentParser:
     reprocess.add_argument("--loaded-to", type=date.fromisoformat, required=True)
 
     command(_reconcile, _add_store, _add_run_time, _add_rules, _add_rows, _add_output)
+    command(_merge, _add_store)
     command(_summarize, _add_store)
 
     dashboard = command(_dashboard, _add_store, _add_rows)

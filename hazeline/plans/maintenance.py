@@ -17,7 +17,7 @@ from hazeline.operators.cleaning import ONE_DAY, clean_readings, is_recent, stam
 from hazeline.operators.duplicates import LOAD_ORDER, compact_readings, earliest_loads
 from hazeline.operators.rollup import daily_sums, identified
 from hazeline.plans.history import Change, dates_loaded, dates_transformed
-from hazeline.plans.transform import write_daily
+from hazeline.plans.transform import DailyMode, write_daily
 from hazeline.rules import DEFAULT_RULES, Rules
 from hazeline.schemas import LONG, READING_COLUMNS, READING_KEY, READINGS, schema
 from hazeline.session import cached
@@ -82,12 +82,13 @@ def reprocess(
 def reclassify_recent(store: Store, run_time: datetime, bounds: Sequence[float], lookback: timedelta = ONE_DAY) -> int:
     """Give the rows transformed within `lookback` their level under `bounds`, and return their number.
 
-    Only the dates that recent transforms have logged are read. The summaries keep their levels;
-    `reprocess` changes them too.
+    Only the dates that recent transforms have logged are read. The daily table keeps its levels;
+    `reprocess` changes those too.
     """
     analytics, recent = store.analytics, is_recent("transformed_at", run_time, lookback)
     dates = analytics.rows_by_partition(analytics.read(dates_transformed(store, run_time - lookback)).where(recent))
     analytics.replace_partitions(update_aqi(analytics.read(dates), run_time, bounds, lookback))
+    write_daily(store, dates, run_time, DailyMode.SKIP)
     Change(run_time, dates).finish(store, dates)
     return sum(dates.values())
 

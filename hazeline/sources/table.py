@@ -127,6 +127,18 @@ class Table:
             journal.write_text(_PENDING, "")
             return self._apply(journal, rows.schema, tallies)
 
+    def merge_small_files(self, max_files: int = 8, small_bytes: int = 2**23) -> Written:
+        """Rewrite, with the same rows, the partitions that have more than `max_files` files below `small_bytes`."""
+        self._finish_pending()
+        crowded = []
+        if self.is_written():
+            with quick_listing(self.spark, self.path):
+                files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+            value = F.regexp_extract("path", "=([^=/]*)/[^/]*$", 1)
+            counts = files.where(F.col("length") < small_bytes).groupBy(value).count()
+            crowded = [name for name, _ in counts.where(F.col("count") > max_files).collect()]
+        return self.replace_partitions(self.read(crowded)) if crowded else Written(0, (), {})
+
     def _pending_journals(self) -> list[Folder]:
         folder = Folder(self.spark, self.path)
         marks = folder.find(f"{_JOURNAL}*/{_PENDING}") if self.partition else []

@@ -32,6 +32,7 @@ def test_from_sample_files_to_the_dashboard(spark, run, tmp_path):
     assert json.loads(run("verify", *store, "--strict"))["raw_records"] == 100
 
     assert "true" not in run("reconcile", *store)
+    assert json.loads(run("merge", *store)) == {"raw": 0, "analytics": 0}
     assert json.loads(run("summarize", *store)) == {"sums": 10}
     shown = run("dashboard", *store, "--end", "2024-01-05", "--category", "Moderate", "--export", tmp_path / "out")
     assert "|100|2.0|2.0|17.1|" in shown.replace(" ", "")

@@ -68,3 +68,21 @@ def test_a_store_is_sealed_load_by_load_until_raw_is_overwritten(spark, store):
     store.raw.replace_partitions(raw_frame(spark, [reading(0), reading(1, pm25=2.0)]))
     with pytest.raises(IntegrityError, match="2024-01-02 02:00"):
         seals.check_and_seal(store)
+
+
+def test_small_files_are_merged_without_breaking_a_seal(spark, store):
+    assert store.raw.merge_small_files().rows == 0
+    for night in range(3):
+        store.raw.append(raw_frame(spark, [reading(night), reading(None), reading(24 + 24 * night)], 10 * night))
+    seals.check_and_seal(store)
+    untouched = files_of(store.raw, "*=2024-01-02")
+    assert store.raw.merge_small_files(max_files=2).partitions == {"2024-01-01", None}
+    assert len(files_of(store.raw)) == 5 and files_of(store.raw, "*=2024-01-02") == untouched
+    assert seals.check_and_seal(store) == 0
+
+
+def test_reclassifying_renews_the_sums_that_serve_the_dashboard(spark, store):
+    maintenance.rebuild(store, at(26), raw=raw_frame(spark, [reading(0, pm25=10.0)]))
+    maintenance.build_sums(store)
+    maintenance.reclassify_recent(store, at(27), STRICT_PM25_BOUNDS)
+    assert rows_of(store.sums.read().select("pollution_category", "readings")) == [("Moderate", 1)]
