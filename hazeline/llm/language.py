@@ -3,6 +3,9 @@
 A text is reduced to its lower-cased letters, with one space for whatever lies between its words. Training
 counts its n-grams per language over all labelled documents; prediction multiplies the sparse n-gram
 matrix of a batch by the broadcast matrix of log probabilities. Both read every text whole.
+
+The languages also compete with noise, in which all n-grams are equally likely. So a text in a script that
+the model has never seen, or a run of random letters, gets a low score whichever language is nearest.
 """
 
 import unicodedata
@@ -75,10 +78,12 @@ class LanguageModel:
             for features in self.ngrams.of(characters, offsets):
                 for total, weights in zip(evidence, self.log_probabilities, strict=True):
                     total += np.add.reduceat(weights.take(features), offsets[:-1], dtype=np.float64)
-            # Every character was counted once for each length of n-gram.
-            scores = self.log_priors[:, None] + evidence[:, has_letter] / self.ngrams.longest
-            best[has_letter] = scores.argmax(axis=0)
-            probability[has_letter] = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
+            counts = np.maximum(np.diff(offsets)[:, None] - np.arange(self.ngrams.longest), 0).sum(axis=1)
+            evidence = np.vstack([evidence, -counts * np.log(self.ngrams.buckets)])[:, has_letter]
+            # Every character was counted once for each length of n-gram. Noise is as rare as the rarest language.
+            scores = np.append(self.log_priors, self.log_priors.min())[:, None] + evidence / self.ngrams.longest
+            best[has_letter] = scores[:-1].argmax(axis=0)
+            probability[has_letter] = np.exp(scores[:-1].max(axis=0) - np.logaddexp.reduce(scores, axis=0))
         names = pa.array(np.array([*self.languages, UNDETERMINED], object)[best], pa.string())
         return pa.StructArray.from_arrays([names, probability], ["lang_pred", "score"])
 
@@ -104,8 +109,9 @@ def train_language_model(
     learned = np.flatnonzero(counts[:, -1])
     documents, smoothed = counts[learned, -1], counts[learned, :-1] + smoothing
     log_probabilities = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-    # An n-gram that no language has is no evidence; smoothing alone would favour the rarest language.
-    log_probabilities[:, counts[:, :-1].sum(axis=0) == 0] = 0
+    # An n-gram that no language has speaks for none of them; smoothing alone would favour the rarest.
+    unseen = counts[:, :-1].sum(axis=0) == 0
+    log_probabilities[:, unseen] = log_probabilities.min(initial=0)
     return LanguageModel(
         [labels[index] for index in learned],
         np.log(documents / documents.sum()),

@@ -1,7 +1,9 @@
 """Languages are learned from labels and recognised in texts that the model hasn't seen."""
 
 import math
+import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -35,12 +37,15 @@ def plain_posteriors(text):
 
     priors = Counter(lang for lang, _ in LESSONS)
     counts = {lang: Counter(g for own, lesson in LESSONS if own == lang for g in ngrams(lesson)) for lang in priors}
-    known = [gram for gram in ngrams(text) if any(gram in seen for seen in counts.values())]
-    weights = {
-        lang: priors[lang] * math.exp(sum(math.log((seen[g] + 0.1) / (seen.total() + 0.1 * 2**22)) for g in known) / 4)
-        for lang, seen in counts.items()
-    }
-    return {lang: weight / sum(weights.values()) for lang, weight in weights.items()}
+    totals = {lang: seen.total() + 0.1 * 2**22 for lang, seen in counts.items()}
+
+    def probability(gram, lang):
+        known = any(gram in seen for seen in counts.values())
+        return (counts[lang][gram] + 0.1) / (totals[lang] if known else max(totals.values()))
+
+    weights = {lang: priors[lang] * math.prod(probability(g, lang) ** 0.25 for g in ngrams(text)) for lang in priors}
+    noise = min(priors.values()) * 2 ** (-22 * len(ngrams(text)) / 4)
+    return {lang: weight / (sum(weights.values()) + noise) for lang, weight in weights.items()}
 
 
 def test_scores_are_the_posteriors_of_plain_naive_bayes(spark, model):
@@ -90,3 +95,12 @@ def test_held_out_documents_are_recognised(spark, medium_data):
     held_out = labelled.where(F.col("held_out") & F.col("text").rlike(r"\p{L}")).collect()
     assert len(held_out) > 100
     assert sum(row.lang_pred == row.lang for row in held_out) >= 0.97 * len(held_out)
+
+
+def test_unknown_scripts_and_random_letters_are_rejected_and_prose_is_kept(spark, medium_data):
+    docs = read_corpus_table(spark, medium_data, "documents")
+    learned = train_language_model(docs)
+    noise = "".join(random.Random(1).choices(string.ascii_lowercase + " ", k=400))
+    foreign = documents(spark, enumerate([LESSONS[3][1], "日本語のテキストです。", noise]))
+    assert keep_identified(foreign, learned).collect() == []
+    assert keep_identified(docs, learned).count() == docs.where(F.col("text").rlike(r"\p{L}")).count()
