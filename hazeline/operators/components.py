@@ -11,8 +11,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each step a node takes the name of the first of its neighbourhood in a shuffled order, and nodes
     with the same name merge. The graph shrinks by a constant factor, so even a long chain takes only
-    logarithmically many steps. It is meant for graphs of small degree, such as cells on a map: no
-    join key then collects a large component.
+    logarithmically many steps. Both sides of each join come from a shuffle, so adaptive execution
+    splits the rows of a node with very many links.
     """
     links = _links(edges.select("a", "b").union(edges.select("b", "a")))
     steps = []
