@@ -1,7 +1,8 @@
 """The tables of a corpus, and the conventions that all operators share.
 
 A table of documents has an integer `doc_id` and a `text`. An operator that adds columns keeps all others
-and replaces those that have the same names as its own.
+and replaces those that have the same names as its own. Spark doesn't check that a string is UTF-8, and
+crawled text sometimes isn't; every operator reads such bytes as the replacement character U+FFFD.
 """
 
 import string
@@ -21,9 +22,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def valid_text(text: str) -> Column:
+    """The text column of that name, with U+FFFD in place of bytes that aren't UTF-8."""
+    return F.make_valid_utf8(F.col(text).cast("string"))
+
+
 def or_empty(text: str) -> Column:
-    """The text column of that name, with null as the empty text."""
-    return F.coalesce(F.col(text).cast("string"), F.lit(""))
+    """The `valid_text` of that name, with null as the empty text."""
+    return F.coalesce(valid_text(text), F.lit(""))
 
 
 def lower_ascii(text: Column) -> Column:

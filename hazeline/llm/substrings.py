@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.arrays import let
 from hazeline.llm import batches
-from hazeline.llm.corpus import document_key, free_name, or_empty, with_fields
+from hazeline.llm.corpus import document_key, free_name, or_empty, valid_text, with_fields
 from hazeline.llm.repeats import BUCKET_SIZE, Occurrences, repeated_hashes
 from hazeline.session import default_settings, staged
 
@@ -69,7 +69,7 @@ def _with_cut(docs: DataFrame, name: str, window: int, bucket_size: int) -> Data
     # Catalyst would run a deterministic function once for a filter on its result, and again for the result.
     cut = F.arrow_udf(_cut_batch, f"text string, n_words long, n_removed long, removed_spans {_SPANS}")
     spans = F.coalesce(name, F.array().cast(_SPANS))
-    return marked.withColumn(name, cut.asNondeterministic()(F.col("text").cast("string"), spans))
+    return marked.withColumn(name, cut.asNondeterministic()(valid_text("text"), spans))
 
 
 def _repeated_spans(docs: DataFrame, key: Column, window: int, bucket_size: int) -> DataFrame:
