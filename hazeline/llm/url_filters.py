@@ -25,6 +25,7 @@ ALLOW, BLOCK = "allow", "block"
 MAX_RULE_CHARACTERS = 2**26
 
 _TOKEN = "[a-z0-9]+"
+_SEPARATOR = r"(?:\A|[^a-z0-9]|\Z)"
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _NO_TOKEN = ""
 _MAX_COMPILED = 2**14
@@ -65,10 +66,12 @@ class UrlRule:
     def pattern(cls, verdict: str, text: str) -> "UrlRule":
         """A rule for text anywhere in the address, in either case of A to Z.
 
-        `*` stands for any characters, and `^` for one that isn't in a token, or for either end.
+        `*` stands for any characters, and `^` for one that isn't in a token, or for either end. Each piece
+        between two stars takes its earliest place and is never tried elsewhere, which loses no match and
+        keeps the time linear in the length of the address.
         """
-        wildcards = {"*": ".*", "^": r"(?:[^a-z0-9]|\A|\Z)"}
-        regex = "(?ais)" + "".join(wildcards.get(character) or re.escape(character) for character in text.strip("*"))
+        pieces = (_SEPARATOR.join(map(re.escape, piece.split("^"))) for piece in text.split("*") if piece)
+        regex = r"(?ais)\A" + "".join(f"(?>.*?{piece})" for piece in pieces)
         return cls(text, verdict, regex, _whole_tokens(f"*{text}*"), False)
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,22 @@ def test_every_rule_that_fits_is_a_candidate():
         assert fitting <= set(candidate_rules(index, address))
 
 
+def test_a_pattern_fits_where_a_search_with_backtracking_does():
+    chance, wildcards = random.Random(7), {"*": ".*", "^": r"(?:[^a-z0-9]|\A|\Z)"}
+    addresses = ["".join(chance.choices("abB/", k=chance.randrange(8))) for _ in range(300)]
+    for text in ("".join(chance.choices("ab/^*", k=chance.randrange(7))) for _ in range(1000)):
+        plain = re.compile("(?i)" + "".join(wildcards.get(character, character) for character in text))
+        own = re.compile(UrlRule.pattern(BLOCK, text).regex)
+        assert list(filter(own.search, addresses)) == list(filter(plain.search, addresses)), text
+
+
+def test_many_stars_stay_fast_on_a_long_address():
+    rule, started = UrlRule.pattern(BLOCK, "/*/*/*/track.gif"), time.process_time()
+    assert not re.search(rule.regex, LONG_PATH)
+    assert re.search(rule.regex, f"{LONG_PATH}track.gif")
+    assert time.process_time() - started < 5
+
+
 def test_a_url_fetches_only_the_rules_of_its_rare_tokens():
     rules = [UrlRule.site(BLOCK, f"www.s{n}.example.com", "/en/") for n in range(5000)]
     index = index_by_rarest_token(rules, dict.fromkeys(["www", "example", "com", "en"], 1000))
