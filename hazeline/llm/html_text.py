@@ -5,11 +5,14 @@ surge where the article begins and dive to zero where it ends, and the lines in
 
 The original method relies on the blank lines that stripped markup leaves in the source. Minified pages
 have none, so here they come from the structure: a container of several lines is set off by blank lines.
-Links count as no text, and elements that declare themselves as furniture are stripped with their content.
+Links count as no text, and elements that declare themselves as furniture are stripped with their content,
+as is a last section whose heading announces reader comments. If that leaves no article, and a piece of
+furniture holds a headline and most of the text, it is taken for a misnamed wrapper and read after all.
 """
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 from enum import IntEnum
 
@@ -28,8 +31,9 @@ _CONTAINERS = set("article body center div main section td".split())
 _FURNITURE = set("aside dialog footer form menu nav".split())
 _CONTROLS = set("audio button canvas object select svg video".split())
 _SELF_ENDING = set("dd dt li option p td th tr".split())
-_BLOCKS = _CONTAINERS | _FURNITURE | _SELF_ENDING
-_BLOCKS |= set("address blockquote br caption details dl fieldset figcaption figure h1 h2 h3 h4 h5 h6".split())
+_HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
+_BLOCKS = _CONTAINERS | _FURNITURE | _SELF_ENDING | set(_HEADING_LEVELS)
+_BLOCKS |= set("address blockquote br caption details dl fieldset figcaption figure".split())
 _BLOCKS |= set("header hgroup hr ol pre summary table ul".split())
 
 # Words in a class, id or role that mark an element as furniture.
@@ -48,10 +52,19 @@ _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+
 # A class such as has-sidebar or tag-social describes the page, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 
+# Headings of reader comments in English, German, French and Spanish, with or without their number.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ )?(?:(?:reader )?comments?|kommentare?|commentaires?|comentarios?)(?: \(\d+\))?:?"
+    r"|\d+ (?:reply|replies|responses?)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+
 # Outside a marked article, a line with less text than this outside its links is a menu.
 _MIN_UNLINKED_SHARE = 0.3
 # A headline with less than this of a page's text around it is taken for the name of the site.
 _MIN_ARTICLE_SHARE = 0.15
+# Furniture with a headline and fewer characters than this holds a site's name and motto, not an article.
+_MIN_WRAPPED_LENGTH = 250
 
 # End tags are matched with at most this many open elements, which keeps the time linear in any page.
 _MAX_SEARCH_DEPTH = 256
@@ -70,7 +83,10 @@ class LineBlocks:
 
     def main_text(self, page: str) -> str:
         """The lines from the rise of the first surge to the dive after the last."""
-        lines = _Stripper(self.window, self.surge).strip(page)
+        stripped = _Stripper(page)
+        if (headline := stripped.buried_headline()) is not None:
+            stripped = _Stripper(page, headline)
+        lines = _Outline(stripped.lines, stripped.containers).article_lines(self.window, self.surge)
         weights = np.array([line.weight for line in lines], np.int64)
         if not weights.any():
             return ""
@@ -114,35 +130,103 @@ class _Line:
     text: str = ""
     weight: int = 0
     rank: _Rank = _Rank.NONE
-    is_headline: bool = False
+    heading: int = 0
     set_off: bool = False
 
+    @property
+    def is_headline(self) -> bool:
+        return self.heading == 1
+
 
 @dataclass
 class _Element:
-    """An open element, with what it inherits."""
+    """An open element, with what it inherits, such as where in the page its innermost furniture starts."""
 
     name: str = ""
     first_line: int = 0
     rank: _Rank = _Rank.NONE
     hidden: bool = False
     in_link: bool = False
-    in_headline: bool = False
+    heading: int = 0
+    furniture_place: int = -1
     is_furniture: bool = False
 
 
+class _Outline:
+    """Narrows the lines of a page down by its marks and headings. `containers` are ranges of lines."""
+
+    def __init__(self, lines: list[_Line], containers: list[range]) -> None:
+        self._rank = max((line.rank for line in lines if line.weight), default=_Rank.NONE)
+        self._lines = [line if line.rank == self._rank else _Line(set_off=line.set_off) for line in lines]
+        self._containers, self._page = containers, range(len(lines))
+        self._blank_comments()
+        self._promote_lone_heading()
+
+    def article_lines(self, gap: int, min_article: int) -> list[_Line]:
+        """The lines that may belong to the article, with `gap` blank ones wherever a container starts or ends."""
+        scope, spaced = self._around_headline(min_article), []
+        for line in self._lines[scope.start : scope.stop]:
+            spaced += [_Line()] * (gap if line.set_off else 0)
+            spaced += [line] if line.rank == self._rank else []
+        return spaced
+
+    def _blank_comments(self) -> None:
+        """Blank from a heading of comments to the end of its container, unless another heading as high follows."""
+        start, highest = None, len(_HEADING_LEVELS) + 1
+        for number, line in zip(reversed(self._page), reversed(self._lines), strict=True):
+            if 0 < line.heading < highest:
+                if not line.is_headline and _COMMENTS_HEADING.fullmatch(line.text):
+                    start = number
+                else:
+                    highest = line.heading
+        if start is not None:
+            stop = min((lines for lines in self._containers if start in lines), key=len, default=self._page).stop
+            self._lines[start:stop] = [_Line(rank=self._rank, set_off=True)] * (stop - start)
+
+    def _promote_lone_heading(self) -> None:
+        """On a page without a headline, the only second-level heading is one if nearly all text follows it."""
+        high = [number for number, line in enumerate(self._lines) if line.heading in (1, 2)]
+        text = offsets_of([line.weight for line in self._lines])
+        if len(high) == 1 and text[high[0]] < text[-1] * _MIN_ARTICLE_SHARE:
+            self._lines[high[0]].heading = 1
+
+    def _around_headline(self, min_article: int) -> range:
+        """The smallest container with a headline and a good part of the text, or else the whole page.
+
+        Of marked articles that have a headline it is the longest, however much text the others hold.
+        """
+        headlines = offsets_of([line.is_headline for line in self._lines])
+        text = offsets_of([0 if line.is_headline else line.weight for line in self._lines])
+        unmarked = offsets_of([line.rank < _Rank.ARTICLE for line in self._lines])
+
+        def within(sums: np.ndarray, lines: range) -> int:
+            return sums[lines.stop] - sums[lines.start]
+
+        titled = [lines for lines in self._containers if within(headlines, lines) and within(text, lines)]
+        if self._rank == _Rank.ARTICLE:
+            articles = (lines for lines in titled if not within(unmarked, lines))
+            return max(articles, key=lambda lines: within(text, lines), default=self._page)
+        enough = max(min_article, text[-1] * _MIN_ARTICLE_SHARE)
+        return min((lines for lines in titled if within(text, lines) >= enough), key=len, default=self._page)
+
+
 class _Stripper:
-    """Turns a page into lines. Lines that can't belong to the article stay, but blank."""
+    """Turns a page into `lines`, among which menus stay but blank, and the ranges that its `containers` span.
+
+    `headline` is the place in the page of a headline that is to be read although it lies in furniture.
+    """
 
-    def __init__(self, gap: int, min_article: int) -> None:
-        self._gap, self._min_article = gap, min_article
+    def __init__(self, page: str, headline: int | None = None) -> None:
+        self.lines: list[_Line] = []
+        self.containers: list[range] = []
+        self._headline = headline
         self._open = [_Element()]
-        self._lines: list[_Line] = []
-        self._containers: list[range] = []
         self._pieces: list[str] = []
         self._link_length = 0
+        # By the place of a piece of furniture: that of its first headline, and the length of its own text.
+        self._buried_headlines: dict[int, int] = {}
+        self._buried_text: Counter[int] = Counter()
 
-    def strip(self, page: str) -> list[_Line]:
         position = 0
         for tag in _MARKUP.finditer(page):
             self._add_text(page[position : tag.start()])
@@ -150,47 +234,36 @@ class _Stripper:
             if tag["closing"]:
                 self._end(tag["name"].lower())
             elif tag["name"]:
-                self._start(tag["name"].lower(), tag["attributes"])
+                self._start(tag["name"].lower(), tag["attributes"], tag.start())
         self._add_text(page[position:])
         self._end_line()
 
-        rank = max((line.rank for line in self._lines if line.weight), default=_Rank.NONE)
-        scope = range(len(self._lines)) if rank == _Rank.ARTICLE else self._around_headline(rank)
-        spaced = []
-        for line in self._lines[scope.start : scope.stop]:
-            spaced += [_Line()] * (self._gap if line.set_off else 0)
-            spaced += [line] if line.rank == rank else []
-        return spaced
-
-    def _around_headline(self, rank: _Rank) -> range:
-        """The smallest container with a headline and a good part of the text, or else the whole page."""
-        counted = [line if line.rank == rank else _Line() for line in self._lines]
-        headlines = offsets_of([line.is_headline for line in counted])
-        text = offsets_of([0 if line.is_headline else line.weight for line in counted])
-        enough = max(self._min_article, text[-1] * _MIN_ARTICLE_SHARE)
-        fitting = (
-            lines
-            for lines in self._containers
-            if headlines[lines.stop] > headlines[lines.start] and text[lines.stop] - text[lines.start] >= enough
-        )
-        return min(fitting, key=len, default=range(len(counted)))
+    def buried_headline(self) -> int | None:
+        """If no article showed, the place of a headline whose furniture has more text than all lines together."""
+        if any(line.weight and (line.is_headline or line.rank) for line in self.lines):
+            return None
+        wrapper = max(self._buried_headlines, key=lambda place: self._buried_text[place], default=None)
+        enough = max(_MIN_WRAPPED_LENGTH, sum(line.weight for line in self.lines))
+        return self._buried_headlines[wrapper] if self._buried_text[wrapper] > enough else None
 
     def _add_text(self, source: str) -> None:
         element = self._open[-1]
         if source and not element.hidden:
             self._pieces.append(html.unescape(source))
-            if element.in_link and not element.in_headline:
+            if element.in_link and element.heading != 1:
                 self._link_length += len(self._pieces[-1].strip())
+        elif source and not element.in_link:
+            self._buried_text[element.furniture_place] += len(source.strip())
 
     def _end_line(self) -> None:
         element, text = self._open[-1], " ".join("".join(self._pieces).split())
         weight = len(text) if element.rank == _Rank.ARTICLE else len(text) - self._link_length
         if text:
             is_menu = weight < len(text) * _MIN_UNLINKED_SHARE
-            self._lines.append(_Line(*(("", 0) if is_menu else (text, weight)), element.rank, element.in_headline))
+            self.lines.append(_Line(*(("", 0) if is_menu else (text, weight)), element.rank, element.heading))
         self._pieces, self._link_length = [], 0
 
-    def _start(self, name: str, attributes: str) -> None:
+    def _start(self, name: str, attributes: str, place: int) -> None:
         if name in _BLOCKS:
             self._end_line()
             if name != "br" and self._open[-1].name in _SELF_ENDING & {name, "p"}:
@@ -199,16 +272,27 @@ class _Stripper:
             return
         parent = self._open[-1]
         if parent.hidden and name in ("main", "article", "h1"):
-            self._reveal_wrappers(name)
+            self._reveal_wrappers(surely=name == "main" or place == self._headline)
+        if parent.hidden and name == "h1":
+            self._buried_headlines.setdefault(parent.furniture_place, place)
         rank = max(parent.rank, {"main": _Rank.MAIN, "article": _Rank.ARTICLE}.get(name, _Rank.NONE))
         furniture = _is_furniture(name, attributes, rank)
-        inherited = parent.hidden or furniture, parent.in_link or name == "a", parent.in_headline or name == "h1"
-        self._open.append(_Element(name, len(self._lines), rank, *inherited, furniture))
+        element = _Element(
+            name,
+            len(self.lines),
+            rank,
+            hidden=parent.hidden or furniture,
+            in_link=parent.in_link or name == "a",
+            heading=_HEADING_LEVELS.get(name, parent.heading),
+            furniture_place=place if furniture else parent.furniture_place,
+            is_furniture=furniture,
+        )
+        self._open.append(element)
 
-    def _reveal_wrappers(self, content: str) -> None:
-        """Whatever holds the `main` element wraps the whole page, and so does a form around an article or headline."""
+    def _reveal_wrappers(self, surely: bool) -> None:
+        """Take the open elements for wrappers of the whole page: `surely`, or if their only furniture is forms."""
         wrappers = self._open[-_MAX_SEARCH_DEPTH:]
-        if content == "main" or all(element.name == "form" for element in wrappers if element.is_furniture):
+        if surely or all(element.name == "form" for element in wrappers if element.is_furniture):
             for element in wrappers:
                 element.hidden = element.is_furniture = False
 
@@ -219,13 +303,13 @@ class _Stripper:
             element, parent = self._open[depth], self._open[depth - 1]
             if element.name == name:
                 del self._open[depth:]
-                lines = range(element.first_line, len(self._lines))
+                lines = range(element.first_line, len(self.lines))
                 # An article isn't divided further.
                 divides = name in _CONTAINERS and len(lines) > 1 and element.rank < _Rank.ARTICLE
                 if divides or lines and element.rank > parent.rank:
-                    self._containers.append(lines)
-                    self._lines[lines.start].set_off = True
-                    self._lines.append(_Line(set_off=True))
+                    self.containers.append(lines)
+                    self.lines[lines.start].set_off = True
+                    self.lines.append(_Line(set_off=True))
                 return
 
 

@@ -34,6 +34,14 @@ LAYOUTS = {
     "page in a form": f"<form><div>Site</div><div>{STORY}</div><button>Send</button></form>",
     "misnamed wrapper": f"<div class='sidebar-left'><main>{STORY}</main><aside>{CHAT}</aside></div>",
     "teasers": f"<article>{STORY}</article><article><h2>Next</h2><p>A teaser of a few words.</p></article>",
+    "wrapper named as furniture": f"""<div>Site</div><div class='layout sidebar-left'><div class='widget Blog'>{STORY}
+        <div class=comments><p>{CHAT}</p></div></div><div class=widget><p>{CHAT}</p></div></div>""",
+    "article named as furniture": f"<article class='post comments-open'>{STORY}</article><p>Imprint</p>",
+    "unclosed menu": f"<nav><ul>{LINKS}</ul><div>{STORY}</div><footer>Imprint</footer>",
+    "comments as articles": f"<article>{STORY}</article>" + f"<article><p>{CHAT}</p></article>" * 9,
+    "comments in the article": f"<article>{STORY}<h2>2 Comments</h2><h4>Guest</h4><p>{CHAT}</p><p>Nice!</p></article>",
+    "comments beside the text": f"<div>{STORY}<div><h3>Kommentare (1)</h3><p>{CHAT}</p></div></div>",
+    "many comments": f"<div>{STORY}</div><h3>Comments</h3>" + f"<div><p>Guest</p><p>{CHAT}</p></div>" * 9,
 }
 
 
@@ -44,6 +52,23 @@ def test_the_article_and_nothing_else_is_kept(layout):
     assert LineBlocks().main_text(page) == f"Title\n{FIRST}\nShort.\n{SECOND}"
 
 
+def test_a_lone_second_level_heading_is_the_headline():
+    page = f"<div>Site</div><div><h2>Title</h2><p>{FIRST}</p></div><div><p>Nice!</p><p>{CHAT}</p></div>"
+    assert LineBlocks().main_text(page) == f"Title\n{FIRST}"
+
+
+def test_sections_are_kept_even_if_one_is_about_comments():
+    sections = f"<section><h2>Comments</h2><p>{FIRST}</p></section><section><h2>Strings</h2><p>{SECOND}</p></section>"
+    assert LineBlocks().main_text(sections) == f"Comments\n{FIRST}\nStrings\n{SECOND}"
+    assert LineBlocks().main_text(f"<p>{FIRST}</p><div><h2>More</h2>{SECOND}</div>") == f"{FIRST}\nMore\n{SECOND}"
+
+
+def test_furniture_with_a_headline_of_its_own_stays_out():
+    about = f"<aside><h1>About</h1><p>{CHAT}</p></aside>"
+    assert LineBlocks().main_text(f"{about}<div><h1>Title</h1><p>Short.</p></div>") == "Title\nShort."
+    assert LineBlocks().main_text(f"<header><h1>Site</h1>Motto</header><div id=comments>{CHAT}</div>") == ""
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -59,7 +84,9 @@ def test_references_inline_tags_and_broken_markup(page, text):
     assert LineBlocks().main_text(page) == text
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<b>x</i>", '<a b="', "<!--", "<", "<p a=' "])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "<b>x</i>", '<a b="', "<!--", "<", "<p a=' ", "<nav><h1>x", "<h2>Comments</h2>"]
+)
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
     LineBlocks().main_text(piece * 50_000)
