@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hazeline.plans.nightly import RunOptions, run_nightly
 from hazeline.sources.store import Store
-from hazeline.sources.table import Table, Written
+from hazeline.sources.table import PartitionValues, Table, Written
 
 # The first start gives up at once, so that it takes a restart to go on.
 _FIRST_START = RunOptions(retries=0)
@@ -21,7 +21,7 @@ class _Outage(OSError):
 
 
 class _UnwritableTable(Table):
-    def replace_partitions(self, df: DataFrame, **tallies: Column) -> Written:
+    def replace_partitions(self, df: DataFrame, within: PartitionValues | None = None, **tallies: Column) -> Written:
         raise _Outage(f"{self.path} is closed for a restart drill.")
 
 

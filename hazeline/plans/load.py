@@ -127,7 +127,7 @@ def load_raw(
         load, resumed = _register(store, run_id, run_time, contents)
         accepted, rejected = split_rejects(parsed)
         if contents.rejected:
-            store.quarantine.replace_partitions(rejected.withColumn("run_id", F.lit(run_id)))
+            store.quarantine.replace_partitions(rejected.withColumn("run_id", F.lit(run_id)), [run_id])
         inserted = _insert(store, accepted, load, resumed, options.nulls_equal)
     return LoadReport(contents.records, inserted, contents.records - inserted - contents.rejected, contents.rejected)
 

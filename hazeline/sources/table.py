@@ -10,6 +10,7 @@ import secrets
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -114,12 +115,16 @@ class Table:
         row = literal_rows(self.spark, [[values[name] for name in self.schema.names]], self.schema)
         isolated_writer(row).parquet(self.path)
 
-    def replace_partitions(self, df: DataFrame, **tallies: Column) -> Written:
-        """Replace exactly the partitions for which `df` has rows, counting those that meet `tallies`."""
+    def replace_partitions(self, df: DataFrame, within: PartitionValues | None = None, **tallies: Column) -> Written:
+        """Replace exactly the partitions for which `df` has rows, counting those that meet `tallies`.
+
+        A caller may promise that all rows lie `within` some partitions. If none of those exists yet, no row
+        can be lost, and `df` is written once, without a journal.
+        """
         if self.partition is None:
             raise ValueError(f"{self.path} has no partitions to replace.")
         rows = self._typed(df, tallies)
-        if not self.is_written():
+        if not self.is_written(within):
             return self._write(rows, "append", tallies)
         self._finish_pending()
         with Folder(self.spark, self.path).passing_child(_JOURNAL + uuid.uuid4().hex, keep_with=_PENDING) as journal:
@@ -136,7 +141,7 @@ class Table:
                 files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
             value = F.regexp_extract("path", "=([^=/]*)/[^/]*$", 1)
             counts = files.where(F.col("length") < small_bytes).groupBy(value).count()
-            crowded = [name for name, _ in counts.where(F.col("count") > max_files).collect()]
+            crowded = [unquote(name) for name, _ in counts.where(F.col("count") > max_files).collect()]
         return self.replace_partitions(self.read(crowded)) if crowded else Written(0, (), {})
 
     def _pending_journals(self) -> list[Folder]:
@@ -175,7 +180,8 @@ class Table:
         if partitions is None:
             return [] if folder.is_empty() else [self.path]
         wanted = {f"{self.partition.name}={value or _NULL_PARTITION}" for value in partitions}
-        return [f"{self.path}/{name}" for name in sorted(wanted.intersection(folder.names()))]
+        # Spark writes characters such as the colon with percent signs in a folder's name.
+        return [f"{self.path}/{name}" for name in sorted(folder.names()) if unquote(name) in wanted]
 
     def _typed(self, df: DataFrame, tallies: Mapping[str, Column]) -> DataFrame:
         """The table's columns, and a mark for each tallied condition."""

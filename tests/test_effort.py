@@ -3,15 +3,18 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from hazeline.plans import maintenance
 from hazeline.plans.load import load_raw
 from hazeline.plans.nightly import RunOptions, run_nightly
 from hazeline.plans.transform import transform_recent
 from hazeline.rules import STRICT_PM25_BOUNDS
+from hazeline.schemas import LONG, TEXT, schema
 from hazeline.sources.csv_folder import open_folder
 from hazeline.sources.store import Store
-from tests.support import at, effort_of, raw_frame, reading, write_csv
+from hazeline.sources.table import Partition, Table
+from tests.support import assert_same_rows, at, effort_of, raw_frame, reading, rows_of, write_csv
 
 UNCHECKED = RunOptions(verify=False, retry_delay=timedelta(0))
 
@@ -56,7 +59,21 @@ def test_untouched_history_is_not_read(efforts, job):
 
 
 def test_a_night_takes_few_jobs(efforts):
-    assert efforts[0]["nightly"].jobs <= 42
+    assert efforts[0]["nightly"].jobs <= 40
+
+
+@pytest.mark.parametrize("run", ["plain", "2024-01-02T02:00:00 100%41/é"])
+def test_only_a_partition_that_exists_is_written_twice(spark, tmp_path, run):
+    table = Table(spark, str(tmp_path / "runs"), schema(id=LONG, run=TEXT), Partition("run", TEXT))
+
+    def records_read(name: str, first: int) -> int:
+        with effort_of(spark) as effort:
+            table.replace_partitions(spark.range(first, first + 10).withColumn("run", F.lit(name)), [name])
+        return effort.records
+
+    assert [records_read("other", 0), records_read(run, 100), records_read(run, 10)] == [10, 10, 20]
+    assert_same_rows(rows_of(table.read()), [(number, "other" if number < 10 else run) for number in range(20)])
+    assert table.read([run]).count() == 10
 
 
 def test_an_outside_raw_table_is_scanned_once_a_night(spark, store, tmp_path):
