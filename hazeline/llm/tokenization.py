@@ -6,16 +6,18 @@ reads. Spark then moves a document's ids in one piece instead of one by one.
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from hazeline.llm import batches
 from hazeline.llm.corpus import or_empty
@@ -25,7 +27,13 @@ TOKEN = np.dtype("<u4")
 # A worker remembers the ids of the words that it met first, up to this many bytes of words and ids.
 _MEMO_BYTES = 2**24
 # The library needs some hundred bytes per token, so it gets this much text at a time.
-_CALL_BYTES = 2**14
+_CALL_BYTES = 2**10
+
+# A plain word is a space or line feed, and then only Latin or Cyrillic letters.
+_PLAIN_WORD = r"\A[ \n][A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}\x{400}-\x{47F}]+\z"
+# A token that could reach from one plain word into the next, or from a line feed into a word. Byte-level
+# vocabularies write the space as Ġ and the line feed as Ċ; Â is a byte that no plain word has.
+_SPANNING_TOKEN = re.compile("(?!.*Â).*(?:[^ĠĊ][ĠĊ]|Ċ[^ĠĊ])")
 
 
 def vocabulary_path(name: str) -> str:
@@ -73,57 +81,84 @@ class _Encoder:
     """Gives the library's ids for whole texts, but asks it about each distinct word only once where it can.
 
     That is exact for byte-level BPE with the usual split pattern, since no token reaches from a word into
-    the white space after it. Other tokenizers get the texts as they are.
+    the white space or punctuation after it. Other tokenizers get the texts as they are.
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._token_bytes = _token_bytes(json.loads(definition))
+        self._token_bytes = _token_bytes(settings)
+        self._plain_tokenizer = None if self._token_bytes is None else _for_plain_words(self._tokenizer, settings)
         self._words = self._word_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._token_bytes is None:
-            ids = [self._ask(text) for text in texts.to_pylist()]
+            ids = [_ask(self._tokenizer, text) for text in texts.to_pylist()]
             return np.concatenate(ids), batches.offsets_of([len(of_text) for of_text in ids])
         data, offsets = batches.bytes_of(texts)
         cuts = _word_ends(data, offsets)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, batches.binaries_of(data, cuts)]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, *self._encode_words(coded.dictionary[known:])])
-        if coded.dictionary.nbytes + word_ids.nbytes <= _MEMO_BYTES:
-            self._words, self._word_ids = coded.dictionary, word_ids
-        ids, word_offsets = batches.bytes_of(word_ids.take(coded.indices[known:]))
+        coded = batches.binaries_of(data, cuts).dictionary_encode()
+        ids, word_offsets = batches.bytes_of(self._ids_of(coded.dictionary).take(coded.indices))
         return ids.view(TOKEN), word_offsets[np.searchsorted(cuts, offsets)] // TOKEN.itemsize
 
-    def _encode_words(self, words: pa.Array) -> Iterator[pa.Array]:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, from memory or else from the library."""
+        # A batch has fewer words than the memory, so the hash table is built on its side.
+        places = pc.index_in(self._words, words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        is_plain = np.array(pc.match_substring_regex(words.take(new).cast(pa.string()), _PLAIN_WORD), bool)
+        plain, other = words.take(new[is_plain]), words.take(new[~is_plain])
+        new_ids = [*self._encode_words(self._plain_tokenizer, plain), *self._encode_words(self._tokenizer, other)]
+        ids = pa.concat_arrays([self._word_ids.filter(places.is_valid()), *new_ids])
+        memory = [self._words, plain, other], [self._word_ids, *new_ids]
+        if sum(part.nbytes for parts in memory for part in parts) <= _MEMO_BYTES:
+            self._words, self._word_ids = map(pa.concat_arrays, memory)
+        return ids.take(np.argsort(np.concatenate([known, new[is_plain], new[~is_plain]])))
+
+    def _encode_words(self, tokenizer: Tokenizer, words: pa.Array) -> Iterator[pa.Array]:
         """Encode many words as one text, and tell their ids apart by the bytes that the tokens stand for."""
         if not len(words):
             return
         data, offsets = batches.bytes_of(words)
         joinable = np.isin(offsets, _word_ends(data, offsets[:0]), kind="table")
         calls = offsets[~joinable | (np.diff(offsets // _CALL_BYTES, prepend=-1) > 0)]
-        ids = np.concatenate([self._ask(text.tobytes().decode()) for text in np.split(data, calls[1:-1])])
+        ids = np.concatenate([_ask(tokenizer, text.tobytes().decode()) for text in np.split(data, calls[1:-1])])
         yield batches.binaries_of(ids, np.searchsorted(batches.offsets_of(self._token_bytes[ids]), offsets))
 
-    def _ask(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN)
+
+def _ask(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN)
 
 
 def _word_ends(data: np.ndarray, also: np.ndarray) -> np.ndarray:
-    """The positions in UTF-8 where a space or line feed follows what is surely not white space, and `also`.
+    """Positions in UTF-8 where the split pattern surely cuts, and `also`.
 
-    Sure are printable ASCII characters, and those of two bytes from U+00C0 on.
+    One is a space or line feed after a printable ASCII character, or one of two bytes from U+00C0 on.
+    The other is a full stop or comma after one of the letters a to z.
     """
     solid = (data > 0x20) & (data < 0x7F)
     solid[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    before, after = data[:-1], data[1:]
     ends = np.zeros(len(data) + 1, bool)
-    ends[1:-1] = solid[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    ends[1:-1] = solid[:-1] & ((after == ord(" ")) | (after == ord("\n")))
+    ends[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((after == ord(".")) | (after == ord(",")))
     ends[also] = True
     return np.flatnonzero(ends)
 
 
+def _for_plain_words(tokenizer: Tokenizer, definition: dict) -> Tokenizer:
+    """The same model without the split pattern, which takes half the time, if plain words keep their ids so."""
+    spanning = any(map(_SPANNING_TOKEN.match, definition["model"]["vocab"]))
+    among_letters = any(token["content"].isalpha() for token in definition["added_tokens"])
+    if spanning or among_letters or definition["model"].get("ignore_merges"):
+        return tokenizer
+    unsplit = Tokenizer(tokenizer.model)
+    unsplit.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    return unsplit
+
+
 def _token_bytes(definition: dict) -> np.ndarray | None:
     """The bytes of text that each id stands for, or None unless the tokenizer is plain byte-level BPE."""
     model, splitter, added = definition["model"], definition["pre_tokenizer"] or {}, definition["added_tokens"]
@@ -133,7 +168,7 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         and not splitter["add_prefix_space"]
         and not any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and not any(token[name] for token in added for name in ("lstrip", "rstrip", "single_word"))
-        and all(token["content"].split() == [token["content"]] for token in added)
+        and not any(re.search(r"[\s.,]", token["content"]) for token in added)
         and sum(len(token) == 1 for token in model["vocab"]) == 256
     )
     if not plain:

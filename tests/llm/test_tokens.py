@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import zstandard
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from hazeline.llm import queries
 from hazeline.llm.packing import pack_sequences
@@ -52,6 +53,7 @@ def crc32(ids):
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_are_those_of_whole_texts_whatever_the_white_space(spark, file):
     pieces = [*" \n\t\r\x0b\x1c\x85\xa0 　aé'1.日😀", "  ", "'s", "'ll", " the", "\n\n", "<|endoftext|>", "<|"]
+    pieces += [*",×àЖ", " voilà", " слово", "\nThe", "ing", "...", " \xa0"]
     chance = random.Random(5)
     texts = ["".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(6000)]
     part = [pa.record_batch({"text": some}) for some in ([""], texts[:10], texts[10:3000], texts[3000:], texts[:10])]
@@ -60,6 +62,21 @@ def test_ids_are_those_of_whole_texts_whatever_the_white_space(spark, file):
         assert [of_text.tolist() for of_text in np.split(ids, offsets[1:-1])] == expected
 
 
+@pytest.mark.parametrize(
+    ("merge", "added"), [(("a", "Ġ"), "<s>"), (("Ċ", "a"), "<s>"), (("a", "."), "ba"), (("a", "b"), "a.b")]
+)
+def test_tokens_that_span_words_do_not_change_the_ids(spark, tmp_path, merge, added):
+    # The vocabulary is made up: all bytes, one merge and one added token.
+    tokens, path = [*pre_tokenizers.ByteLevel.alphabet(), "".join(merge)], str(tmp_path / "vocabulary.json")
+    tokenizer = Tokenizer(models.BPE({token: number for number, token in enumerate(tokens)}, [merge]))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.add_tokens([added])
+    tokenizer.save(path)
+    text = "b a ba aba\nab a.b aa, bba."
+    ((_, ids, _),) = Vocabulary.load(spark, path, 7).encode(iter([pa.record_batch({"text": [text]})]))
+    assert ids.tolist() == token_ids(text, 7, path)
+
+
 def test_sequences_are_the_binary_pieces_of_their_documents(spark, vocabulary):
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         pieces = pack_sequences(corpora.with_clashing_columns(documents(spark, ROWS)), vocabulary, 256).collect()
