@@ -5,14 +5,16 @@
 3. The documents of a signature meet in the cell of its smallest id. Similar documents share hundreds of
    signatures but only a few cells, and equal sets enter a cell once.
 4. A cell's sets are compared in blocks of bounded size, which return spanning links instead of pairs.
-5. Where a cell took several blocks, the sets outside its largest group are compared with all others.
+5. Where a cell took several blocks, the sets outside its largest group are compared with all others,
+   unless they have so many shingles of their own that no link is possible.
 
 A group of copies or near copies therefore costs time in proportion to its size, and is spread over many
-tasks. Only sets that share signatures and yet stay unconnected are compared each with each. Shingles are
-compared by 64-bit hashes.
+tasks; so does a form that every document fills in with other values. Only sets that share signatures and
+most of their shingles, and yet stay unconnected, are compared each with each. Shingles are compared by
+64-bit hashes.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -26,7 +28,7 @@ from hazeline.llm import batches
 from hazeline.llm.corpus import free_name, or_empty
 from hazeline.llm.partenum import PartEnum
 from hazeline.llm.repeats import Occurrences, repeated_hashes
-from hazeline.llm.shingle_sets import link_block, shingle_sets
+from hazeline.llm.shingle_sets import count_shingles, link_block, shingle_sets
 from hazeline.operators.components import connected_components
 from hazeline.operators.sieve import sieve
 from hazeline.operators.skew import salted_join
@@ -74,12 +76,8 @@ def jaccard_groups(
         candidates = sieve(texts, wanted, "doc_id").join(wanted, "doc_id", "left_semi")
         sets = stage(candidates.mapInArrow(to_sets, _SETS).select("digest", "shingles").dropDuplicates(["digest"]))
 
-        def compare(blocks: DataFrame) -> DataFrame:
-            filled = blocks.join(sets, "digest").groupBy("cell", "block")
-            return stage(filled.applyInArrow(lambda block: link_block(block, ratio), "a long, b long"))
-
-        links = compare(_first_blocks(members)).union(_links_by_id(nodes))
-        labels = _complete_labels(members, links, compare, block_shingles, stage)
+        links = stage(_compare(_first_blocks(members), sets, ratio)).union(_links_by_id(nodes))
+        labels = _complete_labels(members, links, sets, ratio, block_shingles, stage)
         own_nodes = stage(nodes.groupBy("doc_id").agg(F.min("node").alias("node")))
         groups = salted_join(own_nodes, labels, ["node"], "left", ["doc_id"])
         named = profiles.where(F.col("doc_id").isNotNull()).join(groups, "doc_id", "left")
@@ -178,8 +176,13 @@ def _first_blocks(members: DataFrame) -> DataFrame:
     return probes.select("cell", F.explode(blocks).alias("block"), "digest", "label", "probe")
 
 
+def _compare(blocks: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    filled = blocks.join(sets, "digest").groupBy("cell", "block")
+    return filled.applyInArrow(lambda block: link_block(block, threshold), "a long, b long")
+
+
 def _complete_labels(
-    members: DataFrame, links: DataFrame, compare: Callable[[DataFrame], DataFrame], block_shingles: int, stage: Stage
+    members: DataFrame, links: DataFrame, sets: DataFrame, threshold: Fraction, block_shingles: int, stage: Stage
 ) -> DataFrame:
     """Label the nodes by `links` and by every link that the first blocks of large cells may have missed."""
     labels = _smallest_labels(links, stage)
@@ -190,9 +193,42 @@ def _complete_labels(
     groups = split.groupBy("cell", "label").count()
     largest = groups.groupBy("cell").agg(F.max(F.struct("count", "label"))["label"].alias("label"))
     outsiders = stage(salted_join(split, largest, ["cell", "label"], "left_anti", ["digest"]))
-    rows = outsiders.groupBy("cell").agg(_block_count(block_shingles).alias("rows"))
 
-    # In a grid of blocks, each outsider fills one row and each set of the cell one column.
+    # A grid of one row costs no more than counting its shingles would.
+    crowded = _grid_rows(outsiders, block_shingles).where(F.col("rows") > 1)
+    if not crowded.isEmpty():
+        suspects = stage(salted_join(split, crowded, ["cell"], "left_semi", ["digest"]))
+        loners = stage(_loners(suspects, sets, threshold))
+        outsiders, split = (stage(side.join(loners, loners.columns, "left_anti")) for side in (outsiders, split))
+    missed = stage(_compare(_grid(outsiders, split, block_shingles), sets, threshold))
+    return labels if missed.isEmpty() else _smallest_labels(labels.toDF("a", "b").union(missed), stage)
+
+
+def _loners(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The `cell` and `digest` of those members of whole cells that can have no link in their cell.
+
+    A shingle that no other member has is missing from every intersection, and adds to every union.
+    """
+    owner = F.xxhash64("digest")
+    filled = sets.join(members, "digest", "left_semi").select(owner.alias("owner"), "shingles")
+    counts = filled.mapInArrow(partial(map, count_shingles), "shingle long, sets long, owner long")
+    totals = counts.groupBy("shingle").agg(F.sum("sets").alias("sets"), F.min("owner").alias("owner"))
+    unshared = totals.where(F.col("sets") == 1).groupBy("owner").agg(F.count("*").alias("unshared"))
+    smallest = members.groupBy("cell").agg(F.min("n_shingles").alias("smallest"))
+    judged = salted_join(members.withColumn("owner", owner), smallest, ["cell"], row_key=["digest"])
+    intersection = F.col("n_shingles") - F.col("unshared")
+    union = F.greatest("n_shingles", F.col("smallest") + F.col("unshared"))
+    falls_short = intersection * threshold.denominator < union * threshold.numerator
+    return judged.join(unshared, "owner").where(falls_short).select("cell", "digest")
+
+
+def _grid_rows(outsiders: DataFrame, block_shingles: int) -> DataFrame:
+    return outsiders.groupBy("cell").agg(_block_count(block_shingles).alias("rows"))
+
+
+def _grid(outsiders: DataFrame, members: DataFrame, block_shingles: int) -> DataFrame:
+    """For each cell a grid of blocks, in which each outsider fills one row and each member one column."""
+    rows = _grid_rows(outsiders, block_shingles)
     width, columns = F.col("blocks"), ["cell", "block", "digest", "label", "probe"]
     row = F.sequence(_block("rows", 2) * width, (_block("rows", 2) + 1) * width - 1)
     column = F.sequence(_block("blocks", 0), F.col("rows") * width - 1, width)
@@ -200,10 +236,9 @@ def _complete_labels(
         salted_join(side, rows, ["cell"], row_key=["digest"])
         .withColumns({"block": F.explode(blocks), "probe": F.lit(side is outsiders)})
         .select(columns)
-        for side, blocks in ((outsiders, row), (split, column))
+        for side, blocks in ((outsiders, row), (members, column))
     )
-    missed = compare(probes.union(targets))
-    return labels if missed.isEmpty() else _smallest_labels(labels.toDF("a", "b").union(missed), stage)
+    return probes.union(targets)
 
 
 def _smallest_labels(links: DataFrame, stage: Stage) -> DataFrame:

@@ -26,6 +26,14 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[distinct], np.bincount(row[distinct], minlength=len(texts))
 
 
+def count_shingles(sets: pa.RecordBatch) -> pa.RecordBatch:
+    """Each distinct `shingle` of a batch, with its number of `sets` and the `owner` of the first of them."""
+    data, offsets = batches.bytes_of(sets["shingles"])
+    shingles, first, counts = np.unique(data.view(np.int64), return_index=True, return_counts=True)
+    owners = sets["owner"].take(np.searchsorted(offsets // 8, first, "right") - 1)
+    return pa.record_batch({"shingle": shingles, "sets": counts, "owner": owners})
+
+
 def link_block(block: pa.Table, threshold: Fraction) -> pa.Table:
     """Links (`a`, `b`) that connect the `label` of each `probe` with those of the sets similar to it.
 

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hazeline.llm import queries
+from hazeline.llm import jaccard, queries
 from hazeline.llm.batches import scramble
 from hazeline.llm.jaccard import drop_near_duplicates, jaccard_groups
 from hazeline.llm.partenum import PartEnum
@@ -63,6 +63,23 @@ def test_no_link_is_lost_where_a_cell_takes_many_blocks(spark):
     assert_same_rows(rows_of(jaccard_groups(documents(spark, rows), block_shingles=600)), expected)
 
 
+def test_forms_with_values_of_their_own_are_not_compared_each_with_each(spark, monkeypatch):
+    form, grid, compared = prose("form", 90), jaccard._grid, set()
+
+    def watched_grid(outsiders, members, block_shingles):
+        compared.update(row.node for row in members.collect())
+        return grid(outsiders, members, block_shingles)
+
+    # With ten of its 90 words replaced, a text is exactly at the threshold; with eleven it is below.
+    texts = [edited(form, n, 11) for n in range(80)] + [edited(form, n, 10) for n in range(80, 110)]
+    rows = list(enumerate([*texts, " ".join(form)]))
+    monkeypatch.setattr(jaccard, "_grid", watched_grid)
+    found = rows_of(jaccard_groups(documents(spark, rows), shingle_words=1, block_shingles=600))
+    assert_same_rows(found, groups_by_all_pairs(rows, 1, "0.8"))
+    assert compared >= set(range(80, 111))
+    assert len(compared & set(range(80))) < 20
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     base = prose("kept", 200)
     rows = [(5, edited(base, 1, 1)), (3, edited(base, 2, 1)), (3, edited(base, 2, 1)), (8, None), (9, ""), (None, "a")]
