@@ -91,12 +91,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each group of `jaccard_groups`: that with the smallest id, and then the smallest text.
 
-    Rows without an id belong to no group and all stay. The columns are those of `docs`.
+    Between rows that agree in both, the other columns decide, in an arbitrary but fixed way. Rows without
+    an id belong to no group and all stay. The columns are those of `docs`.
     """
     groups = jaccard_groups(docs, shingle_words, threshold)
     dropped, rank = free_name(docs, "dropped"), free_name(docs, "rank")
     copies = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(dropped))
-    within_id = Window.partitionBy("doc_id").orderBy(F.col("text").asc_nulls_last())
+    whole_row = F.xxhash64(F.struct("*").cast("string"))
+    within_id = Window.partitionBy("doc_id").orderBy(F.col("text").asc_nulls_last(), whole_row)
     firsts = docs.where(F.col("doc_id").isNotNull()).withColumn(rank, F.row_number().over(within_id))
     kept = firsts.where(F.col(rank) == 1).drop(rank).join(copies, F.col("doc_id") == F.col(dropped), "left_anti")
     return kept.union(docs.where(F.col("doc_id").isNull()))

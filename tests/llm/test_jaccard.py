@@ -89,6 +89,14 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_same_rows([row[:2] for row in rows_of(kept)], [*rows[2:], (None, "a"), (4, "b")])
 
 
+def test_the_order_of_rows_does_not_decide_a_tie(spark):
+    rows = [(doc_id, None, {"source": source}) for doc_id in range(3) for source in "abc"]
+    schema = "doc_id long, text string, origin map<string, string>"
+    tables = (spark.createDataFrame(ordered, schema).coalesce(1) for ordered in (rows, rows[::-1]))
+    forwards, backwards = (drop_near_duplicates(docs).orderBy("doc_id").collect() for docs in tables)
+    assert forwards == backwards and len(forwards) == 3
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert jaccard_groups(documents(spark, [])).count() == 0
 
