@@ -8,19 +8,23 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.functions.times import EPOCH, reading_date, time_literal
+from hazeline.functions.times import EPOCH, reading_date, reading_hour, time_literal
 from hazeline.operators.rollup import identified
 from hazeline.operators.sieve import sieve
 from hazeline.operators.skew import salted_join
 from hazeline.schemas import READING_COLUMNS, READING_KEY, VALUE_KEY
+from hazeline.session import checkpoint
 
 # Which of two stored rows, and which of two delivered records, came first.
 LOAD_ORDER = ("loaded_at", "id")
 ARRIVAL_ORDER = ("arrived_at", "file_id", "line_no")
 
+# The broadcast of reloaded hours holds at most this many sets of 64 bits, some 40 MB, however large raw is.
+_HOUR_SLOTS = 2**20
+
 
 def first_copies(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key by `order`, with the key's number of `copies`. Nulls equal each other."""
@@ -106,9 +110,32 @@ def reloaded_readings(raw: DataFrame) -> DataFrame:
 
 
 def earliest_loads(raw: DataFrame) -> DataFrame:
-    """The raw rows that nightly transforms pass: those of each reading's first load, and unidentified ones."""
-    marked = salted_join(raw, reloaded_readings(raw), READING_KEY, "left")
-    return marked.where(F.coalesce("first_load", "loaded_at") == F.col("loaded_at")).selectExpr(*raw.columns)
+    """The raw rows that nightly transforms pass: those of each reading's first load, and unidentified ones.
+
+    Only the rows of station hours that several loads touched are shuffled. `raw` is read more than once.
+    """
+    settled, contested = _split_by_reloaded_hours(raw.where(F.col("loaded_at").isNotNull()))
+    marked = salted_join(contested, reloaded_readings(contested), READING_KEY, "left")
+    first = marked.where(F.coalesce("first_load", "loaded_at") == F.col("loaded_at"))
+    return settled.selectExpr(*raw.columns).union(first.selectExpr(*raw.columns))
+
+
+def _split_by_reloaded_hours(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose station hour surely came in a single load, and all others, without shuffling either.
+
+    Each hour is one bit in the slot of its station day. Days that share a slot merely add to the others.
+    """
+    day = F.xxhash64("station_code", reading_date("measurement_date"))
+    slot = F.pmod(day, F.lit(_HOUR_SLOTS))
+    place = ((F.shiftrightunsigned(day, 58) + reading_hour("measurement_date")) % 64).cast("int")
+    hours = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("hours")
+    loads = identified(raw).groupBy(slot.alias("_slot"), day.alias("day"), "loaded_at").agg(hours)
+    earlier = Window.partitionBy("day").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+    again = loads.withColumn("hours", F.col("hours").bitwiseAND(F.bit_or("hours").over(earlier)))
+    reloaded = checkpoint(again.where(F.col("hours") != 0).groupBy("_slot").agg(F.bit_or("hours").alias("_hours")))
+    marked = raw.withColumn("_slot", slot).join(F.broadcast(reloaded), "_slot", "left")
+    is_contested = F.coalesce(F.getbit("_hours", place), F.lit(0)) == 1
+    return marked.where(~is_contested), marked.where(is_contested)
 
 
 def compact_readings(raw: DataFrame) -> DataFrame:

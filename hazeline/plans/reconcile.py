@@ -15,7 +15,7 @@ from hazeline.operators.rollup import daily_measures
 from hazeline.plans.maintenance import rebuild
 from hazeline.rules import DEFAULT_RULES, Rules
 from hazeline.schemas import DAILY_SUMMARY
-from hazeline.session import checkpoint
+from hazeline.session import checkpoint, staged
 from hazeline.sources.store import Store
 
 _DATE = "measurement_date"
@@ -31,8 +31,7 @@ def find_damage(store: Store, rules: Rules = DEFAULT_RULES, raw: DataFrame | Non
     """
     due = clean_readings(earliest_loads(store.raw_readings(None, raw)), rules)
     analytics = store.analytics.read()
-    marked = due.join(analytics.select("id", F.lit(True).alias("held")).distinct(), "id", "left")
-    expected = marked.groupBy(*_STATION_DAY).agg(*daily_measures(), F.count("held").alias("held"))
+    expected = _with_held(due, analytics).groupBy(*_STATION_DAY).agg(*daily_measures(), F.count("held").alias("held"))
     stored = store.daily.read().withColumnRenamed("aggregation_date", _DATE)
 
     # Only expected rows have a count of `held` readings.
@@ -55,6 +54,22 @@ def find_damage(store: Store, rules: Rules = DEFAULT_RULES, raw: DataFrame | Non
     return dates.where(F.col("missing_readings").isNotNull())
 
 
+def _with_held(due: DataFrame, analytics: DataFrame) -> DataFrame:
+    """Add `held`, which is true if `analytics` has the row's id and null if not. `due` is read twice.
+
+    Ids are compared as bits, in blocks of 64. Only the blocks that lack some are joined to the due rows,
+    which therefore needn't be shuffled unless much is missing.
+    """
+    block, place = F.shiftright("id", 6), F.col("id").bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    ids = due.select(block.alias("_block"), bit.alias("due"), F.lit(0).alias("held"))
+    blocks = ids.union(analytics.select(block, F.lit(0), bit)).groupBy("_block")
+    absent = F.bit_or("due").bitwiseAND(F.bitwise_not(F.bit_or("held"))).alias("_absent")
+    lacking = staged(blocks.agg(absent).where(F.col("_absent") != 0), "absent-ids")
+    is_held = F.getbit(F.coalesce("_absent", F.lit(0)), place) == 0
+    return due.withColumn("_block", block).join(lacking, "_block", "left").withColumn("held", F.when(is_held, True))
+
+
 def reconcile(
     store: Store, run_time: datetime, rules: Rules = DEFAULT_RULES, raw: DataFrame | None = None
 ) -> DataFrame:

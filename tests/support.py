@@ -84,10 +84,11 @@ def drop_cached_blocks(spark: SparkSession) -> None:
 
 @dataclass
 class Effort:
-    """The jobs that Spark ran, and the records that they read from tables, checkpoints and caches."""
+    """The jobs that Spark ran, the records that they read from tables, checkpoints and caches, and those shuffled."""
 
     jobs: int = 0
     records: int = 0
+    shuffled: int = 0
 
 
 @contextmanager
@@ -104,6 +105,7 @@ def effort_of(spark: SparkSession) -> Iterator[Effort]:
     jobs = list(tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
     effort.jobs, effort.records = len(jobs), sum(status.lastStageAttempt(stage).inputRecords() for stage in stages)
+    effort.shuffled = sum(status.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
 
 def duck(data_dir: str, statement: str) -> pa.Table:
