@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.operators.duplicates import first_copies
@@ -21,6 +21,10 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
+_Handler = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -60,16 +64,36 @@ def upsert_into(aggregate: DataFrame, table: VersionedTable, progress: Progress)
     return for_each_batch(aggregate, table.put, progress)
 
 
-def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], progress: Progress) -> StreamingQuery:
+def for_each_batch(stream: DataFrame, handle: _Handler, progress: Progress) -> StreamingQuery:
     """Call `handle` with the new or changed rows of each batch, and the batch's number."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    spark, settings = stream.sparkSession, dict(_STATE_ON_DISK)
+    writer = stream.writeStream.outputMode("update").foreachBatch(_as_adaptive_as(spark, handle))
     if progress.every is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{progress.every.total_seconds()} seconds")
-    spark, settings = stream.sparkSession, dict(_STATE_ON_DISK)
     if on_one_machine(spark):
         # Each partition is a state store that every batch commits, and streams never merge small partitions.
         settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
     with default_settings(spark, settings):
         return writer.option("checkpointLocation", progress.checkpoint).start()
+
+
+def _as_adaptive_as(spark: SparkSession, handle: _Handler) -> _Handler:
+    """Give `handle` the adaptive execution of `spark`, which a stream with state turns off in its own session.
+
+    Without it Spark ignores a table's request to rebalance, and each partition of the state writes a file of
+    its own for every date. The steps that keep the state are planned before `handle` is called, and stay as they are.
+    """
+    wanted = spark.conf.get(_ADAPTIVE)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        conf = batch.sparkSession.conf
+        before = conf.get(_ADAPTIVE)
+        conf.set(_ADAPTIVE, wanted)
+        try:
+            handle(batch, batch_id)
+        finally:
+            conf.set(_ADAPTIVE, before)
+
+    return run

@@ -178,3 +178,12 @@ def test_batches_write_only_their_changes_and_a_stopped_compaction_loses_nothing
     assert feed.table.versions.read().where("station_code = 'A'").count() == 1
     with pytest.raises(ValueError, match="another checkpoint"):
         feed.table.put(feed.table.read(), 0)
+
+
+@pytest.mark.parametrize("lateness", [None, timedelta(days=9)])
+def test_a_batch_writes_one_file_per_date_however_its_state_is_divided(spark, tmp_path, lateness):
+    feed = Feed(spark, tmp_path, readings.daily_rollup_stream, readings.daily_table, lateness=lateness)
+    for batch in (1, 2):
+        feed.send(*(reading(24 * day, station_code=str(code)) for day in range(3) for code in range(40)))
+        assert len(files_of(feed.table.versions)) == 3 * batch
+        assert feed.stored("records_count") == [(batch,)] * 120
