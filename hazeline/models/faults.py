@@ -11,7 +11,7 @@ import warnings
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import day_number, hour_number
@@ -20,9 +20,9 @@ from hazeline.impact.weather import WEATHER_MEASURES, weather_days
 from hazeline.models.linear import LinearModel, Moments, optional_features
 from hazeline.operators.ordering import with_rank
 from hazeline.operators.rollup import STATION_DAY, STATION_HOUR, identified, valid_value
-from hazeline.operators.skew import salted_join
+from hazeline.operators.skew import HotKeys, salted_join
 from hazeline.rules import DEFAULT_RULES, GASES, PARTICLES, POLLUTANTS, Rules
-from hazeline.session import checkpoint
+from hazeline.session import checkpoint, default_settings, shuffle_partitions, staged
 
 # Errors of real readings follow Student's t with this many degrees of freedom: normal, with heavier tails.
 _TAIL = 8
@@ -39,6 +39,11 @@ _MAX_EM_STEPS = 100_000
 
 _SURROUNDINGS = ("nearby", *WEATHER_MEASURES)
 
+# A task merges and sorts this many readings in memory.
+_READINGS_PER_TASK = 250_000
+# Rows that are divided by area and day can then be joined by area, day and station where they are.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def sensor_fault_scores(
     raw: DataFrame, sites: DataFrame, weather: DataFrame, rules: Rules = DEFAULT_RULES, area_m: int = 10_000
@@ -52,9 +57,10 @@ def sensor_fault_scores(
     logs = {f"log_{name}": F.log1p(valid_value(name)) for name in POLLUTANTS}
     time = F.col("measurement_date")
     readings = raw.withColumns({**logs, "hour": hour_number(time), "day": day_number(time)})
-    ordinary = (F.avg(F.when(above_limit, None).otherwise(F.col(name))).alias(name) for name in logs)
-    hours = identified(readings).groupBy(*STATION_DAY, "hour").agg(*ordinary, F.bool_or(above_limit).alias("suspect"))
-    hours = checkpoint(_with_surroundings(hours, sites, weather, area_m))
+    ordinary = (F.when(above_limit, None).otherwise(F.col(name)).alias(name) for name in logs)
+    values = identified(readings).select(*STATION_DAY, "hour", *ordinary, above_limit.alias("suspect"))
+    with default_settings(raw.sparkSession, _JOIN_IN_PLACE):
+        hours = staged(_hours_with_surroundings(values, sites, weather, area_m), "station-hours")
 
     features = optional_features({name: F.col(name) for name in (*(f"log_{gas}" for gas in GASES), *_SURROUNDINGS)})
     labels = [f"log_{name}" for name in PARTICLES]
@@ -70,18 +76,34 @@ def sensor_fault_scores(
     return with_rank(judged, [], [F.desc("surprise"), "id"], "check_order")
 
 
-def _with_surroundings(hours: DataFrame, sites: DataFrame, weather: DataFrame, area_m: int) -> DataFrame:
-    """Add to station hours the day's weather, and `nearby`: the mean log PM2.5 of the area's other stations."""
-    square = (F.floor(F.col(axis) / area_m).alias(name) for axis, name in (("x_m", "east"), ("y_m", "north")))
-    areas = station_sites(located(sites)).select("station_code", *square)
-    placed = checkpoint(hours.join(weather_days(weather), STATION_DAY, "left").join(areas, "station_code", "left"))
-    own, area_hour = F.col("log_pm25"), ["hour", "east", "north"]
-    mapped, unmapped = placed.where(F.col("east").isNotNull()), placed.where(F.col("east").isNull())
-    totals = mapped.groupBy(*area_hour).agg(F.sum(own).alias("total"), F.count(own).alias("stations"))
-    others = F.col("total") - F.coalesce(own, F.lit(0.0)), F.col("stations") - own.isNotNull().cast("int")
-    compared = salted_join(mapped, totals, area_hour, row_key=["station_code"])
-    rows = compared.withColumn("nearby", F.try_divide(*others)).unionByName(unmapped, allowMissingColumns=True)
-    return rows.drop("day", "east", "north", "total", "stations")
+def _hours_with_surroundings(values: DataFrame, sites: DataFrame, weather: DataFrame, area_m: int) -> DataFrame:
+    """Station hours with the day's weather, and `nearby`: the mean log PM2.5 of the area's other stations.
+
+    One shuffle by area and day serves the hourly means, the weather and the comparison of neighbours.
+    """
+    square = F.concat_ws(" ", *(F.floor(F.col(axis) / area_m) for axis in ("x_m", "y_m")))
+    areas = station_sites(located(sites)).select("station_code", square.alias("area"))
+    tasks = max(shuffle_partitions(values.sparkSession), math.ceil(values.count() / _READINGS_PER_TASK))
+
+    def by_area_day(rows: DataFrame) -> DataFrame:
+        # The broadcast has one short row per station. A station without a position is an area of its own.
+        placed = rows.join(F.broadcast(areas), "station_code", "left")
+        area = F.coalesce("area", F.concat(F.lit("station "), "station_code"))
+        return placed.withColumn("area", area).repartition(tasks, "area", "day")
+
+    if hot := HotKeys.find(values, STATION_DAY):
+        values = values.where(~hot.is_hot).unionByName(_hourly_means(values.where(hot.is_hot)))
+    days = by_area_day(weather_days(weather)).hint("shuffle_hash")
+    hours = _hourly_means(by_area_day(values), "area").join(days, ["area", *STATION_DAY], "left")
+    own, area_hour = F.col("log_pm25"), Window.partitionBy("hour", "area", "day")
+    total = F.sum(own).over(area_hour) - F.coalesce(own, F.lit(0.0))
+    stations = F.count(own).over(area_hour) - own.isNotNull().cast("int")
+    return hours.withColumn("nearby", F.try_divide(total, stations)).drop("area", "day")
+
+
+def _hourly_means(values: DataFrame, *keys: str) -> DataFrame:
+    means = (F.avg(f"log_{name}").alias(f"log_{name}") for name in POLLUTANTS)
+    return values.groupBy(*keys, *STATION_DAY, "hour").agg(*means, F.bool_or("suspect").alias("suspect"))
 
 
 def _surprise(models: Mapping[str, LinearModel], normal: Moments) -> Column:

@@ -19,8 +19,9 @@ from hazeline.models.imputation import learned_pm25_imputation
 from hazeline.models.linear import Moments
 from hazeline.models.policy import policy_effects
 from hazeline.schemas import DOUBLE, schema
+from hazeline.session import default_settings
 from hazeline.sources.dataset import SCHEMAS, read_raw, read_table
-from tests.support import assert_same_rows, at, duck_rows, frame, raw_frame, reading, rows_of
+from tests.support import assert_same_rows, at, duck_rows, effort_of, frame, raw_frame, reading, rows_of
 
 
 def with_other_future(raw, moment: datetime):
@@ -273,3 +274,20 @@ def test_every_outlier_of_odd_data_gets_a_score_and_a_place(spark, odd_data):
     assert sorted((row.id,) for row in scores) == outliers
     assert sorted(row.check_order for row in scores) == list(range(1, len(scores) + 1))
     assert all(0 <= row.fault_probability <= 1 for row in scores)
+
+
+def test_fault_scores_shuffle_readings_once_and_merge_a_flood_of_copies_before(spark):
+    rng, codes = random.Random(8), "ABCDE"
+    readings = [reading(7, pm25=400.0)]
+    readings += [reading(hour, station_code=code, pm25=rng.uniform(5, 50)) for hour in range(800) for code in codes]
+    places = [{"site_id": place, "station_code": code, "x_m": place, "y_m": 0} for place, code in enumerate(codes)]
+    sites = frame(spark, places, SCHEMAS["sites"])
+    observed = [{"observation_id": 1, "station_code": "A", "observed_at": at(1), "wind_speed_ms": 2.0}]
+    weather, scores = frame(spark, observed, SCHEMAS["weather_observations"]), []
+    for copies in (0, 10_000):
+        raw = raw_frame(spark, readings + readings[-1:] * copies)
+        with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), effort_of(spark) as effort:
+            scores.append(rows_of(sensor_fault_scores(raw, sites, weather).select("id", "expected_pm25")))
+        assert effort.shuffled < 1.5 * len(readings)
+    assert len(scores[0]) == 1
+    assert_same_rows(*scores)
