@@ -13,7 +13,7 @@ from hazeline.sources.dataset import SCHEMAS
 from hazeline.sources.line_archive import restore_files
 from hazeline.streaming import queries, readings, sessions
 from hazeline.streaming.ingest import ingest_stream
-from hazeline.streaming.sinks import Progress
+from hazeline.streaming.sinks import Progress, for_each_batch
 from tests.outages import stopped_in_swap
 from tests.support import at, duck_rows, files_of, frame, raw_frame, reading, rows_of, write_csv
 
@@ -187,3 +187,13 @@ def test_a_batch_writes_one_file_per_date_however_its_state_is_divided(spark, tm
         feed.send(*(reading(24 * day, station_code=str(code)) for day in range(3) for code in range(40)))
         assert len(files_of(feed.table.versions)) == 3 * batch
         assert feed.stored("records_count") == [(batch,)] * 120
+
+
+def test_state_stores_reserve_no_disk_in_advance(spark, tmp_path):
+    setting, seen = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate", []
+
+    def job(stream, _, progress):
+        return for_each_batch(stream, lambda batch, _: seen.append(batch.sparkSession.conf.get(setting)), progress)
+
+    Feed(spark, tmp_path, job, readings.daily_table).send(reading(0))
+    assert seen == ["false"]
