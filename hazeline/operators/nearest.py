@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.operators.skew import salted_join
-from hazeline.session import checkpoint
+from hazeline.session import checkpoint, shuffle_partitions
 
 # Each step divides a cell 4 by 4. A cell one metre wide has a single position, so refining always ends.
 _STEP_BITS = 2
@@ -67,12 +67,25 @@ def nearest_join(points: DataFrame, targets: DataFrame, keys: Sequence[str] = ()
 
     leaf = grid.cell(levels[-1])
     located = spots.select(*keys, leaf.alias("target_cell"), F.struct("target_id", "x_m", "y_m").alias("target"))
-    options = pairs.join(located, [*keys, "target_cell"])
-    placed = points.withColumn("point_cell", leaf)
-    compared = salted_join(placed, options, [*keys, "point_cell"], row_key=points.columns)
-    distance = squared_length(F.col("x_m") - F.col("target.x_m"), F.col("y_m") - F.col("target.y_m"))
-    best = F.min(F.struct(distance.alias("squared_distance"), "target.target_id"))
-    return compared.groupBy(*points.columns).agg(best.alias("best")).select(*points.columns, "best.*")
+    options = pairs.join(located, [*keys, "target_cell"]).groupBy(*keys, "point_cell")
+    options = options.agg(F.collect_list("target").alias("_options"))
+    # Points are small on disk and costly to compare, so a scan would give a task too many of them.
+    spread = points.repartition(shuffle_partitions(points.sparkSession), *points.columns)
+    placed = spread.distinct().withColumn("point_cell", leaf)
+    # In an inner join Spark could broadcast the points instead, and bring them together again.
+    compared = salted_join(placed, options, [*keys, "point_cell"], "left", row_key=points.columns)
+    # Behind a generator the choice is made once, however many columns and filters use it.
+    return compared.select(*points.columns, F.inline(F.array_compact(F.array(_nearest_of(F.col("_options"))))))
+
+
+def _nearest_of(options: Column) -> Column:
+    """Choose among a point's few targets within its row. As rows of their own, all pairs would be sorted."""
+
+    def measured(target: Column) -> Column:
+        distance = squared_length(F.col("x_m") - target["x_m"], F.col("y_m") - target["y_m"])
+        return F.struct(distance.alias("squared_distance"), target["target_id"].alias("target_id"))
+
+    return F.array_min(F.transform(options, measured))
 
 
 def _levels(spots: DataFrame, keys: Sequence[str], grid: _Grid) -> list[int]:
