@@ -38,22 +38,36 @@ def _on_station_days_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return sieve(stored, batch, "station_code", reading_date("measurement_date"))
 
 
+def is_comparable(nulls_equal: bool = False) -> Column:
+    """Whether a reading can repeat another, as `new_raw_rows` compares them."""
+    return F.lit(True) if nulls_equal else reduce(and_, map(F.isnotnull, VALUE_KEY))
+
+
 def new_raw_rows(
-    batch: DataFrame, raw: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, nulls_equal: bool = False
+    batch: DataFrame,
+    raw: DataFrame,
+    order: Sequence[str] = ARRIVAL_ORDER,
+    nulls_equal: bool = False,
+    divided_by: str | None = None,
 ) -> DataFrame:
     """The readings of `batch` that repeat neither a row of `raw` nor one that is earlier by `order`.
 
     Time, code and all six pollutants are compared, but not the name. As under a database's unique
     constraint, a null equals nothing, so a reading with a missing value is always new, unless
-    `nulls_equal` is set. `batch` is read more than once.
+    `nulls_equal` is set. `batch` is read more than once. If it is stored `divided_by` a column that holds
+    `is_comparable`, each pass reads only its own part, and the result does without that column.
     """
-    comparable = F.lit(True) if nulls_equal else reduce(and_, map(F.isnotnull, VALUE_KEY))
-    candidates = first_copies(batch.where(comparable), VALUE_KEY, order).drop("copies").alias("batch")
-    stored = _on_station_days_of(batch, raw.where(comparable).selectExpr(*VALUE_KEY)).distinct().alias("raw")
+    comparable = is_comparable(nulls_equal)
+    if divided_by:
+        compared, others = (batch.where(F.col(divided_by) == part).drop(divided_by) for part in (True, False))
+    else:
+        compared, others = batch.where(comparable), batch.where(~comparable)
+    candidates = first_copies(compared, VALUE_KEY, order).drop("copies").alias("batch")
+    stored = _on_station_days_of(compared, raw.where(comparable).selectExpr(*VALUE_KEY)).distinct().alias("raw")
     if nulls_equal:
         same = [F.col(f"batch.{name}").eqNullSafe(F.col(f"raw.{name}")) for name in VALUE_KEY]
         return candidates.join(stored, same, "left_anti")
-    return batch.where(~comparable).unionByName(candidates.join(stored, list(VALUE_KEY), "left_anti"))
+    return others.unionByName(candidates.join(stored, list(VALUE_KEY), "left_anti"))
 
 
 def load_metrics(files: DataFrame, parsed: DataFrame, raw: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.times import reading_date, time_literal
 from hazeline.operators.cleaning import stamp_rows
-from hazeline.operators.duplicates import ARRIVAL_ORDER, new_raw_rows
+from hazeline.operators.duplicates import ARRIVAL_ORDER, is_comparable, new_raw_rows
 from hazeline.operators.records import parse_records, split_rejects
 from hazeline.plans.history import unfinished_changes
 from hazeline.schemas import RAW
@@ -117,15 +117,20 @@ def load_raw(
     another run id, if the first run never finished.
     """
     parsed = parse_records(_digested(records), options.time_formats, options.keep_original)
+    failed = F.col("reason").isNotNull()
     # Only the quarantine needs a record's source, so the working table does without it for the accepted ones.
-    source = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in ("file_name", "line_text")}
+    source = {name: F.when(failed, F.col(name)) for name in ("file_name", "line_text")}
+    # Rejected, comparable and other records go separate ways. Stored apart, none is read for another's sake.
+    parts = {"failed": failed, "comparable": ~failed & is_comparable(options.nulls_equal)}
     with workspace(store.spark, "delivery") as stage:
         observed = Observation()
-        parsed = stage(parsed.withColumns(source).observe(observed, *_Contents.measures()).drop("digest"))
+        parsed = parsed.withColumns(source).observe(observed, *_Contents.measures()).drop("digest")
+        parsed = stage(parsed.withColumns(parts), divided_by=list(parts))
         figures = observed.get
         contents = _Contents(**{**figures, "dates": list(figures["dates"])})
         load, resumed = _register(store, run_id, run_time, contents)
         accepted, rejected = split_rejects(parsed)
+        accepted, rejected = accepted.where(~F.col("failed")), rejected.where(F.col("failed"))
         if contents.rejected:
             store.quarantine.replace_partitions(rejected.withColumn("run_id", F.lit(run_id)), [run_id])
         inserted = _insert(store, accepted, load, resumed, options.nulls_equal)
@@ -135,9 +140,9 @@ def load_raw(
 def _insert(store: Store, accepted: DataFrame, load: Load, resumed: bool, nulls_equal: bool) -> int:
     """Append the new readings, and return how many the load has inserted over all its attempts."""
     numbered = accepted.withColumn("id", F.col("serial") + load.first_id)
-    batch = numbered.selectExpr(*ARRIVAL_ORDER, *(name for name in RAW.names if name in numbered.columns))
+    batch = numbered.selectExpr("comparable", *ARRIVAL_ORDER, *(name for name in RAW.names if name in numbered.columns))
     stored = store.raw.read(load.dates)
-    fresh = new_raw_rows(batch, stored.where(~load.owns_row), nulls_equal=nulls_equal)
+    fresh = new_raw_rows(batch, stored.where(~load.owns_row), nulls_equal=nulls_equal, divided_by="comparable")
     inserted_before = 0
     if resumed:
         written = stored.where(load.owns_row).select("id")

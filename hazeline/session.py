@@ -31,7 +31,10 @@ _MAX_FOLDERS_LISTED_IN_TURN = 2000
 # A working table is written once and read soon; the shuffles that led to it are of no further use.
 _STAGING_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-Stage = Callable[[DataFrame], DataFrame]
+# A divided working table has few parts, so a task keeps a file open for each and need not sort its rows.
+_DIVIDING_SETTINGS = {**_STAGING_SETTINGS, "spark.sql.maxConcurrentOutputFileWriters": 8}
+
+Stage = Callable[..., DataFrame]
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -97,15 +100,18 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Stage]:
-    """Yield a function like `staged`, whose tables are removed when the block ends."""
+    """Yield a function like `staged`, whose tables are removed when the block ends.
+
+    A table may be `divided_by` columns that have few values; a filter on those then reads only its own part.
+    """
     with Folder(spark, shared_folder(spark)).passing_child(f"{purpose}-{uuid.uuid4().hex}") as folder:
-        yield lambda df: _stage_in(folder.path, df)
+        yield lambda df, divided_by=None: _stage_in(folder.path, df, divided_by)
 
 
-def _stage_in(folder: str, df: DataFrame) -> DataFrame:
+def _stage_in(folder: str, df: DataFrame, divided_by: Sequence[str] | None = None) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
-    with default_settings(df.sparkSession, _STAGING_SETTINGS):
-        df.write.parquet(path, compression="zstd")
+    with default_settings(df.sparkSession, _DIVIDING_SETTINGS if divided_by else _STAGING_SETTINGS):
+        df.write.parquet(path, partitionBy=divided_by, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazeline.plans import maintenance
-from hazeline.plans.load import load_raw
+from hazeline.plans.history import unfinished_changes
+from hazeline.plans.load import LoadOptions, LoadReport, load_raw
 from hazeline.plans.nightly import RunOptions, run_nightly
-from hazeline.plans.transform import transform_recent
+from hazeline.plans.transform import finish_changes, transform_recent
 from hazeline.rules import STRICT_PM25_BOUNDS
 from hazeline.schemas import LONG, TEXT, schema
 from hazeline.sources.csv_folder import open_folder
@@ -62,6 +63,42 @@ def test_a_night_takes_few_jobs(efforts):
     assert efforts[0]["nightly"].jobs <= 40
 
 
+def test_a_load_reads_each_kind_of_record_only_where_it_is_needed(spark, store, tmp_path):
+    # Made up for the test: as many complete readings as incomplete and broken ones.
+    lines = (f"2024-01-01 00:00,{code},North,{so2},2,3,4,5,6" for code in range(1000) for so2 in ("1", "", "abc"))
+    write_csv(tmp_path / "inbox" / "a.csv", *lines)
+    with open_folder(spark, str(tmp_path / "inbox")) as delivery:
+        with effort_of(spark) as first:
+            assert load_raw(store, delivery.records, at(26), "first") == LoadReport(3000, 2000, 0, 1000)
+        finish_changes(store, unfinished_changes(store))
+        with effort_of(spark) as second:
+            assert load_raw(store, delivery.records, at(50), "second") == LoadReport(3000, 1000, 1000, 1000)
+    # The file and the working table once each; then also raw, and the station days of the complete readings.
+    assert first.records < 2 * 3000 + 100
+    assert second.records < 2 * 3000 + 2000 + 1000 + 100
+
+
+@pytest.mark.parametrize(
+    ("so2_cells", "nulls_equal", "inserted", "failed"),
+    [
+        ((), False, (0, 0), 0),
+        (("abc", "abc"), False, (0, 0), 2),
+        (("", ""), False, (2, 2), 0),
+        (("0", "-0.0"), False, (1, 0), 0),
+        (("", "", "0", "abc"), True, (2, 0), 1),
+    ],
+)
+def test_a_load_may_lack_any_kind_of_record(spark, store, tmp_path, so2_cells, nulls_equal, inserted, failed):
+    # The broken numbers are made up for the test.
+    write_csv(tmp_path / "inbox" / "a.csv", *(f"2024-01-01 00:00,,,{so2},2,3,4,5,6" for so2 in so2_cells))
+    with open_folder(spark, str(tmp_path / "inbox")) as delivery:
+        for night, rows in zip((26, 50), inserted, strict=True):
+            report = load_raw(store, delivery.records, at(night), str(night), LoadOptions(nulls_equal=nulls_equal))
+            assert report == LoadReport(len(so2_cells), rows, len(so2_cells) - rows - failed, failed)
+            finish_changes(store, unfinished_changes(store))
+    assert (store.raw.read().count(), store.quarantine.read().count()) == (sum(inserted), 2 * failed)
+
+
 @pytest.mark.parametrize("run", ["plain", "2024-01-02T02:00:00 100%41/é"])
 def test_only_a_partition_that_exists_is_written_twice(spark, tmp_path, run):
     table = Table(spark, str(tmp_path / "runs"), schema(id=LONG, run=TEXT), Partition("run", TEXT))
