@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazeline.plans import maintenance
-from hazeline.plans.history import unfinished_changes
+from hazeline.plans.history import Change, unfinished_changes
 from hazeline.plans.load import LoadOptions, LoadReport, load_raw
 from hazeline.plans.nightly import RunOptions, run_nightly
 from hazeline.plans.transform import finish_changes, transform_recent
@@ -99,6 +99,19 @@ def test_a_load_may_lack_any_kind_of_record(spark, store, tmp_path, so2_cells, n
     assert (store.raw.read().count(), store.quarantine.read().count()) == (sum(inserted), 2 * failed)
 
 
+def test_the_transform_of_a_load_reads_raw_and_analytics_once(spark, store):
+    def transform(code: str, first_id: int, night: int) -> int:
+        readings = (reading(number / 100, station_code=code) for number in range(1000))
+        dates = store.raw.append(raw_frame(spark, readings, first_id)).partitions
+        with effort_of(spark) as effort:
+            change = Change(at(night), dates, first_id, first_id + 999)
+            assert finish_changes(store, [change], daily="skip").analytics_records == 1000
+        return effort.records
+
+    assert transform("A", 1, 26) < 1000 + 100
+    assert transform("B", 1001, 50) < 2 * 1000 + 100
+
+
 @pytest.mark.parametrize("run", ["plain", "2024-01-02T02:00:00 100%41/é"])
 def test_only_a_partition_that_exists_is_written_twice(spark, tmp_path, run):
     table = Table(spark, str(tmp_path / "runs"), schema(id=LONG, run=TEXT), Partition("run", TEXT))

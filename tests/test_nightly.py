@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from hazeline.plans import queries
 from hazeline.plans.audit import EXTRACT, LOAD, TRANSFORM, VERIFY, RunLog
+from hazeline.plans.history import Change
 from hazeline.plans.load import LoadOptions, LoadReport, load_raw
 from hazeline.plans.nightly import RunOptions, run_nightly
-from hazeline.plans.transform import DailyMode, transform_recent
+from hazeline.plans.transform import DailyMode, finish_changes, transform_recent
 from hazeline.plans.verify import IntegrityError, check_integrity
 from hazeline.rules import Rules
 from hazeline.sources.csv_folder import open_folder
@@ -207,6 +208,17 @@ def test_catching_up_takes_what_the_lookback_missed_and_nothing_twice(spark, sto
     assert sorted(rows_of(store.analytics.read().select("id"))) == [(1,), (2,), (3,), (4,)]
 
 
+def test_repeating_the_transform_of_a_load_with_odd_rows_or_none_adds_nothing(spark, store):
+    first = [reading(0), reading(None), reading(0, station_code=None)]
+    second = [*first, reading(1, id=15, station_name=None), reading(1, id=15, station_name=None)]
+    for first_id, readings, added in ((1, first, 3), (11, second, 4), (21, [], 0)):
+        store.raw.append(raw_frame(spark, readings, first_id))
+        change = Change(at(24 + first_id), ["2024-01-01", None], first_id, first_id + 9)
+        for _ in range(2):
+            assert finish_changes(store, [change], daily=DailyMode.SKIP).analytics_records == added
+    assert sorted(row.id for row in store.analytics.read().collect()) == [1, 2, 3, 12, 13, 15, 15]
+
+
 def test_only_the_strict_check_fails_on_empty_analytics(spark, store):
     raw = raw_frame(spark, [reading(0)])
     assert check_integrity(raw, store.analytics.read())["analytics_records"] == 0
