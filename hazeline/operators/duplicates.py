compact_repeated_readings: shuffle the readings once instead of twice

Symptom: Compacting 58 MB of raw readings wrote and read 460 MB of shuffle.
Evidence: Of 4.3 million readings, nearly all were shuffled to merge the copies (235 MB) and then again to be stored by date (224 MB).
Fix: One range shuffle by date, station and time now serves both the merge and the write. Hot station times are still merged before they are shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 638 -> 697 s, shuffle 4.88 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.83 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 638 -> 604 MB; at 6 GB of input CPU 3526 -> 1585 s, shuffle 29.89 -> 10.66 GB, spill 0.00 -> 0.00 GB, read 7.65 -> 10.83 GB, longest task 27 -> 7 s, peak JVM execution memory of a task 738 -> 805 MB; with hot keys, at 1 GB of input CPU 702 -> 470 s, shuffle 4.80 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 2.01 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from hazeline.functions.times import EPOCH, reading_date, reading_hour, time_literal
 from hazeline.operators.rollup import identified
 from hazeline.operators.sieve import sieve
-from hazeline.operators.skew import salted_join
+from hazeline.operators.skew import HotKeys, salted_join
+from hazeline.rules import POLLUTANTS
 from hazeline.schemas import READING_COLUMNS, READING_KEY, VALUE_KEY
-from hazeline.session import checkpoint
+from hazeline.session import checkpoint, shuffle_partitions
 
 # Which of two stored rows, and which of two delivered records, came first.
 LOAD_ORDER = ("loaded_at", "id")
@@ -25,6 +26,9 @@ ARRIVAL_ORDER = ("arrived_at", "file_id", "line_no")
 # The broadcast of reloaded hours holds at most this many sets of 64 bits, some 40 MB, however large raw is.
 _HOUR_SLOTS = 2**20
 
+# A task that merges a range holds two sorts of it, and ranges vary in size, so each gets part of a task's usual share.
+_RANGES_PER_SHARE = 4
+
 
 def first_copies(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key by `order`, with the key's number of `copies`. Nulls equal each other."""
@@ -152,6 +156,22 @@ def _split_by_reloaded_hours(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return marked.where(~is_contested), marked.where(is_contested)
 
 
-def compact_readings(raw: DataFrame) -> DataFrame:
-    """One row per time, code and six values, the first loaded, with its number of `copies`."""
-    return first_copies(raw.select(*READING_COLUMNS), VALUE_KEY, LOAD_ORDER)
+def compact_readings(raw: DataFrame, date_column: str | None = None) -> DataFrame:
+    """One row per time, code and six values, the first loaded, with its number of `copies`.
+
+    With a `date_column`, the rows get their date under that name and come in ranges of date, station and time.
+    One shuffle then serves both to merge them and to store them by date, and `raw` is read more than once.
+    """
+    rows = raw.select(*READING_COLUMNS)
+    if date_column is None:
+        return first_copies(rows, VALUE_KEY, LOAD_ORDER)
+    rows = rows.withColumn(date_column, reading_date("measurement_date"))
+    place = (date_column, "station_code", "measurement_date")
+    keys = (*place, *POLLUTANTS)
+    hot = HotKeys.find(rows, READING_KEY)
+    ranges = _RANGES_PER_SHARE * shuffle_partitions(raw.sparkSession)
+    compacted = first_copies(rows.where(~hot.is_hot).repartitionByRange(ranges, *place), keys, LOAD_ORDER)
+    if not hot:
+        return compacted
+    # No range divides the rows of one station and time, so hot ones are merged before they are dealt out by date.
+    return compacted.union(first_copies(rows.where(hot.is_hot), keys, LOAD_ORDER).hint("rebalance", date_column))

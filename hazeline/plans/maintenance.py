@@ -127,5 +127,5 @@ def write_compacted(raw: DataFrame, path: str) -> Table:
     table = Table(raw.sparkSession, path, columns, BY_MEASUREMENT_DAY, STATION_THEN_TIME)
     if table.is_written():
         raise FileExistsError(f"{path} already holds a table.")
-    table.append(compact_readings(raw))
+    table.append(compact_readings(raw, table.partition.name), arranged=True)
     return table

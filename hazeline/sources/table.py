@@ -105,10 +105,13 @@ class Table:
         counts = df.groupBy(self.partition.column.alias("value")).count()
         return dict(counts.select(F.col("value").cast("string"), "count").collect())
 
-    def append(self, df: DataFrame) -> Written:
-        """Add rows."""
+    def append(self, df: DataFrame, arranged: bool = False) -> Written:
+        """Add rows.
+
+        `arranged` rows bring the partition column and are already dealt out by it, so they aren't shuffled again.
+        """
         self._finish_pending()
-        return self._write(self._typed(df, {}), "append", ())
+        return self._write(self._typed(df, {}, arranged), "append", (), arranged)
 
     def append_row(self, values: Mapping[str, object]) -> None:
         """Add one row of constants to a table without partitions, as logs do."""
@@ -183,19 +186,21 @@ class Table:
         # Spark writes characters such as the colon with percent signs in a folder's name.
         return [f"{self.path}/{name}" for name in sorted(folder.names()) if unquote(name) in wanted]
 
-    def _typed(self, df: DataFrame, tallies: Mapping[str, Column]) -> DataFrame:
+    def _typed(self, df: DataFrame, tallies: Mapping[str, Column], arranged: bool = False) -> DataFrame:
         """The table's columns, and a mark for each tallied condition."""
         marks = {f"_{name}": condition for name, condition in tallies.items()}
-        typed = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
+        fields = self._stored_schema() if arranged else self.schema
+        typed = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in fields)
         return df.withColumns(marks).selectExpr(*typed, *marks)
 
-    def _write(self, rows: DataFrame, mode: str, tallies: Collection[str]) -> Written:
+    def _write(self, rows: DataFrame, mode: str, tallies: Collection[str], arranged: bool = False) -> Written:
         measures = [F.count("*").alias("rows"), *(F.count_if(f"_{name}").alias(name) for name in tallies)]
         folders = []
         if self.partition:
             folders = [self.partition.name]
-            # Unlike repartition, rebalance splits a large date over many tasks and files.
-            rows = rows.withColumn(self.partition.name, self.partition.column).hint("rebalance", *folders)
+            if not arranged:
+                # Unlike repartition, rebalance splits a large date over many tasks and files.
+                rows = rows.withColumn(self.partition.name, self.partition.column).hint("rebalance", *folders)
             measures.append(_distinct_text(F.col(self.partition.name)).alias("partitions"))
         # Counted after the last shuffle: there Spark counts a task once, however often it is retried.
         observed = Observation()

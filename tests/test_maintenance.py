@@ -3,12 +3,14 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from hazeline.operators.duplicates import compact_readings
 from hazeline.plans import maintenance, seals
 from hazeline.plans.maintenance import MergeReport, RebuildReport
 from hazeline.plans.verify import IntegrityError
 from hazeline.rules import STRICT_PM25_BOUNDS, STRICT_RULES
-from tests.support import at, files_of, raw_frame, reading, rows_of
+from tests.support import assert_same_rows, at, effort_of, files_of, raw_frame, reading, rows_of
 
 
 def test_reprocessing_replaces_the_touched_dates_and_no_others(spark, store):
@@ -52,6 +54,42 @@ def test_compacting_never_overwrites_a_table(spark, tmp_path):
         maintenance.write_compacted(raw, str(tmp_path))
 
 
+def test_compacting_shuffles_each_reading_once_and_writes_few_files(spark, tmp_path):
+    raw = raw_frame(spark, (reading(number % 480, station_code=str(number // 480)) for number in range(4800)))
+    with effort_of(spark) as effort:
+        table = maintenance.write_compacted(raw, str(tmp_path))
+    assert table.read().count() == 4800
+    assert effort.shuffled < 1.5 * 4800
+    # One file per date, and one more wherever a task's range ends within a date.
+    files = files_of(table)
+    assert len(files) < 20 + len({path.name.split("-")[1] for path in files})
+
+
+def test_compacting_merges_the_copies_of_a_hot_reading_before_the_shuffle(spark, tmp_path):
+    copies = raw_frame(spark, [reading(0, so2=None)]).withColumn("id", F.explode(F.sequence(F.lit(10), F.lit(50_009))))
+    raw = raw_frame(spark, [reading(0), reading(1), reading(1)]).union(copies)
+    with effort_of(spark) as effort:
+        table = maintenance.write_compacted(raw, str(tmp_path))
+    assert sorted(rows_of(table.read().select("id", "copies"))) == [(1, 1), (2, 2), (10, 50_000)]
+    assert effort.shuffled < 100
+
+
+def test_compacting_odd_rows_or_none(spark, tmp_path):
+    pairs = [
+        (reading(None), reading(None, loaded_at=at(1))),
+        (reading(0, station_code=None), reading(0, station_code=None, station_name=None)),
+        (reading(0, so2=-0.0), reading(0, so2=0.0)),
+        (reading(0, so2=float("nan")), reading(0, so2=float("nan"))),
+        (reading(24, id=9), reading(24, id=9)),
+    ]
+    raw = raw_frame(spark, (row for pair in pairs for row in pair))
+    table = maintenance.write_compacted(raw, str(tmp_path / "odd"))
+    for compacted in (table.read(), compact_readings(raw)):
+        assert_same_rows(rows_of(compacted.select("id", "copies")), [(kept, 2) for kept in (2, 3, 5, 7, 9)])
+    assert rows_of(table.read([None]).select("id")) == [(2,)]
+    assert maintenance.write_compacted(raw_frame(spark, []), str(tmp_path / "none")).read().isEmpty()
+
+
 def test_seals_notice_every_kind_of_change(spark):
     sealed = [reading(0, loaded_at=at(1)), reading(0, so2=None, loaded_at=at(2)), reading(0, loaded_at=at(3))]
     now = [reading(0, loaded_at=at(1)), reading(0, no2=None, loaded_at=at(2)), reading(0, loaded_at=at(4))]
